@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import ColumnOrName, as_column, reusable
 
 # Month-over-month growth, in percent, outside of which a figure is taken for a data error.
 PLAUSIBLE_GROWTH = (-100, 1000)
@@ -29,6 +29,7 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.when(whole > 0, as_column(part) * 100.0 / whole)
 
 
+@reusable
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """Quotient of integers to 2 decimals, halves away from zero; null unless the divisor is > 0.
 
@@ -41,6 +42,7 @@ def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     return F.when(denominator > 0, hundredths / 100)
 
 
+@reusable
 def rounded_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """Percentage to 2 decimals; 0 unless `whole` is positive."""
     return or_zero(rounded_ratio(as_column(part).cast("long") * 100, whole))

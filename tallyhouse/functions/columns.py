@@ -1,10 +1,33 @@
-"""Lets column functions accept a column name wherever they accept a column."""
+"""Conventions shared by the functions that build column expressions."""
+
+import functools
+from collections.abc import Callable
+from typing import ParamSpec, TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+P = ParamSpec("P")
+T = TypeVar("T")
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def reusable(build: Callable[P, T]) -> Callable[P, T]:
+    """Build an expression only once for the same column names.
+
+    Each operation on a column is a call into the JVM, and planning a wide model makes thousands
+    of them. Columns are immutable, so plans can share them.
+    """
+    remembered = functools.cache(build)
+
+    @functools.wraps(build)
+    def expression(*args: P.args, **kwargs: P.kwargs) -> T:
+        by_name = not any(isinstance(value, Column) for value in (*args, *kwargs.values()))
+        return (remembered if by_name else build)(*args, **kwargs)
+
+    return expression

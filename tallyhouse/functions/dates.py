@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import ColumnOrName, as_column, reusable
 
 # End date of a validity range that is still open.
 OPEN_END = date(9999, 12, 31)
@@ -19,6 +19,7 @@ def month_end(day: ColumnOrName) -> Column:
     return F.last_day(day)
 
 
+@reusable
 def month_boundaries(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Month boundaries crossed from `start` to `end`: 31 January to 1 February is 1."""
     return (F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start)
@@ -58,6 +59,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
+@reusable
 def day_bit(day: ColumnOrName) -> Column:
     """An integer with only the bit of the day of the month set; the first is bit 0."""
     return F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)

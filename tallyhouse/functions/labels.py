@@ -8,10 +8,10 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import ColumnOrName, as_column, reusable
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Scale:
     """Ordered labels, each with the bounds that a row's metrics must meet to earn it.
 
@@ -27,6 +27,7 @@ class Scale:
     def labels(self) -> tuple[str, ...]:
         return (*self.bounds, self.otherwise)
 
+    @reusable
     def label(self, *metrics: ColumnOrName) -> Column:
         first, *rest = self.bounds
         case = F.when(self._earns(first, metrics), first)
@@ -34,6 +35,7 @@ class Scale:
             case = case.when(self._earns(label, metrics), label)
         return case.otherwise(self.otherwise)
 
+    @reusable
     def contradicts(self, label: ColumnOrName, *metrics: ColumnOrName) -> Column:
         """Whether the metrics fall short of the bounds of the label that a row carries."""
         shortfalls = (
@@ -141,6 +143,7 @@ FOCUS_LABELS = ("Assistant-Focused", "Vault-Focused", "Workflow-Focused")
 ALERT_LIMITS = {"Critical": (5, 10), "Warning": (2, 5)}
 
 
+@reusable
 def usage_pattern(assistant: ColumnOrName, vault: ColumnOrName, workflow: ColumnOrName) -> Column:
     """The feature with strictly the most queries; balanced if all three tie, else mixed."""
     counts = [as_column(count) for count in (assistant, vault, workflow)]

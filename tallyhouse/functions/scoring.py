@@ -1,11 +1,9 @@
 """The power score: 0 to 100 points for a month's active days, documents and features."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName, as_column
+from tallyhouse.functions.columns import ColumnOrName, as_column, reusable
 from tallyhouse.functions.labels import POWER_TIER
 
 # Each threshold that a month reaches adds one step to the component's weight.
@@ -22,7 +20,8 @@ DAYS_SHARE, DOCUMENTS_SHARE, BREADTH_SHARE = 40, 30, 30
 (POWER_SCORE,) = POWER_TIER.bounds["Power User"]
 
 
-def _stepped_weight(value: ColumnOrName, thresholds: Sequence[int]) -> Column:
+@reusable
+def _stepped_weight(value: ColumnOrName, thresholds: tuple[int, ...]) -> Column:
     value = as_column(value)
     weight = F.when(value.isNull(), 0)
     for reached, threshold in enumerate(thresholds):
@@ -38,12 +37,14 @@ def document_volume_weight(documents: ColumnOrName) -> Column:
     return _stepped_weight(documents, DOCUMENT_THRESHOLDS)
 
 
+@reusable
 def feature_breadth_weight(event_types: ColumnOrName) -> Column:
     used = as_column(event_types)
     matches = (F.when(used == count, weight) for count, weight in BREADTH_WEIGHTS.items())
     return F.coalesce(*matches, F.lit(0))
 
 
+@reusable
 def power_score(
     days: ColumnOrName = "active_days_weight",
     documents: ColumnOrName = "document_volume_weight",

@@ -6,6 +6,7 @@
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,12 +39,12 @@ def tier_mix(months: DataFrame, month_end: date, horizon: int = 12) -> DataFrame
     moves += np.diag(moves.sum(axis=1) == 0)
     chances = moves / moves.sum(axis=1, keepdims=True)
     rows = [
-        (ahead, state, float(users))
+        {"months_ahead": ahead, "state": state, "expected_users": users}
         for ahead in range(horizon + 1)
         for state, users in zip(STATES, current @ np.linalg.matrix_power(chances, ahead))
     ]
     schema = "months_ahead int, state string, expected_users double"
-    return months.sparkSession.createDataFrame(rows, schema)
+    return months.sparkSession.createDataFrame(pa.Table.from_pylist(rows), schema)
 
 
 def run_rates(events: DataFrame, current_firms: DataFrame, month_end: date) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +32,12 @@ def fit(months: DataFrame, last_month: date) -> DataFrame:
     ).filter(F.col("month") < last_month)
     count, products = _cross_products(observations.drop("month"))
     solution = np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=1e-12)[0]
-    return months.sparkSession.createDataFrame(
-        [(term, float(value) if count else None, count) for term, value in zip(terms, solution)],
-        "term string, coefficient double, observations bigint",
-    )
+    coefficients = {
+        "term": list(terms),
+        "coefficient": solution if count else pa.nulls(len(terms), pa.float64()),
+        "observations": [count] * len(terms),
+    }
+    return months.sparkSession.createDataFrame(pa.table(coefficients))
 
 
 def _cross_products(rows: DataFrame) -> tuple[int, np.ndarray]:

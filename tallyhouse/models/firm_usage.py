@@ -60,22 +60,24 @@ def describe(
     days: DataFrame, dim_firm: DataFrame, through: date, since: date | None = None
 ) -> DataFrame:
     """Complete firm days with the firm's attributes on that day and the labels they imply."""
-    days = attach_versions(days, dim_firm, "firm_id", FIRM_ATTRIBUTES, through, since)
-    age = F.datediff("date", "firm_created_date")
-    adoption = F.try_divide("active_users", "firm_size")
+    days = attach_versions(days, dim_firm, "firm_id", FIRM_ATTRIBUTES, through, since).withColumns(
+        {
+            "days_since_firm_creation": F.datediff("date", "firm_created_date"),
+            "active_share": F.try_divide("active_users", "firm_size"),
+        }
+    )
     return days.withColumns(
         {
-            "days_since_firm_creation": age,
             "unique_users": F.col("active_users"),
             "avg_documents_per_query": F.try_divide(
                 "total_documents_processed", "queries_with_documents"
             ),
-            "firm_maturity_stage": labels.FIRM_MATURITY.label(age),
+            "firm_maturity_stage": labels.FIRM_MATURITY.label("days_since_firm_creation"),
             "firm_size_category": labels.FIRM_SIZE.label("firm_size"),
             "arr_tier": labels.ARR_TIER.label("arr_in_thousands"),
             "firm_usage_pattern": labels.usage_pattern(*activity.FEATURE_COUNTS),
             "daily_adoption_rate": rounded_percent("active_users", "firm_size"),
-            "adoption_level": labels.ADOPTION_LEVEL.label(adoption),
+            "adoption_level": labels.ADOPTION_LEVEL.label("active_share"),
         }
     ).select(*COLUMNS)
 

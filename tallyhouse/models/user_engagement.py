@@ -53,14 +53,15 @@ def build(
         days, dim_user, "user_id", ["user_role", "user_created_date"], run_date, since
     ).withColumn("month", month_start("date"))
     months = with_labels(score(activity.merge(days, *GRAIN, "other_type"), *GRAIN))
-    tenure = month_boundaries("user_created_date", "month")
+    months = months.withColumn(
+        "months_since_creation", month_boundaries("user_created_date", "month")
+    )
     return months.withColumns(
         {
-            "months_since_creation": tenure,
             "first_activity_date": activity.first_active_date(),
             "last_activity_date": activity.last_active_date(),
             "avg_documents_per_query": rounded_ratio("total_documents_processed", "total_queries"),
-            "tenure_band": labels.TENURE_BAND.label(tenure),
+            "tenure_band": labels.TENURE_BAND.label("months_since_creation"),
         }
     ).select(*COLUMNS)
 

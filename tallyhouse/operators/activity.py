@@ -9,7 +9,7 @@ job does not use.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import ColumnOrName
+from tallyhouse.functions.columns import ColumnOrName, reusable
 from tallyhouse.functions.dates import day_bit
 from tallyhouse.operators.cleaning import FEATURES
 
@@ -37,25 +37,23 @@ def summarize(events: DataFrame, *keys: ColumnOrName) -> DataFrame:
     `day_mask` has a bit for each day of the month with an event. It is meaningful as long as the
     keys include the month or the date.
     """
-    totals = (F.expr(f"{measure} AS {name}") for name, measure in ADDITIVE_MEASURES.items())
-    return events.groupBy(*keys).agg(*totals, F.bit_or(day_bit("date")).alias("day_mask"))
+    return events.groupBy(*keys).agg(*_measures_of_events())
 
 
 def merge(summaries: DataFrame, *keys: ColumnOrName, **aggregates: Column) -> DataFrame:
     """Merge summaries to the coarser grain `keys`, with further named `aggregates`."""
-    return summaries.groupBy(*keys).agg(
-        *(F.expr(f"sum({name}) AS {name}") for name in ADDITIVE_MEASURES),
-        F.bit_or("day_mask").alias("day_mask"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-    )
+    further = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return summaries.groupBy(*keys).agg(*_measures_of_summaries(), *further)
 
 
+@reusable
 def other_type() -> Column:
     """A grouping key that keeps apart only the event types without a count of their own."""
     event_type = F.col("event_type")
     return F.when(~event_type.isin(*FEATURES), event_type).alias("other_type")
 
 
+@reusable
 def features_used() -> Column:
     """How many of the product's features occur in a summary."""
     return sum((F.col(count) > 0).cast("int") for count in FEATURE_COUNTS)
@@ -65,20 +63,18 @@ def active_days() -> Column:
     return F.bit_count("day_mask").cast("long")
 
 
+@reusable
 def first_active_date() -> Column:
     """The date of the lowest bit in a monthly summary's day mask."""
     mask = F.col("day_mask")
     return _date_of_highest_bit(mask.bitwiseAND(-mask))
 
 
+@reusable
 def last_active_date() -> Column:
     return _date_of_highest_bit(F.col("day_mask"))
 
 
-def _date_of_highest_bit(mask: Column) -> Column:
-    return F.date_add("month", F.length(F.bin(mask)) - 1)
-
-
 def average_feedback() -> Column:
     return F.try_divide("score_sum", "rated_queries")
 
@@ -91,3 +87,19 @@ def explode_active_days(monthly: DataFrame) -> DataFrame:
         .withColumn("date", F.date_add("month", "_offset"))
         .drop("_offset", "day_mask")
     )
+
+
+@reusable
+def _measures_of_events() -> tuple[Column, ...]:
+    totals = (F.expr(f"{measure} AS {name}") for name, measure in ADDITIVE_MEASURES.items())
+    return (*totals, F.bit_or(day_bit("date")).alias("day_mask"))
+
+
+@reusable
+def _measures_of_summaries() -> tuple[Column, ...]:
+    totals = (F.expr(f"sum({name}) AS {name}") for name in ADDITIVE_MEASURES)
+    return (*totals, F.bit_or("day_mask").alias("day_mask"))
+
+
+def _date_of_highest_bit(mask: Column) -> Column:
+    return F.date_add("month", F.length(F.bin(mask)) - 1)

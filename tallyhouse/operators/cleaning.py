@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import reusable
 from tallyhouse.functions.dates import month_start, on_or_before
 
 # The product's features as event types. Any other spelling is a type of its own.
@@ -21,6 +22,7 @@ ALLOWED_DELAY_HOURS = 24
 EVENT_IDENTITY = ("user_id", "firm_id", "event_type", "created")
 
 
+@reusable
 def valid_score() -> Column:
     """The feedback score, or null where it is out of range."""
     score = F.col("feedback_score")
@@ -40,6 +42,7 @@ def arrived_late() -> Column:
     return F.col("received_at") > F.col("created") + allowed
 
 
+@reusable
 def is_dated(through: date | None, since: date | None = None) -> Column:
     """Whether an event has a date from `since` through `through`. A bound of None is open."""
     dated = F.col("created").isNotNull()

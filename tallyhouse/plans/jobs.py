@@ -7,15 +7,13 @@ feeds as they had been received by that day, and the second sees everything.
 from collections.abc import Iterator
 from contextlib import suppress
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import CATCH_UP_DATE, FIRST_RUN_DATE, RUN_DATE
-from tallyhouse.functions.arithmetic import or_zero
 from tallyhouse.models import firm_usage
-from tallyhouse.models.dimensions import FIRM, START, USER, Dimension
+from tallyhouse.models.dimensions import FIRM, USER, Dimension
 from tallyhouse.models.views import Views
 from tallyhouse.plans import refresh
 from tallyhouse.plans.dimensions import HistoryPlan, LatestPlan, SnapshotPlan
@@ -199,7 +197,7 @@ def warehouse_full_refresh(
 ) -> DataFrame:
     """Build, write and test all five tables; return each one's rows, date span and events."""
     warehouse = refresh.full_refresh(spark, input_dir, scratch_folder(spark, "warehouse"), run_date)
-    return inventory(warehouse).drop("attempt")
+    return warehouse.inventory().drop("attempt")
 
 
 def warehouse_daily_run(
@@ -243,30 +241,7 @@ def warehouse_resume(
     folder = scratch_folder(spark, "warehouse")
     with suppress(DeliberateStop):
         refresh.execute(spark, folder, refresh.Request(Mode.FULL, input_dir, Run(run_date)), stop)
-    return inventory(refresh.resume(spark, folder)).drop("first_date", "last_date")
-
-
-def inventory(warehouse: Warehouse) -> DataFrame:
-    """A row per stored table: its rows, date span, summarized events and completing attempt."""
-
-    def describe(table: Table, day: str, events: str | None = None) -> DataFrame:
-        return table.read().agg(
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.min(day).alias("first_date"),
-            F.max(day).alias("last_date"),
-            (or_zero(F.sum(events)) if events else F.lit(None).cast("long")).alias("events"),
-            F.lit(table.completion().run.attempt).alias("attempt"),
-        )
-
-    tables = (
-        describe(warehouse.dim_user, START),
-        describe(warehouse.dim_firm, START),
-        describe(warehouse.user_engagement, "month", "total_queries"),
-        describe(warehouse.firm_usage, "date", "total_queries"),
-        describe(warehouse.platform_dashboard, "date", "total_events"),
-    )
-    return reduce(DataFrame.union, tables)
+    return refresh.resume(spark, folder).inventory().drop("first_date", "last_date")
 
 
 def _scratch_warehouse(spark: SparkSession) -> Warehouse:
@@ -307,11 +282,11 @@ def _with_written_on(stored: DataFrame) -> DataFrame:
 
 
 def _row_counts(warehouse: Warehouse) -> DataFrame:
-    counts = inventory(warehouse).select("table_name", F.col("row_count").alias("rows_before"))
+    counts = warehouse.inventory().select("table_name", F.col("row_count").alias("rows_before"))
     return materialize(counts, "row-counts")
 
 
 def _growth(before: DataFrame, warehouse: Warehouse) -> DataFrame:
-    after = inventory(warehouse).withColumnRenamed("row_count", "rows_after")
+    after = warehouse.inventory().withColumnRenamed("row_count", "rows_after")
     joined = after.join(before, "table_name")
     return joined.select("table_name", "rows_before", "rows_after", "events")

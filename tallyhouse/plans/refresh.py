@@ -1,8 +1,11 @@
-"""The entry points that refresh a whole warehouse: dimensions, then facts, then the dashboard."""
+"""The entry points that refresh a whole warehouse: dimensions, then facts, then the dashboard.
+
+Their `options` are the optional attributes of `Request`.
+"""
 
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +35,7 @@ class Request:
         as_received: See only the feed rows received by the end of the run date.
         lookback_days: Days before the watermark that a daily run recomputes as well.
         test: Run the declared tests afterwards and store their report.
+        tested_days: Test only the fact partitions of this many days before the run date and later.
     """
 
     mode: Mode
@@ -40,6 +44,7 @@ class Request:
     as_received: bool = False
     lookback_days: int = 0
     test: bool = True
+    tested_days: int | None = None
 
     def to_json(self) -> dict:
         return {**asdict(self), "mode": self.mode.value, "run": self.run.to_json()}
@@ -53,7 +58,7 @@ class Request:
 def full_refresh(
     spark: SparkSession, input_dir: str, output_dir: str, run_date: date, **options
 ) -> Warehouse:
-    """Rebuild all five tables, whatever `output_dir` holds. `options` are those of `Request`."""
+    """Rebuild and test all five tables, whatever the warehouse held before."""
     return execute(spark, output_dir, Request(Mode.FULL, input_dir, Run(run_date), **options))
 
 
@@ -83,7 +88,7 @@ def catch_up(
     lines: DataFrame,
     **options,
 ) -> Warehouse:
-    """Load the CSV files among `lines` that are still pending, then repair the tables.
+    """Load the delivered CSV files that are still pending, then repair the tables.
 
     The loaded rows stay with the warehouse and count as part of the feeds in every later run.
     """
@@ -129,9 +134,14 @@ def execute(
     facts = house.user_engagement, house.firm_usage
     DashboardPlan(house.platform_dashboard, inputs, run, *facts, lookback).execute(mode)
     if request.test:
-        house.test_reports.replace_partitions(warehouse_report.build(house, run.run_date), run)
+        _store_test_report(house, run, request.tested_days)
     return house
 
 
+def _store_test_report(house: Warehouse, run: Run, tested_days: int | None) -> None:
+    since = None if tested_days is None else run.run_date - timedelta(days=tested_days)
+    house.test_reports.replace_partitions(warehouse_report.build(house, run.run_date, since), run)
+
+
 def _deliveries(spark: SparkSession, output_dir: str) -> list[Deliveries]:
     return [Deliveries(spark, output_dir, csv_format) for csv_format in FORMATS]

@@ -77,15 +77,16 @@ _USER_ENGAGEMENT = _two_runs("user_engagement", f"month = {THIS_MONTH}")
 _FIRM_USAGE = _two_runs("firm_usage", _FROM_WATERMARK)
 _DASHBOARD = _two_runs("platform_dashboard", _FROM_WATERMARK)
 
-DIM_USER = f"{MODELS} FROM dim_user"
+# However it came about, a dimension equals a full rebuild.
+DIM_USER_BUILD = DIM_USER_MERGE = f"{MODELS} FROM dim_user"
 
-DIM_FIRM = f"{MODELS} FROM dim_firm"
+DIM_FIRM_BUILD = DIM_FIRM_MERGE = f"{MODELS} FROM dim_firm"
 
-USER_ENGAGEMENT = f"{MODELS} FROM user_engagement"
+USER_ENGAGEMENT_BUILD = f"{MODELS} FROM user_engagement"
 
-FIRM_USAGE = f"{MODELS} FROM firm_usage"
+FIRM_USAGE_BUILD = f"{MODELS} FROM firm_usage"
 
-PLATFORM_DASHBOARD = f"{MODELS} FROM platform_dashboard"
+PLATFORM_DASHBOARD_BUILD = f"{MODELS} FROM platform_dashboard"
 
 DIM_USER_LATEST_UPSERT = _latest_upsert("user")
 
@@ -114,7 +115,7 @@ SELECT firm_id, date, a.total_queries, a.active_users, a.firm_size, a.arr_in_tho
         WHEN (a.total_queries, a.active_users, a.firm_size, a.arr_in_thousands) IS DISTINCT FROM
             (b.total_queries, b.active_users, b.firm_size, b.arr_in_thousands) THEN 'updated'
         ELSE 'unchanged' END AS repair
-FROM ({FIRM_USAGE}) a LEFT JOIN ({FIRST_RUN_MODELS} FROM firm_usage) b USING (firm_id, date)
+FROM ({FIRM_USAGE_BUILD}) a LEFT JOIN ({FIRST_RUN_MODELS} FROM firm_usage) b USING (firm_id, date)
 """
 
 WAREHOUSE_FULL_REFRESH = MODELS + _inventory()
@@ -122,8 +123,8 @@ WAREHOUSE_FULL_REFRESH = MODELS + _inventory()
 WAREHOUSE_DAILY_RUN = _growth(
     FIRST_RUN_MODELS + _inventory(),
     _inventory(
-        dim_user=DIM_USER,
-        dim_firm=DIM_FIRM,
+        dim_user=DIM_USER_MERGE,
+        dim_firm=DIM_FIRM_MERGE,
         user_engagement=_USER_ENGAGEMENT,
         firm_usage=_FIRM_USAGE,
         platform_dashboard=_DASHBOARD,

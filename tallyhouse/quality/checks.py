@@ -1,5 +1,6 @@
 """Assertions on a DataFrame that are counted together rather than raised one by one."""
 
+import json
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -43,13 +44,14 @@ def not_null(*columns: str) -> Check:
 
 
 def non_negative(column: str) -> Check:
-    return Check("non_negative", column, F.col(column) < 0)
+    return Check("non_negative", column, F.expr(f"`{column}` < 0"))
 
 
 def in_range(column: str, low: float | None, high: float | None) -> Check:
     """Bounds are inclusive, and None leaves a side open. Nulls pass."""
-    value = F.col(column)
-    return Check("in_range", column, (value < low) | (value > high))
+    bounds = {"<": low, ">": high}
+    beyond = [f"`{column}` {sign} {bound}" for sign, bound in bounds.items() if bound is not None]
+    return Check("in_range", column, F.expr(" OR ".join(beyond) or "false"))
 
 
 def date_order(start: str, end: str) -> Check:
@@ -87,14 +89,7 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
         for start in range(0, len(local), CHECKS_PER_PASS)
     ]
     reports += [_orphans(rows, check) for check in checks if check.counts is Counts.ORPHANS]
-    return reduce(DataFrame.union, reports).select(
-        "test_name",
-        "column_name",
-        "rows_checked",
-        "violations",
-        (F.col("violations") == 0).alias("passed"),
-        "severity",
-    )
+    return reduce(DataFrame.union, reports)
 
 
 def _one_pass(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -143,9 +138,13 @@ def _orphans(rows: DataFrame, check: Check) -> DataFrame:
 
 def _report(totals: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Unpack the one row of `totals`, which holds rows checked and violations for each check."""
-    cells = []
-    for place, check in enumerate(checks):
-        cells += map(F.lit, (check.test_name, check.column_name, check.severity))
-        cells += (F.expr(f"totals[{2 * place}]"), F.expr(f"totals[{2 * place + 1}]"))
-    names = ("test_name", "column_name", "severity", "rows_checked", "violations")
-    return totals.select(F.stack(F.lit(len(checks)), *cells).alias(*names))
+    names = json.dumps([(check.test_name, check.column_name, check.severity) for check in checks])
+    each_check = F.posexplode(F.from_json(F.lit(names), "array<array<string>>"))
+    return totals.select("totals", each_check.alias("place", "names")).selectExpr(
+        "names[0] AS test_name",
+        "names[1] AS column_name",
+        "totals[2 * place] AS rows_checked",
+        "totals[2 * place + 1] AS violations",
+        "totals[2 * place + 1] = 0 AS passed",
+        "names[2] AS severity",
+    )

@@ -128,10 +128,9 @@ def dashboard_columns() -> list[Check]:
 
 
 def engagement_label_is_wrong() -> Column:
-    level = F.col("engagement_level")
-    called_inactive = (level == labels.ENGAGEMENT_LEVEL.otherwise) & (F.col("total_queries") > 0)
-    overstated = labels.ENGAGEMENT_LEVEL.contradicts(level, "total_queries", "active_days")
-    return overstated | called_inactive
+    scale = labels.ENGAGEMENT_LEVEL
+    called_inactive = (F.col("engagement_level") == scale.otherwise) & (F.col("total_queries") > 0)
+    return called_inactive | scale.contradicts("engagement_level", "total_queries", "active_days")
 
 
 def pattern_label_is_wrong() -> Column:

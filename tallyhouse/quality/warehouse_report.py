@@ -1,15 +1,17 @@
 """All declared tests, run against the stored tables of a warehouse."""
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.defaults import FIRST_TESTED_DAY
 from tallyhouse.models.dimensions import FIRM, USER
 from tallyhouse.quality import suites
 from tallyhouse.quality.checks import Check, run_checks
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -25,30 +27,25 @@ def build(
     rows from `logic_since` on.
     """
     dim_user, dim_firm = warehouse.dim_user.read(), warehouse.dim_firm.read()
-    reports = (
-        _test("dim_user", dim_user, suites.dimension_checks(USER)),
-        _test("dim_firm", dim_firm, suites.dimension_checks(FIRM)),
-        _test(
-            "user_engagement",
-            warehouse.user_engagement.read_since(since and since.replace(day=1)),
-            suites.user_engagement_columns(run_date)
-            + suites.user_engagement_logic(logic_since)
-            + suites.user_engagement_parents(dim_user, dim_firm),
-        ),
-        _test(
-            "firm_usage",
-            warehouse.firm_usage.read_since(since),
-            suites.firm_usage_columns() + suites.firm_usage_logic(logic_since),
-        ),
-        _test(
-            "platform_dashboard",
-            warehouse.platform_dashboard.read_since(since),
-            suites.dashboard_columns() + suites.dashboard_logic(logic_since),
-        ),
+    user_checks = [
+        *suites.user_engagement_columns(run_date),
+        *suites.user_engagement_logic(logic_since),
+        *suites.user_engagement_parents(dim_user, dim_firm),
+    ]
+    firm_checks = suites.firm_usage_columns() + suites.firm_usage_logic(logic_since)
+    dashboard_checks = suites.dashboard_columns() + suites.dashboard_logic(logic_since)
+    reports = side_by_side(
+        warehouse.spark,
+        partial(_test, warehouse.dim_user, suites.dimension_checks(USER)),
+        partial(_test, warehouse.dim_firm, suites.dimension_checks(FIRM)),
+        partial(_test, warehouse.user_engagement, user_checks, since and since.replace(day=1)),
+        partial(_test, warehouse.firm_usage, firm_checks, since),
+        partial(_test, warehouse.platform_dashboard, dashboard_checks, since),
     )
     return reduce(DataFrame.union, reports)
 
 
-def _test(table_name: str, rows: DataFrame, checks: list[Check]) -> DataFrame:
+def _test(table: Table, checks: list[Check], since: date | None = None) -> DataFrame:
+    rows = table.read_since(since)
     report = run_checks(rows, checks + suites.audit_columns(rows))
-    return report.select(F.lit(table_name).alias("table_name"), "*")
+    return report.select(F.lit(table.name).alias("table_name"), "*")

@@ -25,6 +25,10 @@ class Feed:
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(folder))
 
+    def stream(self, spark: SparkSession, landing_folder: str) -> DataFrame:
+        """The rows of the Parquet files that appear in `landing_folder`."""
+        return spark.readStream.schema(self.schema).parquet(landing_folder)
+
     def verify(self, spark: SparkSession, folder: str) -> None:
         """Fail unless the files hold every declared column; `read` would fill it with nulls."""
         found = dict(spark.read.parquet(self.path(folder)).dtypes)

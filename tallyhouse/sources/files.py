@@ -32,7 +32,7 @@ class Location:
         """Names of the entries of this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

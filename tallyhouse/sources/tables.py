@@ -4,10 +4,12 @@ Each table holds a small completion record beside its data. A folder without one
 table. A table must have only one writer at a time.
 """
 
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -34,14 +36,14 @@ class Layout:
         partition_by: Partition columns. Reads and writes select by the first.
         derive: SQL expression for the first partition column, if rows do not bring it along.
         sort_by: Order within files, which lets scans skip row groups.
-        tiny_partitions: Whether the grain allows only a handful of rows per partition. The cost
-            of a write is then in its number of files, so it is spread regardless of its size.
+        one_row_each: Whether a partition holds a single row. The cost of a write then lies in its
+            number of files, so it is spread over all cores regardless of its size.
     """
 
     partition_by: tuple[str, ...] = ()
     derive: str | None = None
     sort_by: tuple[str, ...] = ()
-    tiny_partitions: bool = False
+    one_row_each: bool = False
 
 
 @dataclass(frozen=True)
@@ -52,11 +54,13 @@ class Completion:
         run: The run that wrote last.
         exact_run: The last run that left the table equal to a full rebuild.
         schema: The columns, which keeps a table without rows readable.
+        write_id: Tells this write from any other, even of the same run.
     """
 
     run: Run
     exact_run: Run
     schema: StructType
+    write_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def save(self, folder: Location) -> None:
         (folder / COMPLETION_FILE).write_json(
@@ -64,6 +68,7 @@ class Completion:
                 "run": self.run.to_json(),
                 "exact_run": self.exact_run.to_json(),
                 "schema": self.schema.jsonValue(),
+                "write_id": self.write_id,
             }
         )
 
@@ -76,6 +81,7 @@ class Completion:
             Run.from_json(record["run"]),
             Run.from_json(record["exact_run"]),
             StructType.fromJson(record["schema"]),
+            record["write_id"],
         )
 
 
@@ -100,6 +106,9 @@ class Table:
         self._root = Location(spark, root)
         self._folder = self._root / name
         self._before_publish = before_publish
+        # A listing stays valid until the next write, which leaves another completion record.
+        self._listed_partitions = lru_cache(maxsize=1)(self._list_partitions)
+        self._listed_rows = lru_cache(maxsize=1)(self._scan)
 
     @property
     def path(self) -> str:
@@ -114,12 +123,7 @@ class Table:
     def partitions(self) -> list[Partition]:
         """The stored values of the first partition column, in order. No data file is read."""
         completion = self.completion()
-        if completion is None:
-            return []
-        column = self.layout.partition_by[0]
-        parse = date.fromisoformat if completion.schema[column].dataType == DateType() else int
-        folders = (name.partition("=") for name in self._folder.children())
-        return sorted(parse(value) for name, _, value in folders if name == column)
+        return list(self._listed_partitions(completion)) if completion else []
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The values that the first partition column takes in `rows`."""
@@ -130,16 +134,10 @@ class Table:
         completion = self.completion()
         if completion is None:
             raise MissingTable(f"{self.path} has not been completely written")
-        schema = completion.schema
         if partitions is None:
-            paths = [self.path]
-        else:
-            stored = set(self.partitions())
-            paths = [self._partition_path(value) for value in partitions if value in stored]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
+            return self._listed_rows(completion, self.path)
+        wanted = sorted(set(partitions).intersection(self._listed_partitions(completion)))
+        return self._scan(completion, *map(self._partition_path, wanted))
 
     def read_since(self, first: Partition | None) -> DataFrame:
         """The rows of the partitions from `first` on; all rows if it is None."""
@@ -158,9 +156,10 @@ class Table:
         self._writer(rows, "static").parquet(staging.path)
         if self._before_publish:
             self._before_publish(self.name)
-        Completion(run, run, rows.schema).save(staging)
+        completion = Completion(run, run, rows.schema)
+        completion.save(staging)
         if self._folder.exists():
-            self._folder.move_to(self._root / f"_replaced/{run.run_id}-{run.attempt}/{self.name}")
+            self._folder.move_to(self._root / f"_replaced/{self.name}/{completion.write_id}")
         staging.move_to(self._folder)
 
     def replace_partitions(
@@ -201,6 +200,19 @@ class Table:
                 self._writer(fresh.unionByName(kept), "dynamic").parquet(self.path)
         self._complete(run, fresh.schema, exact)
 
+    def _list_partitions(self, completion: Completion) -> list[Partition]:
+        column = self.layout.partition_by[0]
+        parse = date.fromisoformat if completion.schema[column].dataType == DateType() else int
+        folders = (name.partition("=") for name in self._folder.children())
+        return sorted(parse(value) for name, _, value in folders if name == column)
+
+    def _scan(self, completion: Completion, *paths: str) -> DataFrame:
+        schema = completion.schema
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*schema.names)
+
     def _prepare(self, rows: DataFrame, run: Run) -> DataFrame:
         if self.layout.derive:
             rows = rows.withColumn(self.layout.partition_by[0], F.expr(self.layout.derive))
@@ -208,8 +220,8 @@ class Table:
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         columns = self.layout.partition_by
-        if self.layout.tiny_partitions:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *columns)
+        if self.layout.one_row_each:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism)
         elif columns:
             # Unlike a repartition, a rebalance splits a dominant partition over many tasks.
             rows = rows.hint("rebalance", *columns)

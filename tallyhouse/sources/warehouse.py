@@ -1,9 +1,12 @@
 """The stored tables of the warehouse and their physical layout."""
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.arithmetic import or_zero
 from tallyhouse.sources.tables import Layout, Table
 
 # A dimension is split by a hash of its id, so that all versions of an id are replaced together.
@@ -37,7 +40,27 @@ class Warehouse:
         self.dim_firm = table("dim_firm", dimension_layout("firm_id"))
         self.user_engagement = table("user_engagement", Layout(("month",), sort_by=("user_id",)))
         self.firm_usage = table("firm_usage", Layout(("date",), sort_by=("firm_id",)))
-        self.platform_dashboard = table(
-            "platform_dashboard", Layout(("date",), tiny_partitions=True)
-        )
+        self.platform_dashboard = table("platform_dashboard", Layout(("date",), one_row_each=True))
         self.test_reports = Table(spark, root, "test_reports", Layout(("_run_date",)))
+
+    def inventory(self) -> DataFrame:
+        """A row per table: its rows, date span, summarized events and completing attempt."""
+        tables = (
+            _describe(self.dim_user, "effective_start_date"),
+            _describe(self.dim_firm, "effective_start_date"),
+            _describe(self.user_engagement, "month", "total_queries"),
+            _describe(self.firm_usage, "date", "total_queries"),
+            _describe(self.platform_dashboard, "date", "total_events"),
+        )
+        return reduce(DataFrame.union, tables)
+
+
+def _describe(table: Table, day: str, events: str | None = None) -> DataFrame:
+    return table.read().agg(
+        F.lit(table.name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+        (or_zero(F.sum(events)) if events else F.lit(None).cast("long")).alias("events"),
+        F.lit(table.completion().run.attempt).alias("attempt"),
+    )

@@ -15,7 +15,6 @@ from tallyhouse.models.dimensions import FIRM, USER
 from tallyhouse.sources.feeds import EVENTS, FEED_LINES, FIRMS, USERS
 from tallyhouse.sources.runs import Run, without_audit
 from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.loaders import CsvFiles, DimensionHistory, DistinctEvents
 from tallyhouse.streaming.replay import replay_feed, replay_files
 from tallyhouse.streaming.rollups import DailyUsage, FirmUsage, HourlyQuality, PowerScores
@@ -49,10 +48,8 @@ def stream_power_scores(
 
 def stream_firm_usage(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Daily firm usage and adoption from the event stream, with attributes as of each day."""
-    folder = scratch_folder(spark, "stream")
-    dim_firm = Warehouse(spark, folder).dim_firm
-    dim_firm.replace(FIRM.build(FIRMS.read(spark, input_dir), run_date), Run(run_date))
-    sink = FirmUsage(spark, folder, dim_firm, run_date)
+    sink = FirmUsage(spark, scratch_folder(spark, "stream"), run_date)
+    sink.dim_firm.replace(FIRM.build(FIRMS.read(spark, input_dir), run_date), Run(run_date))
     replay_feed(sink, EVENTS, input_dir, _cuts(run_date))
     return sink.table.read().select(
         "firm_id",

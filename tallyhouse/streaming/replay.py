@@ -23,7 +23,7 @@ def replay_feed(sink: Sink, feed: Feed, input_dir: str, cuts: Sequence[date]) ->
     spark = sink.spark
     folder = scratch_folder(spark, "landing")
     archive = feed.read(spark, input_dir)
-    stream = spark.readStream.schema(feed.schema).parquet(folder)
+    stream = feed.stream(spark, folder)
     for number in range(len(cuts) + 1):
         delivery = archive.filter(_delivery_number("received_at", cuts) == number)
         delivery.write.mode("append").parquet(folder)

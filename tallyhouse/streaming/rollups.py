@@ -12,6 +12,7 @@ from tallyhouse.models import dashboard, firm_usage, user_engagement
 from tallyhouse.operators import activity, cleaning
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import Layout, Table
+from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sink import Sink
 
 BY_MONTH_OF_DATE = Layout(("month",), derive="trunc(date, 'month')", sort_by=("date",))
@@ -95,17 +96,15 @@ class PowerScores(ExactRollup):
 
 
 class FirmUsage(ExactRollup):
-    """The firm usage model. Each batch looks firms up in the stored dimension as it then is."""
+    """The firm usage model. Each batch uses the warehouse's firm dimension as it then is."""
 
     name = "live_firm_usage"
     layout = BY_MONTH_OF_DATE
     keys = firm_usage.KEY
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str, dim_firm: Table, run_date: date | None = None
-    ):
+    def __init__(self, spark: SparkSession, output_dir: str, run_date: date | None = None):
         super().__init__(spark, output_dir, run_date)
-        self.dim_firm = dim_firm
+        self.dim_firm = Warehouse(spark, output_dir).dim_firm
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return cleaning.firm_events(stream, self.run_date)

@@ -1,13 +1,13 @@
-"""Comparing a job's result with what DuckDB computes from the same files."""
+"""Looking at results, and comparing them with what DuckDB computes from the same files."""
+
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.sources.feeds import CHECK_RULES, FEED_LINES, SCHEDULER_RUNS, TYPED_FEEDS
-
-INPUTS = (*TYPED_FEEDS, FEED_LINES, SCHEDULER_RUNS, CHECK_RULES)
+from tests.feeds import INPUTS
 
 
 def run_sql(sql: str, input_dir: str) -> pa.Table:
@@ -17,6 +17,17 @@ def run_sql(sql: str, input_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as plain tuples of `columns`, or of all columns, in ascending order."""
+    columns = columns or rows.columns
+    return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
+
+
+def data_files(folder: str) -> set[str]:
+    """The Parquet files of a table. Their names are new after every write."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require equal columns, types and rows, in any row order. Doubles may differ by rounding."""
     actual, expected = _sorted(actual), _sorted(expected)
