@@ -17,6 +17,10 @@ from tallyhouse.sources.feeds import EVENTS, FIRMS, USERS, Feed
 # Possessive quantifiers keep the match linear and off the stack, however long the field is.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
+# Quotes are escaped by doubling and by nothing else. Left unset, the second option would give the
+# null character a meaning; a line feed never occurs within a line.
+CSV_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": "\n"}
+
 # How a value of each type must be written. Whether it is in range is left to the cast.
 DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 SPELLINGS = {
@@ -65,7 +69,7 @@ class CsvFormat:
         """The unquoted fields of a well-formed line as a struct of texts, else null."""
         well_formed = text.rlike(_whole(",".join([FIELD] * len(self.columns))))
         as_texts = ", ".join(f"{name} string" for name in self.columns)
-        return F.when(well_formed, F.from_csv(text, as_texts, {"escape": '"'}))
+        return F.when(well_formed, F.from_csv(text, as_texts, CSV_OPTIONS))
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

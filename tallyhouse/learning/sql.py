@@ -1,11 +1,26 @@
-"""The learning jobs that have an exact answer, restated as plain DuckDB SQL for the tests."""
+"""The exact parts of the learning jobs, restated as plain DuckDB SQL for the tests."""
 
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.functions.dates import last_month_end
-from tallyhouse.models.sql import models, month_range
+from tallyhouse.models.sql import MODELS, models, month_range
 
 _MONTH_END = last_month_end(RUN_DATE)
 
+MONTHS_WITH_NEXT_SCORE = f"""{models(_MONTH_END)}
+SELECT m.*, coalesce(n.power_user_score, 0) AS next_score, had_low_rating
+FROM user_months m
+JOIN (SELECT user_id, month, count(*) FILTER (rating <= 2) > 0 AS had_low_rating
+    FROM of_users GROUP BY ALL) USING (user_id, month)
+LEFT JOIN user_months n ON n.user_id = m.user_id AND n.month = m.month + INTERVAL 1 MONTH
+"""
+
+FEATURE_MIX = f"""{MODELS}
+SELECT user_id, sum(assistant_queries) / sum(total_queries) AS assistant_share,
+    sum(vault_queries) / sum(total_queries) AS vault_share,
+    sum(workflow_queries) / sum(total_queries) AS workflow_share
+FROM user_months GROUP BY ALL
+"""
+
 TIER_MIX_PROJECTION = f"""{models(_MONTH_END)},
 states AS (SELECT unnest(['power', 'high', 'medium', 'low', 'inactive', 'absent']) AS state),
 history AS (

@@ -66,19 +66,24 @@ class Dimension:
         newest = first_row(snapshots, [self.key], [F.desc(START), *self._precedence()])
         return self._describe(newest, F.lit(1), F.lit(None).cast("date"))
 
-    def revised_histories(self, stored: DataFrame, snapshots: DataFrame) -> DataFrame:
-        """All versions of those ids whose `stored` history the new `snapshots` change.
-
-        A snapshot that repeats a stored version, or loses against it, changes nothing.
-        """
-        ids = snapshots.select(self.key).distinct()
-        known = stored.select(*self.snapshot_columns).join(ids, self.key, "left_semi")
-        candidates = known.withColumn("_is_new", F.lit(False)).unionByName(
-            snapshots.withColumn("_is_new", F.lit(True))
-        )
-        daily = first_row(candidates, [self.key, START], [*self._precedence(), F.asc("_is_new")])
+    def revised_histories(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        """All versions of those ids whose `stored` history the `new` snapshots change."""
         is_revised = F.max("_is_new").over(Window.partitionBy(self.key))
-        return self._chain(daily.withColumn("_is_revised", is_revised).filter("_is_revised"))
+        daily = self._contest(stored, new).withColumn("_is_revised", is_revised)
+        return self._chain(daily.filter("_is_revised"))
+
+    def effective(self, known: DataFrame, new: DataFrame) -> DataFrame:
+        """The `new` snapshots that neither repeat a `known` one nor lose against one."""
+        return self._contest(known, new).filter("_is_new").drop("_is_new")
+
+    def _contest(self, known: DataFrame, new: DataFrame) -> DataFrame:
+        """The winner of each day, for the ids with `new` snapshots, and whether it `_is_new`."""
+        ids = new.select(self.key).distinct()
+        rivals = known.select(*self.snapshot_columns).join(ids, self.key, "left_semi")
+        entrants = rivals.withColumn("_is_new", F.lit(False)).unionByName(
+            new.withColumn("_is_new", F.lit(True))
+        )
+        return first_row(entrants, [self.key, START], [*self._precedence(), F.asc("_is_new")])
 
     def _precedence(self) -> list[Column]:
         return [F.desc_nulls_last(attribute) for attribute in self.attributes]

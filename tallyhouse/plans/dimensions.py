@@ -30,9 +30,12 @@ def merge_snapshots(table: Table, dimension: Dimension, snapshots: DataFrame, ru
 class SnapshotPlan(TablePlan):
     dimension: Dimension
 
-    def snapshots(self, unused_by: Run | None = None) -> DataFrame:
-        feed_rows = self.inputs.read(self.dimension.feed, unused_by)
-        return self.dimension.snapshots(feed_rows, self.run_date)
+    def snapshots(self) -> DataFrame:
+        return self.dimension.snapshots(self.inputs.read(self.dimension.feed), self.run_date)
+
+    def unused_snapshots(self, earlier: Run) -> DataFrame:
+        _, unused = self.inputs.split(self.dimension.feed, earlier)
+        return self.dimension.snapshots(unused, self.run_date)
 
 
 class HistoryPlan(SnapshotPlan):
@@ -42,7 +45,7 @@ class HistoryPlan(SnapshotPlan):
         self.table.replace(self.dimension.versions(self.snapshots()), self.run)
 
     def extend(self, previous: Run) -> None:
-        merge_snapshots(self.table, self.dimension, self.snapshots(previous), self.run)
+        merge_snapshots(self.table, self.dimension, self.unused_snapshots(previous), self.run)
 
     def repair(self, exact: Run) -> None:
         self.extend(exact)
@@ -55,8 +58,8 @@ class LatestPlan(SnapshotPlan):
     those that arrive behind this watermark. A repair picks them up.
     """
 
-    def snapshots(self, unused_by: Run | None = None) -> DataFrame:
-        return super().snapshots(unused_by).filter(F.col(START) >= FIRST_WATERMARK)
+    def snapshots(self) -> DataFrame:
+        return super().snapshots().filter(F.col(START) >= FIRST_WATERMARK)
 
     def rebuild(self) -> None:
         self.table.replace(self.dimension.latest(self.snapshots()), self.run)
@@ -69,7 +72,7 @@ class LatestPlan(SnapshotPlan):
         self._upsert(snapshots, exact=False)
 
     def repair(self, exact: Run) -> None:
-        ids = self.snapshots(exact).select(self.dimension.key).distinct()
+        ids = self.unused_snapshots(exact).select(self.dimension.key).distinct()
         self._upsert(self.snapshots().join(ids, self.dimension.key, "left_semi"), exact=True)
 
     def _upsert(self, snapshots: DataFrame, exact: bool) -> None:

@@ -40,15 +40,20 @@ class FactPlan(TablePlan):
 
         A snapshot bears on the stored periods in which its version is valid.
         """
-        key = dimension.key
-        new_events = timely_events(self.inputs.read(EVENTS, exact), self.run_date, ids=[key])
-        snapshots = dimension.snapshots(self.inputs.read(dimension.feed, exact), self.run_date)
-        new_versions = versions.join(snapshots, [key, START], "left_semi")
+        grain = (dimension.key, self.period)
+        _, new_events = self.inputs.split(EVENTS, exact)
+        by_events = timely_events(new_events, self.run_date, ids=[dimension.key])
+
+        known, new = (
+            dimension.snapshots(feed_rows, self.run_date)
+            for feed_rows in self.inputs.split(dimension.feed, exact)
+        )
+        changed = versions.join(dimension.effective(known, new), [dimension.key, START], "left_semi")
         first = F.greatest(START, F.lit(min(self.table.partitions(), default=self.run_date)))
-        last = F.least(END, F.lit(self.run_date))
         explode = explode_months if self.period == "month" else explode_days
-        revised = explode(new_versions, first, last)
-        return new_events.select(key, self.period).union(revised.select(key, self.period)).distinct()
+        by_snapshots = explode(changed, first, F.least(END, F.lit(self.run_date)))
+
+        return by_events.select(*grain).union(by_snapshots.select(*grain)).distinct()
 
     def events_of(self, keys: DataFrame, since: date) -> DataFrame:
         events = timely_events(self.events(), self.run_date, since)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,27 +26,35 @@ class Inputs:
     received_through: date | None = None
     deliveries: Sequence[Deliveries] = ()
 
-    def read(self, feed: Feed, unused_by: Run | None = None) -> DataFrame:
-        """The rows of `feed`, or only those that the run `unused_by` may not have used.
+    def read(self, feed: Feed) -> DataFrame:
+        return reduce(DataFrame.unionByName, self._loaded(feed), self._typed(feed))
 
-        These are the rows that came after that run, and those it saw but found dated in the
-        future. In doubt a row is included; applying one twice does no harm.
+    def split(self, feed: Feed, run: Run) -> tuple[DataFrame, DataFrame]:
+        """The rows of `feed` that `run` has used, and those that it may not have.
+
+        The latter came after that run, or it saw them but found them dated in the future. In doubt
+        a row counts as unused, since applying one twice does no harm.
         """
-        typed = feed.read(self.spark, self.folder)
+        used = on_or_before("created", run.run_date)
+        used &= F.col("received_at") <= moment(run.started_at)
+        in_time = on_or_before("received_at", run.run_date)
+        marked = reduce(
+            DataFrame.unionByName,
+            (rows.withColumn("_used", used) for rows in self._loaded(feed)),
+            self._typed(feed).withColumn("_used", used & in_time),
+        )
+        return marked.filter("_used").drop("_used"), marked.filter("NOT _used").drop("_used")
+
+    def _typed(self, feed: Feed) -> DataFrame:
+        rows = feed.read(self.spark, self.folder)
         if self.received_through:
-            typed = typed.filter(on_or_before("received_at", self.received_through))
-        rows = _unused(typed, unused_by, ("created", "received_at"))
-        for deliveries in self.deliveries:
-            if deliveries.format.feed is feed and deliveries.has_loads():
-                loaded = deliveries.accepted().withColumnRenamed("_loaded_at", "received_at")
-                rows = rows.union(_unused(loaded.select(*feed.columns), unused_by, ("created",)))
+            rows = rows.filter(on_or_before("received_at", self.received_through))
         return rows
 
-
-def _unused(rows: DataFrame, run: Run | None, business_times: Sequence[str]) -> DataFrame:
-    if run is None:
-        return rows
-    unused = F.col("received_at") > moment(run.started_at)
-    for column in business_times:
-        unused |= ~on_or_before(column, run.run_date)
-    return rows.filter(unused)
+    def _loaded(self, feed: Feed) -> list[DataFrame]:
+        """Rows from CSV files count as received at the time they were loaded."""
+        return [
+            each.accepted().withColumnRenamed("_loaded_at", "received_at").select(*feed.columns)
+            for each in self.deliveries
+            if each.format.feed is feed and each.has_loads()
+        ]

@@ -386,3 +386,31 @@ FROM grouped JOIN (
         count(*) AS group_queries
     FROM of_both JOIN grouped USING (firm_id) GROUP BY ALL) USING (group_id)
 """
+
+# The exact figures and the full distributions that the estimating jobs are measured against.
+
+EXACT_ACTIVE_COUNTS = MODELS + " UNION ALL ".join(
+    f"""
+    SELECT '{grain}' AS grain, {start} AS period_start, count(*) AS total_events,
+        count(DISTINCT user_id) AS users, count(DISTINCT firm_id) AS firms
+    FROM of_both GROUP BY ALL HAVING count(*) > 0"""
+    for grain, start in (("day", "date"), ("month", "month"), ("all", "min(date)"))
+)
+
+ORDERED_USAGE_VALUES = f"""{MODELS}
+SELECT month, metric, count(*) AS users, max(value) AS max_value, list_sort(list(value)) AS ordered
+FROM (
+    SELECT month, unnest(['queries', 'active_days', 'documents']) AS metric,
+        unnest([total_queries, active_days, coalesce(total_documents_processed, 0)]) AS value
+    FROM user_months)
+GROUP BY ALL
+"""
+
+ORDERED_ARRIVAL_LAGS = """
+SELECT received_at::DATE AS received_date, count(*) AS events,
+    count(*) FILTER (seconds > 86400) AS late_events, list_sort(list(seconds)) AS ordered
+FROM (
+    SELECT *, datediff('microsecond', created, received_at) // 1000000 AS seconds
+    FROM usage_events WHERE created <= received_at)
+GROUP BY ALL
+"""

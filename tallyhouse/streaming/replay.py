@@ -39,6 +39,9 @@ def replay_files(sink: CsvFiles, lines: DataFrame, cuts: Sequence[date]) -> None
         delivery = lines.filter(_delivery_number("file_date", cuts) == number)
         landing.export_files(delivery, sink.format, f"{folder}/{sink.format.name}/{number}")
         sink.start(stream).awaitTermination()
+    if not sink.table.exists():
+        # Without a single file there has been no batch. An empty one creates the tables.
+        sink.write_batch(landing.scan(spark, spark.read, folder), 0)
 
 
 def _delivery_number(arrival: str, cuts: Sequence[date]) -> Column:

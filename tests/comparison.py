@@ -1,5 +1,7 @@
 """Looking at results, and comparing them with what DuckDB computes from the same files."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -23,6 +25,12 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
+
+
 def data_files(folder: str) -> set[str]:
     """The Parquet files of a table. Their names are new after every write."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}

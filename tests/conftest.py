@@ -25,6 +25,20 @@ def spark():
     return session
 
 
+@pytest.fixture
+def session_setting(spark):
+    """Changes a setting of the session until the end of the test."""
+    originals = {}
+
+    def change(name, value):
+        originals.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in originals.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def small_feeds():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

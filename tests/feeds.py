@@ -6,14 +6,17 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.feeds import CHECK_RULES, FEED_LINES, SCHEDULER_RUNS, TYPED_FEEDS, Feed
+from tallyhouse.sources.feeds import CHECK_RULES, FEED_LINES, SCHEDULER_RUNS, TYPED_FEEDS
 
 INPUTS = (*TYPED_FEEDS, FEED_LINES, SCHEDULER_RUNS, CHECK_RULES)
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
@@ -24,16 +27,21 @@ day = date.fromisoformat
 time = datetime.fromisoformat
 
 
-def as_table(feed: Feed, rows: Sequence[tuple]) -> pa.Table:
-    schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in feed.columns.items()})
-    return pa.Table.from_pylist([dict(zip(feed.columns, row)) for row in rows], schema)
+def as_table(schema: str, rows: Sequence[tuple]) -> pa.Table:
+    columns = dict(column.split() for column in schema.split(", "))
+    types = pa.schema({name: ARROW_TYPES[kind] for name, kind in columns.items()})
+    return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], types)
+
+
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    return spark.createDataFrame(as_table(schema, rows), schema)
 
 
 def write_feeds(folder: Path, **rows: Sequence[tuple]) -> str:
     """Write every input table, from the rows given under its name or else empty."""
     folder.mkdir(exist_ok=True)
     for feed in INPUTS:
-        pq.write_table(as_table(feed, rows.get(feed.name, [])), feed.path(str(folder)))
+        pq.write_table(as_table(feed.schema, rows.get(feed.name, [])), feed.path(str(folder)))
     return str(folder)
 
 
