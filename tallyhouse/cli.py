@@ -67,7 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.choices["daily-run"].add_argument(
         "--lookback-days", type=int, default=0, help="days before the watermark to redo as well"
     )
-    commands.choices["catch-up"].add_argument("--landing", required=True, help="folder of CSV files")
+    commands.choices["catch-up"].add_argument("--landing", required=True, help="CSV folder")
 
     sub = command("resume", _resume, refresh.resume)
     sub.add_argument("--output", required=True, help="folder of the warehouse")

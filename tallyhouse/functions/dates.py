@@ -1,5 +1,6 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -48,6 +49,15 @@ def on_or_before(time: ColumnOrName, day: date) -> Column:
     return as_column(time) < F.lit(day + timedelta(days=1))
 
 
+def is_one_of(column: str, days: Collection[date]) -> Column:
+    """Whether a date or timestamp column falls on one of `days`.
+
+    Unlike `isin`, this takes one call into the JVM however many days there are.
+    """
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"date(`{column}`) IN ({literals})" if days else "false")
+
+
 def hour_start(time: ColumnOrName) -> Column:
     """Start of the clock hour of a zoneless timestamp."""
     midnight = as_column(time).cast("date").cast("timestamp_ntz")

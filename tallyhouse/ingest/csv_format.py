@@ -4,9 +4,7 @@ Spark's CSV reader is lenient: it repairs stray quotes, pads short records and t
 number. Such lines are rejected here, so that they are quarantined rather than loaded as a guess.
 """
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,25 +42,32 @@ class CsvFormat:
         return {name: kind for name, kind in self.feed.columns.items() if name != "received_at"}
 
     def parse(self, lines: DataFrame) -> DataFrame:
-        """Add `accepted` and the typed columns to this format's lines, minus headers and blanks.
+        """Add a verdict and the typed columns to this format's lines, minus headers and blanks.
 
-        `lines` needs `feed`, `line_no` and `line_text`. Rejected lines get nulls throughout.
+        `lines` needs `feed`, `line_no` and `line_text`. A line that is not `accepted` has only
+        nulls, and as its `problem` either `quoting`, `field_count` or the first unfit column.
         """
-        text = F.regexp_replace("line_text", r"\r\z", "")
-        records = lines.filter((F.col("feed") == self.name) & (F.col("line_no") != 1))
-        records = records.filter(~F.col("line_text").isin("", "\r")).withColumn("line_text", text)
-        records = records.withColumn("_fields", self._split(F.col("line_text")))
+        records = (
+            lines.filter((F.col("feed") == self.name) & (F.col("line_no") != 1))
+            .filter(~F.col("line_text").isin("", "\r"))
+            .withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+            .withColumn("_fields", self._split(F.col("line_text")))
+        )
+        fields = F.col("_fields")
         typed = records.withColumns(
-            {name: _convert(F.col("_fields")[name], kind) for name, kind in self.columns.items()}
+            {name: _convert(fields[name], kind) for name, kind in self.columns.items()}
         )
-        converted = (
-            F.col("_fields")[name].isNull() | F.col(name).isNotNull() for name in self.columns
+        well_quoted = F.col("line_text").rlike(_whole(f"{FIELD}(?:,{FIELD})*+"))
+        problem = F.coalesce(
+            F.when(fields.isNull(), F.when(well_quoted, "field_count").otherwise("quoting")),
+            *(F.when(fields[name].isNotNull() & F.isnull(name), name) for name in self.columns),
         )
-        accepted = reduce(operator.and_, converted, F.col("_fields").isNotNull())
-        return typed.withColumn("accepted", accepted).select(
+        accepted = F.isnull("problem")
+        return typed.withColumn("problem", problem).select(
             *lines.columns,
-            "accepted",
-            *(F.when(F.col("accepted"), F.col(name)).alias(name) for name in self.columns),
+            accepted.alias("accepted"),
+            "problem",
+            *(F.when(accepted, F.col(name)).alias(name) for name in self.columns),
         )
 
     def _split(self, text: Column) -> Column:
@@ -74,12 +79,12 @@ class CsvFormat:
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The typed rows of the accepted lines, each with the file and line it came from."""
-    return parsed.filter("accepted").drop("feed", "accepted", "line_text")
+    return parsed.filter("accepted").drop("feed", "accepted", "problem", "line_text")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     rejected = parsed.filter(~F.col("accepted"))
-    return rejected.select("line_id", "file_name", "file_date", "line_no", "line_text")
+    return rejected.select("line_id", "file_name", "file_date", "line_no", "line_text", "problem")
 
 
 def _convert(field: Column, kind: str) -> Column:

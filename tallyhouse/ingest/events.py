@@ -43,7 +43,7 @@ def store_validated(
 ) -> tuple[Table, Table]:
     """Split the feed into the events some model may use and a quarantine of the others."""
     EVENTS.verify(spark, input_dir)
-    events = validate(EVENTS.read(spark, input_dir), run.run_date)
+    events = validate(EVENTS.read(spark, input_dir).select(*EVENTS.columns), run.run_date)
     usable = F.col("for_user_model") | F.col("for_firm_model")
     clean = Table(spark, output_dir, "events_clean")
     quarantine = Table(spark, output_dir, "events_unusable")

@@ -1,13 +1,21 @@
 """Ingestion jobs. Each reads the feeds in `input_dir` and writes its tables to a scratch folder."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import CATCH_UP_DATE, RUN_DATE
 from tallyhouse.ingest import events
-from tallyhouse.ingest.csv_format import EVENT_FILES, FIRM_FILES, USER_FILES, CsvFormat
+from tallyhouse.ingest.csv_format import (
+    EVENT_FILES,
+    FIRM_FILES,
+    FORMATS,
+    USER_FILES,
+    CsvFormat,
+    rejected_lines,
+)
 from tallyhouse.ingest.deliveries import Deliveries
 from tallyhouse.sources.feeds import EVENTS, FEED_LINES
 from tallyhouse.sources.runs import Run, without_audit
@@ -31,6 +39,15 @@ def event_csv_load(
     return _load(spark, input_dir, run_date, EVENT_FILES)
 
 
+def csv_rejection_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per delivered file and reason, the number of rejected lines and the first one to look at."""
+    lines = FEED_LINES.read(spark, input_dir)
+    rejected = reduce(DataFrame.union, (rejected_lines(each.parse(lines)) for each in FORMATS))
+    return rejected.groupBy("file_name", "file_date", "problem").agg(
+        F.count("*").alias("lines"), F.min("line_no").alias("first_line_no")
+    )
+
+
 def event_validation(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Store clean and unusable events apart; return every event with the models it may enter."""
     output_dir = scratch_folder(spark, "validation")

@@ -1,6 +1,6 @@
 """What the ingestion jobs return, restated as plain DuckDB SQL for the tests."""
 
-from tallyhouse.ingest.csv_format import EVENT_FILES, FIRM_FILES, USER_FILES, CsvFormat
+from tallyhouse.ingest.csv_format import EVENT_FILES, FIRM_FILES, FORMATS, USER_FILES, CsvFormat
 from tallyhouse.models.sql import TODAY
 
 
@@ -16,34 +16,43 @@ def _typed(text: str, kind: str) -> str:
 
 
 def parsed_lines(csv_format: CsvFormat) -> str:
-    """Each line of a format with its `line_id`, `file_date`, verdict and typed values."""
+    """Each line of a format with its origin, its verdict and its typed values."""
     names = list(csv_format.columns)
-    line = ",".join(['("(?:[^"]|"")*"|[^",]*)'] * len(names))
+    field = '("(?:[^"]|"")*"|[^",]*)'
+    line = ",".join([field] * len(names))
     unquoted = (
         f"""nullif(if(f.{n}[1] = '"', replace(f.{n}[2:-2], '""', '"'), f.{n}), '') AS {n}_text"""
         for n in names
     )
     typed = (f"{_typed(f'{n}_text', kind)} AS {n}" for n, kind in csv_format.columns.items())
-    fits = (f"({n}_text IS NULL) = ({n} IS NULL)" for n in names)
+    unfit = (f"WHEN {n}_text IS NOT NULL AND {n} IS NULL THEN '{n}'" for n in names)
     return f"""
-SELECT line_id, file_date, well_formed AND {" AND ".join(fits)} AS accepted,
-    {", ".join(f"if(accepted, {n}, NULL) AS {n}" for n in names)}
+SELECT line_id, file_name, line_no, file_date,
+    CASE WHEN NOT regexp_full_match(text, '{field}(,{field})*') THEN 'quoting'
+        WHEN NOT regexp_full_match(text, '{line}') THEN 'field_count' {" ".join(unfit)} END
+        AS problem,
+    problem IS NULL AS accepted, {", ".join(f"if(accepted, {n}, NULL) AS {n}" for n in names)}
 FROM (SELECT *, {", ".join(typed)} FROM (
     SELECT *, {", ".join(unquoted)} FROM (
-        SELECT line_id, file_date, regexp_full_match(text, '{line}') AS well_formed,
+        SELECT *, if(suffix(line_text, chr(13)), line_text[:-2], line_text) AS text,
             regexp_extract(text, '^{line}$', {names}) AS f
-        FROM (
-            SELECT *, if(suffix(line_text, chr(13)), line_text[:-2], line_text) AS text
-            FROM feed_lines WHERE feed = '{csv_format.name}' AND line_no <> 1)
-        WHERE text <> '')))
+        FROM feed_lines WHERE feed = '{csv_format.name}' AND line_no <> 1)
+    WHERE text <> ''))
 """
 
 
-FIRM_CSV_LOAD = f"SELECT * EXCLUDE (file_date) FROM ({parsed_lines(FIRM_FILES)})"
+_DETAILS = "file_name, line_no, problem"
 
-USER_CSV_LOAD = f"SELECT * EXCLUDE (file_date) FROM ({parsed_lines(USER_FILES)})"
+FIRM_CSV_LOAD = f"SELECT * EXCLUDE ({_DETAILS}, file_date) FROM ({parsed_lines(FIRM_FILES)})"
 
-EVENT_CSV_LOAD = parsed_lines(EVENT_FILES)
+USER_CSV_LOAD = f"SELECT * EXCLUDE ({_DETAILS}, file_date) FROM ({parsed_lines(USER_FILES)})"
+
+EVENT_CSV_LOAD = f"SELECT * EXCLUDE ({_DETAILS}) FROM ({parsed_lines(EVENT_FILES)})"
+
+CSV_REJECTION_REASONS = f"""
+SELECT file_name, file_date, problem, count(*) AS lines, min(line_no) AS first_line_no
+FROM ({" UNION ALL BY NAME ".join(map(parsed_lines, FORMATS))}) WHERE NOT accepted GROUP BY ALL
+"""
 
 EVENT_VALIDATION = f"""
 SELECT user_id, firm_id, event_type, num_docs,

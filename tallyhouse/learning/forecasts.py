@@ -10,13 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import at_least_zero, or_zero
+from tallyhouse.functions.arithmetic import or_zero
 from tallyhouse.functions.labels import POWER_TIER
 from tallyhouse.learning import propensity
 from tallyhouse.operators import activity
 from tallyhouse.operators.cleaning import platform_events
 from tallyhouse.operators.periods import fill_months
-from tallyhouse.reports.revenue import MONTHS_PER_YEAR
+from tallyhouse.reports.revenue import revenue_per_query
+from tallyhouse.sources.scratch import materialize
 
 # A user's state in a month: no events, or else their power tier from the best down.
 STATES = ("absent", "power", "high", "medium", "low", "inactive")
@@ -51,11 +52,10 @@ def run_rates(events: DataFrame, current_firms: DataFrame, month_end: date) -> D
     """Each user's `monthly_value_in_thousands`: last month's share of their firms' contracts."""
     counted = platform_events(events, month_end, since=month_end.replace(day=1))
     usage = activity.summarize(counted, "firm_id", "user_id")
-    revenue = at_least_zero("arr_in_thousands") / MONTHS_PER_YEAR
     rates = (
         activity.merge(usage, "firm_id")
         .join(current_firms, "firm_id")
-        .select("firm_id", (revenue / F.col("total_queries")).alias("rate"))
+        .select("firm_id", revenue_per_query().alias("rate"))
     )
     return (
         usage.join(rates, "firm_id")
@@ -73,6 +73,7 @@ def power_user_value(
     regains it at the observed rate. A power month earns the user's value in `rates`. Any other
     month earns the fraction of it that former power users keep of their usage.
     """
+    months = materialize(months, "user-months")
     comeback, kept_usage = _after_churn(months, month_end)
     users = propensity.churn(months, signups, month_end.replace(day=1)).join(
         rates, "user_id", "left"

@@ -16,7 +16,8 @@ SHARES = ("assistant_share", "vault_share", "workflow_share")
 # The next seed is tried only if a fit leaves a segment empty.
 SEEDS = range(10)
 
-POINTS_PER_TASK = 1_000_000
+POINTS_PER_TASK = 250_000
+LEAST_TASKS = 4
 
 
 def feature_mix(events: DataFrame, run_date: date) -> DataFrame:
@@ -40,7 +41,7 @@ def assign(users: DataFrame, segments: int = 5) -> DataFrame:
     distinct_points = points.count()
     if distinct_points < 2:
         return users.withColumn("segment", F.lit(0))
-    tasks = distinct_points // POINTS_PER_TASK + 1
+    tasks = max(distinct_points // POINTS_PER_TASK, LEAST_TASKS)
     arranged = points.repartition(tasks, *SHARES).sortWithinPartitions(*SHARES)
     with cached(arranged.withColumn("features", point)) as training:
         model = _fit(training, min(segments, distinct_points))

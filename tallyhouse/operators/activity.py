@@ -75,6 +75,14 @@ def last_active_date() -> Column:
     return _date_of_highest_bit(F.col("day_mask"))
 
 
+def active_within(first: ColumnOrName, days: int) -> Column:
+    """Whether a monthly summary has an event in the `days` days, at most 32, from `first` on."""
+    last_bit = F.datediff(first, "month") + (days - 1)
+    padded = F.shiftleft(F.col("day_mask").cast("long"), days - 1)
+    window = F.call_function("shiftright", padded, last_bit).bitwiseAND((1 << days) - 1)
+    return last_bit.between(0, 30 + days) & (window != 0)
+
+
 def average_feedback() -> Column:
     return F.try_divide("score_sum", "rated_queries")
 

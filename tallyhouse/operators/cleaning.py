@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import reusable
 from tallyhouse.functions.dates import month_start, on_or_before
+from tallyhouse.sources.feeds import DATE_PARTITION
 
 # The product's features as event types. Any other spelling is a type of its own.
 FEATURES = ("ASSISTANT", "VAULT", "WORKFLOW")
@@ -43,13 +44,13 @@ def arrived_late() -> Column:
 
 
 @reusable
-def is_dated(through: date | None, since: date | None = None) -> Column:
+def is_dated(through: date | None, since: date | None = None, column: str = "created") -> Column:
     """Whether an event has a date from `since` through `through`. A bound of None is open."""
-    dated = F.col("created").isNotNull()
+    dated = F.col(column).isNotNull()
     if through:
-        dated &= on_or_before("created", through)
+        dated &= on_or_before(column, through)
     if since:
-        dated &= F.col("created") >= F.lit(since)
+        dated &= F.col(column) >= F.lit(since)
     return dated
 
 
@@ -61,6 +62,8 @@ def timely_events(
     Adds the event's `date` and `month` and blanks invalid scores.
     """
     keep = is_dated(run_date, since)
+    if DATE_PARTITION in events.columns:
+        keep &= is_dated(run_date, since, DATE_PARTITION)
     for column in ids:
         keep &= F.col(column).isNotNull()
     day = F.col("created").cast("date")

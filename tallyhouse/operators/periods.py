@@ -45,6 +45,11 @@ def fill_days(counts: DataFrame, through: date, keys: Sequence[str] = ()) -> Dat
     return _zero_added(explode_days(spans, "date", "_until", "_period"), counts, "date", keys)
 
 
+def distinct_dates(rows: DataFrame, column: str = "date") -> list[date]:
+    """The dates that occur in `rows`, collected so that they can prune later scans."""
+    return [day for (day,) in rows.select(column).distinct().collect()]
+
+
 def number_spells(series: DataFrame, key: str, period: str, state: str) -> DataFrame:
     """Add `spell`, which numbers each key's unbroken runs of one `state`. Null equals null."""
     in_order = Window.partitionBy(key).orderBy(period)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero
-from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.dates import month_end, month_start
 from tallyhouse.operators.periods import explode_months
 
 # The largest lookup that is copied to every executor, and a generous size for one of its fields.
@@ -51,6 +51,14 @@ def attach_versions(
     return facts.join(lookup.hint(strategy), valid, "left").drop("_key", "_from", "_to", "_month")
 
 
+def attach_month_end_versions(
+    facts: DataFrame, versions: DataFrame, key: str, attributes: Sequence[str], through: date
+) -> DataFrame:
+    """Add the `attributes` that held at the end of each fact's `month`, or else on `through`."""
+    closing = facts.withColumn("date", F.least(month_end("month"), F.lit(through)))
+    return attach_versions(closing, versions, key, attributes, through).drop("date")
+
+
 def _is_small(rows: DataFrame) -> bool:
     texts = (or_zero(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
     row_bytes = sum(texts, F.lit(FIELD_BYTES * len(rows.columns)))

@@ -7,10 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import is_one_of
 from tallyhouse.models import dashboard, firm_usage, user_engagement
 from tallyhouse.models.dimensions import END, FIRM, START, USER, Dimension
 from tallyhouse.operators.cleaning import timely_events
-from tallyhouse.operators.periods import explode_days, explode_months
+from tallyhouse.operators.periods import distinct_dates, explode_days, explode_months
 from tallyhouse.plans.table_plan import TablePlan
 from tallyhouse.sources.feeds import EVENTS
 from tallyhouse.sources.runs import Run
@@ -48,7 +49,8 @@ class FactPlan(TablePlan):
             dimension.snapshots(feed_rows, self.run_date)
             for feed_rows in self.inputs.split(dimension.feed, exact)
         )
-        changed = versions.join(dimension.effective(known, new), [dimension.key, START], "left_semi")
+        winners = dimension.effective(known, new)
+        changed = versions.join(winners, [dimension.key, START], "left_semi")
         first = F.greatest(START, F.lit(min(self.table.partitions(), default=self.run_date)))
         explode = explode_months if self.period == "month" else explode_days
         by_snapshots = explode(changed, first, F.least(END, F.lit(self.run_date)))
@@ -148,12 +150,12 @@ class DashboardPlan(FactPlan):
         spans = users.select("first_activity_date", "last_activity_date").distinct()
         user_days = explode_days(spans, *spans.columns).select("date")
         firm_days = exact.written_after(self.firm_usage.read()).select("date")
-        days = [day for (day,) in user_days.union(firm_days).distinct().collect()]
+        days = distinct_dates(user_days.union(firm_days))
         self.table.upsert(self._rows(days), self.run, ["date"])
 
     def _rows(self, days: Sequence[date]) -> DataFrame:
         return dashboard.build(
-            self.events().filter(F.col("created").cast("date").isin(days)),
+            self.events().filter(is_one_of("created", days)),
             self.user_engagement.read({day.replace(day=1) for day in days}),
             self.firm_usage.read(days),
             self.run_date,

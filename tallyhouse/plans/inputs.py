@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment, on_or_before
 from tallyhouse.ingest.deliveries import Deliveries
-from tallyhouse.sources.feeds import Feed
+from tallyhouse.sources.feeds import DATE_PARTITION, Feed
 from tallyhouse.sources.runs import Run
 
 
@@ -27,7 +27,7 @@ class Inputs:
     deliveries: Sequence[Deliveries] = ()
 
     def read(self, feed: Feed) -> DataFrame:
-        return reduce(DataFrame.unionByName, self._loaded(feed), self._typed(feed))
+        return _append(self._typed(feed), self._loaded(feed))
 
     def split(self, feed: Feed, run: Run) -> tuple[DataFrame, DataFrame]:
         """The rows of `feed` that `run` has used, and those that it may not have.
@@ -38,10 +38,9 @@ class Inputs:
         used = on_or_before("created", run.run_date)
         used &= F.col("received_at") <= moment(run.started_at)
         in_time = on_or_before("received_at", run.run_date)
-        marked = reduce(
-            DataFrame.unionByName,
-            (rows.withColumn("_used", used) for rows in self._loaded(feed)),
+        marked = _append(
             self._typed(feed).withColumn("_used", used & in_time),
+            [rows.withColumn("_used", used) for rows in self._loaded(feed)],
         )
         return marked.filter("_used").drop("_used"), marked.filter("NOT _used").drop("_used")
 
@@ -53,8 +52,13 @@ class Inputs:
 
     def _loaded(self, feed: Feed) -> list[DataFrame]:
         """Rows from CSV files count as received at the time they were loaded."""
+        day = F.col("created").cast("date")
         return [
-            each.accepted().withColumnRenamed("_loaded_at", "received_at").select(*feed.columns)
+            each.accepted().withColumns({"received_at": F.col("_loaded_at"), DATE_PARTITION: day})
             for each in self.deliveries
             if each.format.feed is feed and each.has_loads()
         ]
+
+
+def _append(typed: DataFrame, loaded: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (rows.select(*typed.columns) for rows in loaded), typed)

@@ -219,7 +219,7 @@ def warehouse_file_catch_up(
     run_date: date = CATCH_UP_DATE,
     first_run_date: date = RUN_DATE,
 ) -> DataFrame:
-    """Build from the typed feeds, then catch up on the pending files; return how each table grew."""
+    """Build from the typed feeds, then catch up on pending files; return how each table grew."""
     folder = scratch_folder(spark, "warehouse")
     before = _row_counts(refresh.full_refresh(spark, input_dir, folder, first_run_date, test=False))
     lines = FEED_LINES.read(spark, input_dir)
@@ -239,8 +239,9 @@ def warehouse_resume(
             raise DeliberateStop(table_name)
 
     folder = scratch_folder(spark, "warehouse")
+    request = refresh.Request(Mode.FULL, input_dir, Run(run_date), test=False)
     with suppress(DeliberateStop):
-        refresh.execute(spark, folder, refresh.Request(Mode.FULL, input_dir, Run(run_date)), stop)
+        refresh.execute(spark, folder, request, before_publish=stop)
     return refresh.resume(spark, folder).inventory().drop("first_date", "last_date")
 
 

@@ -7,7 +7,7 @@ from enum import Enum
 
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.sources.runs import Run
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import DamagedTable, Table
 
 
 class Mode(Enum):
@@ -29,8 +29,11 @@ class TablePlan(ABC):
         return self.run.run_date
 
     def execute(self, mode: Mode) -> None:
-        """Refresh the table, unless this run has already done so. A missing table is rebuilt."""
-        stored = self.table.completion()
+        """Refresh the table unless this run already has. A missing or damaged one is rebuilt."""
+        try:
+            stored = self.table.completion()
+        except DamagedTable:
+            stored = None
         if stored and stored.run.run_id == self.run.run_id:
             return
         if stored is None or mode is Mode.FULL:

@@ -10,9 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import sum_where
+from tallyhouse.functions.arithmetic import at_least_zero, percent, sum_where
 from tallyhouse.functions.dates import seconds_between
 from tallyhouse.operators import cleaning
+from tallyhouse.sources.scratch import materialize
 
 SECONDS_PER_HOUR = 3600
 
@@ -55,7 +56,12 @@ def watermark_losses(events: DataFrame, runs: DataFrame, run_date: date) -> Data
     event is lost if the first run that sees it comes after that one.
     """
     runs = _successful(runs)
-    arrivals = _with_ready_time(cleaning.firm_events(events, run_date), runs)
+    arrivals = materialize(
+        _with_ready_time(cleaning.firm_events(events, run_date), runs)
+        .groupBy("date", "ready_at", "firm_id")
+        .agg(F.count("*").alias("rows")),
+        "arrivals",
+    )
     groups = _with_first_run(arrivals.select("date", "ready_at").distinct(), runs)
     later_dates = Window.orderBy(F.unix_date("date").desc()).rangeBetween(
         Window.unboundedPreceding, -1
@@ -68,9 +74,7 @@ def watermark_losses(events: DataFrame, runs: DataFrame, run_date: date) -> Data
     fates = groups.select("date", "ready_at", fate.alias("fate"))
     outcomes = ("loaded", "lost", "pending")
     firms = (
-        arrivals.groupBy("date", "ready_at", "firm_id")
-        .agg(F.count("*").alias("rows"))
-        .join(fates, ["date", "ready_at"])
+        arrivals.join(fates, ["date", "ready_at"])
         .groupBy("date", "firm_id")
         .agg(
             F.sum("rows").alias("events"),
@@ -83,6 +87,33 @@ def watermark_losses(events: DataFrame, runs: DataFrame, run_date: date) -> Data
     )
 
 
+def lookback_coverage(events: DataFrame, runs: DataFrame, run_date: date) -> DataFrame:
+    """Firm events by the days of lookback that it would have taken to load them.
+
+    That is how far an event lay behind the watermark when the first run saw it. `covered_percent`
+    is the share of all seen events that so long a lookback loads.
+    """
+    runs = _successful(runs)
+    groups = (
+        _with_ready_time(cleaning.firm_events(events, run_date), runs)
+        .groupBy("date", "ready_at")
+        .agg(F.count("*").alias("rows"))
+    )
+    run_number = F.dense_rank().over(Window.orderBy(F.asc_nulls_last("first_run")))
+    earlier_runs = Window.orderBy("run_number").rangeBetween(Window.unboundedPreceding, -1)
+    behind = at_least_zero(F.datediff(F.max("date").over(earlier_runs), "date"))
+    covered = F.sum("events").over(Window.orderBy("lookback_days"))
+    return (
+        _with_first_run(groups, runs)
+        .withColumn("run_number", run_number)
+        .withColumn("lookback_days", behind)
+        .filter(F.isnotnull("first_run"))
+        .groupBy("lookback_days")
+        .agg(F.sum("rows").alias("events"))
+        .withColumn("covered_percent", percent(covered, F.sum("events").over(Window.partitionBy())))
+    )
+
+
 def _successful(runs: DataFrame) -> DataFrame:
     return runs.filter(F.col("outcome") == "succeeded")
 

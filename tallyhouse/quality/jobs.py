@@ -93,10 +93,8 @@ def snapshot_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The user and firm ids that events use but no snapshot has, with their events and dates."""
-    events = EVENTS.read(spark, input_dir)
-    users = monitors.orphans(events, "user_id", USERS.read(spark, input_dir), run_date)
-    firms = monitors.orphans(events, "firm_id", FIRMS.read(spark, input_dir), run_date)
-    return users.union(firms)
+    parents = {dimension.key: dimension.feed.read(spark, input_dir) for dimension in (USER, FIRM)}
+    return monitors.orphans(EVENTS.read(spark, input_dir), parents, run_date)
 
 
 def activity_gaps(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -126,3 +124,9 @@ def watermark_loss_audit(
     """How many of each day's events arrived too late for the daily refresh of firm usage."""
     events, runs = EVENTS.read(spark, input_dir), SCHEDULER_RUNS.read(spark, input_dir)
     return freshness.watermark_losses(events, runs, run_date)
+
+
+def lookback_coverage(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The share of events that the daily refresh would have loaded with each length of lookback."""
+    events, runs = EVENTS.read(spark, input_dir), SCHEDULER_RUNS.read(spark, input_dir)
+    return freshness.lookback_coverage(events, runs, run_date)

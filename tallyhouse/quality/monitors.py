@@ -1,5 +1,6 @@
 """What is wrong with the raw feeds, and whether the models account for every event."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
@@ -62,19 +63,21 @@ def snapshot_repeats(feed_rows: DataFrame, dimension: Dimension) -> DataFrame:
     )
 
 
-def orphans(events: DataFrame, key: str, parent_feed: DataFrame, run_date: date) -> DataFrame:
-    """The values of `key` that events use but `parent_feed` never delivered, null included."""
+def orphans(events: DataFrame, parent_feeds: Mapping[str, DataFrame], run_date: date) -> DataFrame:
+    """The values of each key column that events use but its feed never delivered, null included."""
+    key = ["key_name", "key_value"]
     used = (
         cleaning.timely_events(events, run_date)
-        .groupBy(F.lit(key).alias("key_name"), F.col(key).alias("key_value"))
+        .unpivot("date", list(parent_feeds), *key)
+        .groupBy(*key)
         .agg(
             F.count("*").alias("events"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
         )
     )
-    delivered = parent_feed.select(F.col("id").alias("key_value")).distinct()
-    return used.join(delivered, "key_value", "left_anti").select(*used.columns)
+    delivered = (rows.select(F.lit(name), "id").toDF(*key) for name, rows in parent_feeds.items())
+    return used.join(reduce(DataFrame.union, delivered).distinct(), key, "left_anti")
 
 
 def gaps(events: DataFrame, run_date: date) -> DataFrame:

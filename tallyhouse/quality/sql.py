@@ -108,7 +108,8 @@ SELECT *, if(test_name = 'accepted_values', 'warn', 'error') AS severity FROM ({
 _REQUIRED = "date usage_volume_category"
 _RATINGS = "overall_avg_feedback avg_user_feedback avg_firm_feedback"
 _PERCENTAGES = " ".join(c for c in dashboard.COLUMNS if c.endswith(("_rate", "_percent", "_score")))
-_OTHERS = " ".join(sorted({*dashboard.COLUMNS} - {*f"{_REQUIRED} {_RATINGS} {_PERCENTAGES}".split()}))
+_NAMED = f"{_REQUIRED} {_RATINGS} {_PERCENTAGES}".split()
+_OTHERS = " ".join(column for column in dashboard.COLUMNS if column not in _NAMED)
 
 DASHBOARD_TESTS = MODELS + _column_report(
     "platform_dashboard",
@@ -283,7 +284,7 @@ FROM (
 GROUP BY ALL
 """
 
-WATERMARK_LOSS_AUDIT = f"""{MODELS},
+_WATERMARKS = f"""{MODELS},
 runs AS (
     SELECT *, max(newest) OVER (
         ORDER BY started_at, run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
@@ -291,6 +292,9 @@ runs AS (
         SELECT *, (SELECT max(date) FROM of_firms
             WHERE received_at <= started_at AND date <= run_date) AS newest
         FROM scheduler_runs WHERE outcome = 'succeeded'))
+"""
+
+WATERMARK_LOSS_AUDIT = f"""{_WATERMARKS}
 SELECT date, count(*) AS events, count(*) FILTER (taken) AS loaded,
     count(*) FILTER (NOT taken) AS lost, count(*) FILTER (taken IS NULL) AS pending,
     count(DISTINCT firm_id) FILTER (NOT taken) AS firms_affected
@@ -300,3 +304,13 @@ FROM (
     FROM of_firms)
 GROUP BY ALL
 """
+
+LOOKBACK_COVERAGE = f"""{_WATERMARKS}
+SELECT lookback_days, count(*) AS events,
+    100 * sum(events) OVER (ORDER BY lookback_days) / sum(events) OVER () AS covered_percent
+FROM (
+    SELECT (SELECT min(greatest(watermark - date, 0))::INT FROM runs
+        WHERE received_at <= started_at AND date <= run_date) AS lookback_days
+    FROM of_firms)
+WHERE lookback_days IS NOT NULL GROUP BY lookback_days
+"""

@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.arithmetic import percent
+from tallyhouse.functions.arithmetic import at_least_zero, percent
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.labels import FIRM_HEALTH
 from tallyhouse.operators import activity
 from tallyhouse.operators.cleaning import platform_events
 from tallyhouse.operators.periods import number_spells
+from tallyhouse.operators.point_in_time import attach_month_end_versions
 from tallyhouse.operators.ranking import top_rows
+from tallyhouse.sources.scratch import materialize
 
 SEGMENT = ("firm_size_category", "arr_tier", "firm_maturity_stage")
 
@@ -59,10 +61,30 @@ def critical_spells(firm_days: DataFrame) -> DataFrame:
     )
 
 
+def seat_utilization(events: DataFrame, dim_firm: DataFrame, run_date: date) -> DataFrame:
+    """Each firm's distinct users per month against its head count and revenue at month end."""
+    users = activity.summarize(platform_events(events, run_date), "firm_id", "month", "user_id")
+    months = users.groupBy("firm_id", "month").agg(F.count("*").alias("active_users"))
+    months = attach_month_end_versions(
+        months, dim_firm, "firm_id", ["firm_size", "arr_in_thousands"], run_date
+    )
+    known_size = F.when(F.col("firm_size") > 0, F.col("firm_size"))
+    return months.withColumns(
+        {
+            "utilization_percent": percent("active_users", "firm_size"),
+            "unused_seats": known_size - F.col("active_users"),
+            "arr_per_active_user": at_least_zero("arr_in_thousands") / F.col("active_users"),
+        }
+    )
+
+
 def top_users(events: DataFrame, run_date: date, count: int = 3) -> DataFrame:
     """Each firm's `count` heaviest users per month, with their share of its queries."""
     firm_month = ["firm_id", "month"]
     users = activity.summarize(platform_events(events, run_date), *firm_month, "user_id")
+    users = materialize(
+        users.select(*firm_month, "user_id", "total_queries", "day_mask"), "firm-users"
+    )
     totals = users.groupBy(*firm_month).agg(F.sum("total_queries").alias("firm_queries"))
     leaders = top_rows(
         users.withColumn("active_days", activity.active_days()),

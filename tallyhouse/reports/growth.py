@@ -23,7 +23,10 @@ def platform_months(events: DataFrame, run_date: date, tested_from: date) -> Dat
         F.count_distinct("firm_id").alias("unique_firms"),
         F.sum("total_queries").alias("total_events"),
     )
-    tested = {"unique_users": "user_growth_rate_percent", "unique_firms": "firm_growth_rate_percent"}
+    tested = {
+        "unique_users": "user_growth_rate_percent",
+        "unique_firms": "firm_growth_rate_percent",
+    }
     rates = {**tested, "total_events": "event_growth_rate_percent"}
     return _with_growth(fill_months(totals, run_date), rates).select(
         "month",

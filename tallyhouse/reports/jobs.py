@@ -205,6 +205,14 @@ def firm_top_users(spark: SparkSession, input_dir: str, run_date: date = RUN_DAT
     return firms.top_users(EVENTS.read(spark, input_dir), run_date)
 
 
+def firm_seat_utilization(
+    spark: SparkSession, input_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Each firm's monthly active users against its head count; a negative rest means overuse."""
+    views = Views(spark, input_dir, run_date)
+    return firms.seat_utilization(views.events, views.dim_firm, run_date)
+
+
 def firm_arr_movements(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Month-end recurring revenue with its new, expanded, contracted and lost parts."""
     return revenue.arr_movements(Views(spark, input_dir, run_date).dim_firm, run_date)
@@ -248,9 +256,10 @@ def rolling_active_users(
 def approx_active_counts(
     spark: SparkSession, input_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Store a sketch per day, then estimate users and firms per day, month and overall from them."""
+    """Store a sketch per day; from these, estimate users and firms per day, month and overall."""
     table = Table(spark, scratch_folder(spark, "sketches"), "daily_sketches")
-    table.replace(approximate.daily_sketches(EVENTS.read(spark, input_dir), run_date), Run(run_date))
+    sketches = approximate.daily_sketches(EVENTS.read(spark, input_dir), run_date)
+    table.replace(sketches, Run(run_date))
     return approximate.active_counts(table.read())
 
 

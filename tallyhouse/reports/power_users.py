@@ -21,8 +21,9 @@ from tallyhouse.functions.dates import month_boundaries, month_start
 from tallyhouse.functions.scoring import is_power_user, power_score
 from tallyhouse.models import user_engagement
 from tallyhouse.operators import activity
-from tallyhouse.operators.cleaning import user_events
+from tallyhouse.operators.cleaning import FEATURES, user_events
 from tallyhouse.operators.periods import fill_months
+from tallyhouse.sources.scratch import materialize
 
 # The signup day and the days after it that count as onboarding.
 ONBOARDING_DAYS = 14
@@ -104,9 +105,7 @@ def candidates(months: DataFrame) -> DataFrame:
 
 def feature_preferences(events: DataFrame, run_date: date) -> DataFrame:
     """Per event type: its use and rating by power users and by the others, and the lift in use."""
-    by_type = activity.summarize(
-        user_events(events, run_date), "user_id", "month", "event_type"
-    ).withColumn("other_type", activity.other_type())
+    by_type = _months_by_type(events, run_date)
     standing = user_engagement.score(by_type, "user_id", "month").select(
         "user_id", "month", is_power_user().alias("is_power")
     )
@@ -134,29 +133,20 @@ def onboarding(events: DataFrame, signups: DataFrame, run_date: date) -> DataFra
 
     Users who signed up before the first recorded event are left out: their start is unknown.
     """
-    counted = user_events(events, run_date)
-    joiners = signups.filter(F.col("signup_date") >= counted.agg(F.min("date")).scalar())
-    days = activity.summarize(counted, "user_id", "month", "date", activity.other_type())
-    is_onboarding = F.datediff("date", "signup_date").between(0, ONBOARDING_DAYS - 1)
-    feature_bits = sum(
-        F.when(F.col(count) > 0, 1 << bit).otherwise(0)
-        for bit, count in enumerate(activity.FEATURE_COUNTS)
-    )
-    grain = ("user_id", "signup_date", "month")
-    by_type = activity.merge(
-        days.join(joiners, "user_id"),
-        *grain,
-        "other_type",
-        tried=F.bit_or(F.when(is_onboarding, feature_bits)),
+    by_type = _months_by_type(events, run_date)
+    first_recorded = by_type.agg(F.min(activity.first_active_date())).scalar()
+    joiners = signups.filter(F.col("signup_date") >= first_recorded)
+    feature_bit = F.coalesce(
+        *(F.when(F.col("event_type") == name, 1 << bit) for bit, name in enumerate(FEATURES))
+    )
+    tried = F.bit_or(F.when(activity.active_within("signup_date", ONBOARDING_DAYS), feature_bit))
+    months = user_engagement.score(
+        by_type.join(joiners, "user_id"), "user_id", "signup_date", "month", tried=tried
     )
     age = month_boundaries("signup_date", "month")
-    outcomes = (
-        user_engagement.score(by_type, *grain, tried=F.bit_or("tried"))
-        .groupBy("user_id")
-        .agg(
-            F.bit_count(F.bit_or("tried")).alias("tried"),
-            F.min(F.when(is_power_user() & (age >= 0), age)).alias("months_to_convert"),
-        )
+    outcomes = months.groupBy("user_id").agg(
+        F.bit_count(F.bit_or("tried")).alias("tried"),
+        F.min(F.when(is_power_user() & (age >= 0), age)).alias("months_to_convert"),
     )
     return (
         joiners.join(outcomes, "user_id", "left")
@@ -208,6 +198,12 @@ def month_to_date(events: DataFrame, run_date: date) -> DataFrame:
     )
 
 
+def _months_by_type(events: DataFrame, run_date: date) -> DataFrame:
+    """Summaries per user, month and event type, stored so that the events are read only once."""
+    summaries = activity.summarize(user_events(events, run_date), "user_id", "month", "event_type")
+    return materialize(summaries, "user-types").withColumn("other_type", activity.other_type())
+
+
 def _shortfall(
     value: Column, thresholds: Sequence[int], score_with: Callable[[Column], Column]
 ) -> Column:

@@ -5,7 +5,7 @@ Revenue that is missing or negative counts as none throughout.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import at_least_zero, or_zero, sum_where
@@ -14,9 +14,10 @@ from tallyhouse.functions.scoring import is_power_user
 from tallyhouse.models import firm_usage, user_engagement
 from tallyhouse.models.dimensions import END, START
 from tallyhouse.operators import activity
-from tallyhouse.operators.cleaning import platform_events, user_events
+from tallyhouse.operators.cleaning import user_events
 from tallyhouse.operators.periods import fill_months
-from tallyhouse.operators.point_in_time import attach_versions
+from tallyhouse.operators.point_in_time import attach_month_end_versions
+from tallyhouse.sources.scratch import materialize
 
 MONTHS_PER_YEAR = 12
 
@@ -63,20 +64,23 @@ def arr_by_health(current_firms: DataFrame, events: DataFrame, run_date: date) -
     )
 
 
+def revenue_per_query() -> Column:
+    """What each query of a firm's month earns, in thousands."""
+    return at_least_zero("arr_in_thousands") / MONTHS_PER_YEAR / F.col("total_queries")
+
+
 def monthly_user_value(events: DataFrame, dim_firm: DataFrame, run_date: date) -> DataFrame:
     """Scored user-months with the `value` they earned, in thousands.
 
     A twelfth of a firm's month-end revenue is split equally over its users' events of that month.
     """
-    firm_months = activity.summarize(platform_events(events, run_date), "firm_id", "month")
-    closing = firm_months.withColumn("date", F.least(month_end("month"), F.lit(run_date)))
-    revenue = at_least_zero("arr_in_thousands") / MONTHS_PER_YEAR
-    rates = attach_versions(closing, dim_firm, "firm_id", ["arr_in_thousands"], run_date).select(
-        "firm_id", "month", (revenue / F.col("total_queries")).alias("rate")
-    )
     usage = activity.summarize(
         user_events(events, run_date), "user_id", "firm_id", "month", activity.other_type()
     )
+    usage = materialize(usage, "firm-users")
+    firms = activity.merge(usage, "firm_id", "month")
+    firms = attach_month_end_versions(firms, dim_firm, "firm_id", ["arr_in_thousands"], run_date)
+    rates = firms.select("firm_id", "month", revenue_per_query().alias("rate"))
     earnings = activity.merge(
         usage.join(rates, ["firm_id", "month"], "left"),
         "user_id",

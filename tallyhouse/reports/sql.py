@@ -279,6 +279,15 @@ FROM (SELECT firm_id, month, user_id, {USAGE}, {REACH} FROM of_both GROUP BY ALL
 WINDOW whole AS (PARTITION BY firm_id, month) QUALIFY user_rank <= 3
 """
 
+FIRM_SEAT_UTILIZATION = f"""{MODELS}
+SELECT m.*, firm_size, arr_in_thousands,
+    if(firm_size > 0, 100 * active_users / firm_size, NULL) AS utilization_percent,
+    if(firm_size > 0, firm_size - active_users, NULL) AS unused_seats,
+    greatest(arr_in_thousands, 0) / active_users AS arr_per_active_user
+FROM (SELECT firm_id, month, count(DISTINCT user_id) AS active_users FROM of_both GROUP BY ALL) m
+ASOF LEFT JOIN dim_firm d ON m.firm_id = d.firm_id AND last_day(month) >= effective_start_date
+"""
+
 FIRM_ARR_MOVEMENTS = f"""{MODELS}
 SELECT month, count(*) FILTER (arr > 0) AS paying_firms, sum(arr)::BIGINT AS total_arr,
     sum(if(was = 0, arr, 0))::BIGINT AS new_arr,
@@ -377,7 +386,8 @@ JOIN firms USING (firm_id) LEFT JOIN successors USING (firm_id)
 
 LINKED_FIRM_GROUPS = f"""{MODELS},
 members AS (SELECT DISTINCT user_id, firm_id FROM of_both),
-links AS (SELECT DISTINCT a.firm_id, b.firm_id AS other FROM members a JOIN members b USING (user_id)),
+links AS (
+    SELECT DISTINCT a.firm_id, b.firm_id AS other FROM members a JOIN members b USING (user_id)),
 reach AS (
     FROM links UNION SELECT r.firm_id, l.other FROM reach r JOIN links l ON l.firm_id = r.other),
 grouped AS (SELECT firm_id, min(other) AS group_id FROM reach GROUP BY ALL)

@@ -5,7 +5,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import labels
@@ -15,7 +15,7 @@ from tallyhouse.functions.scoring import is_power_user
 from tallyhouse.models.user_engagement import with_labels
 from tallyhouse.operators import activity
 from tallyhouse.operators.cleaning import user_events
-from tallyhouse.operators.periods import explode_months
+from tallyhouse.operators.periods import fill_months
 
 # The column that counts each engagement level that an active user can have, highest first.
 LEVEL_COUNTS = (
@@ -61,26 +61,30 @@ def by_tenure(months: DataFrame, signups: DataFrame) -> DataFrame:
 def cohort_activity(events: DataFrame, signups: DataFrame, run_date: date) -> DataFrame:
     """The share of each signup cohort that is active in each month for which there are records."""
     cohorts = signups.select("user_id", month_start("signup_date").alias("cohort_month"))
-    presence = user_events(events, run_date).select("user_id", "month").distinct()
+    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("members"))
     active = (
-        presence.join(cohorts, "user_id")
+        activity.summarize(user_events(events, run_date), "user_id", "month")
+        .join(cohorts, "user_id", "left")
         .groupBy("cohort_month", "month")
-        .agg(F.count("*").alias("active_users"))
+        .agg(F.count("*").alias("active"))
     )
-    sizes = (
-        cohorts.groupBy("cohort_month")
-        .agg(F.count("*").alias("cohort_size"))
-        .withColumn("first_recorded", presence.agg(F.min("month")).scalar())
-        .filter(F.isnotnull("first_recorded"))
+    # A cohort's size is put in its first month, so that even a silent cohort starts there.
+    month = F.coalesce("month", F.greatest("cohort_month", "first_recorded"))
+    counts = (
+        active.unionByName(sizes, allowMissingColumns=True)
+        .withColumn("first_recorded", F.min("month").over(Window.partitionBy()))
+        .withColumn("cohort_size", F.max("members").over(Window.partitionBy("cohort_month")))
+        .filter(F.isnotnull("first_recorded") & (month >= F.col("cohort_month")))
+        .groupBy("cohort_month", "cohort_size", month.alias("month"))
+        .agg(or_zero(F.sum("active")).alias("active_users"))
     )
-    grid = explode_months(sizes, F.greatest("cohort_month", "first_recorded"), F.lit(run_date))
-    return grid.join(active, ["cohort_month", "month"], "left").select(
+    return fill_months(counts, run_date, ["cohort_month", "cohort_size"]).select(
         "cohort_month",
         "month",
         month_boundaries("cohort_month", "month").alias("months_since_signup"),
         "cohort_size",
-        or_zero("active_users").alias("active_users"),
-        percent(or_zero("active_users"), "cohort_size").alias("retention_percent"),
+        "active_users",
+        percent("active_users", "cohort_size").alias("retention_percent"),
     )
 
 

@@ -13,18 +13,28 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default lists a table partitioned by day with one tiny task per day.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
-    # A warehouse run generates more classes than the default cache of 100 holds.
+    # Keep generated classes, and share them with the session clones that streams run in.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column expression slows down wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine: few shuffle partitions, and a JVM that is tuned for throughput.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session; without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("tallyhouse")
+    builder = SparkSession.builder.appName("tallyhouse").config(map=SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+        if master.startswith("local"):
+            builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

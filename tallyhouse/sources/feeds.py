@@ -5,6 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A typed feed may be partitioned by the day of `created` under this name. Jobs that need only
+# some days, such as the daily refresh, then read no others.
+DATE_PARTITION = "created_date"
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it with another type."""
@@ -23,14 +27,19 @@ class Feed:
         return f"{folder}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(folder))
+        rows = spark.read.schema(self.schema).parquet(self.path(folder))
+        known = [name for name in (*self.columns, DATE_PARTITION) if name in rows.columns]
+        return rows if rows.columns == known else rows.select(*known)
 
     def stream(self, spark: SparkSession, landing_folder: str) -> DataFrame:
         """The rows of the Parquet files that appear in `landing_folder`."""
         return spark.readStream.schema(self.schema).parquet(landing_folder)
 
     def verify(self, spark: SparkSession, folder: str) -> None:
-        """Fail unless the files hold every declared column; `read` would fill it with nulls."""
+        """Fail unless the feed has every declared column; `read` would fill it with nulls.
+
+        As usual for Parquet folders, one file's schema stands for all of them.
+        """
         found = dict(spark.read.parquet(self.path(folder)).dtypes)
         faults = [
             f"{column} must be {kind} but is {found.get(column, 'missing')}"

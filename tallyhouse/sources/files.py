@@ -2,10 +2,13 @@
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+DRAFT_SUFFIX = ".draft"
+
 
 class Location:
     """A file or folder on the storage that the session reads and writes."""
@@ -51,28 +54,33 @@ class Location:
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     def read_json(self) -> Any:
-        """The document in this file, or None if there is no such file."""
-        if not self.exists():
-            return None
-        stream = self._fs.open(self._path)
+        """The document in this file, or None if there is no such file.
+
+        Some storage deletes a file before it renames another over it. In that gap, the finished
+        draft stands in for the file.
+        """
+        if self.exists():
+            return json.loads(self._read(self._path))
+        draft = self._path.suffix(DRAFT_SUFFIX)
         try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+            return json.loads(self._read(draft)) if self._fs.exists(draft) else None
+        except json.JSONDecodeError:
+            return None
 
     def write_json(self, document: Any) -> None:
         """Store a small document so that readers find the old or the new one, never a part."""
-        draft = self._path.suffix(".draft")
-        stream = self._fs.create(draft, True)
-        try:
+        draft = self._path.suffix(DRAFT_SUFFIX)
+        with closing(self._fs.create(draft, True)) as stream:
             stream.write(json.dumps(document).encode())
-        finally:
-            stream.close()
         rename_option = self._hadoop_class("Options$Rename")
         options = self._spark.sparkContext._gateway.new_array(rename_option, 1)
         options[0] = rename_option.OVERWRITE
         context = self._hadoop_class("FileContext").getFileContext(self._fs.getUri(), self._conf)
         context.rename(draft, self._path, options)
 
+    def _read(self, path: Any) -> bytes:
+        with closing(self._fs.open(path)) as stream:
+            return stream.readAllBytes()
+
     def _hadoop_class(self, name: str) -> Any:
         return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")

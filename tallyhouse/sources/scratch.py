@@ -29,7 +29,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to a scratch table and read them back.
 
-    This cuts the lineage, and later joins are planned from the true size of the rows.
+    Branches that share the rows then compute them only once, the lineage is cut, and joins are
+    planned from the true size.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"

@@ -1,13 +1,12 @@
 """Stored tables: plain partitioned Parquet folders that are replaced or upserted safely.
 
-Each table holds a small completion record beside its data. A folder without one is not a
-table. A table must have only one writer at a time.
+A full write is staged and renamed into place. All other writes use Spark's dynamic partition
+overwrite, which swaps folders only after its last task: a failed job changes nothing, and retried
+tasks still find the files they read. A table must have only one writer at a time.
 """
 
-import uuid
 from collections.abc import Callable, Collection, Sequence
-from contextlib import nullcontext
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import lru_cache
 
@@ -15,12 +14,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from tallyhouse.sources.completion import Completion
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.scratch import cached
 
-COMPLETION_FILE = "_completed.json"
-
 Partition = date | int
 
 
@@ -28,6 +26,10 @@ class MissingTable(LookupError):
     """No write of the table has been completed."""
 
 
+class DamagedTable(RuntimeError):
+    """The application died in the middle of swapping a partition, whose rows are now gone."""
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are arranged in folders and files.
@@ -46,45 +48,6 @@ class Layout:
     one_row_each: bool = False
 
 
-@dataclass(frozen=True)
-class Completion:
-    """What is recorded when a write has finished.
-
-    Attributes:
-        run: The run that wrote last.
-        exact_run: The last run that left the table equal to a full rebuild.
-        schema: The columns, which keeps a table without rows readable.
-        write_id: Tells this write from any other, even of the same run.
-    """
-
-    run: Run
-    exact_run: Run
-    schema: StructType
-    write_id: str = field(default_factory=lambda: uuid.uuid4().hex)
-
-    def save(self, folder: Location) -> None:
-        (folder / COMPLETION_FILE).write_json(
-            {
-                "run": self.run.to_json(),
-                "exact_run": self.exact_run.to_json(),
-                "schema": self.schema.jsonValue(),
-                "write_id": self.write_id,
-            }
-        )
-
-    @classmethod
-    def load(cls, folder: Location) -> "Completion | None":
-        record = (folder / COMPLETION_FILE).read_json()
-        if record is None:
-            return None
-        return cls(
-            Run.from_json(record["run"]),
-            Run.from_json(record["exact_run"]),
-            StructType.fromJson(record["schema"]),
-            record["write_id"],
-        )
-
-
 class Table:
     """The table in `<root>/<name>`. Every write stamps its rows with the run's audit columns.
 
@@ -115,20 +78,22 @@ class Table:
         return self._folder.path
 
     def completion(self) -> Completion | None:
-        return Completion.load(self._folder)
+        """The record of the last finished write, or None if the table does not exist."""
+        completion = Completion.load(self._folder)
+        if completion and completion.swapping:
+            lost = set(completion.swapping).difference(self._folder.children())
+            if lost:
+                raise DamagedTable(f"{self.path} has lost {sorted(lost)} and must be rebuilt")
+        return completion
 
     def exists(self) -> bool:
-        return (self._folder / COMPLETION_FILE).exists()
+        return self.completion() is not None
 
     def partitions(self) -> list[Partition]:
         """The stored values of the first partition column, in order. No data file is read."""
         completion = self.completion()
         return list(self._listed_partitions(completion)) if completion else []
 
-    def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The values that the first partition column takes in `rows`."""
-        return [value for (value,) in rows.select(self.layout.partition_by[0]).distinct().collect()]
-
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The stored rows. Given `partitions`, no other folder is even listed."""
         completion = self.completion()
@@ -136,8 +101,8 @@ class Table:
             raise MissingTable(f"{self.path} has not been completely written")
         if partitions is None:
             return self._listed_rows(completion, self.path)
-        wanted = sorted(set(partitions).intersection(self._listed_partitions(completion)))
-        return self._scan(completion, *map(self._partition_path, wanted))
+        folders = self._folders_of(partitions, completion)
+        return self._scan(completion, *(f"{self.path}/{folder}" for folder in folders))
 
     def read_since(self, first: Partition | None) -> DataFrame:
         """The rows of the partitions from `first` on; all rows if it is None."""
@@ -146,17 +111,13 @@ class Table:
         return self.read([value for value in self.partitions() if value >= first])
 
     def replace(self, rows: DataFrame, run: Run) -> None:
-        """Make `rows` the whole table.
-
-        They are written aside and then renamed into place with their completion record, so
-        nobody sees a half-written table. The earlier table is kept under `_replaced`.
-        """
+        """Make `rows` the whole table. The earlier table is kept under `_replaced`."""
         rows = self._prepare(rows, run)
-        staging = self._root / f"_staging/{self.name}"
-        self._writer(rows, "static").parquet(staging.path)
+        completion = Completion(run, run, rows.schema)
+        staging = self._root / f"_staging/{self.name}/{completion.write_id}"
+        self._writer(rows).parquet(staging.path)
         if self._before_publish:
             self._before_publish(self.name)
-        completion = Completion(run, run, rows.schema)
         completion.save(staging)
         if self._folder.exists():
             self._folder.move_to(self._root / f"_replaced/{self.name}/{completion.write_id}")
@@ -170,18 +131,18 @@ class Table:
         Partitions named in `covering` are emptied if no row falls in them. `exact` says whether
         the table then equals a full rebuild.
         """
-        if not self.exists():
+        before = self.completion()
+        if before is None:
             return self.replace(rows, run)
         rows = self._prepare(rows, run)
-        stale = set(covering).intersection(self.partitions()) if covering else set()
-        with cached(rows) if stale else nullcontext():
-            if stale:
-                stale.difference_update(self.partitions_of(rows))
-            self._writer(rows, "dynamic").parquet(self.path)
-        for value in stale:
-            no_rows = rows.drop(*self.layout.partition_by).limit(0)
-            no_rows.write.mode("overwrite").parquet(self._partition_path(value))
-        self._complete(run, rows.schema, exact)
+        covered = [self._folder / name for name in self._folders_of(covering, before)]
+        old_files = [set(folder.children()) for folder in covered]
+        self._overwrite_partitions(rows)
+        for folder, files in zip(covered, old_files):
+            if set(folder.children()) == files:
+                no_rows = rows.drop(*self.layout.partition_by).limit(0)
+                no_rows.write.mode("overwrite").parquet(folder.path)
+        self._complete(before, run, rows.schema, exact)
 
     def upsert(self, rows: DataFrame, run: Run, keys: Sequence[str], exact: bool = True) -> None:
         """Store `rows` in place of the stored rows with the same non-null `keys`.
@@ -189,16 +150,17 @@ class Table:
         A key must determine its partition. Only partitions that receive rows are rewritten, and
         their other rows keep their audit stamps. `exact` is as in `replace_partitions`.
         """
-        if not self.exists():
+        before = self.completion()
+        if before is None:
             return self.replace(rows, run)
         with cached(self._prepare(rows, run)) as fresh:
-            touched = self.partitions_of(fresh)
+            partitions = fresh.select(self.layout.partition_by[0]).distinct()
+            touched = [value for (value,) in partitions.collect()]
             if touched:
                 kept = self.read(touched).join(fresh.select(*keys), list(keys), "left_anti")
-                # A dynamic overwrite swaps folders only after its last task, so retried tasks
-                # still find the files that they read.
-                self._writer(fresh.unionByName(kept), "dynamic").parquet(self.path)
-        self._complete(run, fresh.schema, exact)
+                replace(before, swapping=self._folders_of(touched, before)).save(self._folder)
+                self._overwrite_partitions(fresh.unionByName(kept))
+        self._complete(before, run, fresh.schema, exact)
 
     def _list_partitions(self, completion: Completion) -> list[Partition]:
         column = self.layout.partition_by[0]
@@ -206,19 +168,24 @@ class Table:
         folders = (name.partition("=") for name in self._folder.children())
         return sorted(parse(value) for name, _, value in folders if name == column)
 
+    def _folders_of(self, values: Collection[Partition], completion: Completion) -> tuple[str, ...]:
+        """The names of those partitions among `values` that are stored."""
+        stored = set(values).intersection(self._listed_partitions(completion)) if values else ()
+        return tuple(f"{self.layout.partition_by[0]}={value}" for value in sorted(stored))
+
     def _scan(self, completion: Completion, *paths: str) -> DataFrame:
         schema = completion.schema
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*paths).selectExpr(*schema.names)
 
     def _prepare(self, rows: DataFrame, run: Run) -> DataFrame:
         if self.layout.derive:
             rows = rows.withColumn(self.layout.partition_by[0], F.expr(self.layout.derive))
         return run.stamp(rows)
 
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         columns = self.layout.partition_by
         if self.layout.one_row_each:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism)
@@ -227,12 +194,11 @@ class Table:
             rows = rows.hint("rebalance", *columns)
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(*columns, *self.layout.sort_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        return writer.partitionBy(*columns)
+        return rows.write.partitionBy(*columns)
 
-    def _complete(self, run: Run, schema: StructType, exact: bool) -> None:
-        exact_run = run if exact else self.completion().exact_run
-        Completion(run, exact_run, schema).save(self._folder)
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path)
 
-    def _partition_path(self, value: Partition) -> str:
-        return f"{self.path}/{self.layout.partition_by[0]}={value}"
+    def _complete(self, before: Completion, run: Run, schema: StructType, exact: bool) -> None:
+        Completion(run, run if exact else before.exact_run, schema).save(self._folder)

@@ -86,6 +86,13 @@ def stream_dim_user(spark: SparkSession, input_dir: str, run_date: date = RUN_DA
     return without_audit(sink.table.read())
 
 
+def stream_dim_firm(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The versioned firm dimension, merged batch by batch from the stream of snapshots."""
+    sink = DimensionHistory(spark, scratch_folder(spark, "stream"), FIRM, run_date)
+    replay_feed(sink, FIRMS, input_dir, _cuts(run_date))
+    return without_audit(sink.table.read())
+
+
 def stream_csv_ingest(
     spark: SparkSession, input_dir: str, run_date: date = CATCH_UP_DATE
 ) -> DataFrame:

@@ -7,42 +7,40 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start
 from tallyhouse.ingest import landing
 from tallyhouse.ingest.csv_format import CsvFormat, accepted_rows, rejected_lines
 from tallyhouse.models.dimensions import Dimension
 from tallyhouse.operators.cleaning import arrived_late, is_dated
+from tallyhouse.operators.periods import distinct_dates
 from tallyhouse.plans.dimensions import merge_snapshots
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import Layout, Table
 from tallyhouse.sources.warehouse import dimension_layout
-from tallyhouse.streaming.sink import Sink
+from tallyhouse.streaming.sink import Sink, read_dates
 
 
 class DistinctEvents(Sink):
     """Appends each event once, provided that one of its copies arrived within the allowed delay.
 
     The stored table is the memory of what has been seen. A batch is compared only with the stored
-    events of its own months, and not with those of a failed attempt at the same batch.
+    events of its own dates, and not with those of a failed attempt at the same batch.
     """
 
     name = "live_events"
-    layout = Layout(("_month", "_batch"))
+    layout = Layout(("_month", "_batch"), derive="trunc(_date, 'month')", sort_by=("_date",))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.filter(is_dated(self.run_date) & ~arrived_late()).drop("received_at")
+        timely = stream.filter(is_dated(self.run_date) & ~arrived_late())
+        return timely.drop("received_at").withColumn("_date", F.col("created").cast("date"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        day = F.col("created").cast("date")
         fresh = batch.distinct()
         if self.table.exists():
-            days = [value for (value,) in batch.select(day).distinct().collect()]
-            stored = self.table.read({value.replace(day=1) for value in days})
-            seen = stored.filter((F.col("_batch") < batch_id) & day.isin(days))
+            stored = read_dates(self.table, "_date", distinct_dates(batch, "_date"))
+            seen = stored.filter(F.col("_batch") < batch_id)
             same = (fresh[column].eqNullSafe(seen[column]) for column in batch.columns)
             fresh = fresh.join(seen, reduce(operator.and_, same), "left_anti")
-        placed = fresh.withColumns({"_month": month_start(day), "_batch": F.lit(batch_id)})
-        self.table.replace_partitions(placed, self.new_run())
+        self.table.replace_partitions(fresh.withColumn("_batch", F.lit(batch_id)), self.new_run())
 
 
 class DimensionHistory(Sink):
@@ -79,7 +77,9 @@ class CsvFiles(Sink):
         self.name = f"live_{csv_format.name}_loaded"
         self.format = csv_format
         super().__init__(spark, output_dir)
-        self.quarantine = Table(spark, output_dir, f"live_{csv_format.name}_quarantine", self.layout)
+        self.quarantine = Table(
+            spark, output_dir, f"live_{csv_format.name}_quarantine", self.layout
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.filter(F.col("feed") == self.format.name)

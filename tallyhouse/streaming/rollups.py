@@ -1,19 +1,20 @@
 """Aggregates of the event stream, kept current in stored tables."""
 
 from abc import abstractmethod
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import hour_start, last_month_end
+from tallyhouse.functions.dates import hour_start
 from tallyhouse.functions.labels import alert_level
 from tallyhouse.models import dashboard, firm_usage, user_engagement
 from tallyhouse.operators import activity, cleaning
+from tallyhouse.operators.periods import distinct_dates
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import Layout, Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.sink import Sink
+from tallyhouse.streaming.sink import Sink, read_dates
 
 BY_MONTH_OF_DATE = Layout(("month",), derive="trunc(date, 'month')", sort_by=("date",))
 
@@ -22,25 +23,26 @@ class ExactRollup(Sink):
     """A rollup with exact distinct counts that can take events of any age.
 
     Each batch is stored as mergeable summaries, in partitions of its own. The rows that the batch
-    touches are then merged from the summaries of their months and upserted. The state thus lies
+    touches are then merged from the summaries of their `period` and upserted. The state thus lies
     in files, and executors hold nothing that grows with the history.
     """
 
     keys: tuple[str, ...]
+    period = "date"
 
     def __init__(self, spark: SparkSession, output_dir: str, run_date: date | None = None):
         super().__init__(spark, output_dir, run_date)
-        layout = Layout(("month", "_batch"))
+        layout = Layout(("month", "_batch"), sort_by=(self.period,))
         self.summaries = Table(spark, output_dir, f"{self.name}_summaries", layout)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         run = self.new_run()
         with cached(self.summarize(batch).withColumn("_batch", F.lit(batch_id))) as added:
-            months = self.summaries.partitions_of(added)
+            periods = distinct_dates(added, self.period)
             self.summaries.replace_partitions(added, run)
-        history = self.summaries.read(months)
+        history = read_dates(self.summaries, self.period, periods)
         changed = history.filter(F.col("_batch") == batch_id).select(*self.keys).distinct()
-        rows = self.finish(history.join(changed, list(self.keys), "left_semi"), months)
+        rows = self.finish(history.join(changed, list(self.keys), "left_semi"), periods)
         self.table.upsert(rows, run, self.keys)
 
     @abstractmethod
@@ -48,8 +50,8 @@ class ExactRollup(Sink):
         """Summaries per `month`, `keys` and whatever must be counted distinctly."""
 
     @abstractmethod
-    def finish(self, summaries: DataFrame, months: list[date]) -> DataFrame:
-        """The table's rows, given all summaries of their keys, which lie in `months`."""
+    def finish(self, summaries: DataFrame, periods: list[date]) -> DataFrame:
+        """The table's rows, given all summaries of their keys, which lie in `periods`."""
 
 
 class DailyUsage(ExactRollup):
@@ -65,7 +67,7 @@ class DailyUsage(ExactRollup):
     def summarize(self, batch: DataFrame) -> DataFrame:
         return activity.summarize(batch, "month", "date", "user_id", "firm_id")
 
-    def finish(self, summaries: DataFrame, months: list[date]) -> DataFrame:
+    def finish(self, summaries: DataFrame, periods: list[date]) -> DataFrame:
         days = activity.merge(
             summaries,
             "date",
@@ -81,6 +83,7 @@ class PowerScores(ExactRollup):
     name = "live_power_scores"
     layout = Layout(("month",), sort_by=("user_id",))
     keys = ("user_id", "month")
+    period = "month"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return cleaning.user_events(stream, self.run_date)
@@ -88,7 +91,7 @@ class PowerScores(ExactRollup):
     def summarize(self, batch: DataFrame) -> DataFrame:
         return activity.summarize(batch, *self.keys, activity.other_type())
 
-    def finish(self, summaries: DataFrame, months: list[date]) -> DataFrame:
+    def finish(self, summaries: DataFrame, periods: list[date]) -> DataFrame:
         by_type = activity.merge(summaries, *self.keys, "other_type")
         return user_engagement.score(by_type, *self.keys).select(
             *self.keys, "total_queries", "active_days", "power_user_score", "power_user_tier"
@@ -112,11 +115,10 @@ class FirmUsage(ExactRollup):
     def summarize(self, batch: DataFrame) -> DataFrame:
         return activity.summarize(batch, "month", *self.keys, "user_id")
 
-    def finish(self, summaries: DataFrame, months: list[date]) -> DataFrame:
+    def finish(self, summaries: DataFrame, periods: list[date]) -> DataFrame:
         days = firm_usage.merge_users(activity.merge(summaries, *self.keys, "user_id"))
-        since = min(months, default=date.today())
-        through = last_month_end(max(months, default=since) + timedelta(days=31))
-        return firm_usage.describe(days, self.dim_firm.read(), through, since)
+        span = periods or [date.today()]
+        return firm_usage.describe(days, self.dim_firm.read(), max(span), min(span))
 
 
 class HourlyQuality(Sink):

@@ -1,11 +1,13 @@
 """What all streaming jobs share: a stored table, a checkpoint and a repeatable batch step."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.dates import is_one_of
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.tables import Layout, Table
 
@@ -52,3 +54,9 @@ class Sink(ABC):
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of prepared rows to the stored tables."""
+
+
+def read_dates(table: Table, column: str, dates: Sequence[date]) -> DataFrame:
+    """The rows of `dates` in a table that is partitioned by month and sorted by `column`."""
+    months = {day.replace(day=1) for day in dates}
+    return table.read(months).filter(is_one_of(column, dates))

@@ -5,7 +5,9 @@ from tallyhouse.models.sql import DAY_TOTALS, MODELS
 
 _IN_TIME = "received_at <= created + INTERVAL 24 HOUR"
 
-STREAM_DAILY_USAGE = f"{MODELS} SELECT date, {DAY_TOTALS} FROM of_both WHERE {_IN_TIME} GROUP BY ALL"
+STREAM_DAILY_USAGE = f"""{MODELS}
+SELECT date, {DAY_TOTALS} FROM of_both WHERE {_IN_TIME} GROUP BY ALL
+"""
 
 STREAM_POWER_SCORES = f"""{MODELS}
 SELECT user_id, month, total_queries, active_days, power_user_score, power_user_tier
@@ -35,6 +37,8 @@ HAVING null_id_records * 50 > records OR invalid_score_records * 20 > records
 
 STREAM_DIM_USER = f"{MODELS} FROM dim_user"
 
+STREAM_DIM_FIRM = f"{MODELS} FROM dim_firm"
+
 STREAM_CSV_INGEST = f"""
 SELECT file_date, count(*) FILTER (accepted) AS accepted_lines,
     count(*) FILTER (NOT accepted) AS rejected_lines, sum(num_docs)::BIGINT AS total_documents,

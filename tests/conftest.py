@@ -15,7 +15,6 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time shows any dependence on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -33,7 +33,8 @@ def assert_quantiles(row, ordered, shares, tolerance):
 
 def test_active_counts_are_within_five_percent(spark, feeds):
     estimates = jobs.approx_active_counts(spark, feeds)
-    for row, exact in paired_rows(estimates, sql.EXACT_ACTIVE_COUNTS, feeds, "grain", "period_start"):
+    periods = paired_rows(estimates, sql.EXACT_ACTIVE_COUNTS, feeds, "grain", "period_start")
+    for row, exact in periods:
         assert row["approx_users"] == pytest.approx(exact["users"], rel=0.05, abs=2)
         assert row["approx_firms"] == pytest.approx(exact["firms"], rel=0.05, abs=2)
 

@@ -33,7 +33,8 @@ def test_stream_loads_the_files_that_have_landed(spark, tmp_path):
 def test_job_takes_a_run_date_and_saves_its_result(spark, tmp_path):
     feeds = write_feeds(tmp_path, usage_events=[event("2024-03-01"), event("2024-03-02")])
     saved = str(tmp_path / "scores")
-    main(["job", "power_user_scores", "--input", feeds, "--run-date", "2024-03-01", "--save", saved])
+    options = ["--input", feeds, "--run-date", "2024-03-01", "--save", saved]
+    main(["job", "power_user_scores", *options])
     assert values(spark.read.parquet(saved), "total_queries") == [(1,)]
 
 

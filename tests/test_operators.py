@@ -5,8 +5,9 @@ from datetime import timedelta
 
 import pytest
 
+from tallyhouse.functions.dates import day_bit, month_start
 from tallyhouse.models.dimensions import FIRM
-from tallyhouse.operators import graphs, periods, point_in_time
+from tallyhouse.operators import activity, graphs, periods, point_in_time
 from tallyhouse.sources.feeds import FIRMS
 from tests.comparison import physical_plan, values
 from tests.feeds import day, firm_snapshot, frame
@@ -51,6 +52,17 @@ def test_the_lookup_is_broadcast_only_below_the_limit(spark, monkeypatch, limit,
     assert join in physical_plan(joined)
 
 
+def test_day_masks_know_whether_a_window_has_events(spark):
+    march = [day("2024-03-01") + timedelta(days=n) for n in range(31)]
+    starts = [NEW_YEAR + timedelta(days=n) for n in range(140)]
+    rows = [(active, first) for active in march for first in starts]
+    summaries = frame(spark, "date date, first date", rows).withColumns(
+        {"month": month_start("date"), "day_mask": day_bit("date")}
+    )
+    found = values(summaries.filter(activity.active_within("first", 14)), "date", "first")
+    assert found == [(active, first) for active, first in rows if 0 <= (active - first).days < 14]
+
+
 def test_filling_starts_at_each_keys_first_month(spark):
     rows = [(1, day("2023-12-01"), 4), (1, day("2024-02-01"), 6), (2, day("2024-03-01"), 1)]
     counts = frame(spark, "id int, month date, n bigint", rows)

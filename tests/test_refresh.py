@@ -11,7 +11,7 @@ from tallyhouse.plans import refresh
 from tallyhouse.plans.dimensions import LatestPlan
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.plans.table_plan import Mode
-from tallyhouse.sources.feeds import FEED_LINES
+from tallyhouse.sources.feeds import EVENTS, FEED_LINES
 from tallyhouse.sources.runs import Run, without_audit
 from tallyhouse.sources.tables import MissingTable
 from tallyhouse.sources.warehouse import Warehouse
@@ -20,6 +20,8 @@ from tests.feeds import day, delivered_file, event, firm_snapshot, frame, user_s
 
 FIRST_DAY, SECOND_DAY = day("2024-10-02"), day("2024-10-10")
 
+EVENTS_FILE = "usage_events.parquet"
+
 FEEDS = {
     "user_feed": [
         user_snapshot("2024-06-01", "Trainee"),
@@ -131,7 +133,8 @@ def test_daily_run_rebuilds_only_a_missing_table(spark, feeds, folder, first_bui
 def test_first_run_of_a_month_closes_the_previous_one(spark, feeds, folder):
     warehouse = refresh.daily_run(spark, feeds, folder, day("2024-11-02"), test=False)
     october = warehouse.user_engagement.read([day("2024-10-01")])
-    assert values(october, "user_id", "_data_status") == [(n, "historical_month") for n in (1, 2, 3)]
+    closed = [(user, "historical_month") for user in (1, 2, 3)]
+    assert values(october, "user_id", "_data_status") == closed
 
 
 def test_only_a_full_refresh_goes_back_in_time(spark, feeds, folder):
@@ -180,6 +183,19 @@ def test_catch_up_loads_each_file_once_and_equals_a_rebuild(spark, feeds, folder
     assert values(current, "month") == [(day("2024-11-01"),)]
 
 
+def test_a_feed_partitioned_by_date_is_read_only_where_needed(spark, feeds, folder, tmp_path):
+    partitioned = str(shutil.copytree(feeds, tmp_path / "feeds", ignore=lambda *_: [EVENTS_FILE]))
+    events = EVENTS.read(spark, feeds).selectExpr("*", "date(created) AS created_date")
+    events.write.partitionBy("created_date").parquet(EVENTS.path(partitioned))
+    # Garbage made up for the test: a run that opened the files of August would fail.
+    Path(partitioned, EVENTS_FILE, "created_date=2024-08-10", "bad.parquet").write_text("garbage")
+
+    refresh.daily_run(spark, partitioned, folder, SECOND_DAY, test=False)
+
+    recent = Warehouse(spark, folder).platform_dashboard.read_since(day("2024-10-01"))
+    assert values(recent, "total_events") == [(1,), (2,)]
+
+
 def test_resume_completes_only_the_unfinished_tables(spark, feeds, tmp_path):
     def stop(table_name):
         if table_name == "firm_usage":

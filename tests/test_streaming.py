@@ -17,6 +17,8 @@ from tallyhouse.streaming import loaders, rollups, sql
 from tests.comparison import assert_same_rows, data_files, run_sql, values
 from tests.feeds import as_table, day, event
 
+UserHistory = partial(loaders.DimensionHistory, dimension=USER)
+
 
 def crash_after_writing(sink, stream, monkeypatch):
     """Let a batch write everything and then fail, so that Spark will hand it over again."""
@@ -44,9 +46,7 @@ def inbox(tmp_path):
         pytest.param(rollups.PowerScores, EVENTS, sql.STREAM_POWER_SCORES, id="scores"),
         pytest.param(rollups.HourlyQuality, EVENTS, sql.STREAM_QUALITY_ALERTS, id="alerts"),
         pytest.param(loaders.DistinctEvents, EVENTS, sql.STREAM_EVENT_DEDUP, id="distinct"),
-        pytest.param(
-            partial(loaders.DimensionHistory, dimension=USER), USERS, sql.STREAM_DIM_USER, id="users"
-        ),
+        pytest.param(UserHistory, USERS, sql.STREAM_DIM_USER, id="users"),
     ],
 )
 def test_shuffled_batches_and_a_repeated_one_give_the_same_table(

@@ -1,5 +1,6 @@
 """Stored tables and scratch folders."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources import scratch
 from tallyhouse.sources.runs import Run
-from tallyhouse.sources.tables import Layout, MissingTable, Table
+from tallyhouse.sources.tables import DamagedTable, Layout, MissingTable, Table
 from tests.comparison import data_files, values
 from tests.feeds import day, frame
 
@@ -66,6 +67,25 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table, write):
     assert table.completion().run == FIRST
 
 
+def test_a_partition_lost_while_swapping_is_noticed(spark, table, monkeypatch):
+    def die_while_swapping(rows):
+        shutil.rmtree(f"{table.path}/date={TUESDAY}")
+        raise InterruptedError
+
+    monkeypatch.setattr(table, "_overwrite_partitions", die_while_swapping)
+    with pytest.raises(InterruptedError):
+        table.upsert(frame(spark, SCHEMA, [(2, TUESDAY, "new")]), SECOND, ["id", "date"])
+    with pytest.raises(DamagedTable, match=str(TUESDAY)):
+        table.read()
+
+
+def test_only_a_finished_draft_stands_in_for_the_completion_record(table):
+    draft = Path(table.path, "_completed.json").rename(Path(table.path, "_completed.json.draft"))
+    assert table.completion().run == FIRST
+    draft.write_text(draft.read_text()[:20])
+    assert not table.exists()
+
+
 def test_a_reader_sees_what_another_writer_has_stored_since(spark, table, tmp_path):
     assert table.read().count() == 3
     Table(spark, str(tmp_path), "facts", table.layout).replace(frame(spark, SCHEMA, []), FIRST)
