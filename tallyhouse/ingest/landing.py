@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tallyhouse.ingest.csv_format import DAY, FORMATS, CsvFormat
 from tallyhouse.sources.feeds import FEED_LINES
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
 
 # Longer files are exported in pieces, so that no single task has to write a huge one.
 LINES_PER_PIECE = 1_000_000
@@ -20,7 +20,7 @@ LINES_PER_PIECE = 1_000_000
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files now in `folder`."""
-    return number_lines(scan(spark, spark.read, folder))
+    return number_lines(scan(spark, spark.read, folder), Scratch(spark, "lines"))
 
 
 def scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -39,13 +39,13 @@ def scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
+def number_lines(scanned: DataFrame, scratch: Scratch) -> DataFrame:
     """Number scanned lines from 1 within each file, without bringing a file into one task.
 
     A large file is read in blocks, whose lines get consecutive positions. Only the block sizes
     are then summed up. The positions are stored first, since both steps must see the same ones.
     """
-    lines = materialize(scanned.withColumn("position", F.monotonically_increasing_id()), "lines")
+    lines = scratch.store(scanned.withColumn("position", F.monotonically_increasing_id()))
     sizes = lines.groupBy("file_name", "block").agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )

@@ -1,8 +1,10 @@
 """Keeping the stored fact tables and the dashboard up to date."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,131 +17,126 @@ from tallyhouse.operators.periods import distinct_dates, explode_days, explode_m
 from tallyhouse.plans.table_plan import TablePlan
 from tallyhouse.sources.feeds import EVENTS
 from tallyhouse.sources.runs import Run
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Table
 
 ETL_STRATEGY = "daily_incremental"
 
 
+def first_day_to_redo(table: Table, previous: Run, lookback_days: int) -> date | None:
+    """The table's watermark, its greatest stored date, less the lookback; None if it is empty.
+
+    Dates that a failed run may have added since `previous` do not count.
+    """
+    watermark = max((day for day in table.partitions() if day <= previous.run_date), default=None)
+    return watermark and watermark - timedelta(days=lookback_days)
+
+
+@dataclass
 class FactPlan(TablePlan):
-    """A table of summarized events that is partitioned by a calendar period."""
+    """A table that summarizes events per id and `period`, described by the id's `versions`."""
 
-    @property
-    def period(self) -> str:
-        return self.table.layout.partition_by[0]
+    dimension: ClassVar[Dimension]
+    period: ClassVar[str]
 
-    def events(self) -> DataFrame:
-        return self.inputs.read(EVENTS)
+    versions: DataFrame
 
-    def watermark(self, previous: Run) -> date | None:
-        """The greatest stored date. Dates that a failed run may have added do not count."""
-        completed = (day for day in self.table.partitions() if day <= previous.run_date)
-        return max(completed, default=None)
+    @abstractmethod
+    def rows(self, events: DataFrame, since: date | None = None) -> DataFrame:
+        """The table's rows for the periods from `since` on."""
 
-    def affected_keys(self, dimension: Dimension, versions: DataFrame, exact: Run) -> DataFrame:
+    def rebuild(self) -> None:
+        self.table.replace(self.rows(self.inputs.read(EVENTS)), self.run)
+
+    def repair(self, exact: Run) -> None:
+        with Scratch(self.table.spark, "repair") as scratch:
+            keys = scratch.store(self.affected_keys(exact).distinct())
+            since = keys.agg(F.min(self.period)).first()[0] or self.run_date
+            events = timely_events(self.inputs.read(EVENTS), self.run_date, since)
+            affected_events = events.join(keys, keys.columns, "left_semi")
+            self.table.upsert(self.rows(affected_events, since), self.run, keys.columns)
+
+    def affected_keys(self, exact: Run) -> DataFrame:
         """The pairs of id and period that events or snapshots unused by `exact` bear on.
 
         A snapshot bears on the stored periods in which its version is valid.
         """
-        grain = (dimension.key, self.period)
+        key = self.dimension.key
         _, new_events = self.inputs.split(EVENTS, exact)
-        by_events = timely_events(new_events, self.run_date, ids=[dimension.key])
+        by_events = timely_events(new_events, self.run_date, ids=[key])
 
         known, new = (
-            dimension.snapshots(feed_rows, self.run_date)
-            for feed_rows in self.inputs.split(dimension.feed, exact)
+            self.dimension.snapshots(feed_rows, self.run_date)
+            for feed_rows in self.inputs.split(self.dimension.feed, exact)
         )
-        winners = dimension.effective(known, new)
-        changed = versions.join(winners, [dimension.key, START], "left_semi")
+        winners = self.dimension.effective(known, new)
+        changed = self.versions.join(winners, [key, START], "left_semi")
         first = F.greatest(START, F.lit(min(self.table.partitions(), default=self.run_date)))
         explode = explode_months if self.period == "month" else explode_days
         by_snapshots = explode(changed, first, F.least(END, F.lit(self.run_date)))
 
-        return by_events.select(*grain).union(by_snapshots.select(*grain)).distinct()
-
-    def events_of(self, keys: DataFrame, since: date) -> DataFrame:
-        events = timely_events(self.events(), self.run_date, since)
-        return events.join(keys, keys.columns, "left_semi")
+        return by_events.select(key, self.period).union(by_snapshots.select(key, self.period))
 
-    def earliest(self, keys: DataFrame) -> date:
-        """The first period among `keys`. As a literal, it prunes the scan of the events."""
-        return keys.agg(F.min(self.period)).first()[0] or self.run_date
 
-
-@dataclass
 class UserEngagementPlan(FactPlan):
-    dim_user: DataFrame
+    dimension = USER
+    period = "month"
 
-    def rebuild(self) -> None:
-        self.table.replace(self._rows(self.events()), self.run)
+    def rows(self, events: DataFrame, since: date | None = None) -> DataFrame:
+        is_current = F.col("month") == self.run_date.replace(day=1)
+        status = F.when(is_current, "current_month").otherwise("historical_month")
+        rows = user_engagement.build(events, self.versions, self.run_date, since)
+        return rows.withColumns({"_etl_strategy": F.lit(ETL_STRATEGY), "_data_status": status})
 
     def extend(self, previous: Run) -> None:
         """Replace the current month. The first run of a month also closes the ones left open."""
         since = previous.run_date.replace(day=1)
         open_months = [month for month in self.table.partitions() if month >= since]
-        rows = self._rows(self.events(), since)
+        rows = self.rows(self.inputs.read(EVENTS), since)
         self.table.replace_partitions(rows, self.run, covering=open_months, exact=False)
 
-    def repair(self, exact: Run) -> None:
-        keys = self.affected_keys(USER, self.dim_user, exact)
+    def affected_keys(self, exact: Run) -> DataFrame:
+        """Also all rows of a month that has ended since they were marked as current."""
+        keys = super().affected_keys(exact)
         marked_current = self.table.completion().run.run_date.replace(day=1)
         if marked_current < self.run_date.replace(day=1):
-            keys = keys.union(self.table.read([marked_current]).select(*keys.columns)).distinct()
-        with cached(keys):
-            since = self.earliest(keys)
-            rows = self._rows(self.events_of(keys, since), since)
-            self.table.upsert(rows, self.run, keys.columns)
-
-    def _rows(self, events: DataFrame, since: date | None = None) -> DataFrame:
-        is_current = F.col("month") == self.run_date.replace(day=1)
-        status = F.when(is_current, "current_month").otherwise("historical_month")
-        rows = user_engagement.build(events, self.dim_user, self.run_date, since)
-        return rows.withColumns({"_etl_strategy": F.lit(ETL_STRATEGY), "_data_status": status})
+            keys = keys.union(self.table.read([marked_current]).select(*keys.columns))
+        return keys
 
 
 @dataclass
 class FirmUsagePlan(FactPlan):
-    """`lookback_days` makes a daily run start that many days before the watermark."""
+    dimension = FIRM
+    period = "date"
 
-    dim_firm: DataFrame
     lookback_days: int = 0
 
-    def rebuild(self) -> None:
-        self.table.replace(self._rows(self.events()), self.run)
+    def rows(self, events: DataFrame, since: date | None = None) -> DataFrame:
+        rows = firm_usage.build(events, self.versions, self.run_date, since)
+        return rows.withColumn("_etl_strategy", F.lit(ETL_STRATEGY))
 
     def extend(self, previous: Run) -> None:
-        rows = self._rows(self.events(), _days_before(self.watermark(previous), self.lookback_days))
+        since = first_day_to_redo(self.table, previous, self.lookback_days)
+        rows = self.rows(self.inputs.read(EVENTS), since)
         self.table.upsert(rows, self.run, firm_usage.KEY, exact=False)
 
-    def repair(self, exact: Run) -> None:
-        with cached(self.affected_keys(FIRM, self.dim_firm, exact)) as keys:
-            since = self.earliest(keys)
-            rows = self._rows(self.events_of(keys, since), since)
-            self.table.upsert(rows, self.run, firm_usage.KEY)
-
-    def _rows(self, events: DataFrame, since: date | None = None) -> DataFrame:
-        rows = firm_usage.build(events, self.dim_firm, self.run_date, since)
-        return rows.withColumn("_etl_strategy", F.lit(ETL_STRATEGY))
-
 
 @dataclass
-class DashboardPlan(FactPlan):
-    """Needs both fact tables to be up to date. `lookback_days` is as for firm usage."""
+class DashboardPlan(TablePlan):
+    """Needs both fact tables to be up to date."""
 
     user_engagement: Table
     firm_usage: Table
     lookback_days: int = 0
 
     def rebuild(self) -> None:
-        rows = dashboard.build(
-            self.events(), self.user_engagement.read(), self.firm_usage.read(), self.run_date
-        )
+        facts = self.user_engagement.read(), self.firm_usage.read()
+        rows = dashboard.build(self.inputs.read(EVENTS), *facts, self.run_date)
         self.table.replace(rows, self.run)
 
     def extend(self, previous: Run) -> None:
-        since = _days_before(self.watermark(previous), self.lookback_days)
-        days = [day for day in self.firm_usage.partitions() if since is None or day >= since]
-        self.table.upsert(self._rows(days), self.run, ["date"], exact=False)
+        since = first_day_to_redo(self.table, previous, self.lookback_days) or date.min
+        self._redo([day for day in self.firm_usage.partitions() if day >= since], exact=False)
 
     def repair(self, exact: Run) -> None:
         """Redo the days that draw on a fact row written since `exact`.
@@ -150,18 +147,14 @@ class DashboardPlan(FactPlan):
         spans = users.select("first_activity_date", "last_activity_date").distinct()
         user_days = explode_days(spans, *spans.columns).select("date")
         firm_days = exact.written_after(self.firm_usage.read()).select("date")
-        days = distinct_dates(user_days.union(firm_days))
-        self.table.upsert(self._rows(days), self.run, ["date"])
+        self._redo(distinct_dates(user_days.union(firm_days)), exact=True)
 
-    def _rows(self, days: Sequence[date]) -> DataFrame:
-        return dashboard.build(
-            self.events().filter(is_one_of("created", days)),
+    def _redo(self, days: Sequence[date], exact: bool) -> None:
+        rows = dashboard.build(
+            self.inputs.read(EVENTS).filter(is_one_of("created", days)),
             self.user_engagement.read({day.replace(day=1) for day in days}),
             self.firm_usage.read(days),
             self.run_date,
             since=min(days, default=None),
         )
-
-
-def _days_before(day: date | None, days: int) -> date | None:
-    return day and day - timedelta(days=days)
+        self.table.upsert(rows, self.run, ["date"], exact)

@@ -37,16 +37,6 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
-    def make_folder(self) -> None:
-        self._fs.mkdirs(self._path)
-
-    def make_temporary_folder(self, label: str) -> "Location":
-        """Create a new, uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._fs.deleteOnExit(folder._path)
-        return folder
-
     def move_to(self, target: "Location") -> None:
         """Rename this entry to `target`, which must not exist yet."""
         self._fs.mkdirs(target._path.getParent())
@@ -84,3 +74,16 @@ class Location:
 
     def _hadoop_class(self, name: str) -> Any:
         return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -1,12 +1,13 @@
 """Intermediate results that survive the loss of executors."""
 
+import itertools
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import Location
+from tallyhouse.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,19 +24,37 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a folder in the shared folder that lasts as long as the application."""
-    return Location(spark, shared_folder(spark)).make_temporary_folder(label).path
+    return TemporaryFolder(spark, shared_folder(spark), label).path
+
+
+class Scratch:
+    """Intermediate tables. They last as long as the application, or as a `with` block."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = TemporaryFolder(spark, shared_folder(spark), label)
+        self._numbers = itertools.count()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` and read them back.
+
+        Branches that share the rows then compute them only once, the lineage is cut, and joins
+        are planned from the true size.
+        """
+        path = f"{self._folder.path}/{next(self._numbers)}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to a scratch table and read them back.
-
-    Branches that share the rows then compute them only once, the lineage is cut, and joins are
-    planned from the true size.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Store `rows` for as long as the application lasts, so that a lazy result can rest on them."""
+    return Scratch(rows.sparkSession, label).store(rows)
 
 
 @contextmanager

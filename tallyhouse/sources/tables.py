@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StructType
 from tallyhouse.sources.completion import Completion
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.runs import Run
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.scratch import Scratch
 
 Partition = date | int
 
@@ -153,7 +153,8 @@ class Table:
         before = self.completion()
         if before is None:
             return self.replace(rows, run)
-        with cached(self._prepare(rows, run)) as fresh:
+        with Scratch(self.spark, "upsert") as scratch:
+            fresh = scratch.store(self._prepare(rows, run))
             partitions = fresh.select(self.layout.partition_by[0]).distinct()
             touched = [value for (value,) in partitions.collect()]
             if touched:

@@ -13,7 +13,7 @@ from tallyhouse.models.dimensions import Dimension
 from tallyhouse.operators.cleaning import arrived_late, is_dated
 from tallyhouse.operators.periods import distinct_dates
 from tallyhouse.plans.dimensions import merge_snapshots
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Layout, Table
 from tallyhouse.sources.warehouse import dimension_layout
 from tallyhouse.streaming.sink import Sink, read_dates
@@ -86,6 +86,7 @@ class CsvFiles(Sink):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         run = self.new_run()
-        with cached(self.format.parse(landing.number_lines(batch))) as parsed:
+        with Scratch(self.spark, "lines") as scratch:
+            parsed = scratch.store(self.format.parse(landing.number_lines(batch, scratch)))
             for table, pick in ((self.table, accepted_rows), (self.quarantine, rejected_lines)):
                 table.replace_partitions(pick(parsed).withColumn("_batch", F.lit(batch_id)), run)
