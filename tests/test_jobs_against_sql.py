@@ -1,5 +1,6 @@
 """Every job with an exact answer returns what its plain SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -27,8 +28,26 @@ def sql_of(name: str) -> str:
     return getattr(import_module(f"{package}.sql"), name.upper())
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Futures of the selected jobs' results. On small inputs one job leaves most cores idle."""
+
+    def run(name, input_dir):
+        return JOBS[name](spark, input_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["feeds"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["feeds"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("feeds", ["odd_feeds", "empty_feeds", "small_feeds"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in WITHOUT_SQL])
-def test_job_matches_sql(spark, request, name, feeds):
-    input_dir = request.getfixturevalue(feeds)
-    assert_same_rows(JOBS[name](spark, input_dir), run_sql(sql_of(name), input_dir))
+def test_job_matches_sql(results, request, name, feeds):
+    expected = run_sql(sql_of(name), request.getfixturevalue(feeds))
+    assert_same_rows(results[name, feeds].result(), expected)

@@ -3,6 +3,7 @@
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,6 +109,13 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert files and all(Path(scratch.shared_folder(spark)).name in path for path in files)
 
 
+def test_scratch_tables_of_a_block_are_gone_after_it(spark):
+    with scratch.Scratch(spark, "test") as tables:
+        path = Path(urlparse(tables.store(spark.range(3)).inputFiles()[0]).path)
+        assert path.exists()
+    assert not path.exists() and Path(scratch.shared_folder(spark)).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(**settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
