@@ -51,7 +51,8 @@ class CsvFormat:
             lines.filter((F.col("feed") == self.name) & (F.col("line_no") != 1))
             .filter(~F.col("line_text").isin("", "\r"))
             .withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
-            .withColumn("_fields", self._split(F.col("line_text")))
+            # As a generator's output, the fields are not parsed anew for every filter on them.
+            .withColumn("_fields", F.explode(F.array(self._split(F.col("line_text")))))
         )
         fields = F.col("_fields")
         typed = records.withColumns(

@@ -93,7 +93,8 @@ def candidates(months: DataFrame) -> DataFrame:
         lambda w: power_score(documents=w),
     )
     with_full_breadth = power_score(breadth=F.lit(max(scoring.BREADTH_WEIGHTS.values())))
-    return months.filter(F.col("power_user_tier") == "High Value User").select(
+    (least_score,) = labels.POWER_TIER.bounds["High Value User"]
+    return months.filter((F.col("power_user_score") >= least_score) & ~is_power_user()).select(
         "user_id",
         "month",
         "power_user_score",

@@ -191,8 +191,9 @@ class Table:
         if self.layout.one_row_each:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism)
         elif columns:
-            # Unlike a repartition, a rebalance splits a dominant partition over many tasks.
-            rows = rows.hint("rebalance", *columns)
+            # A rebalance splits a dominant partition over many tasks, but needs adaptive execution.
+            adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+            rows = rows.hint("rebalance", *columns) if adaptive else rows.repartition(*columns)
         if self.layout.sort_by:
             rows = rows.sortWithinPartitions(*columns, *self.layout.sort_by)
         return rows.write.partitionBy(*columns)

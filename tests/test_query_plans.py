@@ -5,6 +5,8 @@ import re
 import pytest
 
 from tallyhouse import catalog
+from tallyhouse.ingest.csv_format import FORMATS
+from tallyhouse.ingest.jobs import csv_rejection_reasons
 from tallyhouse.quality.jobs import firm_usage_tests
 from tallyhouse.reports.jobs import firm_top_users, power_user_scores
 from tests.comparison import physical_plan
@@ -42,5 +44,10 @@ def test_all_tests_of_a_model_share_one_pass(spark, small_feeds):
     assert len(event_scans(physical_plan(firm_usage_tests(spark, small_feeds)))) == 1
 
 
+def test_a_csv_line_is_parsed_once(spark, small_feeds):
+    plan = physical_plan(csv_rejection_reasons(spark, small_feeds))
+    assert plan.count("from_csv") == len(FORMATS)
+
+
 def test_top_users_are_cut_down_before_the_shuffle(spark, small_feeds):
     assert "row_number(), 3, Partial" in physical_plan(firm_top_users(spark, small_feeds))
