@@ -83,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("name", choices=catalog.jobs(), metavar="name")
     sub.add_argument("--input", required=True, help="folder of the feeds")
     sub.add_argument("--run-date", type=date.fromisoformat)
+    sub.add_argument("--first-run-date", type=date.fromisoformat, help="for jobs of two runs")
     sub.add_argument("--save", help="new folder for the result as Parquet")
 
     command("list", _list, _list)
@@ -136,8 +137,9 @@ def _connect(spark: SparkSession, options: argparse.Namespace) -> tuple[Sink, Da
 def _job(options: argparse.Namespace) -> None:
     """Run one job, and show the start of its result or save all of it."""
     job = catalog.jobs()[options.name]
-    dated = options.run_date and "run_date" in inspect.signature(job).parameters
-    settings = {"run_date": options.run_date} if dated else {}
+    dates = {"run_date": options.run_date, "first_run_date": options.first_run_date}
+    accepted = inspect.signature(job).parameters
+    settings = {name: day for name, day in dates.items() if day and name in accepted}
     result = job(build_session(options.master), options.input, **settings)
     if options.save:
         result.write.parquet(options.save)

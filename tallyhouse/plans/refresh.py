@@ -17,7 +17,7 @@ from tallyhouse.models.dimensions import FIRM, USER
 from tallyhouse.plans.dimensions import HistoryPlan
 from tallyhouse.plans.facts import DashboardPlan, FirmUsagePlan, UserEngagementPlan
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.plans.table_plan import Mode
+from tallyhouse.plans.table_plan import Mode, ensure_forward
 from tallyhouse.quality import warehouse_report
 from tallyhouse.sources.feeds import TYPED_FEEDS
 from tallyhouse.sources.files import Location
@@ -46,11 +46,15 @@ class Request:
     test: bool = True
     tested_days: int | None = None
 
-    def to_json(self) -> dict:
-        return {**asdict(self), "mode": self.mode.value, "run": self.run.to_json()}
+    def save(self, warehouse_folder: Location) -> None:
+        document = {**asdict(self), "mode": self.mode.value, "run": self.run.to_json()}
+        (warehouse_folder / REQUEST_FILE).write_json(document)
 
     @classmethod
-    def from_json(cls, document: dict) -> "Request":
+    def load(cls, warehouse_folder: Location) -> "Request | None":
+        document = (warehouse_folder / REQUEST_FILE).read_json()
+        if document is None:
+            return None
         typed = {"mode": Mode(document["mode"]), "run": Run.from_json(document["run"])}
         return cls(**{**document, **typed})
 
@@ -100,10 +104,9 @@ def catch_up(
 
 def resume(spark: SparkSession, output_dir: str) -> Warehouse:
     """Finish the last refresh of the warehouse, leaving alone the tables that it completed."""
-    stored = (Location(spark, output_dir) / REQUEST_FILE).read_json()
-    if stored is None:
+    request = Request.load(Location(spark, output_dir))
+    if request is None:
         raise FileNotFoundError(f"no refresh has been started in {output_dir}")
-    request = Request.from_json(stored)
     next_attempt = replace(request.run, attempt=request.run.attempt + 1)
     return execute(spark, output_dir, replace(request, run=next_attempt))
 
@@ -115,9 +118,8 @@ def execute(
     before_publish: Callable[[str], None] | None = None,
 ) -> Warehouse:
     """Carry out `request`. `before_publish` may veto a rebuilt table by raising."""
+    _accept(spark, output_dir, request)
     mode, run, lookback = request.mode, request.run, request.lookback_days
-    side_by_side(spark, *(partial(feed.verify, spark, request.input_dir) for feed in TYPED_FEEDS))
-    (Location(spark, output_dir) / REQUEST_FILE).write_json(request.to_json())
     house = Warehouse(spark, output_dir, before_publish)
     received_through = run.run_date if request.as_received else None
     inputs = Inputs(spark, request.input_dir, received_through, _deliveries(spark, output_dir))
@@ -138,6 +140,16 @@ def execute(
     return house
 
 
+def _accept(spark: SparkSession, output_dir: str, request: Request) -> None:
+    """Check the request and only then record it, so that a bad one cannot spoil a restart."""
+    folder = Location(spark, output_dir)
+    previous = Request.load(folder) if request.mode is not Mode.FULL else None
+    if previous:
+        ensure_forward(previous.run, request.run)
+    side_by_side(spark, *(partial(feed.verify, spark, request.input_dir) for feed in TYPED_FEEDS))
+    request.save(folder)
+
+
 def _store_test_report(house: Warehouse, run: Run, tested_days: int | None) -> None:
     since = None if tested_days is None else run.run_date - timedelta(days=tested_days)
     house.test_reports.replace_partitions(warehouse_report.build(house, run.run_date, since), run)

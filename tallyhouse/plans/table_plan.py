@@ -16,6 +16,12 @@ class Mode(Enum):
     REPAIR = "repair"  # recompute whatever new rows affect, so as to equal a rebuild
 
 
+def ensure_forward(previous: Run, run: Run) -> None:
+    """An incremental run for an earlier day would cut the stored current month short."""
+    if run.run_date < previous.run_date:
+        raise ValueError(f"going from {previous.run_date} to {run.run_date} takes a full refresh")
+
+
 @dataclass
 class TablePlan(ABC):
     """What one run does to one table."""
@@ -37,13 +43,9 @@ class TablePlan(ABC):
         if stored and stored.run.run_id == self.run.run_id:
             return
         if stored is None or mode is Mode.FULL:
-            self.rebuild()
-        elif self.run_date < stored.run.run_date:
-            raise ValueError(
-                f"{self.table.name} is at {stored.run.run_date}; "
-                f"only a full refresh can take it back to {self.run_date}"
-            )
-        elif mode is Mode.DAILY:
+            return self.rebuild()
+        ensure_forward(stored.run, self.run)
+        if mode is Mode.DAILY:
             self.extend(stored.run)
         else:
             self.repair(stored.exact_run)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import hour_start
+from tallyhouse.functions.dates import OPEN_END, hour_start
 from tallyhouse.functions.labels import alert_level
 from tallyhouse.models import dashboard, firm_usage, user_engagement
 from tallyhouse.operators import activity, cleaning
@@ -117,8 +117,8 @@ class FirmUsage(ExactRollup):
 
     def finish(self, summaries: DataFrame, periods: list[date]) -> DataFrame:
         days = firm_usage.merge_users(activity.merge(summaries, *self.keys, "user_id"))
-        span = periods or [date.today()]
-        return firm_usage.describe(days, self.dim_firm.read(), max(span), min(span))
+        since, through = min(periods, default=OPEN_END), max(periods, default=OPEN_END)
+        return firm_usage.describe(days, self.dim_firm.read(), through, since)
 
 
 class HourlyQuality(Sink):

@@ -12,6 +12,7 @@ from tallyhouse.plans.dimensions import LatestPlan
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.plans.table_plan import Mode
 from tallyhouse.sources.feeds import EVENTS, FEED_LINES
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.runs import Run, without_audit
 from tallyhouse.sources.tables import MissingTable
 from tallyhouse.sources.warehouse import Warehouse
@@ -141,6 +142,7 @@ def test_only_a_full_refresh_goes_back_in_time(spark, feeds, folder):
     earlier = day("2024-08-31")
     with pytest.raises(ValueError, match="full refresh"):
         refresh.daily_run(spark, feeds, folder, earlier)
+    assert refresh.Request.load(Location(spark, folder)).run.run_date == FIRST_DAY
     warehouse = refresh.full_refresh(spark, feeds, folder, earlier, test=False)
     assert_equals_rebuild(warehouse, feeds, earlier)
 
