@@ -47,18 +47,20 @@ class CsvFormat:
         `lines` needs `feed`, `line_no` and `line_text`. A line that is not `accepted` has only
         nulls, and as its `problem` either `quoting`, `field_count` or the first unfit column.
         """
+        text = F.col("line_text")
+        shortened = F.left(text, F.length(text) - 1)
         records = (
             lines.filter((F.col("feed") == self.name) & (F.col("line_no") != 1))
-            .filter(~F.col("line_text").isin("", "\r"))
-            .withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
+            .filter(~text.isin("", "\r"))
+            .withColumn("line_text", F.when(text.endswith("\r"), shortened).otherwise(text))
             # As a generator's output, the fields are not parsed anew for every filter on them.
-            .withColumn("_fields", F.explode(F.array(self._split(F.col("line_text")))))
+            .withColumn("_fields", F.explode(F.array(self._split(text))))
         )
         fields = F.col("_fields")
         typed = records.withColumns(
             {name: _convert(fields[name], kind) for name, kind in self.columns.items()}
         )
-        well_quoted = F.col("line_text").rlike(_whole(f"{FIELD}(?:,{FIELD})*+"))
+        well_quoted = text.rlike(_whole(f"{FIELD}(?:,{FIELD})*+"))
         problem = F.coalesce(
             F.when(fields.isNull(), F.when(well_quoted, "field_count").otherwise("quoting")),
             *(F.when(fields[name].isNotNull() & F.isnull(name), name) for name in self.columns),

@@ -7,12 +7,12 @@ from tallyhouse.concurrency import side_by_side
 from tallyhouse.ingest.csv_format import CsvFormat, accepted_rows, rejected_lines
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.scratch import cached
-from tallyhouse.sources.tables import Layout, Table
+from tallyhouse.sources.tables import Layout, Spread, Table
 
 # A name may be used again on another day.
 FILE_KEY = ["file_name", "file_date"]
 
-BY_LOAD = Layout(partition_by=("_load",))
+BY_LOAD = Layout(partition_by=("_load",), spread=Spread.AS_IS)
 
 
 class Deliveries:

@@ -63,8 +63,10 @@ def deduplicate(events: DataFrame) -> DataFrame:
     """
     earliness = F.expr("TIMESTAMP_NTZ '1970-01-01'") - F.col("received_at")
     copy = F.struct(earliness, "num_docs", "feedback_score", "received_at")
+    # Spark sorts for this aggregate, and does so much faster if the first key rarely ties.
+    keys = ["created", *(column for column in EVENT_IDENTITY if column != "created")]
     return (
-        events.groupBy(*EVENT_IDENTITY)
+        events.groupBy(*keys)
         .agg(F.max(copy).alias("kept"), F.count("*").alias("copies"))
         .select(
             *EVENT_IDENTITY, "kept.num_docs", "kept.feedback_score", "kept.received_at", "copies"

@@ -16,6 +16,7 @@ from tallyhouse.learning import propensity
 from tallyhouse.operators import activity
 from tallyhouse.operators.cleaning import platform_events
 from tallyhouse.operators.periods import fill_months
+from tallyhouse.operators.skew import join_per_key
 from tallyhouse.reports.revenue import revenue_per_query
 from tallyhouse.sources.scratch import materialize
 
@@ -58,7 +59,7 @@ def run_rates(events: DataFrame, current_firms: DataFrame, month_end: date) -> D
         .select("firm_id", revenue_per_query().alias("rate"))
     )
     return (
-        usage.join(rates, "firm_id")
+        join_per_key(usage, rates, ["firm_id"])
         .groupBy("user_id")
         .agg(F.sum(F.col("total_queries") * F.col("rate")).alias("monthly_value_in_thousands"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import range_end
 from tallyhouse.operators.ranking import first_row
+from tallyhouse.operators.skew import join_per_key
 from tallyhouse.sources.feeds import FIRMS, USERS, Feed
 
 START = "effective_start_date"
@@ -79,7 +80,7 @@ class Dimension:
     def _contest(self, known: DataFrame, new: DataFrame) -> DataFrame:
         """The winner of each day, for the ids with `new` snapshots, and whether it `_is_new`."""
         ids = new.select(self.key).distinct()
-        rivals = known.select(*self.snapshot_columns).join(ids, self.key, "left_semi")
+        rivals = join_per_key(known.select(*self.snapshot_columns), ids, [self.key], "left_semi")
         entrants = rivals.withColumn("_is_new", F.lit(False)).unionByName(
             new.withColumn("_is_new", F.lit(True))
         )

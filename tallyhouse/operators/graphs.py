@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero
+from tallyhouse.operators.skew import join_per_key
 from tallyhouse.sources.scratch import materialize
 
 
@@ -59,7 +60,7 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Reconnect each node's higher neighbours to its lowest one."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    moved = links.join(lowest, "low", "left")
+    moved = join_per_key(links, lowest, ["low"], "left")
     return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
@@ -67,7 +68,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Reconnect each node's lower neighbours to its lowest one."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return (
-        links.join(_lowest_neighbours(links), "high")
+        join_per_key(links, _lowest_neighbours(links), ["high"])
         .select(moved.alias("high"), F.col("lowest").alias("low"))
         .distinct()
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.models.dimensions import START, Dimension
+from tallyhouse.operators.skew import join_per_key
 from tallyhouse.plans.table_plan import TablePlan
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.tables import Table
@@ -73,7 +74,7 @@ class LatestPlan(SnapshotPlan):
 
     def repair(self, exact: Run) -> None:
         ids = self.unused_snapshots(exact).select(self.dimension.key).distinct()
-        self._upsert(self.snapshots().join(ids, self.dimension.key, "left_semi"), exact=True)
+        self._upsert(join_per_key(self.snapshots(), ids, ids.columns, "left_semi"), exact=True)
 
     def _upsert(self, snapshots: DataFrame, exact: bool) -> None:
         latest = self.dimension.latest(snapshots)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero
+from tallyhouse.functions.dates import hour_start
 from tallyhouse.operators.cleaning import platform_events
 from tallyhouse.operators.graphs import connected_components, follow_chains
 from tallyhouse.operators.ranking import first_row
+from tallyhouse.operators.skew import join_per_key
 from tallyhouse.sources.scratch import materialize
 
 # One user who moves on has changed jobs; it takes this many to suggest a takeover.
@@ -36,7 +38,7 @@ def linked_groups(members: DataFrame) -> DataFrame:
     linking all pairs would.
     """
     homes = members.groupBy("user_id").agg(F.min("firm_id").alias("home"))
-    placed = members.join(homes, "user_id")
+    placed = join_per_key(members, homes, ["user_id"])
     components = connected_components(placed.select("firm_id", "home").toDF("a", "b"))
     firms = (
         placed.groupBy("firm_id")
@@ -52,7 +54,7 @@ def linked_groups(members: DataFrame) -> DataFrame:
         F.sum("home_users").alias("group_users"),
         F.sum("queries").alias("group_queries"),
     )
-    return firms.join(groups, "group_id").select("firm_id", *groups.columns)
+    return join_per_key(firms, groups, ["group_id"]).select("firm_id", *groups.columns)
 
 
 def successor_chains(members: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def successor_chains(members: DataFrame) -> DataFrame:
         F.max("last_seen").alias("ended"), F.sum("queries").alias("queries")
     )
     tallies = (
-        _next_firms(members.join(firms.select("firm_id", "ended"), "firm_id"))
+        _next_firms(join_per_key(members, firms.select("firm_id", "ended"), ["firm_id"]))
         .groupBy("firm_id", "successor_id")
         .agg(F.count("*").alias("votes"))
         .filter(F.col("votes") >= LEAST_VOTES)
@@ -75,7 +77,7 @@ def successor_chains(members: DataFrame) -> DataFrame:
         .withColumns({"final_firm_id": F.coalesce("end", "firm_id"), "hops": or_zero("hops")})
     )
     totals = chains.groupBy("final_firm_id").agg(F.sum("queries").alias("combined_queries"))
-    return chains.join(totals, "final_firm_id").select(
+    return join_per_key(chains, totals, ["final_firm_id"]).select(
         "firm_id", "successor_id", "final_firm_id", "hops", "combined_queries"
     )
 
@@ -84,32 +86,33 @@ def _next_firms(members: DataFrame) -> DataFrame:
     """For each membership, the first firm that the user joined after this firm had `ended`.
 
     Joinings and endings are put on one timeline per user instead of being paired. An account may
-    span any number of firms, so the timeline is cut into days: an ending looks for a joining
-    later that day, and else takes the first joining of any later day.
+    span any number of firms, so the timeline is cut into hours: an ending looks for a joining
+    later in its hour, and else takes the first joining of any later hour.
     """
     joining = F.struct("joined", "firm_id")
     marks = members.select(
         "user_id",
         "firm_id",
         F.stack(F.lit(2), "joined", joining, "ended", F.lit(None)).alias("time", "joining"),
-    ).withColumn("day", F.col("time").cast("date"))
+    ).withColumn("hour", hour_start("time"))
     behind = Window.unboundedPreceding, -1
-    later_days = Window.partitionBy("user_id").orderBy(F.desc("day")).rowsBetween(*behind)
-    from_later_days = (
-        marks.groupBy("user_id", "day")
+    later_hours = Window.partitionBy("user_id").orderBy(F.desc("hour")).rowsBetween(*behind)
+    from_later_hours = (
+        marks.groupBy("user_id", "hour")
         .agg(F.min("joining").alias("joining"))
-        .select("user_id", "day", F.min("joining").over(later_days).alias("on_later_day"))
+        .select("user_id", "hour", F.min("joining").over(later_hours).alias("in_later_hour"))
     )
     # An ending sorts ahead of a joining at the same instant, which thus does not count as later.
-    rest_of_day = (
-        Window.partitionBy("user_id", "day")
+    rest_of_hour = (
+        Window.partitionBy("user_id", "hour")
         .orderBy(F.desc("time"), F.isnotnull("joining"))
         .rowsBetween(*behind)
     )
+    next_joining = F.coalesce("in_same_hour", "in_later_hour")
     return (
-        marks.withColumn("on_same_day", F.min("joining").over(rest_of_day))
+        marks.withColumn("in_same_hour", F.min("joining").over(rest_of_hour))
         .filter(F.isnull("joining"))
-        .join(from_later_days, ["user_id", "day"])
-        .select("firm_id", F.coalesce("on_same_day", "on_later_day").firm_id.alias("successor_id"))
+        .join(from_later_hours, ["user_id", "hour"])
+        .select("firm_id", next_joining.firm_id.alias("successor_id"))
         .filter(F.isnotnull("successor_id"))
     )

@@ -32,7 +32,8 @@ ONBOARDING_DAYS = 14
 def top_users(months: DataFrame, top_percent: int = 10) -> DataFrame:
     """The users whom at most `top_percent` of a month's other users outscore.
 
-    Ranks are read off a histogram of the few possible scores, so no month is ever sorted.
+    Ranks are read off a histogram, so no month is ever sorted. Scores are whole numbers up to 100,
+    which bounds the broadcast histogram at 101 rows per month.
     """
     histogram = months.groupBy("month", "power_user_score").agg(F.count("*").alias("users"))
     month = Window.partitionBy("month")
@@ -41,7 +42,7 @@ def top_users(months: DataFrame, top_percent: int = 10) -> DataFrame:
         {"ahead": at_least_as_high - F.col("users"), "others": F.sum("users").over(month) - 1}
     )
     top = ranks.filter(F.col("ahead") * 100 <= F.col("others") * top_percent)
-    return months.join(top, ["month", "power_user_score"]).select(
+    return months.join(F.broadcast(top), ["month", "power_user_score"]).select(
         "month", "user_id", "power_user_score", (F.col("ahead") + 1).alias("score_rank")
     )
 

@@ -8,6 +8,7 @@ tasks still find the files they read. A table must have only one writer at a tim
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from enum import Enum, auto
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -30,6 +31,17 @@ class DamagedTable(RuntimeError):
     """The application died in the middle of swapping a partition, whose rows are now gone."""
 
 
+class Spread(Enum):
+    """How the rows of a write are distributed over its tasks."""
+
+    # By partition, for few and large files. A dominant partition is split over many tasks.
+    CLUSTERED = auto()
+    # As they come, for writes that fill only a partition or two. Saves the shuffle.
+    AS_IS = auto()
+    # Over all cores, for one row per partition, where the cost lies in the number of files.
+    EVENLY = auto()
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are arranged in folders and files.
@@ -38,14 +50,12 @@ class Layout:
         partition_by: Partition columns. Reads and writes select by the first.
         derive: SQL expression for the first partition column, if rows do not bring it along.
         sort_by: Order within files, which lets scans skip row groups.
-        one_row_each: Whether a partition holds a single row. The cost of a write then lies in its
-            number of files, so it is spread over all cores regardless of its size.
     """
 
     partition_by: tuple[str, ...] = ()
     derive: str | None = None
     sort_by: tuple[str, ...] = ()
-    one_row_each: bool = False
+    spread: Spread = Spread.CLUSTERED
 
 
 class Table:
@@ -188,10 +198,9 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         columns = self.layout.partition_by
-        if self.layout.one_row_each:
+        if self.layout.spread is Spread.EVENLY:
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism)
-        elif columns:
-            # A rebalance splits a dominant partition over many tasks, but needs adaptive execution.
+        elif self.layout.spread is Spread.CLUSTERED and columns:
             adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
             rows = rows.hint("rebalance", *columns) if adaptive else rows.repartition(*columns)
         if self.layout.sort_by:

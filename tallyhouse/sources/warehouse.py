@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero
-from tallyhouse.sources.tables import Layout, Table
+from tallyhouse.sources.tables import Layout, Spread, Table
 
 # A dimension is split by a hash of its id, so that all versions of an id are replaced together.
 # Large buckets are written as several files. Changing the number takes a full refresh.
@@ -40,7 +40,9 @@ class Warehouse:
         self.dim_firm = table("dim_firm", dimension_layout("firm_id"))
         self.user_engagement = table("user_engagement", Layout(("month",), sort_by=("user_id",)))
         self.firm_usage = table("firm_usage", Layout(("date",), sort_by=("firm_id",)))
-        self.platform_dashboard = table("platform_dashboard", Layout(("date",), one_row_each=True))
+        self.platform_dashboard = table(
+            "platform_dashboard", Layout(("date",), spread=Spread.EVENLY)
+        )
         self.test_reports = Table(spark, root, "test_reports", Layout(("_run_date",)))
 
     def inventory(self) -> DataFrame:

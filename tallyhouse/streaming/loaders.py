@@ -14,7 +14,7 @@ from tallyhouse.operators.cleaning import arrived_late, is_dated
 from tallyhouse.operators.periods import distinct_dates
 from tallyhouse.plans.dimensions import merge_snapshots
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.tables import Layout, Table
+from tallyhouse.sources.tables import Layout, Spread, Table
 from tallyhouse.sources.warehouse import dimension_layout
 from tallyhouse.streaming.sink import Sink, read_dates
 
@@ -27,7 +27,12 @@ class DistinctEvents(Sink):
     """
 
     name = "live_events"
-    layout = Layout(("_month", "_batch"), derive="trunc(_date, 'month')", sort_by=("_date",))
+    layout = Layout(
+        ("_month", "_batch"),
+        derive="trunc(_date, 'month')",
+        sort_by=("_date",),
+        spread=Spread.AS_IS,
+    )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         timely = stream.filter(is_dated(self.run_date) & ~arrived_late())
@@ -71,7 +76,7 @@ class CsvFiles(Sink):
     The checkpoint records which files each batch consists of, so none is loaded twice.
     """
 
-    layout = Layout(("_batch",))
+    layout = Layout(("_batch",), spread=Spread.AS_IS)
 
     def __init__(self, spark: SparkSession, output_dir: str, csv_format: CsvFormat):
         self.name = f"live_{csv_format.name}_loaded"

@@ -11,6 +11,7 @@ from tallyhouse.functions.labels import alert_level
 from tallyhouse.models import dashboard, firm_usage, user_engagement
 from tallyhouse.operators import activity, cleaning
 from tallyhouse.operators.periods import distinct_dates
+from tallyhouse.operators.skew import join_per_key
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import Layout, Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -41,9 +42,11 @@ class ExactRollup(Sink):
             periods = distinct_dates(added, self.period)
             self.summaries.replace_partitions(added, run)
         history = read_dates(self.summaries, self.period, periods)
-        changed = history.filter(F.col("_batch") == batch_id).select(*self.keys).distinct()
-        rows = self.finish(history.join(changed, list(self.keys), "left_semi"), periods)
-        self.table.upsert(rows, run, self.keys)
+        all_changed = batch_id == 0 or self.keys == (self.period,)
+        if not all_changed:
+            changed = history.filter(F.col("_batch") == batch_id).select(*self.keys).distinct()
+            history = join_per_key(history, changed, self.keys, "left_semi")
+        self.table.upsert(self.finish(history, periods), run, self.keys)
 
     @abstractmethod
     def summarize(self, batch: DataFrame) -> DataFrame:
