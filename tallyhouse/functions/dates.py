@@ -50,12 +50,12 @@ def on_or_before(time: ColumnOrName, day: date) -> Column:
 
 
 def is_one_of(column: str, days: Collection[date]) -> Column:
-    """Whether a date or timestamp column falls on one of `days`.
+    """Whether a date column holds one of `days`.
 
     Unlike `isin`, this takes one call into the JVM however many days there are.
     """
     literals = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"date(`{column}`) IN ({literals})" if days else "false")
+    return F.expr(f"`{column}` IN ({literals})" if days else "false")
 
 
 def hour_start(time: ColumnOrName) -> Column:

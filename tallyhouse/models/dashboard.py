@@ -1,17 +1,17 @@
 """Daily key figures of the whole platform, drawn from the events and both fact tables."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import labels
 from tallyhouse.functions.arithmetic import rounded_percent, rounded_ratio
 from tallyhouse.functions.scoring import is_power_user
+from tallyhouse.models.usage import Usage
 from tallyhouse.operators import activity
-from tallyhouse.operators.cleaning import platform_events
 from tallyhouse.operators.ranking import first_row
 
+BOTH_IDS = ("user_id", "firm_id")
+
 # The column that counts each power tier, best tier first.
 TIER_COUNTS = (
     "power_users",
@@ -65,20 +65,13 @@ COLUMNS = (
 )
 
 
-def build(
-    events: DataFrame,
-    user_engagement: DataFrame,
-    firm_usage: DataFrame,
-    run_date: date,
-    since: date | None = None,
-) -> DataFrame:
+def build(usage: Usage, user_engagement: DataFrame, firm_usage: DataFrame) -> DataFrame:
     """The `platform_dashboard` table: a row per date with events that have both ids."""
-    counted = platform_events(events, run_date, since)
-    firms = activity.summarize(counted, "date", "firm_id")
+    firms = usage.per("date", "firm_id", having=BOTH_IDS)
     totals = activity.merge(firms, "date", unique_firms=F.count("*"))
     days = (
         totals.select("date", "unique_firms", *event_totals())
-        .join(user_cohorts(counted, user_engagement), "date", "left")
+        .join(user_cohorts(usage, user_engagement), "date", "left")
         .join(firm_rollup(firm_usage), "date", "left")
     )
     valuable_users = F.col("power_users") + F.col("high_value_users")
@@ -117,7 +110,7 @@ def firm_rollup(firm_usage: DataFrame) -> DataFrame:
     )
 
 
-def user_cohorts(counted_events: DataFrame, user_engagement: DataFrame) -> DataFrame:
+def user_cohorts(usage: Usage, user_engagement: DataFrame) -> DataFrame:
     """Split each day's active users by tier and into new and returning users.
 
     A user is represented by their strongest engagement row of the month. The join is per user and
@@ -133,7 +126,7 @@ def user_cohorts(counted_events: DataFrame, user_engagement: DataFrame) -> DataF
             F.desc_nulls_last("user_created_date"),
         ],
     )
-    active = activity.summarize(counted_events, "user_id", "month")
+    active = usage.per("user_id", "month", having=BOTH_IDS)
     users = active.select("user_id", "month", "day_mask").join(
         strongest, ["user_id", "month"], "left"
     )

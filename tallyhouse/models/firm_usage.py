@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import labels
 from tallyhouse.functions.arithmetic import rounded_percent
+from tallyhouse.models.usage import Usage
 from tallyhouse.operators import activity
-from tallyhouse.operators.cleaning import firm_events
 from tallyhouse.operators.point_in_time import attach_versions
 
 KEY = ("firm_id", "date")
@@ -36,16 +36,14 @@ COLUMNS = (
 )
 
 
-def build(
-    events: DataFrame, dim_firm: DataFrame, run_date: date, since: date | None = None
-) -> DataFrame:
-    """The `firm_usage` table: a row per firm and date with events, from `since` on if given."""
-    return describe(firm_days(events, run_date, since), dim_firm, run_date, since)
+def build(usage: Usage, dim_firm: DataFrame) -> DataFrame:
+    """The `firm_usage` table: a row per firm and date with events."""
+    return describe(firm_days(usage), dim_firm, usage.through, usage.since)
 
 
-def firm_days(events: DataFrame, run_date: date, since: date | None = None) -> DataFrame:
+def firm_days(usage: Usage) -> DataFrame:
     """The figures per firm and date that follow from the events alone."""
-    return merge_users(activity.summarize(firm_events(events, run_date, since), *KEY, "user_id"))
+    return merge_users(usage.per(*KEY, "user_id", having=["firm_id"]))
 
 
 def merge_users(user_days: DataFrame) -> DataFrame:

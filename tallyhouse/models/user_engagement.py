@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import labels, scoring
 from tallyhouse.functions.arithmetic import rounded_ratio
 from tallyhouse.functions.dates import month_boundaries, month_start
+from tallyhouse.models.usage import DAILY_GRAIN, Usage
 from tallyhouse.operators import activity
 from tallyhouse.operators.cleaning import user_events
 from tallyhouse.operators.point_in_time import attach_versions
@@ -38,19 +39,19 @@ COLUMNS = (
 )
 
 
-def build(
-    events: DataFrame, dim_user: DataFrame, run_date: date, since: date | None = None
-) -> DataFrame:
+def build(usage: Usage, dim_user: DataFrame) -> DataFrame:
     """The `user_engagement` table: a row per user, firm, month and version of the user.
 
     A user who changes firm or gets a new snapshot has several rows in that month, each scored on
-    its own events. `since`, if given, must be the first day of a month.
+    its own events. `usage` must not start in the middle of a month.
     """
-    days = activity.summarize(
-        user_events(events, run_date, since), "user_id", "firm_id", "date", activity.other_type()
-    )
     days = attach_versions(
-        days, dim_user, "user_id", ["user_role", "user_created_date"], run_date, since
+        usage.per(*DAILY_GRAIN, having=["user_id"]),
+        dim_user,
+        "user_id",
+        ["user_role", "user_created_date"],
+        usage.through,
+        usage.since,
     ).withColumn("month", month_start("date"))
     months = with_labels(score(activity.merge(days, *GRAIN, "other_type"), *GRAIN))
     months = months.withColumn(

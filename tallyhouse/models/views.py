@@ -8,21 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models import dashboard, firm_usage, user_engagement
 from tallyhouse.models.dimensions import FIRM, USER, Dimension, signups
+from tallyhouse.models.usage import Usage
 from tallyhouse.sources.feeds import EVENTS, FIRMS, USERS
+from tallyhouse.sources.scratch import Scratch
 
 
 @dataclass
 class Views:
-    """Each property is a lazy plan, so Catalyst computes only the columns that a job uses."""
+    """Each property is a lazy plan, so Catalyst computes only the columns that a job uses.
+
+    A job that needs all three event models sets `one_scan`, so that they share a stored summary.
+    """
 
     spark: SparkSession
     input_dir: str
     run_date: date
+    one_scan: bool = False
 
     @cached_property
     def events(self) -> DataFrame:
         return EVENTS.read(self.spark, self.input_dir)
 
+    @cached_property
+    def usage(self) -> Usage:
+        usage = Usage.of(self.events, self.run_date)
+        return usage.stored(Scratch(self.spark, "usage")) if self.one_scan else usage
+
     @cached_property
     def dim_user(self) -> DataFrame:
         return USER.build(USERS.read(self.spark, self.input_dir), self.run_date)
@@ -33,15 +44,15 @@ class Views:
 
     @cached_property
     def user_engagement(self) -> DataFrame:
-        return user_engagement.build(self.events, self.dim_user, self.run_date)
+        return user_engagement.build(self.usage, self.dim_user)
 
     @cached_property
     def firm_usage(self) -> DataFrame:
-        return firm_usage.build(self.events, self.dim_firm, self.run_date)
+        return firm_usage.build(self.usage, self.dim_firm)
 
     @cached_property
     def platform_dashboard(self) -> DataFrame:
-        return dashboard.build(self.events, self.user_engagement, self.firm_usage, self.run_date)
+        return dashboard.build(self.usage, self.user_engagement, self.firm_usage)
 
     @cached_property
     def user_months(self) -> DataFrame:

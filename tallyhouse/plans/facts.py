@@ -9,9 +9,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import is_one_of
 from tallyhouse.models import dashboard, firm_usage, user_engagement
 from tallyhouse.models.dimensions import END, FIRM, START, USER, Dimension
+from tallyhouse.models.usage import Usage
 from tallyhouse.operators.cleaning import timely_events
 from tallyhouse.operators.periods import distinct_dates, explode_days, explode_months
 from tallyhouse.plans.table_plan import TablePlan
@@ -42,19 +42,18 @@ class FactPlan(TablePlan):
     versions: DataFrame
 
     @abstractmethod
-    def rows(self, events: DataFrame, since: date | None = None) -> DataFrame:
-        """The table's rows for the periods from `since` on."""
+    def rows(self, usage: Usage) -> DataFrame:
+        """The table's rows for the periods that `usage` covers."""
 
     def rebuild(self) -> None:
-        self.table.replace(self.rows(self.inputs.read(EVENTS)), self.run)
+        self.table.replace(self.rows(self.inputs.usage(self.run_date)), self.run)
 
     def repair(self, exact: Run) -> None:
         with Scratch(self.table.spark, "repair") as scratch:
             keys = scratch.store(self.affected_keys(exact).distinct())
             since = keys.agg(F.min(self.period)).first()[0] or self.run_date
-            events = timely_events(self.inputs.read(EVENTS), self.run_date, since)
-            affected_events = events.join(keys, keys.columns, "left_semi")
-            self.table.upsert(self.rows(affected_events, since), self.run, keys.columns)
+            affected = self.inputs.usage(self.run_date, since).matching(keys)
+            self.table.upsert(self.rows(affected), self.run, keys.columns)
 
     def affected_keys(self, exact: Run) -> DataFrame:
         """The pairs of id and period that events or snapshots unused by `exact` bear on.
@@ -82,17 +81,17 @@ class UserEngagementPlan(FactPlan):
     dimension = USER
     period = "month"
 
-    def rows(self, events: DataFrame, since: date | None = None) -> DataFrame:
+    def rows(self, usage: Usage) -> DataFrame:
         is_current = F.col("month") == self.run_date.replace(day=1)
         status = F.when(is_current, "current_month").otherwise("historical_month")
-        rows = user_engagement.build(events, self.versions, self.run_date, since)
+        rows = user_engagement.build(usage, self.versions)
         return rows.withColumns({"_etl_strategy": F.lit(ETL_STRATEGY), "_data_status": status})
 
     def extend(self, previous: Run) -> None:
         """Replace the current month. The first run of a month also closes the ones left open."""
         since = previous.run_date.replace(day=1)
         open_months = [month for month in self.table.partitions() if month >= since]
-        rows = self.rows(self.inputs.read(EVENTS), since)
+        rows = self.rows(self.inputs.usage(self.run_date, since))
         self.table.replace_partitions(rows, self.run, covering=open_months, exact=False)
 
     def affected_keys(self, exact: Run) -> DataFrame:
@@ -111,13 +110,13 @@ class FirmUsagePlan(FactPlan):
 
     lookback_days: int = 0
 
-    def rows(self, events: DataFrame, since: date | None = None) -> DataFrame:
-        rows = firm_usage.build(events, self.versions, self.run_date, since)
+    def rows(self, usage: Usage) -> DataFrame:
+        rows = firm_usage.build(usage, self.versions)
         return rows.withColumn("_etl_strategy", F.lit(ETL_STRATEGY))
 
     def extend(self, previous: Run) -> None:
         since = first_day_to_redo(self.table, previous, self.lookback_days)
-        rows = self.rows(self.inputs.read(EVENTS), since)
+        rows = self.rows(self.inputs.usage(self.run_date, since))
         self.table.upsert(rows, self.run, firm_usage.KEY, exact=False)
 
 
@@ -131,8 +130,7 @@ class DashboardPlan(TablePlan):
 
     def rebuild(self) -> None:
         facts = self.user_engagement.read(), self.firm_usage.read()
-        rows = dashboard.build(self.inputs.read(EVENTS), *facts, self.run_date)
-        self.table.replace(rows, self.run)
+        self.table.replace(dashboard.build(self.inputs.usage(self.run_date), *facts), self.run)
 
     def extend(self, previous: Run) -> None:
         since = first_day_to_redo(self.table, previous, self.lookback_days) or date.min
@@ -150,11 +148,9 @@ class DashboardPlan(TablePlan):
         self._redo(distinct_dates(user_days.union(firm_days)), exact=True)
 
     def _redo(self, days: Sequence[date], exact: bool) -> None:
-        rows = dashboard.build(
-            self.inputs.read(EVENTS).filter(is_one_of("created", days)),
-            self.user_engagement.read({day.replace(day=1) for day in days}),
-            self.firm_usage.read(days),
-            self.run_date,
-            since=min(days, default=None),
-        )
-        self.table.upsert(rows, self.run, ["date"], exact)
+        usage = self.inputs.usage(self.run_date, min(days, default=self.run_date)).on(days)
+        months = {day.replace(day=1) for day in days}
+        facts = self.user_engagement.read(months), self.firm_usage.read(days)
+        with Scratch(self.table.spark, "usage") as scratch:
+            rows = dashboard.build(usage.stored(scratch), *facts)
+            self.table.upsert(rows, self.run, ["date"], exact)

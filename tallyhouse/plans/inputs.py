@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment, on_or_before
 from tallyhouse.ingest.deliveries import Deliveries
-from tallyhouse.sources.feeds import DATE_PARTITION, Feed
+from tallyhouse.models.usage import Usage
+from tallyhouse.sources.feeds import DATE_PARTITION, EVENTS, Feed
 from tallyhouse.sources.runs import Run
 
 
@@ -19,16 +20,24 @@ class Inputs:
     """The typed feeds in `folder`, together with the rows loaded from CSV `deliveries`.
 
     `received_through` hides the feed rows received after that day, to rerun a day as it was.
+    `shared_usage` is a stored summary of these events, which then stands in for them.
     """
 
     spark: SparkSession
     folder: str
     received_through: date | None = None
     deliveries: Sequence[Deliveries] = ()
+    shared_usage: Usage | None = None
 
     def read(self, feed: Feed) -> DataFrame:
         return _append(self._typed(feed), self._loaded(feed))
 
+    def usage(self, through: date, since: date | None = None) -> Usage:
+        shared = self.shared_usage
+        if shared and shared.through == through and shared.reaches_back_to(since):
+            return shared.starting(since)
+        return Usage.of(self.read(EVENTS), through, since)
+
     def split(self, feed: Feed, run: Run) -> tuple[DataFrame, DataFrame]:
         """The rows of `feed` that `run` has used, and those that it may not have.
 

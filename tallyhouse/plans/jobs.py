@@ -167,7 +167,8 @@ def platform_dashboard_build(
 ) -> DataFrame:
     """Build the daily dashboard from the events and the two fact models."""
     table = _scratch_warehouse(spark).platform_dashboard
-    table.replace(Views(spark, input_dir, run_date).platform_dashboard, Run(run_date))
+    views = Views(spark, input_dir, run_date, one_scan=True)
+    table.replace(views.platform_dashboard, Run(run_date))
     return without_audit(table.read())
 
 

@@ -14,14 +14,22 @@ from tallyhouse.concurrency import side_by_side
 from tallyhouse.ingest.csv_format import FORMATS
 from tallyhouse.ingest.deliveries import Deliveries
 from tallyhouse.models.dimensions import FIRM, USER
+from tallyhouse.models.usage import Usage
 from tallyhouse.plans.dimensions import HistoryPlan
-from tallyhouse.plans.facts import DashboardPlan, FirmUsagePlan, UserEngagementPlan
+from tallyhouse.plans.facts import (
+    DashboardPlan,
+    FirmUsagePlan,
+    UserEngagementPlan,
+    first_day_to_redo,
+)
 from tallyhouse.plans.inputs import Inputs
-from tallyhouse.plans.table_plan import Mode, ensure_forward
+from tallyhouse.plans.table_plan import Mode, ensure_forward, last_write
 from tallyhouse.quality import warehouse_report
 from tallyhouse.sources.feeds import TYPED_FEEDS
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.runs import Run
+from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 REQUEST_FILE = "_last_request.json"
@@ -119,22 +127,17 @@ def execute(
 ) -> Warehouse:
     """Carry out `request`. `before_publish` may veto a rebuilt table by raising."""
     _accept(spark, output_dir, request)
-    mode, run, lookback = request.mode, request.run, request.lookback_days
-    house = Warehouse(spark, output_dir, before_publish)
+    house, run = Warehouse(spark, output_dir, before_publish), request.run
     received_through = run.run_date if request.as_received else None
     inputs = Inputs(spark, request.input_dir, received_through, _deliveries(spark, output_dir))
-
-    def refresh_users() -> None:
-        HistoryPlan(house.dim_user, inputs, run, USER).execute(mode)
-        UserEngagementPlan(house.user_engagement, inputs, run, house.dim_user.read()).execute(mode)
-
-    def refresh_firms() -> None:
-        HistoryPlan(house.dim_firm, inputs, run, FIRM).execute(mode)
-        FirmUsagePlan(house.firm_usage, inputs, run, house.dim_firm.read(), lookback).execute(mode)
-
-    side_by_side(spark, refresh_users, refresh_firms)
-    facts = house.user_engagement, house.firm_usage
-    DashboardPlan(house.platform_dashboard, inputs, run, *facts, lookback).execute(mode)
+    with Scratch(spark, "usage") as scratch:
+        usage, *_ = side_by_side(
+            spark,
+            partial(_summarize_events, house, inputs, request, scratch),
+            partial(HistoryPlan(house.dim_user, inputs, run, USER).execute, request.mode),
+            partial(HistoryPlan(house.dim_firm, inputs, run, FIRM).execute, request.mode),
+        )
+        _refresh_facts(house, replace(inputs, shared_usage=usage), request)
     if request.test:
         _store_test_report(house, run, request.tested_days)
     return house
@@ -150,6 +153,34 @@ def _accept(spark: SparkSession, output_dir: str, request: Request) -> None:
     request.save(folder)
 
 
+def _summarize_events(
+    house: Warehouse, inputs: Inputs, request: Request, scratch: Scratch
+) -> Usage | None:
+    """Read the events once for all three tables, from the first day that any of them redoes.
+
+    A repair has no use for this, since it picks out single users and firms.
+    """
+    days = []
+    for table in (house.user_engagement, house.firm_usage, house.platform_dashboard):
+        stored = last_write(table)
+        if stored and stored.is_by(request.run):
+            continue
+        extends = stored and request.mode is Mode.DAILY
+        days.append(extends and first_day_to_redo(table, stored.run, request.lookback_days))
+    if request.mode is Mode.REPAIR or not days:
+        return None
+    return inputs.usage(request.run.run_date, min(days) if all(days) else None).stored(scratch)
+
+
+def _refresh_facts(house: Warehouse, inputs: Inputs, request: Request) -> None:
+    mode, run, lookback = request.mode, request.run, request.lookback_days
+    users = UserEngagementPlan(house.user_engagement, inputs, run, house.dim_user.read())
+    firms = FirmUsagePlan(house.firm_usage, inputs, run, house.dim_firm.read(), lookback)
+    side_by_side(house.spark, partial(users.execute, mode), partial(firms.execute, mode))
+    facts = house.user_engagement, house.firm_usage
+    DashboardPlan(house.platform_dashboard, inputs, run, *facts, lookback).execute(mode)
+
+
 def _store_test_report(house: Warehouse, run: Run, tested_days: int | None) -> None:
     since = None if tested_days is None else run.run_date - timedelta(days=tested_days)
     house.test_reports.replace_partitions(warehouse_report.build(house, run.run_date, since), run)

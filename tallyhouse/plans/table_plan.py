@@ -6,6 +6,7 @@ from datetime import date
 from enum import Enum
 
 from tallyhouse.plans.inputs import Inputs
+from tallyhouse.sources.completion import Completion
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.tables import DamagedTable, Table
 
@@ -16,6 +17,14 @@ class Mode(Enum):
     REPAIR = "repair"  # recompute whatever new rows affect, so as to equal a rebuild
 
 
+def last_write(table: Table) -> Completion | None:
+    """What a run can build on: nothing if the table is missing or damaged."""
+    try:
+        return table.completion()
+    except DamagedTable:
+        return None
+
+
 def ensure_forward(previous: Run, run: Run) -> None:
     """An incremental run for an earlier day would cut the stored current month short."""
     if run.run_date < previous.run_date:
@@ -36,11 +45,8 @@ class TablePlan(ABC):
 
     def execute(self, mode: Mode) -> None:
         """Refresh the table unless this run already has. A missing or damaged one is rebuilt."""
-        try:
-            stored = self.table.completion()
-        except DamagedTable:
-            stored = None
-        if stored and stored.run.run_id == self.run.run_id:
+        stored = last_write(self.table)
+        if stored and stored.is_by(self.run):
             return
         if stored is None or mode is Mode.FULL:
             return self.rebuild()

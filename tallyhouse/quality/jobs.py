@@ -47,7 +47,7 @@ def firm_usage_tests(spark: SparkSession, input_dir: str, run_date: date = RUN_D
 
 def dashboard_tests(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The result of each column test declared on the dashboard model."""
-    rows = Views(spark, input_dir, run_date).platform_dashboard
+    rows = Views(spark, input_dir, run_date, one_scan=True).platform_dashboard
     return run_checks(rows, suites.dashboard_columns()).drop("severity")
 
 
@@ -55,7 +55,7 @@ def business_logic_tests(
     spark: SparkSession, input_dir: str, run_date: date = RUN_DATE, since: date = FIRST_TESTED_DAY
 ) -> DataFrame:
     """Test that the columns of the three models agree with each other in rows from `since` on."""
-    views = Views(spark, input_dir, run_date)
+    views = Views(spark, input_dir, run_date, one_scan=True)
     return (
         run_checks(views.user_engagement, suites.user_engagement_logic(since))
         .union(run_checks(views.firm_usage, suites.firm_usage_logic(since)))
@@ -106,7 +106,7 @@ def model_totals_reconciliation(
     spark: SparkSession, input_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Explain month by month why the three models count different numbers of events."""
-    views = Views(spark, input_dir, run_date)
+    views = Views(spark, input_dir, run_date, one_scan=True)
     return monitors.reconcile(
         views.events, views.user_engagement, views.firm_usage, views.platform_dashboard, run_date
     )

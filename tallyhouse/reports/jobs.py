@@ -9,7 +9,6 @@ from tallyhouse.models import dashboard, enriched_events, user_engagement
 from tallyhouse.models.dimensions import FIRM, USER
 from tallyhouse.models.firm_usage import firm_days
 from tallyhouse.models.views import Views
-from tallyhouse.operators.cleaning import platform_events
 from tallyhouse.reports import (
     approximate,
     firms,
@@ -155,8 +154,7 @@ def inactive_users(spark: SparkSession, input_dir: str, run_date: date = RUN_DAT
 def daily_user_cohorts(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each day's active users by power tier and as new or returning."""
     views = Views(spark, input_dir, run_date)
-    counted = platform_events(views.events, run_date)
-    return dashboard.user_cohorts(counted, views.user_engagement).drop("unique_users")
+    return dashboard.user_cohorts(views.usage, views.user_engagement).drop("unique_users")
 
 
 def user_role_spells(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -197,7 +195,7 @@ def firm_critical_spells(
     spark: SparkSession, input_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The periods that firms spent in critical health; open ones still call for action."""
-    return firms.critical_spells(firm_days(EVENTS.read(spark, input_dir), run_date))
+    return firms.critical_spells(firm_days(Views(spark, input_dir, run_date).usage))
 
 
 def firm_top_users(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:

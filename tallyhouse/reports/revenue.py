@@ -13,6 +13,7 @@ from tallyhouse.functions.dates import month_end, month_start
 from tallyhouse.functions.scoring import is_power_user
 from tallyhouse.models import firm_usage, user_engagement
 from tallyhouse.models.dimensions import END, START
+from tallyhouse.models.usage import Usage
 from tallyhouse.operators import activity
 from tallyhouse.operators.cleaning import user_events
 from tallyhouse.operators.periods import fill_months
@@ -51,7 +52,7 @@ def arr_movements(dim_firm: DataFrame, run_date: date) -> DataFrame:
 def arr_by_health(current_firms: DataFrame, events: DataFrame, run_date: date) -> DataFrame:
     """Firms and their revenue by their health on their last active day of the current month."""
     health = (
-        firm_usage.firm_days(events, run_date, since=run_date.replace(day=1))
+        firm_usage.firm_days(Usage.of(events, run_date, since=run_date.replace(day=1)))
         .groupBy("firm_id")
         .agg(F.max_by("firm_health_status", "date").alias("health"))
     )

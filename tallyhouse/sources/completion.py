@@ -30,6 +30,10 @@ class Completion:
     write_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     swapping: tuple[str, ...] = ()
 
+    def is_by(self, run: Run) -> bool:
+        """Whether any attempt of `run` made this write."""
+        return self.run.run_id == run.run_id
+
     def save(self, folder: Location) -> None:
         (folder / FILE_NAME).write_json(
             {

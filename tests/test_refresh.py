@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.models.dimensions import USER
+from tallyhouse.models.usage import DAILY_GRAIN
 from tallyhouse.models.views import Views
+from tallyhouse.operators import activity
 from tallyhouse.plans import refresh
 from tallyhouse.plans.dimensions import LatestPlan
 from tallyhouse.plans.inputs import Inputs
@@ -119,6 +121,19 @@ def test_daily_run_touches_only_the_newest_partitions_and_can_be_repeated(
         assert_same_rows(without_audit(table.read()), once[name])
 
 
+@pytest.mark.parametrize("entry_point", [refresh.daily_run, refresh.full_refresh])
+def test_a_refresh_reads_the_events_once(spark, feeds, folder, monkeypatch, entry_point):
+    grains, summarize = [], activity.summarize
+
+    def recording(events, *keys):
+        grains.append(keys)
+        return summarize(events, *keys)
+
+    monkeypatch.setattr(activity, "summarize", recording)
+    entry_point(spark, feeds, folder, SECOND_DAY, lookback_days=3, test=False)
+    assert grains == [DAILY_GRAIN]
+
+
 def test_lookback_picks_up_events_just_behind_the_watermark(spark, feeds, folder):
     warehouse = refresh.daily_run(spark, feeds, folder, SECOND_DAY, lookback_days=1, test=False)
     assert warehouse.platform_dashboard.read([day("2024-09-30")]).first().total_events == 2
