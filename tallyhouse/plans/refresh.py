@@ -29,7 +29,6 @@ from tallyhouse.sources.feeds import TYPED_FEEDS
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 REQUEST_FILE = "_last_request.json"

@@ -1,8 +1,10 @@
 """The command line, from delivered CSV files to the dashboard."""
 
+from pathlib import Path
+
 from tallyhouse.cli import main
 from tallyhouse.sources.warehouse import Warehouse
-from tests.comparison import values
+from tests.comparison import data_files, values
 from tests.feeds import day, event, write_feeds
 
 
@@ -22,6 +24,10 @@ def test_catch_up_builds_a_warehouse_from_files_alone(spark, empty_feeds, tmp_pa
     assert values(dashboard, "date", "total_documents") == [(day("2024-03-01"), 3)]
     assert status == 1 and "has_parent" in capsys.readouterr().out
 
+    files = data_files(f"{output}/platform_dashboard")
+    assert main(["resume", "--output", output]) == 0
+    assert data_files(f"{output}/platform_dashboard") == files
+
 
 def test_stream_loads_the_files_that_have_landed(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
@@ -38,6 +44,8 @@ def test_job_takes_a_run_date_and_saves_its_result(spark, tmp_path):
     assert values(spark.read.parquet(saved), "total_queries") == [(1,)]
 
 
-def test_list_describes_the_jobs(capsys):
+def test_the_documented_jobs_are_the_listed_ones(capsys):
     assert main(["list"]) == 0
-    assert "power_user_scores: Each user's monthly power score" in capsys.readouterr().out
+    lines = Path(__file__).parents[1].joinpath("JOBS.md").read_text().splitlines()
+    documented = [line[2:].replace("`", "", 2) for line in lines if line.startswith("- ")]
+    assert sorted(documented) == sorted(capsys.readouterr().out.splitlines())

@@ -1,6 +1,7 @@
 """What each kind of refresh rewrites, what it leaves alone, and how it recovers."""
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -146,6 +147,15 @@ def test_daily_run_rebuilds_only_a_missing_table(spark, feeds, folder, first_bui
     assert rewritten(warehouse, first_build, "user_engagement") == ["2024-10-01"]
 
 
+def test_daily_run_rebuilds_a_table_that_lost_a_partition(spark, feeds, folder):
+    dim_user = Warehouse(spark, folder).dim_user
+    bucket = f"_bucket={dim_user.partitions()[0]}"
+    replace(dim_user.completion(), swapping=(bucket,)).save(Location(spark, dim_user.path))
+    shutil.rmtree(Path(dim_user.path, bucket))
+    refresh.daily_run(spark, feeds, folder, SECOND_DAY, test=False)
+    assert_same_rows(without_audit(dim_user.read()), Views(spark, feeds, SECOND_DAY).dim_user)
+
+
 def test_first_run_of_a_month_closes_the_previous_one(spark, feeds, folder):
     warehouse = refresh.daily_run(spark, feeds, folder, day("2024-11-02"), test=False)
     october = warehouse.user_engagement.read([day("2024-10-01")])

@@ -11,6 +11,7 @@ from tallyhouse.defaults import RUN_DATE
 from tallyhouse.ingest import landing
 from tallyhouse.ingest.csv_format import USER_FILES
 from tallyhouse.models.dimensions import USER
+from tallyhouse.models.views import Views
 from tallyhouse.quality import checks, suites
 from tallyhouse.sources.feeds import EVENTS, USERS
 from tallyhouse.streaming import loaders, rollups, sql
@@ -44,6 +45,7 @@ def inbox(tmp_path):
     [
         pytest.param(rollups.DailyUsage, EVENTS, sql.STREAM_DAILY_USAGE, id="daily"),
         pytest.param(rollups.PowerScores, EVENTS, sql.STREAM_POWER_SCORES, id="scores"),
+        pytest.param(rollups.FirmUsage, EVENTS, sql.STREAM_FIRM_USAGE, id="firms"),
         pytest.param(rollups.HourlyQuality, EVENTS, sql.STREAM_QUALITY_ALERTS, id="alerts"),
         pytest.param(loaders.DistinctEvents, EVENTS, sql.STREAM_EVENT_DEDUP, id="distinct"),
         pytest.param(UserHistory, USERS, sql.STREAM_DIM_USER, id="users"),
@@ -55,6 +57,8 @@ def test_shuffled_batches_and_a_repeated_one_give_the_same_table(
     rows = pq.read_table(feed.path(odd_feeds))
     order = random.Random(11).sample(range(len(rows)), len(rows))
     sink = make_sink(spark, str(tmp_path), run_date=RUN_DATE)
+    if make_sink is rollups.FirmUsage:
+        sink.dim_firm.replace(Views(spark, odd_feeds, RUN_DATE).dim_firm, sink.new_run())
     stream = feed.stream(spark, str(inbox))
     for number in range(3):
         pq.write_table(rows.take(order[number::3]), inbox / f"{number}.parquet")
@@ -87,6 +91,23 @@ def test_a_batch_rewrites_only_the_rows_and_months_it_touches(spark, tmp_path, i
     assert untouched and data_files(f"{sink.table.path}/month=2099-02-01") == untouched
 
 
+def test_a_running_stream_withdraws_an_alert_that_later_rows_undo(spark, tmp_path, inbox):
+    sink = rollups.HourlyQuality(spark, str(tmp_path))
+    query = sink.start(EVENTS.stream(spark, str(inbox)), interval="1 second")
+
+    def alerts_after(name, events):
+        pq.write_table(as_table(EVENTS.schema, events), tmp_path / name)
+        (tmp_path / name).rename(inbox / name)
+        query.processAllAvailable()
+        return values(sink.alerts(), "records", "alert_level")
+
+    try:
+        assert alerts_after("a", [event("2024-01-05 09:00", user=None)]) == [(1, "Critical")]
+        assert alerts_after("b", [event("2024-01-05 09:59")] * 49) == []
+    finally:
+        query.stop()
+
+
 def test_no_file_is_loaded_twice_after_a_crash(spark, tmp_path, inbox, monkeypatch):
     sink = loaders.CsvFiles(spark, str(tmp_path), USER_FILES)
     stream = landing.scan(spark, spark.readStream, str(inbox))
