@@ -12,7 +12,7 @@ from tallyhouse.models import dashboard, firm_usage, user_engagement
 from tallyhouse.operators import activity, cleaning
 from tallyhouse.operators.periods import distinct_dates
 from tallyhouse.operators.skew import join_per_key
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Layout, Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sink import Sink, read_dates
@@ -38,7 +38,8 @@ class ExactRollup(Sink):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         run = self.new_run()
-        with cached(self.summarize(batch).withColumn("_batch", F.lit(batch_id))) as added:
+        with Scratch(self.spark, "batch") as scratch:
+            added = scratch.store(self.summarize(batch)).withColumn("_batch", F.lit(batch_id))
             periods = distinct_dates(added, self.period)
             self.summaries.replace_partitions(added, run)
         history = read_dates(self.summaries, self.period, periods)
@@ -127,8 +128,8 @@ class FirmUsage(ExactRollup):
 class HourlyQuality(Sink):
     """Faulty events per hour of receipt, with the alert level that the hour reaches so far.
 
-    The counts are Spark's own streaming state, which gains one small row per hour. An alert that
-    later rows of its hour undo is overwritten with null.
+    The counts are Spark's own streaming state, which gains one small row per hour, so a session
+    with few shuffle partitions suits it best. An alert that later rows undo becomes null.
     """
 
     name = "live_hourly_quality"
