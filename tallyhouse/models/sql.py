@@ -177,7 +177,8 @@ user_cohorts AS (
         SELECT DISTINCT ON (date, user_id) date, power_user_score AS score,
             months_since_creation AS age, total_queries AS queries, active_days AS days,
             avg_feedback_score AS feedback
-        FROM of_both JOIN user_engagement u USING (user_id, month)
+        FROM (SELECT DISTINCT user_id, month, date FROM of_both)
+        JOIN user_engagement u USING (user_id, month)
         ORDER BY date, user_id, score DESC, queries DESC, u.firm_id NULLS LAST,
             user_created_date DESC NULLS LAST)
     GROUP BY ALL),
