@@ -1,7 +1,7 @@
 """Graph traversals as repeated joins. Long chains need only logarithmically many passes.
 
 Every pass is written to the shared scratch folder, so plans stay short and a lost executor
-costs at most one pass.
+costs at most one pass. A pass is freed as soon as the next one is stored.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero
 from tallyhouse.operators.skew import join_per_key
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -17,11 +17,11 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
     Each pass lets a node jump to where its target points, which doubles the distance covered.
     """
-    reach = materialize(
+    scratch = Scratch(links.sparkSession, "chains")
+    reach = scratch.store(
         links.select(
             "node", F.col("next").alias("end"), F.lit(1).alias("hops"), F.lit(False).alias("done")
-        ),
-        "chains",
+        )
     )
     while not reach.filter(~F.col("done")).isEmpty():
         onward = reach.toDF("end", "onward_end", "onward_hops", "onward_done")
@@ -35,7 +35,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
                 F.coalesce("onward_done", F.lit(True)).alias("done"),
             )
         )
-        reach = materialize(reach.filter("done").unionByName(advanced), "chains")
+        reach = scratch.replace(reach, reach.filter("done").unionByName(advanced))
     return reach.drop("done")
 
 
@@ -47,9 +47,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     which never increase the number of edges and need only a minimum per node, not its neighbours.
     """
     links = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    links = materialize(links.filter(F.col("high") != F.col("low")).distinct(), "components")
+    scratch = Scratch(edges.sparkSession, "components")
+    links = scratch.store(links.filter(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)), "components")
+        links = scratch.replace(links, _small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -43,6 +43,11 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create this file, which must not exist yet."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(content)
+
     def read_json(self) -> Any:
         """The document in this file, or None if there is no such file.
 

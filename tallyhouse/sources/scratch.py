@@ -1,6 +1,5 @@
 """Intermediate results that survive the loss of executors."""
 
-import itertools
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -33,7 +32,7 @@ class Scratch:
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
         self._folder = TemporaryFolder(spark, shared_folder(spark), label)
-        self._numbers = itertools.count()
+        self._tables: dict[DataFrame, TemporaryFolder] = {}
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them back.
@@ -41,15 +40,24 @@ class Scratch:
         Branches that share the rows then compute them only once, the lineage is cut, and joins
         are planned from the true size.
         """
-        path = f"{self._folder.path}/{next(self._numbers)}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        folder = TemporaryFolder(self._spark, self._folder.path, "table")
+        rows.write.mode("append").parquet(folder.path)
+        stored = self._spark.read.schema(rows.schema).parquet(folder.path)
+        self._tables[stored] = folder
+        return stored
+
+    def replace(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store the next pass of an iteration, then free `stored`, the pass that it rests on."""
+        successor = self.store(rows)
+        self._tables.pop(stored).remove()
+        return successor
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._folder.remove()
+        for folder in (*self._tables.values(), self._folder):
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
