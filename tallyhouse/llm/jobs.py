@@ -4,11 +4,26 @@ The results are compact reports with one row for each input row. The operators'
 becomes of nulls, repeated rows and other odd input.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import decontamination, embeddings, recipe, sharding, simhash, toxicity
+from tallyhouse.llm import (
+    decontamination,
+    embeddings,
+    licenses,
+    recipe,
+    secret_scan,
+    sharding,
+    simhash,
+    toxicity,
+)
 from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm.pages import extraction
+from tallyhouse.llm.pages.layouts import labelled_pages
+from tallyhouse.llm.pii import candidates, detection
+from tallyhouse.llm.pii.examples import annotated_sentences
 
 # What a stored document takes besides its text: its 64-bit id.
 _ID_BYTES = 8
@@ -43,6 +58,25 @@ def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return recipe.mix(read_table(spark, corpus_dir, "documents")).report()
 
 
+def license_notices(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """List the licences that each document names, and count and locate the base phrases."""
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(notices["label"])), ",")
+
+    base = _base("notices")
+    return licenses.scan(read_table(spark, corpus_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["word"]).alias("first_word"),
+        F.array_max(base["word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
+    )
+
+
 def simhash_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Fingerprint every document and group those linked by at most three differing bits."""
     documents = read_table(spark, corpus_dir, "documents")
@@ -63,3 +97,51 @@ def shard_assignment(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
     sharded = sharding.shuffle_into_shards(digests, recipe.SHARDS)
     return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """List each document's spans of personal data by kind, and count and digest the base spans."""
+    detector = detection.train(annotated_sentences(spark))
+    found = detection.find(read_table(spark, corpus_dir, "documents"), detector)
+    kinds = F.lit(list(candidates.KINDS))
+    ranked = F.transform(
+        "spans", lambda span: F.struct(F.array_position(kinds, span["kind"]), span.alias("span"))
+    )
+    spans = found.select("doc_id", F.sort_array(ranked)["span"].alias("spans"))
+    return _span_report(spans, [each.kind for each in candidates.GENERATORS if each.base])
+
+
+def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """List each document's spans that hold credentials, and count and digest the base spans."""
+    documents = read_table(spark, corpus_dir, "documents")
+    found = secret_scan.scan(documents, secret_scan.common_identifiers(documents))
+    spans = found.select("doc_id", F.col("secrets").alias("spans"))
+    return _span_report(spans, [each.kind for each in secret_scan.PATTERNS if each.base])
+
+
+def page_texts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Extract the article of every web page, without menus, adverts, comments and the like."""
+    model = extraction.train(labelled_pages(spark))
+    pages = extraction.extract(read_table(spark, corpus_dir, "pages"), model)
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _base(findings: str) -> Column:
+    return F.filter(findings, lambda finding: finding["base"])
+
+
+def _span_report(documents: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    def listed(spans: Column) -> Column:
+        return F.array_join(
+            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+        )
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(_base("spans"), lambda span: span["kind"] == kind)).cast("long")
+
+    return documents.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(_base("spans")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
