@@ -39,13 +39,20 @@ def session_setting(spark):
 
 
 @pytest.fixture(scope="session")
-def small_feeds():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def test_data():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_feeds():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def small_feeds(test_data):
+    return os.path.join(test_data, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_feeds(test_data):
+    return os.path.join(test_data, "sf0.1")
 
 
 @pytest.fixture(scope="session")
