@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import lower_words
+from tallyhouse.llm.corpus import text_or_empty
 from tallyhouse.llm.expressions import bind, constant
 from tallyhouse.llm.license_templates import TEMPLATES, Template
 
@@ -57,18 +57,24 @@ def scan(
         accepted = F.filter(found, lambda notice: notice["score"] >= min_score)
         return F.struct(F.size(words).cast("long").alias("n_words"), accepted.alias("notices"))
 
-    scanned = documents.withColumn("notices", bind(lower_words(WORD), notices))
+    scanned = documents.withColumn("notices", bind(_text_words(), notices))
     return scanned.withColumns({name: F.col("notices")[name] for name in ("n_words", "notices")})
 
 
 def _words(wording: str) -> list[str]:
-    return re.findall(WORD, wording.encode().lower().decode())
+    return re.findall(WORD, wording.lower())
+
+
+def _text_words() -> Column:
+    """The Kelvin sign is the one character beyond ASCII that would turn into an ASCII word's letter."""
+    text = F.replace(text_or_empty(), F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
 def _idf(documents: DataFrame, templates: Sequence[Template]) -> dict[str, float]:
     """The IDF of the templates' words over all documents, which the empty word serves to count."""
     vocabulary = sorted({word for template in templates for word in _words(template.wording)})
-    known = F.filter(lower_words(WORD), lambda word: word.isin(vocabulary))
+    known = F.filter(_text_words(), lambda word: word.isin(vocabulary))
     present = documents.select(F.explode(F.array_append(F.array_distinct(known), "")).alias("word"))
     counts = defaultdict(int, present.groupBy("word").count().collect())
     return {word: 1 + math.log((1 + counts[""]) / (1 + counts[word])) for word in vocabulary}
