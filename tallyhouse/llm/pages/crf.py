@@ -26,10 +26,10 @@ class Crf:
             to_1 = best[0] + from_0[1], best[1] + from_1[1]
             sources.append((to_0[1] > to_0[0], to_1[1] > to_1[0]))
             best = max(to_0), max(to_1) + evidence
-        labels, label = [], best[1] > best[0]
+        labels, label = [], int(best[1] > best[0])
         for source in reversed(sources):
-            labels.append(int(label))
-            label = source[label]
+            labels.append(label)
+            label = int(source[label])
         return labels[::-1]
 
 
