@@ -7,13 +7,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arithmetic import or_zero
 from tallyhouse.functions.scoring import is_power_user
 from tallyhouse.learning.features import with_predictors
 from tallyhouse.sources.scratch import cached, materialize
 
-# With fewer examples of either outcome, every user is given the overall rate.
-LEAST_EXAMPLES = 10
-
 # The strength of the ridge penalty, in examples. It fades as the training set grows.
 PRIOR_WEIGHT = 2.0
 
@@ -32,20 +30,23 @@ def _crossings(population: DataFrame, month: date) -> DataFrame:
     """Fit a logistic regression to the months before `month` and apply it to that month.
 
     The outcomes of those months are complete by the end of `month`, so nothing later enters the
-    model. `crossed` is what then happened, as far as the rows show.
+    model. `crossed` is what then happened, as far as the rows show. The average user is added once
+    with each outcome, which keeps the fit defined where one outcome or all examples are missing.
     """
     crossed = is_power_user() != is_power_user("next_score")
     examples = materialize(
         population.filter(F.col("month") <= month).withColumn("crossed", crossed), "examples"
-    ).withColumns({"features": array_to_vector("predictors"), "label": crossed.cast("double")})
-    scored = examples.filter(F.col("month") == month)
-    with cached(examples.filter(F.col("month") < month)) as training:
-        total, crossings = training.agg(F.count("*"), F.count_if("crossed")).first()
-        if min(crossings, total - crossings) < LEAST_EXAMPLES:
-            scored = scored.withColumn("probability", F.lit((crossings + 1) / (total + 2)))
-        else:
-            regression = GeneralizedLinearRegression(
-                family="binomial", regParam=PRIOR_WEIGHT / total, predictionCol="probability"
-            )
-            scored = regression.fit(training).transform(scored)
+    )
+    is_past = F.col("month") < month
+    total, width = examples.agg(F.count_if(is_past), F.max(F.size("predictors"))).first()
+    past = examples.filter(is_past).select("predictors", crossed.cast("double").alias("label"))
+    means = (or_zero(F.avg(F.col("predictors")[index])) for index in range(width or 1))
+    imagined = past.agg(F.array(*means)).withColumn("label", F.explode(F.lit([0.0, 1.0])))
+    features = array_to_vector("predictors")
+    regression = GeneralizedLinearRegression(
+        family="binomial", regParam=PRIOR_WEIGHT / (total + 2), predictionCol="probability"
+    )
+    with cached(past.union(imagined).withColumn("features", features)) as training:
+        model = regression.fit(training)
+    scored = model.transform(examples.filter(~is_past).withColumn("features", features))
     return scored.select("user_id", "crossed", "probability")

@@ -56,5 +56,5 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
         k_means = KMeans(k=segments, weightCol="weight", initSteps=3, maxIter=100, seed=seed)
         model = k_means.fit(points)
         if all(model.summary.clusterSizes):
-            break
-    return model
+            return model
+    raise RuntimeError(f"no seed filled all {segments} segments; ask for fewer")

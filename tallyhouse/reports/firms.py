@@ -10,7 +10,7 @@ from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.labels import FIRM_HEALTH
 from tallyhouse.operators import activity
 from tallyhouse.operators.cleaning import platform_events
-from tallyhouse.operators.periods import number_spells
+from tallyhouse.operators.periods import explode_months, number_spells
 from tallyhouse.operators.point_in_time import attach_month_end_versions
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.sources.scratch import materialize
@@ -62,9 +62,16 @@ def critical_spells(firm_days: DataFrame) -> DataFrame:
 
 
 def seat_utilization(events: DataFrame, dim_firm: DataFrame, run_date: date) -> DataFrame:
-    """Each firm's distinct users per month against its head count and revenue at month end."""
+    """Each firm's distinct users per month against its head count and revenue at month end.
+
+    A firm has a row for every month from its first snapshot on, used or not, and for any other
+    month with events.
+    """
     users = activity.summarize(platform_events(events, run_date), "firm_id", "month", "user_id")
-    months = users.groupBy("firm_id", "month").agg(F.count("*").alias("active_users"))
+    used = users.groupBy("firm_id", "month").agg(F.count("*").alias("active_users"))
+    starts = dim_firm.groupBy("firm_id").agg(F.min("effective_start_date").alias("start"))
+    known = explode_months(starts, "start", F.lit(run_date)).drop("start")
+    months = known.join(used, ["firm_id", "month"], "full").fillna(0, ["active_users"])
     months = attach_month_end_versions(
         months, dim_firm, "firm_id", ["firm_size", "arr_in_thousands"], run_date
     )
@@ -73,7 +80,7 @@ def seat_utilization(events: DataFrame, dim_firm: DataFrame, run_date: date) ->
         {
             "utilization_percent": percent("active_users", "firm_size"),
             "unused_seats": known_size - F.col("active_users"),
-            "arr_per_active_user": at_least_zero("arr_in_thousands") / F.col("active_users"),
+            "arr_per_active_user": F.try_divide(at_least_zero("arr_in_thousands"), "active_users"),
         }
     )
 

@@ -283,8 +283,14 @@ FIRM_SEAT_UTILIZATION = f"""{MODELS}
 SELECT m.*, firm_size, arr_in_thousands,
     if(firm_size > 0, 100 * active_users / firm_size, NULL) AS utilization_percent,
     if(firm_size > 0, firm_size - active_users, NULL) AS unused_seats,
-    greatest(arr_in_thousands, 0) / active_users AS arr_per_active_user
-FROM (SELECT firm_id, month, count(DISTINCT user_id) AS active_users FROM of_both GROUP BY ALL) m
+    greatest(arr_in_thousands, 0) / nullif(active_users, 0) AS arr_per_active_user
+FROM (
+    SELECT firm_id, month, count(DISTINCT user_id) AS active_users FROM (
+        SELECT firm_id, month, user_id FROM of_both
+        UNION ALL SELECT firm_id, unnest(generate_series(
+            date_trunc('month', effective_start_date), {THIS_MONTH}, INTERVAL 1 MONTH))::DATE, NULL
+        FROM dim_firm)
+    GROUP BY ALL) m
 ASOF LEFT JOIN dim_firm d ON m.firm_id = d.firm_id AND last_day(month) >= effective_start_date
 """
 

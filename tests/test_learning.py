@@ -8,8 +8,9 @@ from tallyhouse.learning import jobs, segments, sql
 from tallyhouse.models.views import Views
 from tallyhouse.reports import revenue
 from tallyhouse.sources.feeds import TYPED_FEEDS
-from tests.comparison import assert_same_rows, run_sql
-from tests.feeds import day, frame
+from tests.comparison import assert_same_rows, run_sql, values
+from tests.feeds import day, frame, write_feeds
+from tests.test_reports_by_hand import month_of_use
 
 AUGUST = f"({sql.MONTHS_WITH_NEXT_SCORE}) WHERE month = '2024-08-01'"
 CHURNED = f"SELECT user_id, next_score < 80 AS churned FROM {AUGUST} AND power_user_score >= 80"
@@ -42,18 +43,29 @@ def test_probabilities_predict_the_held_out_month(
         assert probabilities.mean() == pytest.approx(outcomes.mean(), abs=0.1)
 
 
-def test_rows_after_the_scored_month_change_no_probability(spark, small_feeds, tmp_path):
+@pytest.mark.parametrize("job", [jobs.power_user_churn_model, jobs.power_user_conversion_model])
+def test_rows_after_the_scored_month_change_no_probability(spark, small_feeds, tmp_path, job):
     for feed in TYPED_FEEDS:
         known = run_sql(f"FROM {feed.name} WHERE created < '2024-09-01'", small_feeds)
         pq.write_table(known, feed.path(str(tmp_path)))
     with_future, without = (
-        jobs.power_user_conversion_model(spark, folder).drop("converted").toArrow()
-        for folder in (small_feeds, str(tmp_path))
+        job(spark, folder).toArrow().select([0, 2]) for folder in (small_feeds, str(tmp_path))
     )
-    assert len(without["conversion_probability"].unique()) > 1
+    assert len(without[1].unique()) > 1
     assert_same_rows(with_future, without)
 
 
+@pytest.mark.parametrize("converts", [3, 0])
+def test_the_model_is_fitted_however_few_examples_an_outcome_has(spark, tmp_path, converts):
+    # Users with ten days in January go on to become power users; those with one day do not.
+    months = [(1, user, 10) for user in range(converts)] + [(2, user, 20) for user in range(converts)]
+    months += [(1, user, 1) for user in range(10, 16)] + [(2, 20, 10), (2, 21, 1)]
+    feeds = write_feeds(tmp_path, usage_events=[row for m in months for row in month_of_use(*m)])
+    scored = jobs.power_user_conversion_model(spark, feeds, day("2024-03-31"))
+    (_, keen), (_, idle) = values(scored, "user_id", "conversion_probability")
+    assert 0 < idle < 0.5 and (keen > idle + 0.1 if converts else keen == pytest.approx(idle, abs=0.01))
+
+
 @pytest.mark.parametrize("feeds", ["small_feeds", "odd_feeds"])
 def test_coefficients_equal_a_direct_least_squares_fit(spark, request, feeds):
     input_dir = request.getfixturevalue(feeds)
