@@ -18,12 +18,14 @@ class Views:
     """Each property is a lazy plan, so Catalyst computes only the columns that a job uses.
 
     A job that needs all three event models sets `one_scan`, so that they share a stored summary.
+    With `since`, those models start at the first of that day's month.
     """
 
     spark: SparkSession
     input_dir: str
     run_date: date
     one_scan: bool = False
+    since: date | None = None
 
     @cached_property
     def events(self) -> DataFrame:
@@ -31,7 +33,7 @@ class Views:
 
     @cached_property
     def usage(self) -> Usage:
-        usage = Usage.of(self.events, self.run_date)
+        usage = Usage.of(self.events, self.run_date, self.since and self.since.replace(day=1))
         return usage.stored(Scratch(self.spark, "usage")) if self.one_scan else usage
 
     @cached_property

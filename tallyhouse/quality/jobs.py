@@ -55,7 +55,7 @@ def business_logic_tests(
     spark: SparkSession, input_dir: str, run_date: date = RUN_DATE, since: date = FIRST_TESTED_DAY
 ) -> DataFrame:
     """Test that the columns of the three models agree with each other in rows from `since` on."""
-    views = Views(spark, input_dir, run_date, one_scan=True)
+    views = Views(spark, input_dir, run_date, one_scan=True, since=since)
     return (
         run_checks(views.user_engagement, suites.user_engagement_logic(since))
         .union(run_checks(views.firm_usage, suites.firm_usage_logic(since)))
