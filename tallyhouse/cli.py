@@ -6,10 +6,11 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import catalog
 from tallyhouse.ingest import landing
-from tallyhouse.ingest.csv_format import FORMATS
+from tallyhouse.ingest.intake import Intake
 from tallyhouse.models.dimensions import FIRM, USER
 from tallyhouse.plans import refresh
 from tallyhouse.session import build_session
@@ -18,11 +19,13 @@ from tallyhouse.sources.runs import without_audit
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import loaders, rollups
 from tallyhouse.streaming.sink import Sink
+from tallyhouse.streaming.warehouse import LiveWarehouse
 
 REFRESHES = {
     "full-refresh": refresh.full_refresh,
     "daily-run": refresh.daily_run,
     "repair": refresh.repair,
+    "backfill": refresh.backfill,
     "catch-up": refresh.catch_up,
 }
 
@@ -34,7 +37,7 @@ EVENT_STREAMS = {
     "distinct-events": loaders.DistinctEvents,
 }
 SNAPSHOT_STREAMS = {"dim-user": USER, "dim-firm": FIRM}
-FILE_STREAMS = {f"csv-{csv_format.name}": csv_format for csv_format in FORMATS}
+FILE_STREAMS = ("csv-files", "warehouse")
 
 SHOWN_ROWS = 200
 
@@ -63,7 +66,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--run-date", required=True, type=date.fromisoformat)
         sub.add_argument("--as-received", action="store_true", help="hide rows received later")
         sub.add_argument("--tested-days", type=int, help="test only this many recent days")
+        sub.add_argument("--no-event-store", action="store_true", help="read the feed in place")
         sub.add_argument("--strict", **strict)
+    for bound in ("--first", "--last"):
+        commands.choices["backfill"].add_argument(bound, required=True, type=date.fromisoformat)
     commands.choices["daily-run"].add_argument(
         "--lookback-days", type=int, default=0, help="days before the watermark to redo as well"
     )
@@ -73,11 +79,16 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--output", required=True, help="folder of the warehouse")
     sub.add_argument("--strict", **strict)
 
+    sub = command("fold", _fold, _fold)
+    sub.add_argument("--output", required=True, help="folder of the warehouse")
+
     sub = command("stream", _stream, _stream)
     sub.add_argument("name", choices=[*EVENT_STREAMS, *SNAPSHOT_STREAMS, *FILE_STREAMS])
     sub.add_argument("--landing", required=True, help="folder in which new files appear")
     sub.add_argument("--output", required=True, help="folder of the warehouse")
     sub.add_argument("--interval", help="keep running, with a batch every e.g. '5 minutes'")
+    sub.add_argument("--input", help="folder of the typed feeds, for the stream `warehouse`")
+    sub.add_argument("--run-date", type=date.fromisoformat, help="business day, if not today")
 
     sub = command("job", _job, _job)
     sub.add_argument("name", choices=catalog.jobs(), metavar="name")
@@ -93,10 +104,13 @@ def _parser() -> argparse.ArgumentParser:
 def _refresh(options: argparse.Namespace) -> int:
     spark = build_session(options.master)
     settings = {"as_received": options.as_received, "tested_days": options.tested_days}
+    settings["store_events"] = not options.no_event_store
     if options.command == "daily-run":
         settings["lookback_days"] = options.lookback_days
+    if options.command == "backfill":
+        settings |= {"first": options.first, "last": options.last}
     if options.command == "catch-up":
-        settings["lines"] = landing.read_lines(spark, options.landing)
+        settings["files"] = options.landing
     entry_point = REFRESHES[options.command]
     warehouse = entry_point(spark, options.input, options.output, options.run_date, **settings)
     return _conclude(warehouse, options.strict)
@@ -106,9 +120,20 @@ def _resume(options: argparse.Namespace) -> int:
     return _conclude(refresh.resume(build_session(options.master), options.output), options.strict)
 
 
+def _fold(options: argparse.Namespace) -> None:
+    """Merge waiting revisions into their tables, so that other engines see the latest rows."""
+    spark = build_session(options.master)
+    warehouse = Warehouse(spark, options.output)
+    live = [loaders.DimensionHistory(spark, options.output, each) for each in (USER, FIRM)]
+    live.append(rollups.PowerScores(spark, options.output))
+    for table in (warehouse.dim_user, warehouse.dim_firm, *(sink.table for sink in live)):
+        table.fold()
+
+
 def _conclude(warehouse: Warehouse, strict: bool) -> int:
-    """Show the tables and the failed tests of the run that has just ended."""
+    """Show the tables, the refused files, and the failed tests of the run that has just ended."""
     warehouse.inventory().show(truncate=False)
+    _show_refused_files(warehouse.spark, warehouse.root)
     if not warehouse.test_reports.exists():
         return 0
     report = warehouse.test_reports.read([warehouse.platform_dashboard.completion().run.run_date])
@@ -117,21 +142,34 @@ def _conclude(warehouse: Warehouse, strict: bool) -> int:
     return int(strict and not failed.filter("severity = 'error'").isEmpty())
 
 
+def _show_refused_files(spark: SparkSession, output_dir: str) -> None:
+    intake = Intake(spark, output_dir)
+    if intake.record.exists():
+        newest_first = intake.refused().orderBy(F.desc("_load"), "file_name")
+        newest_first.select("file_name", "status").show(SHOWN_ROWS, truncate=False)
+
+
 def _stream(options: argparse.Namespace) -> None:
-    """Keep a live table current from the files that land in a folder."""
+    """Keep a live table, or the whole warehouse, current from the files that land in a folder."""
     sink, stream = _connect(build_session(options.master), options)
-    sink.start(stream, options.interval).awaitTermination()
+    sink.run(stream, options.interval)
+    if options.name in FILE_STREAMS:
+        _show_refused_files(sink.spark, options.output)
 
 
 def _connect(spark: SparkSession, options: argparse.Namespace) -> tuple[Sink, DataFrame]:
-    if options.name in FILE_STREAMS:
-        sink = loaders.CsvFiles(spark, options.output, FILE_STREAMS[options.name])
-        return sink, landing.scan(spark, spark.readStream, options.landing)
-    if options.name in SNAPSHOT_STREAMS:
-        dimension = SNAPSHOT_STREAMS[options.name]
-        sink = loaders.DimensionHistory(spark, options.output, dimension)
-        return sink, dimension.feed.stream(spark, options.landing)
-    return EVENT_STREAMS[options.name](spark, options.output), EVENTS.stream(spark, options.landing)
+    name, output, day = options.name, options.output, options.run_date
+    if name in EVENT_STREAMS:
+        return EVENT_STREAMS[name](spark, output, day), EVENTS.stream(spark, options.landing)
+    if name in SNAPSHOT_STREAMS:
+        sink = loaders.DimensionHistory(spark, output, SNAPSHOT_STREAMS[name], day)
+        return sink, sink.dimension.feed.stream(spark, options.landing)
+    files = landing.scan(spark, spark.readStream, options.landing)
+    if name == "csv-files":
+        return loaders.CsvFiles(spark, output, day), files
+    if not options.input:
+        raise SystemExit("the stream `warehouse` needs --input")
+    return LiveWarehouse(spark, options.input, output, day), files
 
 
 def _job(options: argparse.Namespace) -> None:

@@ -16,3 +16,9 @@ CATCH_UP_DATE = date(2024, 11, 6)
 
 # Consistency and plausibility tests look at rows from this day on.
 FIRST_TESTED_DAY = date(2024, 1, 1)
+
+# The days that are reprocessed in a backfill.
+BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY = date(2024, 8, 26), date(2024, 9, 25)
+
+# The runs around a month's end that come before the one at RUN_DATE.
+ROLLOVER_DATES = (date(2024, 9, 30), date(2024, 10, 1), date(2024, 10, 2))

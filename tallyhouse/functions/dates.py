@@ -1,6 +1,7 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
-from collections.abc import Collection
+from calendar import monthrange
+from collections.abc import Collection, Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -83,3 +84,14 @@ def previous_month(day: date) -> date:
 def last_month_end(day: date) -> date:
     """The latest end of a month that is not after `day`."""
     return (day + timedelta(days=1)).replace(day=1) - timedelta(days=1)
+
+
+def days_between(first: date, last: date) -> list[date]:
+    """The days from `first` through `last`."""
+    return [first + timedelta(days=step) for step in range((last - first).days + 1)]
+
+
+def whole_months(days: Iterable[date]) -> list[date]:
+    """All days of the months in which `days` lie."""
+    months = sorted({(day.year, day.month) for day in days})
+    return [date(*month, day + 1) for month in months for day in range(monthrange(*month)[1])]

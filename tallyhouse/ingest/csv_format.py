@@ -41,6 +41,10 @@ class CsvFormat:
         """The delivered columns; the time of receipt is not one of them."""
         return {name: kind for name, kind in self.feed.columns.items() if name != "received_at"}
 
+    @property
+    def header(self) -> str:
+        return ",".join(self.columns).upper()
+
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add a verdict and the typed columns to this format's lines, minus headers and blanks.
 

@@ -9,8 +9,8 @@ from tallyhouse.sources.runs import Run
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.tables import Layout, Spread, Table
 
-# A name may be used again on another day.
-FILE_KEY = ["file_name", "file_date"]
+# The column that tells files apart. Lines without it are told apart by day of delivery and name.
+FILE_KEY = "file_key"
 
 BY_LOAD = Layout(partition_by=("_load",), spread=Spread.AS_IS)
 
@@ -31,6 +31,8 @@ class Deliveries:
 
     def load(self, lines: DataFrame, run: Run) -> None:
         """Load this feed's files among `lines`, leaving out those already in the ledger."""
+        if FILE_KEY not in lines.columns:
+            lines = lines.withColumn(FILE_KEY, F.concat_ws("/", "file_date", "file_name"))
         finished = self.ledger.partitions()
         if finished:
             lines = lines.join(self.ledger.read(), FILE_KEY, "left_anti")
@@ -45,7 +47,7 @@ class Deliveries:
                 lambda: store(self.typed, accepted_rows(parsed)),
                 lambda: store(self.quarantine, rejected_lines(parsed)),
             )
-            files = parsed.groupBy(*FILE_KEY).agg(
+            files = parsed.groupBy(FILE_KEY, "file_name", "file_date").agg(
                 F.count_if("accepted").alias("accepted_lines"),
                 F.count_if(~F.col("accepted")).alias("rejected_lines"),
             )

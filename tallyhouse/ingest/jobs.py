@@ -17,7 +17,9 @@ from tallyhouse.ingest.csv_format import (
     rejected_lines,
 )
 from tallyhouse.ingest.deliveries import Deliveries
-from tallyhouse.sources.feeds import EVENTS, FEED_LINES
+from tallyhouse.ingest.event_store import EventStore
+from tallyhouse.operators.cleaning import has_invalid_score
+from tallyhouse.sources.feeds import DATE_PARTITION, EVENTS, FEED_LINES
 from tallyhouse.sources.runs import Run, without_audit
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -39,6 +41,37 @@ def event_csv_load(
     return _load(spark, input_dir, run_date, EVENT_FILES)
 
 
+def event_store_load(
+    spark: SparkSession,
+    input_dir: str,
+    run_date: date = CATCH_UP_DATE,
+    first_run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Store the typed and then the delivered events by day; return what each day holds."""
+    store = EventStore(spark, scratch_folder(spark, "warehouse"))
+    store.sync(input_dir, Run(first_run_date))
+    second = Run(run_date)
+    store.deliveries.load(FEED_LINES.read(spark, input_dir), second)
+    store.sync(input_dir, second)
+    counts = {
+        "events": F.count("*"),
+        "added_events": F.count_if(~F.col("_from_feed")),
+        "invalid_scores": F.count_if(has_invalid_score()),
+    }
+    pairs = store.read().groupBy(DATE_PARTITION, "user_id", "firm_id").agg(
+        *(count.alias(name) for name, count in counts.items()),
+        F.sum("num_docs").alias("documents"),
+        F.max("received_at").alias("received_at"),
+    )
+    return pairs.groupBy(DATE_PARTITION).agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.count_distinct("user_id").alias("unique_users"),
+        F.count_distinct("firm_id").alias("unique_firms"),
+        F.sum("documents").alias("total_documents"),
+        F.max("received_at").cast("date").alias("last_delivery"),
+    )
+
+
 def csv_rejection_reasons(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per delivered file and reason, the number of rejected lines and the first one to look at."""
     lines = FEED_LINES.read(spark, input_dir)

@@ -1,77 +1,94 @@
 """CSV files in a landing folder, read as numbered lines in the shape of the `feed_lines` table.
 
-A file's path below the folder starts with its feed and should hold its day of delivery, as in
-`events_2024-10-24.csv` or `events/2024-10-24/part-0.csv`. Without a day in the path, the file's
-modification date counts.
+A file is named after its feed, as in `events.csv` or `2024-10-24/events_b.csv`, or lies in a folder
+that is, as in `events/2024-10-24/part-0.csv`. Its day of delivery is the first date in its path
+below the landing folder, or else the day, in UTC, on which it was modified.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.ingest.csv_format import DAY, FORMATS, CsvFormat
 from tallyhouse.sources.feeds import FEED_LINES
-from tallyhouse.sources.files import Location
+from tallyhouse.sources.files import Location, list_files, literal_paths
 from tallyhouse.sources.scratch import Scratch
 
 # Longer files are exported in pieces, so that no single task has to write a huge one.
 LINES_PER_PIECE = 1_000_000
 
 
+def scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """A row for each file in `folder`, as a batch or a stream. No file is opened.
+
+    `file_name` is the path below the folder, and `name` its end from the last part that is named
+    after a feed. `feed` is null if there is no such part.
+    """
+    file_name = F.substring_index("uri", Location(spark, folder).uri_path() + "/", -1)
+    feeds = "|".join(csv_format.name for csv_format in FORMATS)
+    named = f"^(?:.*/)?(({feeds}).*)"
+    named_day = F.regexp_extract(file_name, f"({DAY})", 1).try_cast("date")
+    modified_day = F.date_from_unix_date(F.floor(F.col("modified") / 86_400_000).cast("int"))
+    return list_files(reader, folder).withColumns(
+        {
+            "file_name": file_name,
+            "name": F.regexp_extract(file_name, named, 1),
+            "feed": F.nullif(F.regexp_extract(file_name, named, 2), F.lit("")),
+            "file_date": F.coalesce(named_day, modified_day),
+        }
+    )
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files now in `folder`."""
-    return number_lines(scan(spark, spark.read, folder), Scratch(spark, "lines"))
+    """The lines of all files now in `folder`, for a look at them. To load them, use `Intake`."""
+    return lines_of(scan(spark, spark.read, folder), Scratch(spark, "lines"))
 
 
-def scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The folder's lines with their origin but not yet their number, as a batch or a stream."""
-    files = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-    prefix = Location(spark, folder).uri_path() + "/"
-    name = F.substring_index("_metadata.file_path", prefix, -1)
-    feeds = "|".join(csv_format.name for csv_format in FORMATS)
-    named_day = F.regexp_extract(name, f"({DAY})", 1).try_cast("date")
-    return files.select(
-        F.regexp_extract(name, f"^({feeds})", 1).alias("feed"),
-        name.alias("file_name"),
-        F.coalesce(named_day, F.to_date("_metadata.file_modification_time")).alias("file_date"),
+def lines_of(files: DataFrame, scratch: Scratch) -> DataFrame:
+    """The lines of some files of a `scan`."""
+    paths = literal_paths(path for (path,) in files.select("path").collect())
+    text = files.sparkSession.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
+    lines = _numbered(text, scratch).join(files, "uri")
+    return lines.withColumn("line_id", F.lit(None).cast("long")).select(*FEED_LINES.columns)
 
 
-def number_lines(scanned: DataFrame, scratch: Scratch) -> DataFrame:
-    """Number scanned lines from 1 within each file, without bringing a file into one task.
+def _numbered(text: DataFrame, scratch: Scratch) -> DataFrame:
+    """Number the lines from 1 within each file, without bringing a file into one task.
 
     A large file is read in blocks, whose lines get consecutive positions. Only the block sizes
     are then summed up. The positions are stored first, since both steps must see the same ones.
     """
-    lines = scratch.store(scanned.withColumn("position", F.monotonically_increasing_id()))
-    sizes = lines.groupBy("file_name", "block").agg(
+    lines = scratch.store(text.withColumn("position", F.monotonically_increasing_id()))
+    sizes = lines.groupBy("uri", "block").agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
     shifts = sizes.withColumn("shift", last_line_no - F.col("last_position"))
-    return (
-        lines.join(shifts, ["file_name", "block"])
-        .withColumn("line_no", (F.col("position") + F.col("shift")).cast("int"))
-        .withColumn("line_id", F.lit(None).cast("long"))
-        .select(*FEED_LINES.columns)
-    )
+    line_no = (F.col("position") + F.col("shift")).cast("int")
+    return lines.join(shifts, ["uri", "block"]).withColumn("line_no", line_no)
 
 
-def export_files(lines: DataFrame, csv_format: CsvFormat, folder: str) -> None:
+def export_files(
+    lines: DataFrame, csv_format: CsvFormat, folder: str, under: Sequence[str] = ()
+) -> None:
     """Write a format's archived `lines` back out as files, in a subfolder per day of delivery.
 
-    Every file starts with the format's header; the other lines are written as they are.
+    Every file starts with the format's header; the other lines are written as they are. The columns
+    in `under` make further levels of folders above the days.
     """
-    piece = ["file_date", "file_name", "piece"]
+    piece = [*under, "file_date", "file_name", "piece"]
     body = (
         lines.filter((F.col("feed") == csv_format.name) & (F.col("line_no") != 1))
         .withColumn("piece", F.floor(F.col("line_no") / LINES_PER_PIECE))
         .select(*piece, "line_no", "line_text")
     )
-    header = F.lit(",".join(csv_format.columns).upper())
-    headers = body.select(*piece).distinct().withColumn("line_text", header)
+    headers = body.select(*piece).distinct().withColumn("line_text", F.lit(csv_format.header))
     (
         body.unionByName(headers, allowMissingColumns=True)
         .repartition(*piece)

@@ -49,6 +49,15 @@ USER_CSV_LOAD = f"SELECT * EXCLUDE ({_DETAILS}, file_date) FROM ({parsed_lines(U
 
 EVENT_CSV_LOAD = f"SELECT * EXCLUDE ({_DETAILS}) FROM ({parsed_lines(EVENT_FILES)})"
 
+EVENT_STORE_LOAD = f"""
+SELECT created::DATE AS created_date, count(*) AS events, count(file_date) AS added_events,
+    count(*) FILTER (feedback_score NOT BETWEEN 1 AND 5) AS invalid_scores,
+    count(DISTINCT user_id) AS unique_users, count(DISTINCT firm_id) AS unique_firms,
+    sum(num_docs)::BIGINT AS total_documents,
+    max(coalesce(file_date, received_at::DATE)) AS last_delivery
+FROM (FROM usage_events UNION ALL BY NAME FROM ({EVENT_CSV_LOAD}) WHERE accepted) GROUP BY ALL
+"""
+
 CSV_REJECTION_REASONS = f"""
 SELECT file_name, file_date, problem, count(*) AS lines, min(line_no) AS first_line_no
 FROM ({" UNION ALL BY NAME ".join(map(parsed_lines, FORMATS))}) WHERE NOT accepted GROUP BY ALL

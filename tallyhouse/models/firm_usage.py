@@ -38,7 +38,7 @@ COLUMNS = (
 
 def build(usage: Usage, dim_firm: DataFrame) -> DataFrame:
     """The `firm_usage` table: a row per firm and date with events."""
-    return describe(firm_days(usage), dim_firm, usage.through, usage.since)
+    return describe(firm_days(usage), dim_firm, usage.through, usage.first_day())
 
 
 def firm_days(usage: Usage) -> DataFrame:

@@ -22,12 +22,14 @@ class Usage:
 
     A single model is best served by the events, which it reduces straight to its own grain. For
     several models, `stored` reads the events once and lets all of them work on the summaries.
+    If `days` is set, only those days are covered.
     """
 
     rows: DataFrame
     through: date
     since: date | None = None
     is_summarized: bool = False
+    days: frozenset[date] | None = None
 
     @classmethod
     def of(cls, events: DataFrame, through: date, since: date | None = None) -> "Usage":
@@ -50,7 +52,18 @@ class Usage:
         return replace(self, rows=summaries, is_summarized=True)
 
     def reaches_back_to(self, day: date | None) -> bool:
-        return (self.since or date.min) <= (day or date.min)
+        return self.days is None and (self.since or date.min) <= (day or date.min)
+
+    def covers(self, days: Collection[date]) -> bool:
+        if self.days is None:
+            return self.reaches_back_to(min(days, default=self.through))
+        return self.days.issuperset(days)
+
+    def first_day(self) -> date | None:
+        """A day that no event precedes. Summaries are asked; raw events are not worth a pass."""
+        if self.since or not self.is_summarized:
+            return self.since
+        return self.rows.agg(F.min("date")).first()[0]
 
     def starting(self, day: date | None) -> "Usage":
         if day is None:
@@ -58,7 +71,8 @@ class Usage:
         return replace(self, rows=self.rows.filter(F.col("date") >= day), since=day)
 
     def on(self, days: Collection[date]) -> "Usage":
-        return replace(self, rows=self.rows.filter(is_one_of("date", days)))
+        rows, since = self.rows.filter(is_one_of("date", days)), min(days, default=self.through)
+        return replace(self, rows=rows, since=since, days=frozenset(days))
 
     def matching(self, keys: DataFrame) -> "Usage":
         return replace(self, rows=self.rows.join(keys, keys.columns, "left_semi"))

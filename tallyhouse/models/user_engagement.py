@@ -51,7 +51,7 @@ def build(usage: Usage, dim_user: DataFrame) -> DataFrame:
         "user_id",
         ["user_role", "user_created_date"],
         usage.through,
-        usage.since,
+        usage.first_day(),
     ).withColumn("month", month_start("date"))
     months = with_labels(score(activity.merge(days, *GRAIN, "other_type"), *GRAIN))
     months = months.withColumn(

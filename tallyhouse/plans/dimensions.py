@@ -1,5 +1,6 @@
 """Keeping the stored user and firm dimensions up to date."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -38,6 +39,10 @@ class SnapshotPlan(TablePlan):
         _, unused = self.inputs.split(self.dimension.feed, earlier)
         return self.dimension.snapshots(unused, self.run_date)
 
+    def backfill(self, days: Sequence[date], previous: Run) -> None:
+        """Any new snapshot may bear on the days, so all are merged."""
+        self.extend(previous)
+
 
 class HistoryPlan(SnapshotPlan):
     """A dimension with all its versions. Every kind of run leaves it equal to a rebuild."""
@@ -78,4 +83,4 @@ class LatestPlan(SnapshotPlan):
 
     def _upsert(self, snapshots: DataFrame, exact: bool) -> None:
         latest = self.dimension.latest(snapshots)
-        self.table.upsert(latest, self.run, [self.dimension.version_key], exact)
+        self.table.upsert(latest, self.run, [self.dimension.key], exact)

@@ -2,20 +2,20 @@
 
 from abc import abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import whole_months
 from tallyhouse.models import dashboard, firm_usage, user_engagement
 from tallyhouse.models.dimensions import END, FIRM, START, USER, Dimension
 from tallyhouse.models.usage import Usage
 from tallyhouse.operators.cleaning import timely_events
 from tallyhouse.operators.periods import distinct_dates, explode_days, explode_months
-from tallyhouse.plans.table_plan import TablePlan
-from tallyhouse.sources.feeds import EVENTS
+from tallyhouse.plans.table_plan import TablePlan, last_write
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Table
@@ -23,12 +23,12 @@ from tallyhouse.sources.tables import Table
 ETL_STRATEGY = "daily_incremental"
 
 
-def first_day_to_redo(table: Table, previous: Run, lookback_days: int) -> date | None:
+def first_day_to_redo(table: Table, reached: date, lookback_days: int) -> date | None:
     """The table's watermark, its greatest stored date, less the lookback; None if it is empty.
 
-    Dates that a failed run may have added since `previous` do not count.
+    Dates that a failed run may have added after the run date `reached` do not count.
     """
-    watermark = max((day for day in table.partitions() if day <= previous.run_date), default=None)
+    watermark = max((day for day in table.partitions() if day <= reached), default=None)
     return watermark and watermark - timedelta(days=lookback_days)
 
 
@@ -40,6 +40,7 @@ class FactPlan(TablePlan):
     period: ClassVar[str]
 
     versions: DataFrame
+    _stale: tuple[DataFrame, list[date]] | None = field(default=None, init=False)
 
     @abstractmethod
     def rows(self, usage: Usage) -> DataFrame:
@@ -50,18 +51,37 @@ class FactPlan(TablePlan):
 
     def repair(self, exact: Run) -> None:
         with Scratch(self.table.spark, "repair") as scratch:
-            keys = scratch.store(self.affected_keys(exact).distinct())
-            since = keys.agg(F.min(self.period)).first()[0] or self.run_date
-            affected = self.inputs.usage(self.run_date, since).matching(keys)
+            keys, days = self._stale or self._find_stale(exact, scratch)
+            affected = self.inputs.usage_on(days, self.run_date).matching(keys)
             self.table.upsert(self.rows(affected), self.run, keys.columns)
 
+    def days_to_repair(self, scratch: Scratch) -> list[date]:
+        """Look ahead to the days whose events `repair` needs, so that several can share a read."""
+        stored = last_write(self.table)
+        if stored is None or stored.is_by(self.run):
+            return []
+        self._stale = _, days = self._find_stale(stored.exact_run, scratch)
+        return days
+
+    def backfill(self, days: Sequence[date], previous: Run) -> None:
+        days = self._whole_periods(days)
+        rows = self.rows(self.inputs.usage_on(days, self.run_date))
+        self.table.replace_partitions(rows, self.run, days, exact=False, advances=False)
+
+    def _find_stale(self, exact: Run, scratch: Scratch) -> tuple[DataFrame, list[date]]:
+        keys = scratch.store(self.affected_keys(exact).distinct())
+        return keys, self._whole_periods(distinct_dates(keys, self.period))
+
+    def _whole_periods(self, days: Sequence[date]) -> list[date]:
+        return whole_months(days) if self.period == "month" else list(days)
+
     def affected_keys(self, exact: Run) -> DataFrame:
         """The pairs of id and period that events or snapshots unused by `exact` bear on.
 
         A snapshot bears on the stored periods in which its version is valid.
         """
         key = self.dimension.key
-        _, new_events = self.inputs.split(EVENTS, exact)
+        new_events = self.inputs.unused_events(exact, self.run_date)
         by_events = timely_events(new_events, self.run_date, ids=[key])
 
         known, new = (
@@ -77,10 +97,15 @@ class FactPlan(TablePlan):
         return by_events.select(key, self.period).union(by_snapshots.select(key, self.period))
 
 
+@dataclass
 class UserEngagementPlan(FactPlan):
+    """`redo_from` is a day whose month, and all later ones, a daily run replaces as well."""
+
     dimension = USER
     period = "month"
 
+    redo_from: date = date.max
+
     def rows(self, usage: Usage) -> DataFrame:
         is_current = F.col("month") == self.run_date.replace(day=1)
         status = F.when(is_current, "current_month").otherwise("historical_month")
@@ -89,18 +114,21 @@ class UserEngagementPlan(FactPlan):
 
     def extend(self, previous: Run) -> None:
         """Replace the current month. The first run of a month also closes the ones left open."""
-        since = previous.run_date.replace(day=1)
+        since = min(previous.run_date, self.redo_from).replace(day=1)
         open_months = [month for month in self.table.partitions() if month >= since]
         rows = self.rows(self.inputs.usage(self.run_date, since))
         self.table.replace_partitions(rows, self.run, covering=open_months, exact=False)
 
-    def affected_keys(self, exact: Run) -> DataFrame:
-        """Also all rows of a month that has ended since they were marked as current."""
-        keys = super().affected_keys(exact)
-        marked_current = self.table.completion().run.run_date.replace(day=1)
-        if marked_current < self.run_date.replace(day=1):
-            keys = keys.union(self.table.read([marked_current]).select(*keys.columns))
-        return keys
+    def repair(self, exact: Run) -> None:
+        self._close_ended_months()
+        super().repair(exact)
+
+    def _close_ended_months(self) -> None:
+        """Mark past months as history. Their figures are unchanged, and so are their stamps."""
+        first, current = (day.replace(day=1) for day in (self.table.completion().reached, self.run_date))
+        if ended := [month for month in self.table.partitions() if first <= month < current]:
+            closed = self.table.read(ended).withColumn("_data_status", F.lit("historical_month"))
+            self.table.rewrite(closed, [f"month={month}" for month in ended])
 
 
 @dataclass
@@ -115,7 +143,7 @@ class FirmUsagePlan(FactPlan):
         return rows.withColumn("_etl_strategy", F.lit(ETL_STRATEGY))
 
     def extend(self, previous: Run) -> None:
-        since = first_day_to_redo(self.table, previous, self.lookback_days)
+        since = first_day_to_redo(self.table, previous.run_date, self.lookback_days)
         rows = self.rows(self.inputs.usage(self.run_date, since))
         self.table.upsert(rows, self.run, firm_usage.KEY, exact=False)
 
@@ -133,24 +161,29 @@ class DashboardPlan(TablePlan):
         self.table.replace(dashboard.build(self.inputs.usage(self.run_date), *facts), self.run)
 
     def extend(self, previous: Run) -> None:
-        since = first_day_to_redo(self.table, previous, self.lookback_days) or date.min
-        self._redo([day for day in self.firm_usage.partitions() if day >= since], exact=False)
+        since = first_day_to_redo(self.table, previous.run_date, self.lookback_days)
+        users = self.user_engagement.read_since(since and since.replace(day=1))
+        usage = self.inputs.usage(self.run_date, since)
+        rows = dashboard.build(usage, users, self.firm_usage.read_since(since))
+        self.table.replace_partitions(rows, self.run, exact=False)
 
     def repair(self, exact: Run) -> None:
         """Redo the days that draw on a fact row written since `exact`.
 
-        A user's monthly score enters every day on which they were active.
+        A user's monthly score enters the days on which they were active, and no others.
         """
-        users = exact.written_after(self.user_engagement.read())
-        spans = users.select("first_activity_date", "last_activity_date").distinct()
-        user_days = explode_days(spans, *spans.columns).select("date")
+        users = exact.written_after(self.user_engagement.read()).select("user_id", "month")
+        months = self.inputs.usage_on(whole_months(distinct_dates(users, "month")), self.run_date)
+        user_days = months.matching(users).per("date", having=dashboard.BOTH_IDS).select("date")
         firm_days = exact.written_after(self.firm_usage.read()).select("date")
-        self._redo(distinct_dates(user_days.union(firm_days)), exact=True)
+        days = distinct_dates(user_days.union(firm_days))
+        self.table.replace_partitions(self._rows_of(days), self.run)
+
+    def backfill(self, days: Sequence[date], previous: Run) -> None:
+        rows = self._rows_of(days)
+        self.table.replace_partitions(rows, self.run, days, exact=False, advances=False)
 
-    def _redo(self, days: Sequence[date], exact: bool) -> None:
-        usage = self.inputs.usage(self.run_date, min(days, default=self.run_date)).on(days)
+    def _rows_of(self, days: Sequence[date]) -> DataFrame:
         months = {day.replace(day=1) for day in days}
         facts = self.user_engagement.read(months), self.firm_usage.read(days)
-        with Scratch(self.table.spark, "usage") as scratch:
-            rows = dashboard.build(usage.stored(scratch), *facts)
-            self.table.upsert(rows, self.run, ["date"], exact)
+        return dashboard.build(self.inputs.usage_on(days, self.run_date), *facts)

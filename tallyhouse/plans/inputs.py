@@ -1,6 +1,6 @@
 """The feed rows that a run sees, and which of them an earlier run has not used."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import moment, on_or_before
+from tallyhouse.functions.dates import is_one_of, moment, on_or_before
 from tallyhouse.ingest.deliveries import Deliveries
+from tallyhouse.ingest.event_store import EventStore
 from tallyhouse.models.usage import Usage
 from tallyhouse.sources.feeds import DATE_PARTITION, EVENTS, Feed
 from tallyhouse.sources.runs import Run
@@ -21,6 +22,7 @@ class Inputs:
 
     `received_through` hides the feed rows received after that day, to rerun a day as it was.
     `shared_usage` is a stored summary of these events, which then stands in for them.
+    With a `store`, events come from there, and only the days that are asked for are read.
     """
 
     spark: SparkSession
@@ -28,16 +30,32 @@ class Inputs:
     received_through: date | None = None
     deliveries: Sequence[Deliveries] = ()
     shared_usage: Usage | None = None
+    store: EventStore | None = None
 
     def read(self, feed: Feed) -> DataFrame:
         return _append(self._typed(feed), self._loaded(feed))
 
     def usage(self, through: date, since: date | None = None) -> Usage:
-        shared = self.shared_usage
+        shared, since = self.shared_usage, None if since == date.min else since
         if shared and shared.through == through and shared.reaches_back_to(since):
             return shared.starting(since)
+        if self.store:
+            days = [day for day in self.store.dates() if (since or date.min) <= day <= through]
+            return Usage.of(self._events_on(days), through, since)
         return Usage.of(self.read(EVENTS), through, since)
 
+    def usage_on(self, days: Collection[date], through: date) -> Usage:
+        shared, days = self.shared_usage, [day for day in days if day <= through]
+        if shared and shared.through == through and shared.covers(days):
+            return shared.on(days)
+        return Usage.of(self._events_on(days), through).on(days)
+
+    def unused_events(self, run: Run, through: date) -> DataFrame:
+        """At least the events dated by `through` that `run` has not used."""
+        if self.store:
+            return self.store.unused_by(run, through, self.received_through)
+        return self.split(EVENTS, run)[1]
+
     def split(self, feed: Feed, run: Run) -> tuple[DataFrame, DataFrame]:
         """The rows of `feed` that `run` has used, and those that it may not have.
 
@@ -53,6 +71,12 @@ class Inputs:
         )
         return marked.filter("_used").drop("_used"), marked.filter("NOT _used").drop("_used")
 
+    def _events_on(self, days: Collection[date]) -> DataFrame:
+        if self.store:
+            return self.store.read(days, self.received_through)
+        rows = self.read(EVENTS)
+        return rows.filter(is_one_of(DATE_PARTITION, days)) if DATE_PARTITION in rows.columns else rows
+
     def _typed(self, feed: Feed) -> DataFrame:
         rows = feed.read(self.spark, self.folder)
         if self.received_through:

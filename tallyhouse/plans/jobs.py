@@ -4,18 +4,28 @@ Each returns what it stored. A job with a `first_run_date` covers two runs: the
 feeds as they had been received by that day, and the second sees everything.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import CATCH_UP_DATE, FIRST_RUN_DATE, RUN_DATE
+from tallyhouse.defaults import (
+    BACKFILL_FIRST_DAY,
+    BACKFILL_LAST_DAY,
+    CATCH_UP_DATE,
+    FIRST_RUN_DATE,
+    ROLLOVER_DATES,
+    RUN_DATE,
+)
+from tallyhouse.ingest.event_store import EventStore
 from tallyhouse.models import firm_usage
 from tallyhouse.models.dimensions import FIRM, USER, Dimension
 from tallyhouse.models.views import Views
-from tallyhouse.plans import refresh
+from tallyhouse.plans import refresh, totals
 from tallyhouse.plans.dimensions import HistoryPlan, LatestPlan, SnapshotPlan
 from tallyhouse.plans.facts import FirmUsagePlan, UserEngagementPlan
 from tallyhouse.plans.inputs import Inputs
@@ -104,7 +114,7 @@ def user_engagement_month_refresh(
 ) -> DataFrame:
     """Replace the current month of user engagement, keeping earlier months as they were."""
     table = _scratch_warehouse(spark).user_engagement
-    for inputs, run in _runs(spark, input_dir, run_date, first_run_date):
+    for inputs, run in _runs_on_stored_events(spark, input_dir, run_date, first_run_date):
         _user_engagement_plan(table, inputs, run).execute(Mode.DAILY)
     return _with_written_on(table.read()).select(
         "user_id",
@@ -133,7 +143,7 @@ def firm_usage_incremental(
 ) -> DataFrame:
     """Recompute firm usage from its last stored day on, keeping earlier days as they were."""
     table = _scratch_warehouse(spark).firm_usage
-    for inputs, run in _runs(spark, input_dir, run_date, first_run_date):
+    for inputs, run in _runs_on_stored_events(spark, input_dir, run_date, first_run_date):
         _firm_usage_plan(table, inputs, run).execute(Mode.DAILY)
     shown = ("total_queries", "active_users", "firm_size", "daily_adoption_rate", "written_on")
     return _with_written_on(table.read()).select(*firm_usage.KEY, *shown)
@@ -147,7 +157,7 @@ def firm_usage_late_repair(
 ) -> DataFrame:
     """Repair the firm days that late rows have made wrong, and say what became of each day."""
     table = _scratch_warehouse(spark).firm_usage
-    first, second = _runs(spark, input_dir, run_date, first_run_date)
+    first, second = _runs_on_stored_events(spark, input_dir, run_date, first_run_date)
     shown = ("total_queries", "active_users", "firm_size", "arr_in_thousands")
     _firm_usage_plan(table, *first).execute(Mode.FULL)
     earlier = table.read().select(*firm_usage.KEY, F.struct(*shown).alias("before"))
@@ -197,7 +207,9 @@ def warehouse_full_refresh(
     spark: SparkSession, input_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Build, write and test all five tables; return each one's rows, date span and events."""
-    warehouse = refresh.full_refresh(spark, input_dir, scratch_folder(spark, "warehouse"), run_date)
+    # No run follows in this scratch warehouse, so nothing would read a copy of the events.
+    folder = scratch_folder(spark, "warehouse")
+    warehouse = refresh.full_refresh(spark, input_dir, folder, run_date, store_events=False)
     return warehouse.inventory().drop("attempt")
 
 
@@ -214,6 +226,39 @@ def warehouse_daily_run(
     return _growth(before, refresh.daily_run(spark, input_dir, folder, run_date))
 
 
+def warehouse_month_rollover(
+    spark: SparkSession,
+    input_dir: str,
+    run_date: date = RUN_DATE,
+    earlier_dates: Sequence[date] = ROLLOVER_DATES,
+    lookback_days: int = 1,
+) -> DataFrame:
+    """Make daily runs across a month's end; return each month's totals after each run."""
+    folder, reports = scratch_folder(spark, "warehouse"), []
+    for day in (*earlier_dates, run_date):
+        warehouse = refresh.daily_run(
+            spark, input_dir, folder, day, as_received=True, lookback_days=lookback_days, test=False
+        )
+        months = totals.per_month(warehouse).select(F.lit(day).alias("run_date"), "*")
+        reports.append(materialize(months, "month-totals"))
+    return reduce(DataFrame.union, reports)
+
+
+def warehouse_backfill(
+    spark: SparkSession,
+    input_dir: str,
+    run_date: date = RUN_DATE,
+    first_run_date: date = FIRST_RUN_DATE,
+    first: date = BACKFILL_FIRST_DAY,
+    last: date = BACKFILL_LAST_DAY,
+) -> DataFrame:
+    """Build, then reprocess a range of past days; return each period's totals and its last run."""
+    folder = scratch_folder(spark, "warehouse")
+    refresh.full_refresh(spark, input_dir, folder, first_run_date, as_received=True, test=False)
+    warehouse = refresh.backfill(spark, input_dir, folder, run_date, first, last, test=False)
+    return totals.per_period(warehouse)
+
+
 def warehouse_file_catch_up(
     spark: SparkSession,
     input_dir: str,
@@ -258,6 +303,15 @@ def _runs(
     yield Inputs(spark, input_dir), Run(run_date)
 
 
+def _runs_on_stored_events(
+    spark: SparkSession, input_dir: str, run_date: date, first_run_date: date
+) -> Iterator[tuple[Inputs, Run]]:
+    store = EventStore(spark, scratch_folder(spark, "events"))
+    for inputs, run in _runs(spark, input_dir, run_date, first_run_date):
+        store.sync(input_dir, run)
+        yield replace(inputs, store=store), run
+
+
 def _refresh_dimension(
     spark: SparkSession,
     plan: type[SnapshotPlan],

@@ -11,8 +11,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.concurrency import side_by_side
+from tallyhouse.functions.dates import days_between, whole_months
+from tallyhouse.ingest import landing
 from tallyhouse.ingest.csv_format import FORMATS
 from tallyhouse.ingest.deliveries import Deliveries
+from tallyhouse.ingest.event_store import EventStore
+from tallyhouse.ingest.intake import Intake
 from tallyhouse.models.dimensions import FIRM, USER
 from tallyhouse.models.usage import Usage
 from tallyhouse.plans.dimensions import HistoryPlan
@@ -25,10 +29,11 @@ from tallyhouse.plans.facts import (
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.plans.table_plan import Mode, ensure_forward, last_write
 from tallyhouse.quality import warehouse_report
-from tallyhouse.sources.feeds import TYPED_FEEDS
+from tallyhouse.sources.feeds import DATE_PARTITION, EVENTS, TYPED_FEEDS
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 REQUEST_FILE = "_last_request.json"
@@ -40,9 +45,13 @@ class Request:
 
     Attributes:
         as_received: See only the feed rows received by the end of the run date.
-        lookback_days: Days before the watermark that a daily run recomputes as well.
+        lookback_days: Days before the watermark that a daily run recomputes as well. With any,
+            user engagement is redone from the month of the first recomputed day.
         test: Run the declared tests afterwards and store their report.
         tested_days: Test only the fact partitions of this many days before the run date and later.
+        store_events: Keep the events by day in the warehouse and read them from there. A feed that
+            is already partitioned by day is read in place.
+        span: The first and last day of a backfill.
     """
 
     mode: Mode
@@ -52,9 +61,16 @@ class Request:
     lookback_days: int = 0
     test: bool = True
     tested_days: int | None = None
+    store_events: bool = True
+    span: tuple[date, ...] = ()
+
+    @property
+    def days(self) -> list[date]:
+        return days_between(*self.span) if self.span else []
 
     def save(self, warehouse_folder: Location) -> None:
         document = {**asdict(self), "mode": self.mode.value, "run": self.run.to_json()}
+        document["span"] = [day.isoformat() for day in self.span]
         (warehouse_folder / REQUEST_FILE).write_json(document)
 
     @classmethod
@@ -63,6 +79,7 @@ class Request:
         if document is None:
             return None
         typed = {"mode": Mode(document["mode"]), "run": Run.from_json(document["run"])}
+        typed["span"] = tuple(map(date.fromisoformat, document.get("span", ())))
         return cls(**{**document, **typed})
 
 
@@ -91,21 +108,44 @@ def repair(
     return execute(spark, output_dir, Request(Mode.REPAIR, input_dir, Run(run_date), **options))
 
 
+def backfill(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    run_date: date,
+    first: date,
+    last: date,
+    **options,
+) -> Warehouse:
+    """Merge new snapshots, then recompute a range of past days and leave all other facts alone.
+
+    In user engagement, the whole months of those days are recomputed.
+    """
+    if not first <= last <= run_date:
+        raise ValueError(f"cannot backfill from {first} through {last} on {run_date}")
+    request = Request(Mode.BACKFILL, input_dir, Run(run_date), span=(first, last), **options)
+    return execute(spark, output_dir, request)
+
+
 def catch_up(
     spark: SparkSession,
     input_dir: str,
     output_dir: str,
     run_date: date,
-    lines: DataFrame,
+    files: str | DataFrame,
     **options,
 ) -> Warehouse:
     """Load the delivered CSV files that are still pending, then repair the tables.
 
-    The loaded rows stay with the warehouse and count as part of the feeds in every later run.
+    `files` is a landing folder, or archived lines in the shape of `feed_lines`. The loaded rows
+    stay with the warehouse and count as part of the feeds in every later run.
     """
     load = Run(run_date)
-    loads = (partial(each.load, lines, load) for each in _deliveries(spark, output_dir))
-    side_by_side(spark, *loads)
+    if isinstance(files, str):
+        Intake(spark, output_dir).take(landing.scan(spark, spark.read, files), load)
+    else:
+        loads = (partial(each.load, files, load) for each in _deliveries(spark, output_dir))
+        side_by_side(spark, *loads)
     return repair(spark, input_dir, output_dir, run_date, **options)
 
 
@@ -129,14 +169,15 @@ def execute(
     house, run = Warehouse(spark, output_dir, before_publish), request.run
     received_through = run.run_date if request.as_received else None
     inputs = Inputs(spark, request.input_dir, received_through, _deliveries(spark, output_dir))
+    redo_from = _start_of_lookback(house, request)
     with Scratch(spark, "usage") as scratch:
-        usage, *_ = side_by_side(
+        with_events, *_ = side_by_side(
             spark,
-            partial(_summarize_events, house, inputs, request, scratch),
+            partial(_prepare_events, house, inputs, request, redo_from, scratch),
             partial(HistoryPlan(house.dim_user, inputs, run, USER).execute, request.mode),
             partial(HistoryPlan(house.dim_firm, inputs, run, FIRM).execute, request.mode),
         )
-        _refresh_facts(house, replace(inputs, shared_usage=usage), request)
+        _refresh_facts(house, with_events, request, redo_from, scratch)
     if request.test:
         _store_test_report(house, run, request.tested_days)
     return house
@@ -152,32 +193,68 @@ def _accept(spark: SparkSession, output_dir: str, request: Request) -> None:
     request.save(folder)
 
 
-def _summarize_events(
-    house: Warehouse, inputs: Inputs, request: Request, scratch: Scratch
-) -> Usage | None:
-    """Read the events once for all three tables, from the first day that any of them redoes.
+def _first_day_redone(table: Table, request: Request) -> date:
+    """Where a daily run starts in a stored daily table; `date.max` if it is done or missing."""
+    stored = last_write(table)
+    if stored is None or stored.is_by(request.run):
+        return date.max
+    return first_day_to_redo(table, stored.reached, request.lookback_days) or date.min
 
-    A repair has no use for this, since it picks out single users and firms.
-    """
-    days = []
-    for table in (house.user_engagement, house.firm_usage, house.platform_dashboard):
-        stored = last_write(table)
-        if stored and stored.is_by(request.run):
-            continue
-        extends = stored and request.mode is Mode.DAILY
-        days.append(extends and first_day_to_redo(table, stored.run, request.lookback_days))
-    if request.mode is Mode.REPAIR or not days:
-        return None
-    return inputs.usage(request.run.run_date, min(days) if all(days) else None).stored(scratch)
+
+def _start_of_lookback(house: Warehouse, request: Request) -> date:
+    """Late events that a lookback lets into the daily tables must reach user engagement too."""
+    daily_tables = (house.firm_usage, house.platform_dashboard) if request.lookback_days else ()
+    return min((_first_day_redone(table, request) for table in daily_tables), default=date.max)
 
 
-def _refresh_facts(house: Warehouse, inputs: Inputs, request: Request) -> None:
-    mode, run, lookback = request.mode, request.run, request.lookback_days
-    users = UserEngagementPlan(house.user_engagement, inputs, run, house.dim_user.read())
-    firms = FirmUsagePlan(house.firm_usage, inputs, run, house.dim_firm.read(), lookback)
-    side_by_side(house.spark, partial(users.execute, mode), partial(firms.execute, mode))
+def _prepare_events(
+    house: Warehouse, inputs: Inputs, request: Request, redo_from: date, scratch: Scratch
+) -> Inputs:
+    """Store the new events, and summarize once the days that any of the three tables redoes."""
+    in_place = DATE_PARTITION in EVENTS.read(house.spark, request.input_dir).columns
+    if request.store_events and not in_place:
+        inputs = replace(inputs, store=EventStore(house.spark, house.root))
+        inputs.store.sync(request.input_dir, request.run)
+    usage = _needed_usage(house, inputs, request, redo_from)
+    return replace(inputs, shared_usage=usage and usage.stored(scratch))
+
+
+def _needed_usage(
+    house: Warehouse, inputs: Inputs, request: Request, redo_from: date
+) -> Usage | None:
+    """None if nothing is left to do, or for a repair, whose days depend on the new dimensions."""
+    run_date, daily_tables = request.run.run_date, (house.firm_usage, house.platform_dashboard)
+    users, *_ = written = [last_write(t) for t in (house.user_engagement, *daily_tables)]
+    if all(stored and stored.is_by(request.run) for stored in written):
+        return None
+    if request.mode is Mode.FULL or not all(written):
+        return inputs.usage(run_date)
+    if request.mode is Mode.BACKFILL:
+        return inputs.usage_on(whole_months(request.days), run_date)
+    if request.mode is Mode.DAILY:
+        starts = (_first_day_redone(table, request) for table in daily_tables)
+        return inputs.usage(run_date, min(min(users.reached, redo_from).replace(day=1), *starts))
+    return None
+
+
+def _refresh_facts(
+    house: Warehouse, inputs: Inputs, request: Request, redo_from: date, scratch: Scratch
+) -> None:
+    spark, run, lookback = house.spark, request.run, request.lookback_days
+    plans = (
+        UserEngagementPlan(house.user_engagement, inputs, run, house.dim_user.read(), redo_from),
+        FirmUsagePlan(house.firm_usage, inputs, run, house.dim_firm.read(), lookback),
+    )
+    if request.mode is Mode.REPAIR and inputs.shared_usage is None:
+        days = side_by_side(spark, *(partial(plan.days_to_repair, scratch) for plan in plans))
+        usage = inputs.usage_on(set().union(*days), run.run_date)
+        inputs = replace(inputs, shared_usage=usage.stored(scratch))
+        for plan in plans:
+            plan.inputs = inputs
+    side_by_side(spark, *(partial(plan.execute, request.mode, request.days) for plan in plans))
     facts = house.user_engagement, house.firm_usage
-    DashboardPlan(house.platform_dashboard, inputs, run, *facts, lookback).execute(mode)
+    dashboard = DashboardPlan(house.platform_dashboard, inputs, run, *facts, lookback)
+    dashboard.execute(request.mode, request.days)
 
 
 def _store_test_report(house: Warehouse, run: Run, tested_days: int | None) -> None:

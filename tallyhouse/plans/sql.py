@@ -1,6 +1,15 @@
 """What the build and refresh jobs return, restated as plain DuckDB SQL for the tests."""
 
-from tallyhouse.defaults import CATCH_UP_DATE, FIRST_RUN_DATE
+from datetime import date
+
+from tallyhouse.defaults import (
+    BACKFILL_FIRST_DAY,
+    BACKFILL_LAST_DAY,
+    CATCH_UP_DATE,
+    FIRST_RUN_DATE,
+    ROLLOVER_DATES,
+    RUN_DATE,
+)
 from tallyhouse.ingest.csv_format import FORMATS
 from tallyhouse.ingest.sql import parsed_lines
 from tallyhouse.models.sql import MODELS, THIS_MONTH, TODAY, models
@@ -8,10 +17,13 @@ from tallyhouse.sources.feeds import TYPED_FEEDS
 
 FIRST_DAY = f"DATE '{FIRST_RUN_DATE}'"
 
-FIRST_RUN_MODELS = models(
-    FIRST_RUN_DATE,
-    *(f"(FROM {feed.name} WHERE received_at::DATE <= {FIRST_DAY})" for feed in TYPED_FEEDS),
-)
+
+def _models_as_received(day: date) -> str:
+    feeds = (f"(FROM {feed.name} WHERE received_at::DATE <= DATE '{day}')" for feed in TYPED_FEEDS)
+    return models(day, *feeds)
+
+
+FIRST_RUN_MODELS = _models_as_received(FIRST_RUN_DATE)
 
 CAUGHT_UP_MODELS = models(
     CATCH_UP_DATE,
@@ -138,3 +150,65 @@ SELECT table_name, row_count, events,
     if(table_name IN ('firm_usage', 'platform_dashboard'), 2, 1) AS attempt
 FROM ({WAREHOUSE_FULL_REFRESH})
 """
+
+
+def _periods(models: str, day: date) -> str:
+    """The totals of each partition of the three fact tables, as a rebuild on `day` gives them."""
+    return f"""{models}
+SELECT *, DATE '{day}' AS written_on FROM (
+    SELECT 'user_engagement' AS table_name, month AS period, count(*) AS row_count,
+        sum(total_queries)::BIGINT AS events,
+        count(*) FILTER (power_user_tier = 'Power User') AS power_users, NULL::BIGINT AS total_arr,
+        NULL::BIGINT AS tiered
+    FROM user_engagement GROUP BY month
+    UNION ALL SELECT 'firm_usage', date, count(*), sum(total_queries)::BIGINT, NULL,
+        sum(arr_in_thousands)::BIGINT, NULL
+    FROM firm_usage GROUP BY date
+    UNION ALL SELECT 'platform_dashboard', date, 1, total_events, power_users, NULL, unique_users
+    FROM platform_dashboard)
+"""
+
+
+def _rollover(*days: date) -> str:
+    """Each run keeps the partitions before its start and takes the others from a rebuild."""
+    steps = [f"run_0 AS MATERIALIZED ({_periods(_models_as_received(days[0]), days[0])})"]
+    for number, day in enumerate(days[1:], 1):
+        firms, dashboard = (
+            f"""(SELECT coalesce(max(period) - 1, DATE '0001-01-01') FROM run_{number - 1}
+                WHERE table_name = '{name}')"""
+            for name in ("firm_usage", "platform_dashboard")
+        )
+        start = f"""CASE table_name WHEN 'firm_usage' THEN {firms}
+            WHEN 'platform_dashboard' THEN {dashboard}
+            ELSE date_trunc('month', least({firms}, {dashboard})) END"""
+        steps.append(
+            f"""run_{number} AS MATERIALIZED (FROM run_{number - 1} WHERE period < {start}
+            UNION ALL FROM ({_periods(_models_as_received(day), day)}) WHERE period >= {start})"""
+        )
+    runs = (f"SELECT DATE '{day}' AS run_date, * FROM run_{n}" for n, day in enumerate(days))
+    return f"WITH {', '.join(steps)} {' UNION ALL '.join(runs)}"
+
+
+_BACKFILLED = f"""period BETWEEN if(table_name = 'user_engagement',
+    DATE '{BACKFILL_FIRST_DAY.replace(day=1)}', DATE '{BACKFILL_FIRST_DAY}')
+    AND DATE '{BACKFILL_LAST_DAY}'"""
+
+WAREHOUSE_BACKFILL = f"""
+SELECT * EXCLUDE (tiered) FROM (
+    FROM ({_periods(FIRST_RUN_MODELS, FIRST_RUN_DATE)}) WHERE NOT ({_BACKFILLED})
+    UNION ALL FROM ({_periods(MODELS, RUN_DATE)}) WHERE {_BACKFILLED})
+"""
+
+WAREHOUSE_MONTH_ROLLOVER = f"""
+SELECT run_date, month,
+    if(month = date_trunc('month', run_date), 'current_month', 'historical_month') AS _data_status,
+    max(written_on) FILTER (of_users) AS written_on, max(row_count) FILTER (of_users) AS user_rows,
+    max(power_users) FILTER (of_users) AS power_rows, max(events) FILTER (of_users) AS user_events,
+    sum(if(table_name = 'firm_usage', events, 0))::BIGINT AS firm_events,
+    sum(if(table_name = 'platform_dashboard', events, 0))::BIGINT AS dashboard_events,
+    coalesce(sum(tiered), 0)::BIGINT AS tiered_users
+FROM (
+    SELECT *, date_trunc('month', period)::DATE AS month, table_name = 'user_engagement' AS of_users
+    FROM ({_rollover(*ROLLOVER_DATES, RUN_DATE)}))
+GROUP BY run_date, month HAVING bool_or(of_users)
+"""

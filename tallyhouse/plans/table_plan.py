@@ -1,7 +1,8 @@
-"""The three ways of refreshing a table, and the choice between them."""
+"""The ways of refreshing a table, and the choice between them."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from enum import Enum
 
@@ -15,6 +16,7 @@ class Mode(Enum):
     FULL = "full"  # rebuild everything
     DAILY = "daily"  # recompute the newest partitions; older facts stay, whatever arrived since
     REPAIR = "repair"  # recompute whatever new rows affect, so as to equal a rebuild
+    BACKFILL = "backfill"  # recompute chosen past days, and no others
 
 
 def last_write(table: Table) -> Completion | None:
@@ -43,8 +45,11 @@ class TablePlan(ABC):
     def run_date(self) -> date:
         return self.run.run_date
 
-    def execute(self, mode: Mode) -> None:
-        """Refresh the table unless this run already has. A missing or damaged one is rebuilt."""
+    def execute(self, mode: Mode, days: Sequence[date] = ()) -> None:
+        """Refresh the table unless this run already has. A missing or damaged one is rebuilt.
+
+        `days` are those of a backfill.
+        """
         stored = last_write(self.table)
         if stored and stored.is_by(self.run):
             return
@@ -52,7 +57,9 @@ class TablePlan(ABC):
             return self.rebuild()
         ensure_forward(stored.run, self.run)
         if mode is Mode.DAILY:
-            self.extend(stored.run)
+            self.extend(replace(stored.run, run_date=stored.reached))
+        elif mode is Mode.BACKFILL:
+            self.backfill(days, stored.run)
         else:
             self.repair(stored.exact_run)
 
@@ -67,3 +74,7 @@ class TablePlan(ABC):
     @abstractmethod
     def repair(self, exact: Run) -> None:
         """Apply all that has changed since the run `exact` left the table equal to a rebuild."""
+
+    @abstractmethod
+    def backfill(self, days: Sequence[date], previous: Run) -> None:
+        """Make the table right for `days`, as a rebuild would."""

@@ -1,7 +1,8 @@
 """The record that a table keeps of its last finished write."""
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import date
 
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,8 @@ class Completion:
         schema: The columns, which keeps a table without rows readable.
         write_id: Tells this write from any other, even of the same run.
         swapping: Partition folders that a later, unfinished write set out to replace.
+        revisions: How many revisions wait to be folded in, and `revised_by` which keys.
+        stopped_at: The run date that the table has reached, if later runs only redid its past.
     """
 
     run: Run
@@ -29,6 +32,21 @@ class Completion:
     schema: StructType
     write_id: str = field(default_factory=lambda: uuid.uuid4().hex)
     swapping: tuple[str, ...] = ()
+    revisions: int = 0
+    revised_by: tuple[str, ...] = ()
+    stopped_at: date | None = None
+
+    @property
+    def reached(self) -> date:
+        """The run date up to which the table has been carried."""
+        return self.stopped_at or self.run.run_date
+
+    def followed_by(self, run: Run, schema: StructType, exact: bool) -> "Completion":
+        return Completion(run, run if exact else self.exact_run, schema)
+
+    def rewritten(self) -> "Completion":
+        """The same record for the same rows in other files."""
+        return replace(self, write_id=uuid.uuid4().hex, swapping=())
 
     def is_by(self, run: Run) -> bool:
         """Whether any attempt of `run` made this write."""
@@ -42,6 +60,9 @@ class Completion:
                 "schema": self.schema.jsonValue(),
                 "write_id": self.write_id,
                 "swapping": self.swapping,
+                "revisions": self.revisions,
+                "revised_by": self.revised_by,
+                "stopped_at": self.stopped_at and self.stopped_at.isoformat(),
             }
         )
 
@@ -56,4 +77,7 @@ class Completion:
             StructType.fromJson(record["schema"]),
             record["write_id"],
             tuple(record["swapping"]),
+            record.get("revisions", 0),
+            tuple(record.get("revised_by", ())),
+            record.get("stopped_at") and date.fromisoformat(record["stopped_at"]),
         )

@@ -32,8 +32,9 @@ class Feed:
         return rows if rows.columns == known else rows.select(*known)
 
     def stream(self, spark: SparkSession, landing_folder: str) -> DataFrame:
-        """The rows of the Parquet files that appear in `landing_folder`."""
-        return spark.readStream.schema(self.schema).parquet(landing_folder)
+        """The rows of the Parquet files that appear in `landing_folder` or its subfolders."""
+        reader = spark.readStream.schema(self.schema)
+        return reader.parquet(landing_folder, recursiveFileLookup=True)
 
     def verify(self, spark: SparkSession, folder: str) -> None:
         """Fail unless the feed has every declared column; `read` would fill it with nulls.

@@ -1,15 +1,39 @@
 """The few file operations that Spark has no API for, on any Hadoop-compatible storage."""
 
 import json
+import re
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 DRAFT_SUFFIX = ".draft"
 
 
+def list_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The `path`, `uri`, `size` and time `modified`, in milliseconds, of the files at or under `path`.
+
+    No file is opened. As for any Spark source, empty files are left out, and so are names that
+    start with a dot or an underscore.
+    """
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    return reader.load(path, "binaryFile", schema, recursiveFileLookup=True).select(
+        "path",
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("length").alias("size"),
+        F.unix_millis("modificationTime").alias("modified"),
+    )
+
+
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """The paths in a form that Spark's readers do not take for patterns."""
+    return [re.sub(r"([\[\]{}*?\\])", r"\\\1", path) for path in paths]
+
+
 class Location:
     """A file or folder on the storage that the session reads and writes."""
 

@@ -57,6 +57,17 @@ class Layout:
     sort_by: tuple[str, ...] = ()
     spread: Spread = Spread.CLUSTERED
 
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        spark, columns = rows.sparkSession, self.partition_by
+        if self.spread is Spread.EVENLY:
+            rows = rows.repartition(spark.sparkContext.defaultParallelism)
+        elif self.spread is Spread.CLUSTERED and columns:
+            adaptive = spark.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+            rows = rows.hint("rebalance", *columns) if adaptive else rows.repartition(*columns)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*columns, *self.sort_by)
+        return rows.write.partitionBy(*columns)
+
 
 class Table:
     """The table in `<root>/<name>`. Every write stamps its rows with the run's audit columns.
@@ -91,7 +102,7 @@ class Table:
         """The record of the last finished write, or None if the table does not exist."""
         completion = Completion.load(self._folder)
         if completion and completion.swapping:
-            lost = set(completion.swapping).difference(self._folder.children())
+            lost = [name for name in completion.swapping if not (self._folder / name).exists()]
             if lost:
                 raise DamagedTable(f"{self.path} has lost {sorted(lost)} and must be rebuilt")
         return completion
@@ -111,8 +122,7 @@ class Table:
             raise MissingTable(f"{self.path} has not been completely written")
         if partitions is None:
             return self._listed_rows(completion, self.path)
-        folders = self._folders_of(partitions, completion)
-        return self._scan(completion, *(f"{self.path}/{folder}" for folder in folders))
+        return self._scan_folders(completion, self._folders_of(partitions, completion))
 
     def read_since(self, first: Partition | None) -> DataFrame:
         """The rows of the partitions from `first` on; all rows if it is None."""
@@ -125,7 +135,7 @@ class Table:
         rows = self._prepare(rows, run)
         completion = Completion(run, run, rows.schema)
         staging = self._root / f"_staging/{self.name}/{completion.write_id}"
-        self._writer(rows).parquet(staging.path)
+        self.layout.writer(rows).parquet(staging.path)
         if self._before_publish:
             self._before_publish(self.name)
         completion.save(staging)
@@ -134,12 +144,17 @@ class Table:
         staging.move_to(self._folder)
 
     def replace_partitions(
-        self, rows: DataFrame, run: Run, covering: Collection[Partition] = (), exact: bool = True
+        self,
+        rows: DataFrame,
+        run: Run,
+        covering: Collection[Partition] = (),
+        exact: bool = True,
+        advances: bool = True,
     ) -> None:
         """Make `rows` the whole content of the partitions they fall in.
 
         Partitions named in `covering` are emptied if no row falls in them. `exact` says whether
-        the table then equals a full rebuild.
+        the table then equals a full rebuild, and `advances` whether it reaches the run's date.
         """
         before = self.completion()
         if before is None:
@@ -152,7 +167,8 @@ class Table:
             if set(folder.children()) == files:
                 no_rows = rows.drop(*self.layout.partition_by).limit(0)
                 no_rows.write.mode("overwrite").parquet(folder.path)
-        self._complete(before, run, rows.schema, exact)
+        after = before.followed_by(run, rows.schema, exact)
+        replace(after, stopped_at=None if advances else before.reached).save(self._folder)
 
     def upsert(self, rows: DataFrame, run: Run, keys: Sequence[str], exact: bool = True) -> None:
         """Store `rows` in place of the stored rows with the same non-null `keys`.
@@ -165,13 +181,28 @@ class Table:
             return self.replace(rows, run)
         with Scratch(self.spark, "upsert") as scratch:
             fresh = scratch.store(self._prepare(rows, run))
-            partitions = fresh.select(self.layout.partition_by[0]).distinct()
-            touched = [value for (value,) in partitions.collect()]
-            if touched:
-                kept = self.read(touched).join(fresh.select(*keys), list(keys), "left_anti")
-                replace(before, swapping=self._folders_of(touched, before)).save(self._folder)
-                self._overwrite_partitions(fresh.unionByName(kept))
-        self._complete(before, run, fresh.schema, exact)
+            self._merge(fresh, keys)
+        before.followed_by(run, fresh.schema, exact).save(self._folder)
+
+    def rewrite(self, stamped: DataFrame, folders: Sequence[str]) -> None:
+        """Swap partition `folders` for rows that include their content and keep their audit stamps.
+
+        No later run could bring such rows back, so the loss of a folder is made detectable.
+        """
+        before = self.completion()
+        present = tuple(name for name in folders if (self._folder / name).exists())
+        replace(before, swapping=present).save(self._folder)
+        self._overwrite_partitions(stamped)
+        before.rewritten().save(self._folder)
+
+    def _merge(self, fresh: DataFrame, keys: Sequence[str]) -> None:
+        partitions = fresh.select(self.layout.partition_by[0]).distinct()
+        if touched := [value for (value,) in partitions.collect()]:
+            completion = self.completion()
+            folders = self._folders_of(touched, completion)
+            stored = self._scan_folders(completion, folders)
+            kept = stored.join(fresh.select(*keys), list(keys), "left_anti")
+            self.rewrite(fresh.unionByName(kept), folders)
 
     def _list_partitions(self, completion: Completion) -> list[Partition]:
         column = self.layout.partition_by[0]
@@ -184,6 +215,9 @@ class Table:
         stored = set(values).intersection(self._listed_partitions(completion)) if values else ()
         return tuple(f"{self.layout.partition_by[0]}={value}" for value in sorted(stored))
 
+    def _scan_folders(self, completion: Completion, folders: Sequence[str]) -> DataFrame:
+        return self._scan(completion, *(f"{self.path}/{folder}" for folder in folders))
+
     def _scan(self, completion: Completion, *paths: str) -> DataFrame:
         schema = completion.schema
         if not paths:
@@ -196,20 +230,6 @@ class Table:
             rows = rows.withColumn(self.layout.partition_by[0], F.expr(self.layout.derive))
         return run.stamp(rows)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        columns = self.layout.partition_by
-        if self.layout.spread is Spread.EVENLY:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism)
-        elif self.layout.spread is Spread.CLUSTERED and columns:
-            adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
-            rows = rows.hint("rebalance", *columns) if adaptive else rows.repartition(*columns)
-        if self.layout.sort_by:
-            rows = rows.sortWithinPartitions(*columns, *self.layout.sort_by)
-        return rows.write.partitionBy(*columns)
-
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = self.layout.writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
-
-    def _complete(self, before: Completion, run: Run, schema: StructType, exact: bool) -> None:
-        Completion(run, run if exact else before.exact_run, schema).save(self._folder)

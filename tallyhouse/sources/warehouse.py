@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero
+from tallyhouse.sources.revisions import RevisedTable
 from tallyhouse.sources.tables import Layout, Spread, Table
 
 # A dimension is split by a hash of its id, so that all versions of an id are replaced together.
@@ -32,12 +33,12 @@ class Warehouse:
         self.root = root
         self.tables: dict[str, Table] = {}
 
-        def table(name: str, layout: Layout) -> Table:
-            self.tables[name] = Table(spark, root, name, layout, before_publish)
+        def table(name: str, layout: Layout, kind: type[Table] = Table) -> Table:
+            self.tables[name] = kind(spark, root, name, layout, before_publish)
             return self.tables[name]
 
-        self.dim_user = table("dim_user", dimension_layout("user_id"))
-        self.dim_firm = table("dim_firm", dimension_layout("firm_id"))
+        self.dim_user = table("dim_user", dimension_layout("user_id"), RevisedTable)
+        self.dim_firm = table("dim_firm", dimension_layout("firm_id"), RevisedTable)
         self.user_engagement = table("user_engagement", Layout(("month",), sort_by=("user_id",)))
         self.firm_usage = table("firm_usage", Layout(("date",), sort_by=("firm_id",)))
         self.platform_dashboard = table(

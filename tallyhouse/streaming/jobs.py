@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import CATCH_UP_DATE, RUN_DATE
-from tallyhouse.ingest.csv_format import EVENT_FILES
+from tallyhouse.ingest.csv_format import EVENT_FILES, FORMATS
 from tallyhouse.models.dimensions import FIRM, USER
+from tallyhouse.plans import refresh
 from tallyhouse.sources.feeds import EVENTS, FEED_LINES, FIRMS, USERS
 from tallyhouse.sources.runs import Run, without_audit
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.streaming.loaders import CsvFiles, DimensionHistory, DistinctEvents
 from tallyhouse.streaming.replay import replay_feed, replay_files
 from tallyhouse.streaming.rollups import DailyUsage, FirmUsage, HourlyQuality, PowerScores
+from tallyhouse.streaming.warehouse import LiveWarehouse
 
 
 def stream_daily_usage(spark: SparkSession, input_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -97,10 +99,11 @@ def stream_csv_ingest(
     spark: SparkSession, input_dir: str, run_date: date = CATCH_UP_DATE
 ) -> DataFrame:
     """Load event files as they land; return what was stored and rejected per day of delivery."""
-    sink = CsvFiles(spark, scratch_folder(spark, "stream"), EVENT_FILES)
-    replay_files(sink, FEED_LINES.read(spark, input_dir), _cuts(run_date))
-    loaded = sink.table.read().withColumn("accepted", F.lit(True))
-    lines = loaded.unionByName(sink.quarantine.read(), allowMissingColumns=True)
+    sink = CsvFiles(spark, scratch_folder(spark, "stream"), run_date)
+    replay_files(sink, FEED_LINES.read(spark, input_dir), [EVENT_FILES], _cuts(run_date))
+    events = sink.intake.deliveries[EVENT_FILES.name]
+    loaded = events.accepted().withColumn("accepted", F.lit(True))
+    lines = loaded.unionByName(events.rejected(), allowMissingColumns=True)
     return lines.groupBy("file_date").agg(
         F.count("accepted").alias("accepted_lines"),
         F.count_if(F.isnull("accepted")).alias("rejected_lines"),
@@ -109,5 +112,32 @@ def stream_csv_ingest(
     )
 
 
+def stream_warehouse_refresh(
+    spark: SparkSession,
+    input_dir: str,
+    run_date: date = CATCH_UP_DATE,
+    first_run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Build all five tables, then keep them current from landing files; return the dashboard."""
+    sink = LiveWarehouse(spark, input_dir, scratch_folder(spark, "warehouse"), run_date)
+    refresh.full_refresh(spark, input_dir, sink.output_dir, first_run_date, test=False)
+    cuts = [max(day, first_run_date) for day in _cuts(run_date)]
+    replay_files(sink, FEED_LINES.read(spark, input_dir), FORMATS, cuts)
+    return sink.warehouse.platform_dashboard.read().select(
+        "date",
+        "total_events",
+        "unique_users",
+        "unique_firms",
+        "total_documents",
+        "power_users",
+        "avg_power_score",
+        "new_users_cohort",
+        "returning_users_cohort",
+        "active_firms",
+        "total_firm_queries",
+        "avg_firm_adoption_rate",
+    )
+
+
 def _cuts(run_date: date) -> list[date]:
     return [run_date - timedelta(days=10), run_date - timedelta(days=5)]

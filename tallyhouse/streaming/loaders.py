@@ -7,19 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.ingest import landing
-from tallyhouse.ingest.csv_format import CsvFormat, accepted_rows, rejected_lines
-from tallyhouse.models.dimensions import Dimension
-from tallyhouse.operators.cleaning import arrived_late, is_dated
+from tallyhouse.ingest.intake import Intake
+from tallyhouse.models.dimensions import START, Dimension
+from tallyhouse.operators.cleaning import arrived_late
 from tallyhouse.operators.periods import distinct_dates
 from tallyhouse.plans.dimensions import merge_snapshots
-from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.tables import Layout, Spread, Table
+from tallyhouse.sources.revisions import RevisedTable
+from tallyhouse.sources.tables import Layout
 from tallyhouse.sources.warehouse import dimension_layout
-from tallyhouse.streaming.sink import Sink, read_dates
+from tallyhouse.streaming.batch_log import BatchLog
+from tallyhouse.streaming.sink import DatedSink, Sink
 
 
-class DistinctEvents(Sink):
+class DistinctEvents(DatedSink):
     """Appends each event once, provided that one of its copies arrived within the allowed delay.
 
     The stored table is the memory of what has been seen. A batch is compared only with the stored
@@ -27,30 +27,29 @@ class DistinctEvents(Sink):
     """
 
     name = "live_events"
-    layout = Layout(
-        ("_month", "_batch"),
-        derive="trunc(_date, 'month')",
-        sort_by=("_date",),
-        spread=Spread.AS_IS,
-    )
+    layout = Layout(("_date", "_slot"))
+    table_type = BatchLog
+    date_column = "_date"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        timely = stream.filter(is_dated(self.run_date) & ~arrived_late())
+        timely = stream.filter(~arrived_late())
         return timely.drop("received_at").withColumn("_date", F.col("created").cast("date"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.distinct()
+        fresh, dates = batch.distinct(), distinct_dates(batch, "_date")
         if self.table.exists():
-            stored = read_dates(self.table, "_date", distinct_dates(batch, "_date"))
-            seen = stored.filter(F.col("_batch") < batch_id)
+            seen = self.table.read(dates).filter(F.col("_batch") < batch_id)
             same = (fresh[column].eqNullSafe(seen[column]) for column in batch.columns)
             fresh = fresh.join(seen, reduce(operator.and_, same), "left_anti")
-        self.table.replace_partitions(fresh.withColumn("_batch", F.lit(batch_id)), self.new_run())
+        self.table.add(fresh, batch_id, self.new_run(), dates)
 
 
-class DimensionHistory(Sink):
+class DimensionHistory(DatedSink):
     """Merges snapshots into a versioned dimension, however late and however often they come."""
 
+    table_type = RevisedTable
+    date_column = START
+
     def __init__(
         self,
         spark: SparkSession,
@@ -64,34 +63,28 @@ class DimensionHistory(Sink):
         super().__init__(spark, output_dir, run_date)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.dimension.snapshots(stream, self.run_date)
+        return self.dimension.snapshots(stream, run_date=None)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         merge_snapshots(self.table, self.dimension, batch, self.new_run())
 
 
 class CsvFiles(Sink):
-    """Appends the files of a `landing.scan` stream to a typed table and quarantines bad lines.
+    """Hands the files of a `landing.scan` stream to the intake that batch runs use as well.
 
-    The checkpoint records which files each batch consists of, so none is loaded twice.
+    Every later refresh of the warehouse therefore finds their rows.
     """
 
-    layout = Layout(("_batch",), spread=Spread.AS_IS)
-
-    def __init__(self, spark: SparkSession, output_dir: str, csv_format: CsvFormat):
-        self.name = f"live_{csv_format.name}_loaded"
-        self.format = csv_format
-        super().__init__(spark, output_dir)
-        self.quarantine = Table(
-            spark, output_dir, f"live_{csv_format.name}_quarantine", self.layout
-        )
+    name = "live_files"
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.filter(F.col("feed") == self.format.name)
+    def __init__(self, spark: SparkSession, output_dir: str, run_date: date | None = None):
+        super().__init__(spark, output_dir, run_date)
+        self.intake = Intake(spark, output_dir)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        run = self.new_run()
-        with Scratch(self.spark, "lines") as scratch:
-            parsed = scratch.store(self.format.parse(landing.number_lines(batch, scratch)))
-            for table, pick in ((self.table, accepted_rows), (self.quarantine, rejected_lines)):
-                table.replace_partitions(pick(parsed).withColumn("_batch", F.lit(batch_id)), run)
+        self.intake.take(batch, self.new_run())
+
+    def advance(self, nothing: DataFrame) -> None:
+        """Without a single file there has been no batch. An empty one creates the tables."""
+        if not self.intake.record.exists():
+            self.intake.take(nothing, self.new_run())

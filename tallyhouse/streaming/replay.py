@@ -6,13 +6,17 @@ started afresh for each, so that it has to resume from its checkpoint.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.dates import on_or_before
 from tallyhouse.ingest import landing
+from tallyhouse.ingest.csv_format import CsvFormat
 from tallyhouse.sources.feeds import Feed
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.streaming.loaders import CsvFiles
 from tallyhouse.streaming.sink import Sink
@@ -21,28 +25,42 @@ from tallyhouse.streaming.sink import Sink
 def replay_feed(sink: Sink, feed: Feed, input_dir: str, cuts: Sequence[date]) -> None:
     """Stream a typed feed into `sink`, with a delivery ending on each of the days in `cuts`."""
     spark = sink.spark
-    folder = scratch_folder(spark, "landing")
-    archive = feed.read(spark, input_dir)
-    stream = feed.stream(spark, folder)
+    packed, landed = (Location(spark, scratch_folder(spark, name)) for name in ("packed", "landing"))
+    archive = feed.read(spark, input_dir).withColumn("delivery", _delivery("received_at", cuts))
+    archive.write.mode("append").partitionBy("delivery").parquet(packed.path)
+    stream = feed.stream(spark, landed.path)
     for number in range(len(cuts) + 1):
-        delivery = archive.filter(_delivery_number("received_at", cuts) == number)
-        delivery.write.mode("append").parquet(folder)
-        sink.start(stream).awaitTermination()
+        _land(packed / f"delivery={number}", landed / str(number))
+        sink.run(stream)
 
 
-def replay_files(sink: CsvFiles, lines: DataFrame, cuts: Sequence[date]) -> None:
-    """Stream archived CSV `lines` into `sink` as files, in deliveries as in `replay_feed`."""
+def replay_files(
+    sink: CsvFiles, lines: DataFrame, formats: Sequence[CsvFormat], cuts: Sequence[date]
+) -> None:
+    """Stream archived CSV `lines` into `sink` as files, in deliveries as in `replay_feed`.
+
+    The sink's business day follows the deliveries, and ends where it stood before.
+    """
     spark = sink.spark
-    folder = scratch_folder(spark, "landing")
-    stream = landing.scan(spark, spark.readStream, folder)
-    for number in range(len(cuts) + 1):
-        delivery = lines.filter(_delivery_number("file_date", cuts) == number)
-        landing.export_files(delivery, sink.format, f"{folder}/{sink.format.name}/{number}")
-        sink.start(stream).awaitTermination()
-    if not sink.table.exists():
-        # Without a single file there has been no batch. An empty one creates the tables.
-        sink.write_batch(landing.scan(spark, spark.read, folder), 0)
+    packed, landed = (Location(spark, scratch_folder(spark, name)) for name in ("packed", "landing"))
+    archive = lines.withColumn("delivery", _delivery("file_date", cuts))
+    exports = (
+        partial(landing.export_files, archive, each, (packed / each.name).path, ["delivery"])
+        for each in formats
+    )
+    side_by_side(spark, *exports)
+    stream = landing.scan(spark, spark.readStream, landed.path)
+    for number, day in enumerate([*cuts, sink.run_date]):
+        for each in formats:
+            _land(packed / f"{each.name}/delivery={number}", landed / f"{each.name}/{number}")
+        sink.run_date = day
+        sink.run(stream)
+
+
+def _land(delivery: Location, target: Location) -> None:
+    if delivery.exists():
+        delivery.move_to(target)
 
 
-def _delivery_number(arrival: str, cuts: Sequence[date]) -> Column:
+def _delivery(arrival: str, cuts: Sequence[date]) -> Column:
     return sum(((~on_or_before(arrival, day)).cast("int") for day in cuts), F.lit(0))

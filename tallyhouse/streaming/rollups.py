@@ -9,49 +9,52 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import OPEN_END, hour_start
 from tallyhouse.functions.labels import alert_level
 from tallyhouse.models import dashboard, firm_usage, user_engagement
+from tallyhouse.models.dimensions import FIRM
 from tallyhouse.operators import activity, cleaning
 from tallyhouse.operators.periods import distinct_dates
 from tallyhouse.operators.skew import join_per_key
+from tallyhouse.sources.revisions import RevisedTable
 from tallyhouse.sources.scratch import Scratch
-from tallyhouse.sources.tables import Layout, Table
+from tallyhouse.sources.tables import Layout, Spread, Table
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.sink import Sink, read_dates
+from tallyhouse.streaming.batch_log import BatchLog
+from tallyhouse.streaming.loaders import DimensionHistory
+from tallyhouse.streaming.sink import DatedSink, Sink
 
-BY_MONTH_OF_DATE = Layout(("month",), derive="trunc(date, 'month')", sort_by=("date",))
 
-
-class ExactRollup(Sink):
+class ExactRollup(DatedSink):
     """A rollup with exact distinct counts that can take events of any age.
 
-    Each batch is stored as mergeable summaries, in partitions of its own. The rows that the batch
-    touches are then merged from the summaries of their `period` and upserted. The state thus lies
-    in files, and executors hold nothing that grows with the history.
+    Each batch is stored as mergeable summaries per `grain`, in the folders of the periods that it
+    has events for. The rows that it touches are then merged from those periods' summaries and
+    upserted. The state thus lies in files, and executors hold nothing that grows with the history.
     """
 
     keys: tuple[str, ...]
+    grain: tuple[str, ...]  # The keys, and whatever must be counted distinctly.
     period = "date"
 
     def __init__(self, spark: SparkSession, output_dir: str, run_date: date | None = None):
         super().__init__(spark, output_dir, run_date)
-        layout = Layout(("month", "_batch"), sort_by=(self.period,))
-        self.summaries = Table(spark, output_dir, f"{self.name}_summaries", layout)
+        layout = Layout((self.period, "_slot"))
+        self.summaries = BatchLog(spark, output_dir, f"{self.name}_summaries", layout)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         run = self.new_run()
         with Scratch(self.spark, "batch") as scratch:
-            added = scratch.store(self.summarize(batch)).withColumn("_batch", F.lit(batch_id))
+            added = scratch.store(activity.summarize(batch, *self.grain))
             periods = distinct_dates(added, self.period)
-            self.summaries.replace_partitions(added, run)
-        history = read_dates(self.summaries, self.period, periods)
+            self.summaries.add(added, batch_id, run, periods, self._condense)
+        history = self.summaries.read(periods)
         all_changed = batch_id == 0 or self.keys == (self.period,)
         if not all_changed:
             changed = history.filter(F.col("_batch") == batch_id).select(*self.keys).distinct()
             history = join_per_key(history, changed, self.keys, "left_semi")
         self.table.upsert(self.finish(history, periods), run, self.keys)
 
-    @abstractmethod
-    def summarize(self, batch: DataFrame) -> DataFrame:
-        """Summaries per `month`, `keys` and whatever must be counted distinctly."""
+    def _condense(self, summaries: DataFrame) -> DataFrame:
+        bookkeeping = {name: F.max(name) for name in summaries.columns if name.startswith("_")}
+        return activity.merge(summaries, *self.grain, **bookkeeping)
 
     @abstractmethod
     def finish(self, summaries: DataFrame, periods: list[date]) -> DataFrame:
@@ -62,14 +65,12 @@ class DailyUsage(ExactRollup):
     """Daily platform totals of the events that arrived within the allowed delay."""
 
     name = "live_daily_usage"
-    layout = BY_MONTH_OF_DATE
+    layout = Layout(("date",), spread=Spread.EVENLY)
     keys = ("date",)
+    grain = ("date", "user_id", "firm_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return cleaning.platform_events(stream, self.run_date).filter(~cleaning.arrived_late())
-
-    def summarize(self, batch: DataFrame) -> DataFrame:
-        return activity.summarize(batch, "month", "date", "user_id", "firm_id")
+        return cleaning.platform_events(stream, run_date=None).filter(~cleaning.arrived_late())
 
     def finish(self, summaries: DataFrame, periods: list[date]) -> DataFrame:
         days = activity.merge(
@@ -86,14 +87,14 @@ class PowerScores(ExactRollup):
 
     name = "live_power_scores"
     layout = Layout(("month",), sort_by=("user_id",))
+    table_type = RevisedTable
     keys = ("user_id", "month")
+    grain = (*keys, "other_type")
     period = "month"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return cleaning.user_events(stream, self.run_date)
-
-    def summarize(self, batch: DataFrame) -> DataFrame:
-        return activity.summarize(batch, *self.keys, activity.other_type())
+        events = cleaning.user_events(stream, run_date=None)
+        return events.withColumn("other_type", activity.other_type())
 
     def finish(self, summaries: DataFrame, periods: list[date]) -> DataFrame:
         by_type = activity.merge(summaries, *self.keys, "other_type")
@@ -103,26 +104,31 @@ class PowerScores(ExactRollup):
 
 
 class FirmUsage(ExactRollup):
-    """The firm usage model. Each batch uses the warehouse's firm dimension as it then is."""
+    """The firm usage model. Each batch uses the stored and streamed firm snapshots so far."""
 
     name = "live_firm_usage"
-    layout = BY_MONTH_OF_DATE
+    layout = Layout(("date",), sort_by=("firm_id",))
     keys = firm_usage.KEY
+    grain = (*keys, "user_id")
 
     def __init__(self, spark: SparkSession, output_dir: str, run_date: date | None = None):
         super().__init__(spark, output_dir, run_date)
         self.dim_firm = Warehouse(spark, output_dir).dim_firm
+        self.live_dim_firm = DimensionHistory(spark, output_dir, FIRM).table
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return cleaning.firm_events(stream, self.run_date)
-
-    def summarize(self, batch: DataFrame) -> DataFrame:
-        return activity.summarize(batch, "month", *self.keys, "user_id")
+        return cleaning.firm_events(stream, run_date=None)
 
     def finish(self, summaries: DataFrame, periods: list[date]) -> DataFrame:
         days = firm_usage.merge_users(activity.merge(summaries, *self.keys, "user_id"))
         since, through = min(periods, default=OPEN_END), max(periods, default=OPEN_END)
-        return firm_usage.describe(days, self.dim_firm.read(), through, since)
+        return firm_usage.describe(days, self._versions(), through, since)
+
+    def _versions(self) -> DataFrame:
+        if not self.live_dim_firm.exists():
+            return self.dim_firm.read()
+        live = self.live_dim_firm.read()
+        return FIRM.versions(live.union(self.dim_firm.read())) if self.dim_firm.exists() else live
 
 
 class HourlyQuality(Sink):
@@ -136,6 +142,10 @@ class HourlyQuality(Sink):
     layout = Layout(("_month",), derive="trunc(date(hour_start), 'month')", sort_by=("hour_start",))
     output_mode = "update"
 
+    def __init__(self, spark: SparkSession, output_dir: str, run_date: date | None = None):
+        super().__init__(spark, output_dir, run_date)
+        self.table = Table(spark, output_dir, self.name, self.layout)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         hours = stream.groupBy(hour_start("received_at").alias("hour_start")).agg(
             F.count("*").alias("records"),

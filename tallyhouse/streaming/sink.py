@@ -1,62 +1,161 @@
-"""What all streaming jobs share: a stored table, a checkpoint and a repeatable batch step."""
+"""What all streaming jobs share: a checkpoint, a repeatable batch step and a business day."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from datetime import date
+from dataclasses import asdict, dataclass, replace
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.dates import is_one_of
+from tallyhouse.concurrency import side_by_side
+from tallyhouse.sources.files import Location
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.tables import Layout, Table
+from tallyhouse.streaming.batch_log import BatchLog
+
+# How often a running stream looks whether a new day has begun.
+TICK_SECONDS = 60
 
 
 class Sink(ABC):
-    """Maintains the table `name` in `output_dir` from a stream.
+    """Maintains tables in `output_dir` from a stream.
 
     After a failure Spark hands the unfinished batch over again, under the same number, so
-    `write_batch` must give the same table when repeated. No sink sets an event-time watermark:
+    `write_batch` must give the same tables when repeated. No sink sets an event-time watermark:
     one client with a wrong clock would advance it by years and have all later events dropped.
 
-    Rows dated after `run_date` are ignored. Leave it None for a stream that keeps running.
+    The business day is `run_date`, or without one the current day in UTC.
     """
 
     name: str
-    layout: Layout
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output_dir: str, run_date: date | None = None):
         self.spark = spark
         self.output_dir = output_dir
         self.run_date = run_date
-        self.table = Table(spark, output_dir, self.name, self.layout)
+        self._writing = threading.Lock()
+
+    def run(self, stream: DataFrame, interval: str | None = None) -> None:
+        """`start` the job and wait for its end. A new day takes effect even if nothing arrives."""
+        query, ended = self.start(stream, interval), False
+        nothing = self.spark.createDataFrame([], self.prepare(stream).schema).limit(0)
+        try:
+            while not ended:
+                ended = query.awaitTermination(TICK_SECONDS)
+                with self._writing:
+                    self.advance(nothing)
+        finally:
+            query.stop()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`, or without one, work off what has arrived and stop."""
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            with self._writing:
+                self.take(batch, batch_id)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(self.write_batch)
+            .writeStream.foreachBatch(take)
             .outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/_checkpoints/{self.name}")
             .trigger(**trigger)
             .start()
         )
 
+    def today(self) -> date:
+        return self.run_date or datetime.now(timezone.utc).date()
+
     def new_run(self) -> Run:
-        return Run(self.run_date or date.today())
+        return Run(self.today())
 
-    @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that is expressed on the stream itself."""
+        return stream
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Receive a batch from Spark."""
+        self.write_batch(batch, batch_id)
+
+    def advance(self, nothing: DataFrame) -> None:
+        """Apply what has come due since the last batch. `nothing` is a batch without rows."""
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of prepared rows to the stored tables."""
 
 
-def read_dates(table: Table, column: str, dates: Sequence[date]) -> DataFrame:
-    """The rows of `dates` in a table that is partitioned by month and sorted by `column`."""
-    months = {day.replace(day=1) for day in dates}
-    return table.read(months).filter(is_one_of(column, dates))
+@dataclass(frozen=True)
+class _Step:
+    """One call of `write_batch`: for a batch from Spark, or only for the rows of a new day.
+
+    It is recorded beforehand, so that a repeat releases the same days whenever it happens.
+    """
+
+    number: int = -1
+    last_batch_id: int = -1
+    has_batch: bool = False
+    since: str = str(date.min)
+    through: str = str(date.min)
+    done: bool = True
+
+    def successor(self, today: date, batch_id: int | None = None) -> "_Step":
+        has_batch = batch_id is not None
+        last_batch_id = batch_id if has_batch else self.last_batch_id
+        through = max(self.through, str(today))
+        return _Step(self.number + 1, last_batch_id, has_batch, self.through, through, False)
+
+
+class DatedSink(Sink):
+    """Maintains the table `name`. Rows dated in the future wait in `<name>_held` for their day."""
+
+    layout: Layout
+    table_type = Table
+    date_column = "date"
+
+    def __init__(self, spark: SparkSession, output_dir: str, run_date: date | None = None):
+        super().__init__(spark, output_dir, run_date)
+        self.table = self.table_type(spark, output_dir, self.name, self.layout)
+        self.held = BatchLog(spark, output_dir, f"{self.name}_held", Layout(("_slot",)))
+        self._progress = Location(spark, f"{output_dir}/_checkpoints/{self.name}.json")
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        last = self._last_step(batch.limit(0))
+        if last.last_batch_id != batch_id:
+            self._apply(last.successor(self.today(), batch_id), batch)
+        elif not last.done:
+            self._apply(last, batch)
+
+    def advance(self, nothing: DataFrame) -> None:
+        last = self._last_step(nothing)
+        if last.done and last.through < str(self.today()):
+            self._apply(last.successor(self.today()), nothing)
+
+    def _last_step(self, nothing: DataFrame) -> _Step:
+        """An unfinished step without a batch is finished first, since Spark will not repeat it."""
+        last = _Step(**(self._progress.read_json() or {}))
+        return last if last.done or last.has_batch else self._apply(last, nothing)
+
+    def _apply(self, step: _Step, batch: DataFrame) -> _Step:
+        self._progress.write_json(asdict(step))
+        day, run = F.col(self.date_column), self.new_run()
+        was_waiting = day > F.lit(step.since).cast("date")
+        is_due = day <= F.lit(step.through).cast("date")
+
+        def hold() -> None:
+            future = batch.filter(~is_due)
+            self.held.add(future, step.number, run, condense=lambda rows: rows.filter(was_waiting))
+
+        if step.since < step.through and self.held.exists():
+            hold()
+            released = self.held.read().filter(was_waiting & is_due).select(batch.columns)
+            self.write_batch(batch.filter(is_due).union(released), step.number)
+        else:
+            side_by_side(self.spark, hold, lambda: self.write_batch(batch.filter(is_due), step.number))
+        finished = replace(step, done=True)
+        self._progress.write_json(asdict(finished))
+        return finished

@@ -2,6 +2,7 @@
 
 from tallyhouse.ingest.sql import EVENT_CSV_LOAD
 from tallyhouse.models.sql import DAY_TOTALS, MODELS
+from tallyhouse.plans.sql import CAUGHT_UP_MODELS
 
 _IN_TIME = "received_at <= created + INTERVAL 24 HOUR"
 
@@ -45,3 +46,10 @@ SELECT file_date, count(*) FILTER (accepted) AS accepted_lines,
     max(created) AS latest_created
 FROM ({EVENT_CSV_LOAD}) GROUP BY ALL
 """
+
+STREAM_WAREHOUSE_REFRESH = f"""{CAUGHT_UP_MODELS}
+SELECT date, total_events, unique_users, unique_firms, total_documents, power_users,
+    avg_power_score, new_users_cohort, returning_users_cohort, active_firms, total_firm_queries,
+    avg_firm_adoption_rate
+FROM platform_dashboard
+"""

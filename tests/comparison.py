@@ -1,13 +1,15 @@
 """Looking at results, and comparing them with what DuckDB computes from the same files."""
 
-from contextlib import redirect_stdout
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.feeds import INPUTS
 
@@ -31,6 +33,27 @@ def physical_plan(rows: DataFrame) -> str:
     return plan.getvalue()
 
 
+@contextmanager
+def scanned_rows(spark: SparkSession, column: str) -> Iterator[list[int]]:
+    """After the block, the list holds the row metric of each non-empty file scan of `column`."""
+    history, rows = spark._jsparkSession.sharedState().statusStore(), []
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in as_java(history.executionsList())}
+
+    earlier = executions()
+    yield rows
+    for execution in executions() - earlier:
+        totals = dict(re.findall(r"(\d+) -> ([\d,]+)", history.executionMetrics(execution).toString()))
+        for node in as_java(history.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan parquet") and re.search(rf"\b{column}#", node.desc()):
+                metrics = {metric.name(): metric.accumulatorId() for metric in as_java(node.metrics())}
+                total = totals.get(str(metrics["number of output rows"]), "0")
+                rows.extend(filter(None, [int(total.replace(",", ""))]))
+
+
 def data_files(folder: str) -> set[str]:
     """The Parquet files of a table. Their names are new after every write."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}

@@ -2,10 +2,13 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from tallyhouse.cli import main
+from tallyhouse.sources.feeds import EVENTS, FIRMS, USERS
 from tallyhouse.sources.warehouse import Warehouse
 from tests.comparison import data_files, values
-from tests.feeds import day, event, write_feeds
+from tests.feeds import as_table, day, event, firm_snapshot, user_snapshot, write_feeds
 
 
 def test_catch_up_builds_a_warehouse_from_files_alone(spark, empty_feeds, tmp_path, capsys):
@@ -29,11 +32,58 @@ def test_catch_up_builds_a_warehouse_from_files_alone(spark, empty_feeds, tmp_pa
     assert data_files(f"{output}/platform_dashboard") == files
 
 
-def test_stream_loads_the_files_that_have_landed(spark, tmp_path):
+def test_strict_passes_clean_data_with_a_signup_and_a_promotion_in_mid_month(spark, tmp_path):
+    feeds = write_feeds(
+        tmp_path / "feeds",
+        usage_events=[event("2024-03-11"), event("2024-03-21")],
+        user_feed=[user_snapshot("2024-03-10", "Trainee"), user_snapshot("2024-03-20", "Counsel")],
+        firm_feed=[firm_snapshot("2024-01-01", 10)],
+    )
+    places = ["--input", feeds, "--output", f"{tmp_path}/warehouse"]
+    assert main(["full-refresh", *places, "--run-date", "2024-03-25", "--strict"]) == 0
+
+
+def test_streamed_files_reach_the_next_refresh_and_unknown_ones_are_reported(
+    spark, empty_feeds, tmp_path, capsys
+):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "users.csv").write_text("ID,TITLE,CREATED\n1,Partner,2024-01-01\n")
-    main(["stream", "csv-users", "--landing", f"{tmp_path}/inbox", "--output", str(tmp_path)])
-    assert values(spark.read.parquet(f"{tmp_path}/live_users_loaded"), "title") == [("Partner",)]
+    (tmp_path / "inbox" / "events.csv").write_text(
+        "USER_ID,FIRM_ID,EVENT_TYPE,NUM_DOCS,FEEDBACK_SCORE,CREATED\n1,10,,,,2024-03-01 09:00:00\n"
+    )
+    (tmp_path / "inbox" / "export.csv").write_text("A,B\n")
+    output = ["--output", f"{tmp_path}/warehouse"]
+    main(["stream", "csv-files", "--landing", f"{tmp_path}/inbox", *output])
+    assert "unrecognised" in capsys.readouterr().out
+    main(["full-refresh", "--input", empty_feeds, *output, "--run-date", "2024-03-01"])
+    engagement = Warehouse(spark, output[1]).user_engagement.read()
+    assert values(engagement, "user_role", "total_queries") == [("Partner", 1)]
+
+
+def test_a_stream_holds_future_rows_until_their_day(spark, tmp_path):
+    roles = {"2024-01-01": "Trainee", "2099-01-01": "Counsel", "2099-01-02": "Partner"}
+    snapshots = [user_snapshot(*role, received="2024-01-01") for role in roles.items()]
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(as_table(USERS.schema, snapshots), tmp_path / "inbox" / "users")
+
+    def current_role(*options):
+        output = ["--output", str(tmp_path)]
+        main(["stream", "dim-user", "--landing", f"{tmp_path}/inbox", *output, *options])
+        main(["fold", *output])
+        return values(spark.read.parquet(f"{tmp_path}/live_dim_user").filter("is_current"), "user_role")
+
+    assert current_role() == [("Trainee",)]
+    assert current_role("--run-date", "2099-01-01") == [("Counsel",)]
+    assert current_role("--run-date", "2099-01-02") == [("Partner",)]
+
+
+def test_live_firm_usage_sees_streamed_snapshots(spark, tmp_path):
+    streams = {"dim-firm": (FIRMS, firm_snapshot("2024-01-01", 4)), "firm-usage": (EVENTS, event("2024-01-02"))}
+    for name, (feed, row) in streams.items():
+        (tmp_path / name).mkdir()
+        pq.write_table(as_table(feed.schema, [row]), tmp_path / name / "rows")
+        main(["stream", name, "--landing", f"{tmp_path}/{name}", "--output", str(tmp_path)])
+    assert values(spark.read.parquet(f"{tmp_path}/live_firm_usage"), "firm_size") == [(4,)]
 
 
 def test_job_takes_a_run_date_and_saves_its_result(spark, tmp_path):

@@ -6,11 +6,12 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.models.dashboard import TIER_COUNTS
 from tallyhouse.models.dimensions import USER
 from tallyhouse.models.usage import DAILY_GRAIN
 from tallyhouse.models.views import Views
 from tallyhouse.operators import activity
-from tallyhouse.plans import refresh
+from tallyhouse.plans import refresh, totals
 from tallyhouse.plans.dimensions import LatestPlan
 from tallyhouse.plans.inputs import Inputs
 from tallyhouse.plans.table_plan import Mode
@@ -140,6 +141,54 @@ def test_lookback_picks_up_events_just_behind_the_watermark(spark, feeds, folder
     assert warehouse.platform_dashboard.read([day("2024-09-30")]).first().total_events == 2
 
 
+def test_a_lookback_across_a_month_end_keeps_the_tables_in_agreement(spark, tmp_path):
+    events = [event("2024-09-30"), event("2024-10-01"), event("2024-09-30", 2, received="2024-10-02")]
+    feeds = write_feeds(tmp_path / "feeds", usage_events=[event("2024-08-01"), *events])
+    for run_date in (day("2024-10-01"), FIRST_DAY):
+        warehouse = refresh.daily_run(
+            spark, feeds, str(tmp_path), run_date, as_received=True, lookback_days=1, test=False
+        )
+    tiers = warehouse.platform_dashboard.read().selectExpr("unique_users", "+".join(TIER_COUNTS))
+    assert sorted(map(tuple, tiers.collect())) == [(1, 1), (1, 1), (2, 2)]
+    shown = ("month", "written_on", "user_events", "firm_events", "dashboard_events")
+    assert [row[1:] for row in values(totals.per_month(warehouse), *shown)] == [
+        (day("2024-10-01"), 1, 1, 1),
+        (FIRST_DAY, 2, 2, 2),
+        (FIRST_DAY, 1, 1, 1),
+    ]
+
+
+def test_a_backfill_redoes_its_range_and_does_not_move_the_watermark(
+    spark, feeds, folder, first_build
+):
+    run_date, span = day("2024-11-05"), (day("2024-09-20"), day("2024-09-30"))
+    warehouse = refresh.backfill(spark, feeds, folder, run_date, *span, test=False)
+    assert rewritten(warehouse, first_build, "user_engagement") == ["2024-09-01"]
+    for name in ("firm_usage", "platform_dashboard"):
+        assert rewritten(warehouse, first_build, name) == ["2024-09-30"]
+    assert warehouse.platform_dashboard.read([span[1]]).first().total_events == 2
+
+    refresh.daily_run(spark, feeds, folder, run_date, test=False)
+    october = warehouse.user_engagement.read([day("2024-10-01")])
+    assert values(october, "_data_status") == [("historical_month",)] * 3
+    with pytest.raises(ValueError, match="cannot backfill"):
+        refresh.backfill(spark, feeds, folder, run_date, *reversed(span))
+
+
+def test_a_catch_up_leaves_the_dashboard_days_of_other_users_untouched(spark, tmp_path):
+    events = [event("2024-07-01"), *(event(d, 2, 11) for d in ("2024-07-15", "2024-10-05"))]
+    feeds, output = write_feeds(tmp_path / "feeds", usage_events=events), str(tmp_path / "warehouse")
+    before = refresh.full_refresh(spark, feeds, output, SECOND_DAY, test=False)
+    before = Warehouse(spark, str(shutil.copytree(before.root, tmp_path / "before")))
+    late = delivered_file("events", "2024-11-01", ["1,10,VAULT,1,5,2024-07-31 10:00:00"])
+    lines = frame(spark, FEED_LINES.schema, late)
+
+    warehouse = refresh.catch_up(spark, feeds, output, day("2024-11-01"), lines, test=False)
+
+    assert rewritten(warehouse, before, "platform_dashboard") == ["2024-07-01", "2024-07-31"]
+    assert set(values(warehouse.user_engagement.read(), "_data_status")) == {("historical_month",)}
+
+
 def test_daily_run_rebuilds_only_a_missing_table(spark, feeds, folder, first_build):
     Path(folder, "firm_usage", "_completed.json").unlink()
     warehouse = refresh.daily_run(spark, feeds, folder, SECOND_DAY, test=False)

@@ -2,6 +2,7 @@
 
 import random
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,12 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.defaults import RUN_DATE
 from tallyhouse.ingest import landing
-from tallyhouse.ingest.csv_format import USER_FILES
+from tallyhouse.ingest.csv_format import EVENT_FILES, FIRM_FILES
 from tallyhouse.models.dimensions import USER
 from tallyhouse.models.views import Views
 from tallyhouse.quality import checks, suites
 from tallyhouse.sources.feeds import EVENTS, USERS
-from tallyhouse.streaming import loaders, rollups, sql
+from tallyhouse.streaming import batch_log, loaders, rollups, sql
+from tallyhouse.streaming.warehouse import LiveWarehouse
 from tests.comparison import assert_same_rows, data_files, run_sql, values
 from tests.feeds import as_table, day, event
 
@@ -82,13 +84,13 @@ def test_a_batch_rewrites_only_the_rows_and_months_it_touches(spark, tmp_path, i
         sink.start(EVENTS.stream(spark, str(inbox))).awaitTermination()
         return sink.table.completion().run.run_id
 
-    first = deliver("a", event("2024-01-05"), event("2024-01-05", user=2), event("2099-02-05"))
-    untouched = data_files(f"{sink.table.path}/month=2099-02-01")
+    first = deliver("a", event("2024-01-05"), event("2024-01-05", user=2), event("2024-02-05"))
+    untouched = data_files(f"{sink.table.path}/month=2024-02-01")
     second = deliver("b", event("2024-01-06"))
 
     january = sink.table.read([day("2024-01-01")])
     assert values(january, "user_id", "active_days", "_run_id") == [(1, 2, second), (2, 1, first)]
-    assert untouched and data_files(f"{sink.table.path}/month=2099-02-01") == untouched
+    assert untouched and data_files(f"{sink.table.path}/month=2024-02-01") == untouched
 
 
 def test_a_running_stream_withdraws_an_alert_that_later_rows_undo(spark, tmp_path, inbox):
@@ -109,7 +111,7 @@ def test_a_running_stream_withdraws_an_alert_that_later_rows_undo(spark, tmp_pat
 
 
 def test_no_file_is_loaded_twice_after_a_crash(spark, tmp_path, inbox, monkeypatch):
-    sink = loaders.CsvFiles(spark, str(tmp_path), USER_FILES)
+    sink = loaders.CsvFiles(spark, str(tmp_path))
     stream = landing.scan(spark, spark.readStream, str(inbox))
     # The line "oops" is made up for the test.
     (inbox / "users_2024-10-24.csv").write_text("ID,TITLE,CREATED\n1,Partner,2024-10-24\noops\n")
@@ -117,5 +119,70 @@ def test_no_file_is_loaded_twice_after_a_crash(spark, tmp_path, inbox, monkeypat
     (inbox / "users_2024-10-25.csv").write_text("ID,TITLE,CREATED\n2,Counsel,2024-10-25\n")
     (inbox / "firms_2024-10-25.csv").write_text("ID,CREATED,FIRM_SIZE,ARR_IN_THOUSANDS\n3,,,\n")
     sink.start(stream).awaitTermination()
-    assert values(sink.table.read(), "id", "_batch") == [(1, 0), (2, 1)]
-    assert values(sink.quarantine.read(), "line_no", "line_text") == [(3, "oops")]
+    users, firms = (sink.intake.deliveries[feed] for feed in ("users", "firms"))
+    assert values(users.accepted(), "id", "_load") == [(1, 1), (2, 2)]
+    assert values(users.rejected(), "line_no", "line_text") == [(3, "oops")]
+    assert values(firms.accepted(), "id") == [(3,)]
+
+
+@pytest.mark.parametrize("make_sink", [rollups.DailyUsage, loaders.DistinctEvents])
+def test_many_small_batches_leave_few_files_and_a_late_row_rewrites_only_its_date(
+    spark, tmp_path, inbox, monkeypatch, make_sink
+):
+    monkeypatch.setattr(batch_log, "SLOTS", 2)
+    output = str(tmp_path / "tables")
+    sink, stream = make_sink(spark, output, RUN_DATE), EVENTS.stream(spark, str(inbox))
+    for user in range(5):
+        events = [event(created, user) for created in ("2024-01-05", "2024-01-06", "2024-12-24")]
+        pq.write_table(as_table(EVENTS.schema, events), inbox / str(user))
+        if user == 3:
+            crash_after_writing(sink, stream, monkeypatch)
+        sink.run(stream)
+    files = data_files(output)
+    # Two slots and at most one result for either day, and two slots of rows that wait.
+    assert len(files) <= 8
+
+    pq.write_table(as_table(EVENTS.schema, [event("2024-01-05", user=5)]), inbox / "late")
+    sink.run(stream)
+    changed = {Path(name).parts[1] for name in data_files(output) ^ files if "_held" not in name}
+    assert {folder.partition("=")[2] for folder in changed} == {"2024-01-05"}
+
+    sink.run_date = day("2024-12-24")
+    sink.run(stream)
+    stored = sink.table.read()
+    users = stored.groupBy("_date").count() if "_date" in stored.columns else stored["date", "unique_users"]
+    assert [count for _, count in values(users)] == [6, 5, 5]
+
+
+def test_rows_released_by_a_step_that_fails_are_applied_once(spark, tmp_path, inbox, monkeypatch):
+    sink = rollups.PowerScores(spark, str(tmp_path), day("2024-01-05"))
+    stream = EVENTS.stream(spark, str(inbox))
+    pq.write_table(as_table(EVENTS.schema, [event("2024-01-05"), event("2024-01-06")]), inbox / "a")
+    sink.run(stream)
+    assert values(sink.table.read(), "total_queries") == [(1,)]
+
+    sink.run_date = day("2024-01-06")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(sink.table, "upsert", None)
+        sink.run(stream)
+    pq.write_table(as_table(EVENTS.schema, [event("2024-01-06")]), inbox / "b")
+    sink.run(stream)
+    assert values(sink.table.read(), "total_queries", "active_days") == [(3, 2)]
+
+
+def test_the_warehouse_follows_landing_files_and_the_calendar(
+    spark, empty_feeds, tmp_path, inbox, monkeypatch
+):
+    sink = LiveWarehouse(spark, empty_feeds, str(tmp_path / "warehouse"), day("2024-03-01"))
+    stream = landing.scan(spark, spark.readStream, str(inbox))
+    rows = "".join(f"1,10,VAULT,3,4,2024-03-0{n} 09:00:00\n" for n in (1, 2))
+    (inbox / "events.csv").write_text(f"{EVENT_FILES.header}\n{rows}")
+    crash_after_writing(sink, stream, monkeypatch)
+    (inbox / "firms.csv").write_text(f"{FIRM_FILES.header}\n10,2024-01-01,4,100\n")
+    sink.run(stream)
+    shown = ("date", "total_queries", "firm_size")
+    assert values(sink.warehouse.firm_usage.read(), *shown) == [(day("2024-03-01"), 1, 4)]
+
+    sink.run_date = day("2024-03-02")
+    sink.run(stream)
+    assert values(sink.warehouse.platform_dashboard.read(), "total_events") == [(1,), (1,)]
