@@ -12,7 +12,7 @@ T = TypeVar("T")
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Return the results of `steps`. If one fails, the others finish before its error is raised."""
-    inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheriting(step)) for step in steps]
+        # Each call copies the thread's Spark properties. Steps must not share one copy.
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
