@@ -56,10 +56,10 @@ def find_copies(
 ) -> DataFrame:
     """The best alignment of each document with each item `(item_id, text)` that it copies.
 
-    Returns the document's `key`, `item_id`, `score`, `similarity` (1 for a whole verbatim copy), and
-    the document's words `start_word` up to `end_word`, counted from 0. Texts and items with fewer
-    than `seed_words` words match nothing, null ones included. Repeated rows count once, and null
-    ids are reported as such. Of equally good alignments, the earliest one found is reported.
+    Returns the document's `key`, `item_id`, `score`, `similarity` (1 for a whole verbatim copy),
+    and the document's words `start_word` up to `end_word`, counted from 0. Texts and items with
+    fewer than `seed_words` words match nothing, null ones included. Repeated rows count once, and
+    null ids are reported as such. Of equally good alignments, the earliest one found is reported.
     """
     spark = documents.sparkSession
     ship_library(spark)

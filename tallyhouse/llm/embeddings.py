@@ -72,7 +72,8 @@ def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> Nea
     """
     spark = embeddings.sparkSession
     ship_library(spark)
-    usable = F.when(F.col("vec_id").isNotNull() & _is_usable(F.col("embedding")), F.col("embedding"))
+    vector = F.col("embedding")
+    usable = F.when(F.col("vec_id").isNotNull() & _is_usable(vector), vector)
     with Scratch(spark, "descent") as scratch:
         rows = scratch.store(embeddings.groupBy("vec_id").agg(F.max(usable).alias("vector")))
         nodes = scratch.store(
@@ -91,7 +92,7 @@ def _is_usable(vector: Column) -> Column:
 
 
 def _descend(nodes: DataFrame, settings: Descent, scratch: Scratch) -> tuple[DataFrame, float]:
-    """Refine the graph `(node, other, cosine, round)`; return its links and their audited recall."""
+    """Refine the graph `(node, other, cosine, round)`; return its links and the audited recall."""
     is_link = F.col("cosine") >= settings.threshold
     truth = scratch.store(_exact_link_counts(nodes, settings))
     openings = nodes.withColumn("bar", F.lit(-2.0))
@@ -150,7 +151,7 @@ def _leaves(openings: DataFrame, settings: Descent, number: int) -> DataFrame:
 
     leaf = F.floor(F.monotonically_increasing_id() % (1 << 33) / settings.leaf_size)
     return (
-        openings.select("node", "vector", "bar", F.posexplode(paths("vector")).alias("tree", "path"))
+        openings.select("*", F.posexplode(paths("vector")).alias("tree", "path"))
         .repartitionByRange("tree", "path", "node")
         .sortWithinPartitions("tree", "path", "node")
         .select(leaf.alias("group"), "node", "vector", "bar")
@@ -196,7 +197,7 @@ def _compare(settings: Descent, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     """Offer each member of a group its links there, and its nearest others that beat its bar."""
     for batch in whole_groups(batches, "group"):
         for rows, matrix in _by_length(batch["vector"]):
-            groups, nodes, bars = (batch[name].to_numpy()[rows] for name in ("group", "node", "bar"))
+            groups, nodes, bars = (batch[key].to_numpy()[rows] for key in ("group", "node", "bar"))
             for members in _equally_large(groups):
                 ids, cosines = nodes[members], _cosines(matrix[members], matrix[members])
                 cosines[ids[:, :, None] == ids[:, None, :]] = -np.inf
@@ -276,7 +277,8 @@ def _summarize(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame
         .groupBy(F.col("a").alias("node"))
         .agg(F.sum("copies").alias("reached"))
     )
-    described = nodes.join(reached, "node", "left").join(connected_components(links), "node", "left")
+    components = connected_components(links)
+    described = nodes.join(reached, "node", "left").join(components, "node", "left")
     representative = F.coalesce("node", "vec_id")
     component = F.coalesce("component", representative)
     return (

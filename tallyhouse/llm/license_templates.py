@@ -55,9 +55,12 @@ TEMPLATES = (
     Template(
         "mit",
         "[Permission is hereby granted], [free of charge], to any person obtaining a copy of this"
-        " software and [associated documentation] files, to deal in the Software without restriction",
+        " software and [associated documentation] files, to deal in the Software without"
+        " restriction",
     ),
     Template("mpl-2", "subject to the terms of the [Mozilla Public License], v. [2.0]"),
     Template("mpl-2", "[Mozilla Public License Version 2]"),
-    Template("unlicense", "This is [free and unencumbered software] released into the [public domain]"),
+    Template(
+        "unlicense", "This is [free and unencumbered software] released into the [public domain]"
+    ),
 )

@@ -66,7 +66,7 @@ def _words(wording: str) -> list[str]:
 
 
 def _text_words() -> Column:
-    """The Kelvin sign is the one character beyond ASCII that would turn into an ASCII word's letter."""
+    """The Kelvin sign is set aside, since its lower case would be an ASCII letter."""
     text = F.replace(text_or_empty(), F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}"))
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 

@@ -149,7 +149,8 @@ def _with_size_before(rows: DataFrame, order: list[Column | str], scratch: Scrat
     Rows are cut into ranges and summed within each. Only the ranges' totals, one for each shuffle
     partition, meet in one task. The ranges are stored because their bounds come from a sample.
     """
-    ranged = scratch.store(rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
+    ranged = scratch.store(ranged)
     totals = ranged.groupBy("part").agg(F.sum("size").alias("size"))
     earlier_parts = F.sum("size").over(Window.orderBy("part")) - F.col("size")
     offsets = totals.select("part", earlier_parts.alias("before"))

@@ -59,7 +59,7 @@ def fit(
         scores[:, :, 1] += np.bincount(rows, weights[columns], len(blocks))[:, None]
         excess = pair_marginals(scores, lengths) - observed
         per_feature = np.bincount(columns, excess[:, :, 1].sum(axis=1)[rows], len(names))
-        per_relation = np.array([excess[relations == each].sum(axis=0) for each in range(RELATIONS)])
+        per_relation = np.array([excess[relations == n].sum(axis=0) for n in range(RELATIONS)])
         optimizer.step(
             units * (per_feature + penalty * weights), per_relation + penalty * transitions
         )

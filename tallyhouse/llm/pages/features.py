@@ -73,7 +73,7 @@ def _relation(first: Element, second: Element) -> int:
 
 @lru_cache(maxsize=4096)
 def _purposes(tag: str, names: str) -> frozenset[str]:
-    """An element named for the article and for something else, like `post-comments`, is the latter."""
+    """Any other purpose overrides that of the article, as in `post-comments`."""
     words = [tag, *map(str.lower, _NAME_PART.findall(names))]
     found = frozenset(_PURPOSE_OF[word] for word in words if word in _PURPOSE_OF)
     return frozenset() if tag in ("html", "body") else found - {"article"} or found

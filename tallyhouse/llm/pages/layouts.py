@@ -51,7 +51,8 @@ class _Site:
             return self._random.choice(["", "<body>"]) + bare, self._text()
         centre = self._article() + self._some(self._share, self._teasers, self._comments)
         if self._chance(0.5):
-            centre = self._tag("main", centre) if self._chance(self._tag_rate) else self._div(centre)
+            is_semantic = self._chance(self._tag_rate)
+            centre = self._tag("main", centre) if is_semantic else self._div(centre)
         columns = [centre, self._some(self._sidebar)]
         self._random.shuffle(columns)
         middle = self._random.choice(
@@ -92,7 +93,7 @@ class _Site:
         return "".join(pieces)
 
     def _extra(self) -> str:
-        """Something other than a paragraph within the article, which may or may not belong to it."""
+        """Something other than a paragraph in the article, which may or may not belong to it."""
         kind = self._random.choice("h2 h3 pre blockquote figure ul ol dl table inset inset".split())
         if kind == "inset":
             return self._random.choice([self._advert, self._share, self._form, self._teasers])()
@@ -163,7 +164,9 @@ class _Site:
 
     def _links(self, most_words: int) -> str:
         links = [self._link(most_words) for _ in range(self._random.randint(2, 5))]
-        return self._tag("ul", "<li>".join(["", *links])) if self._chance(0.6) else " | ".join(links)
+        if self._chance(0.6):
+            return self._tag("ul", "<li>".join(["", *links]))
+        return " | ".join(links)
 
     def _link(self, most_words: int = 3) -> str:
         return self._tag("a href=/page", self._phrase(1, most_words))
@@ -173,7 +176,8 @@ class _Site:
             return self._tag(_SEMANTIC_TAGS[purpose], content)
         if self._chance(self._name_rate):
             tag = "section" if self._chance(self._tag_rate / 3) else "div"
-            return self._tag(f"{tag} class={self._random.choice(PURPOSES[purpose].split())}", content)
+            name = self._random.choice(PURPOSES[purpose].split())
+            return self._tag(f"{tag} class={name}", content)
         return self._div(content)
 
     def _div(self, content: str) -> str:

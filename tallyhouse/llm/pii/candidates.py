@@ -74,7 +74,8 @@ GENERATORS = (
     Generator(
         "phone",
         _DIGIT,
-        r"(?:\+[0-9]{1,3} ?|(?<![0-9]))(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
+        r"(?:\+[0-9]{1,3} ?|(?<![0-9]))(?:\([0-9]{3}\) ?|[0-9]{3}[ .-]?)"
+        r"[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
     ),
     Generator("phone", _DIGIT, r"(?<![0-9])0[0-9]{1,4}(?:[ ./-][0-9]{2,8}){1,4}(?![0-9])", 10),
     Generator("ssn", _DIGIT, r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
@@ -89,7 +90,9 @@ GENERATORS = (
     ),
     Generator("address", _DIGIT, rf"(?<![0-9])[0-9]{{1,5}} (?:{_PROPER} ){{1,3}}(?:{_WAY})\b"),
     Generator(
-        "name", "", rf"(?=\p{{Lu}})(?!(?:Mr|Mrs|Ms|Dr|Prof|Dear|Patient) ){_PROPER}(?: {_PROPER}){{1,2}}"
+        "name",
+        "",
+        rf"(?=\p{{Lu}})(?!(?:Mr|Mrs|Ms|Dr|Prof|Dear|Patient) ){_PROPER}(?: {_PROPER}){{1,2}}",
     ),
 )
 

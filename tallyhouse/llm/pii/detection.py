@@ -44,7 +44,9 @@ def train(
     )
     rows = (
         examples.select(
-            F.xxhash64("text").alias("lot"), "spans", F.explode(propose(text_or_empty())).alias("span")
+            F.xxhash64("text").alias("lot"),
+            "spans",
+            F.explode(propose(text_or_empty())).alias("span"),
         )
         .select("lot", "span.kind", "span.features", is_listed.eqNullSafe(True).alias("label"))
         .orderBy("lot", "features", "label")
@@ -128,7 +130,8 @@ def _without(spans: Column, characters: Column, covered: Column) -> Column:
 
     def replaced(span: Column, at: Column) -> Column:
         mark = F.format_string("[%s]", F.upper(span["kind"]))
-        return F.when(span["start"] >= covered[at], F.concat(between(covered[at], span["start"]), mark))
+        gap = between(covered[at], span["start"])
+        return F.when(span["start"] >= covered[at], F.concat(gap, mark))
 
     rest = between(F.element_at(covered, -1), F.size(characters))
     return F.concat_ws("", F.transform(spans, replaced), rest)

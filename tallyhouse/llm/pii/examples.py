@@ -54,7 +54,7 @@ _KINDS = {
     ),
     "iban": _Kind(
         "IBAN |IBAN: |bank account |transfer to |wire it to |Konto ",
-        ("DE00 #### #### #### #### ##", "GB00ABCD" + "#" * 14, "FR00" + "#" * 23, "BE00" + "#" * 12),
+        ("DE00" + " ####" * 4 + " ##", "GB00ABCD" + "#" * 14, "FR00" + "#" * 23, "BE00" + "#" * 12),
     ),
     "birthdate": _Kind(
         "born |born on |date of birth: |DOB |birthday is |geboren am |date de naissance : ",

@@ -70,17 +70,17 @@ PATTERNS = (
 CODE_WORDS = """
 access account admin application argument array authentication authorization backend base buffer
 build cache callback certificate change channel class client cloud column command config
-configuration connection constant content context controller create credentials current data database
-default delete demo deploy development directory document dummy element enabled encoded encryption
-endpoint enter environ environment error event example factory field file filter format from function
-generate generator get global goes handler hash header here host identifier index input insert
-instance interface internal item json key label length list load local login manager message method
-model module name namespace none null number object option output parameter parse password path
-payload placeholder primary private process production project property provider public query random
-read redacted refresh register replace request required resource response result return sample
-schema secret secure server service session settings signing source staging standard state storage
-store string system table target template test this token type undefined unknown update user username
-valid value variable version with your
+configuration connection constant content context controller create credentials current data
+database default delete demo deploy development directory document dummy element enabled encoded
+encryption endpoint enter environ environment error event example factory field file filter format
+from function generate generator get global goes handler hash header here host identifier index
+input insert instance interface internal item json key label length list load local login manager
+message method model module name namespace none null number object option output parameter parse
+password path payload placeholder primary private process production project property provider
+public query random read redacted refresh register replace request required resource response result
+return sample schema secret secure server service session settings signing source staging standard
+state storage store string system table target template test this token type undefined unknown
+update user username valid value variable version with your
 """.split()
 
 # Each half of the surrounding code that a candidate is compared with, in characters.
@@ -105,7 +105,8 @@ def common_identifiers(documents: DataFrame, size: int = 4096) -> list[str]:
     Only runs of 4 to 24 letters count, so a key that is copied everywhere does not become familiar.
     """
     parts = F.regexp_extract_all(text_or_empty(), F.lit("[A-Za-z][a-z]{3,23}"), 0)
-    counts = documents.select(F.explode(F.array_distinct(parts)).alias("part")).groupBy("part").count()
+    used = documents.select(F.explode(F.array_distinct(parts)).alias("part"))
+    counts = used.groupBy("part").count()
     return [row.part for row in counts.orderBy(F.desc("count"), "part").limit(size).collect()]
 
 
@@ -113,9 +114,9 @@ def scan(documents: DataFrame, identifiers: Sequence[str], min_novelty: float =
     """Add `secrets`, a list of `(kind, start, end, base, novelty)`.
 
     Positions count code points and the end is exclusive. Spans are ordered by start, and then like
-    `PATTERNS`. Novelty is compressed bytes per character; a candidate below `min_novelty`, or within a
-    span that is already reported, is left out. A null or empty text has no secrets. Only the text
-    matters, so null ids and repeated rows are scanned like any other.
+    `PATTERNS`. Novelty is compressed bytes per character; a candidate below `min_novelty`, or
+    within a span that is already reported, is left out. A null or empty text has no secrets. Only
+    the text matters, so null ids and repeated rows are scanned like any other.
     """
     ship_library(documents.sparkSession)
 

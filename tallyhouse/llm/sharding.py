@@ -72,7 +72,7 @@ def shuffle_into_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder for each shard. Its files, in the order of their names, are in slot order."""
+    """Write a new folder per shard, whose files in the order of their names are in slot order."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 

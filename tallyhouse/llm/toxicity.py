@@ -56,7 +56,9 @@ class ToxicityModel:
     bias: np.ndarray
 
 
-def train(documents: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
+def train(
+    documents: DataFrame, labels: DataFrame, settings: Training = Training()
+) -> ToxicityModel:
     """Learn from the texts whose `doc_id` has a `toxic` label of 0 or 1 in `labels`.
 
     At most `settings.examples_per_label` texts of each label are used, drawn by hash and weighted
@@ -141,7 +143,7 @@ def _count_subwords(letters: Letters, buckets: np.ndarray) -> tuple[np.ndarray,
 
 
 def _draw_examples(documents: DataFrame, known: DataFrame, settings: Training) -> DataFrame:
-    """At most one text per drawn id, with its label. Ids are drawn first, so no other text moves."""
+    """At most one labelled text per drawn id. Ids are drawn first, so no other text moves."""
     clean, toxic = (
         known.filter(F.col("label") == label)
         .orderBy(F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id")
