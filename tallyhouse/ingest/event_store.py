@@ -144,12 +144,14 @@ class EventStore:
             F.max(F.when(F.col("_from_feed"), F.col("received_at").cast("date"))).alias("received"),
         )
         added, _ = side_by_side(
-            self.spark, per_day.collect, lambda: LAYOUT.writer(rows).mode("append").parquet(self.path)
+            self.spark,
+            per_day.collect,
+            lambda: LAYOUT.writer(rows).mode("append").parquet(self.path),
         )
         days = dict(state.days)
         for row in added:
             if row.day:
-                latest = (value.isoformat() if value else "" for value in (row.available, row.received))
+                latest = (at.isoformat() if at else "" for at in (row.available, row.received))
                 days[row.day] = list(map(max, days.get(row.day, ["", ""]), latest))
         events = {row.day or "undated": row.events for row in added}
         self._record(number).write_json({"run": run.to_json(), "events": events})

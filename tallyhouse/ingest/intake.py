@@ -56,7 +56,7 @@ class Intake:
             judged = scratch.store(self._judge(files, lines))
             lines = lines.join(judged.select("file_name", FILE_KEY, "status"), "file_name")
             is_loaded = F.col("status") == "loaded"
-            feeds = {feed for (feed,) in judged.filter(is_loaded).select("feed").distinct().collect()}
+            feeds = judged.filter(is_loaded).agg(F.collect_set("feed")).first()[0]
             refused = lines.filter(F.col("status").isin("unrecognised", "bad_header"))
             refused = refused.select("file_name", "status", "line_no", "line_text")
             loads = (

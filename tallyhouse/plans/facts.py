@@ -125,7 +125,8 @@ class UserEngagementPlan(FactPlan):
 
     def _close_ended_months(self) -> None:
         """Mark past months as history. Their figures are unchanged, and so are their stamps."""
-        first, current = (day.replace(day=1) for day in (self.table.completion().reached, self.run_date))
+        first = self.table.completion().reached.replace(day=1)
+        current = self.run_date.replace(day=1)
         if ended := [month for month in self.table.partitions() if first <= month < current]:
             closed = self.table.read(ended).withColumn("_data_status", F.lit("historical_month"))
             self.table.rewrite(closed, [f"month={month}" for month in ended])

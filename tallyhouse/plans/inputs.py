@@ -75,7 +75,8 @@ class Inputs:
         if self.store:
             return self.store.read(days, self.received_through)
         rows = self.read(EVENTS)
-        return rows.filter(is_one_of(DATE_PARTITION, days)) if DATE_PARTITION in rows.columns else rows
+        is_partitioned = DATE_PARTITION in rows.columns
+        return rows.filter(is_one_of(DATE_PARTITION, days)) if is_partitioned else rows
 
     def _typed(self, feed: Feed) -> DataFrame:
         rows = feed.read(self.spark, self.folder)

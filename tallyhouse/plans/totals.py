@@ -40,8 +40,8 @@ def per_period(warehouse: Warehouse) -> DataFrame:
 
 
 def _periods(table: Table, events: str, power_users: Column, total_arr: Column) -> DataFrame:
-    keys = F.lit(table.name).alias("table_name"), F.col(table.layout.partition_by[0]).alias("period")
-    periods = table.read().groupBy(*keys)
+    period = F.col(table.layout.partition_by[0]).alias("period")
+    periods = table.read().groupBy(F.lit(table.name).alias("table_name"), period)
     return periods.agg(
         F.count("*").alias("row_count"),
         F.sum(events).alias("events"),

@@ -62,6 +62,7 @@ def user_engagement_columns(run_date: date) -> list[Check]:
         "avg_documents_per_query",
     )
     points = (*user_engagement.WEIGHTS, "power_user_score")
+    is_this_month = F.col("month") == run_date.replace(day=1)
     return [
         *map(not_null, required),
         *map(non_negative, amounts),
@@ -73,7 +74,7 @@ def user_engagement_columns(run_date: date) -> list[Check]:
         accepted_values("power_user_tier", labels.POWER_TIER.labels),
         accepted_values("tenure_band", labels.TENURE_BAND.labels),
         # A user who changes role or firm rightly has two rows in that month.
-        replace(unique("user_id", where=F.col("month") == run_date.replace(day=1)), severity="warn"),
+        replace(unique("user_id", where=is_this_month), severity="warn"),
     ]
 
 

@@ -15,7 +15,7 @@ DRAFT_SUFFIX = ".draft"
 
 
 def list_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The `path`, `uri`, `size` and time `modified`, in milliseconds, of the files at or under `path`.
+    """The `path`, `uri`, `size` and time `modified`, in milliseconds, of the files under `path`.
 
     No file is opened. As for any Spark source, empty files are left out, and so are names that
     start with a dot or an underscore.

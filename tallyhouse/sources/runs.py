@@ -35,8 +35,8 @@ class Run:
     def written_after(self, stored: DataFrame) -> DataFrame:
         """The stored rows that runs later than this one have written."""
         # The bound on the date is implied, but unlike the one on the time it skips row groups.
-        later = (F.col("_loaded_at") > moment(self.started_at)) & (F.col("_run_date") >= self.run_date)
-        return stored.filter(later)
+        recent = stored.filter(F.col("_run_date") >= self.run_date)
+        return recent.filter(F.col("_loaded_at") > moment(self.started_at))
 
     def to_json(self) -> dict:
         return {

@@ -231,5 +231,5 @@ class Table:
         return run.stamp(rows)
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = self.layout.writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
+        writer = self.layout.writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)

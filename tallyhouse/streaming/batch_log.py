@@ -27,7 +27,7 @@ class BatchLog(Table):
         periods: Sequence[date] | None = None,
         condense: Callable[[DataFrame], DataFrame] = lambda earlier: earlier,
     ) -> None:
-        """Store the batch's `rows`, which lie in `periods`. `condense` may shrink the slot's rest."""
+        """Store the batch's `rows`, which lie in `periods`. `condense` may shrink older ones."""
         slot = batch % SLOTS
         rows = rows.withColumns({"_batch": F.lit(batch), "_slot": F.lit(slot)})
         if batch < SLOTS or not self.exists():

@@ -25,7 +25,8 @@ from tallyhouse.streaming.sink import Sink
 def replay_feed(sink: Sink, feed: Feed, input_dir: str, cuts: Sequence[date]) -> None:
     """Stream a typed feed into `sink`, with a delivery ending on each of the days in `cuts`."""
     spark = sink.spark
-    packed, landed = (Location(spark, scratch_folder(spark, name)) for name in ("packed", "landing"))
+    packed = Location(spark, scratch_folder(spark, "packed"))
+    landed = Location(spark, scratch_folder(spark, "landing"))
     archive = feed.read(spark, input_dir).withColumn("delivery", _delivery("received_at", cuts))
     archive.write.mode("append").partitionBy("delivery").parquet(packed.path)
     stream = feed.stream(spark, landed.path)
@@ -42,7 +43,8 @@ def replay_files(
     The sink's business day follows the deliveries, and ends where it stood before.
     """
     spark = sink.spark
-    packed, landed = (Location(spark, scratch_folder(spark, name)) for name in ("packed", "landing"))
+    packed = Location(spark, scratch_folder(spark, "packed"))
+    landed = Location(spark, scratch_folder(spark, "landing"))
     archive = lines.withColumn("delivery", _delivery("file_date", cuts))
     exports = (
         partial(landing.export_files, archive, each, (packed / each.name).path, ["delivery"])

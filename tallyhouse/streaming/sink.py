@@ -145,17 +145,17 @@ class DatedSink(Sink):
         day, run = F.col(self.date_column), self.new_run()
         was_waiting = day > F.lit(step.since).cast("date")
         is_due = day <= F.lit(step.through).cast("date")
+        due, future = batch.filter(is_due), batch.filter(~is_due)
 
         def hold() -> None:
-            future = batch.filter(~is_due)
             self.held.add(future, step.number, run, condense=lambda rows: rows.filter(was_waiting))
 
         if step.since < step.through and self.held.exists():
             hold()
             released = self.held.read().filter(was_waiting & is_due).select(batch.columns)
-            self.write_batch(batch.filter(is_due).union(released), step.number)
+            self.write_batch(due.union(released), step.number)
         else:
-            side_by_side(self.spark, hold, lambda: self.write_batch(batch.filter(is_due), step.number))
+            side_by_side(self.spark, hold, lambda: self.write_batch(due, step.number))
         finished = replace(step, done=True)
         self._progress.write_json(asdict(finished))
         return finished

@@ -46,11 +46,11 @@ def scanned_rows(spark: SparkSession, column: str) -> Iterator[list[int]]:
     earlier = executions()
     yield rows
     for execution in executions() - earlier:
-        totals = dict(re.findall(r"(\d+) -> ([\d,]+)", history.executionMetrics(execution).toString()))
+        totals = dict(re.findall(r"(\d+) -> ([\d,]+)", str(history.executionMetrics(execution))))
         for node in as_java(history.planGraph(execution).allNodes()):
             if node.name().startswith("Scan parquet") and re.search(rf"\b{column}#", node.desc()):
-                metrics = {metric.name(): metric.accumulatorId() for metric in as_java(node.metrics())}
-                total = totals.get(str(metrics["number of output rows"]), "0")
+                ids = {metric.name(): metric.accumulatorId() for metric in as_java(node.metrics())}
+                total = totals.get(str(ids["number of output rows"]), "0")
                 rows.extend(filter(None, [int(total.replace(",", ""))]))
 
 

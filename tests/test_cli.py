@@ -70,7 +70,8 @@ def test_a_stream_holds_future_rows_until_their_day(spark, tmp_path):
         output = ["--output", str(tmp_path)]
         main(["stream", "dim-user", "--landing", f"{tmp_path}/inbox", *output, *options])
         main(["fold", *output])
-        return values(spark.read.parquet(f"{tmp_path}/live_dim_user").filter("is_current"), "user_role")
+        stored = spark.read.parquet(f"{tmp_path}/live_dim_user")
+        return values(stored.filter("is_current"), "user_role")
 
     assert current_role() == [("Trainee",)]
     assert current_role("--run-date", "2099-01-01") == [("Counsel",)]
@@ -78,7 +79,10 @@ def test_a_stream_holds_future_rows_until_their_day(spark, tmp_path):
 
 
 def test_live_firm_usage_sees_streamed_snapshots(spark, tmp_path):
-    streams = {"dim-firm": (FIRMS, firm_snapshot("2024-01-01", 4)), "firm-usage": (EVENTS, event("2024-01-02"))}
+    streams = {
+        "dim-firm": (FIRMS, firm_snapshot("2024-01-01", 4)),
+        "firm-usage": (EVENTS, event("2024-01-02")),
+    }
     for name, (feed, row) in streams.items():
         (tmp_path / name).mkdir()
         pq.write_table(as_table(feed.schema, [row]), tmp_path / name / "rows")

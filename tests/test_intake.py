@@ -51,16 +51,17 @@ def test_a_file_is_known_by_its_name_and_content(intake, deliver):
 
 def test_unfit_files_are_quarantined_and_do_not_stop_the_others(intake, deliver):
     files = {
-        "2024-03-02/users.csv": "﻿id,Title,created\r\n" + PARTNER + "oops\n",
+        "2024-03-02/users.csv": "\ufeffid,Title,created\r\n" + PARTNER + "oops\n",
         "export.csv": HEADER + COUNSEL,
-        "users_marked_twice.csv": "﻿﻿" + HEADER,
+        "users_marked_twice.csv": "\ufeff\ufeff" + HEADER,
         "users_swapped.csv": "ID,CREATED,TITLE\n3,,\n",
     }
     statuses = ["loaded", "unrecognised", "bad_header", "bad_header"]
     assert deliver(1000, files) == dict(zip(files, statuses))
     assert loaded_ids(intake) == [1]
     assert values(intake.refused(), "file_name") == [(name,) for name in list(files)[1:]]
-    assert ("export.csv", COUNSEL.strip()) in values(intake.quarantine.read(), "file_name", "line_text")
+    quarantined = values(intake.quarantine.read(), "file_name", "line_text")
+    assert ("export.csv", COUNSEL.strip()) in quarantined
     assert max(values(intake.record.read(), "accepted_lines", "rejected_lines")) == (1, 1)
 
 

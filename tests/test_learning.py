@@ -58,12 +58,13 @@ def test_rows_after_the_scored_month_change_no_probability(spark, small_feeds, t
 @pytest.mark.parametrize("converts", [3, 0])
 def test_the_model_is_fitted_however_few_examples_an_outcome_has(spark, tmp_path, converts):
     # Users with ten days in January go on to become power users; those with one day do not.
-    months = [(1, user, 10) for user in range(converts)] + [(2, user, 20) for user in range(converts)]
+    months = [(month, user, 10 * month) for month in (1, 2) for user in range(converts)]
     months += [(1, user, 1) for user in range(10, 16)] + [(2, 20, 10), (2, 21, 1)]
     feeds = write_feeds(tmp_path, usage_events=[row for m in months for row in month_of_use(*m)])
     scored = jobs.power_user_conversion_model(spark, feeds, day("2024-03-31"))
     (_, keen), (_, idle) = values(scored, "user_id", "conversion_probability")
-    assert 0 < idle < 0.5 and (keen > idle + 0.1 if converts else keen == pytest.approx(idle, abs=0.01))
+    assert 0 < idle < 0.5
+    assert keen > idle + 0.1 if converts else keen == pytest.approx(idle, abs=0.01)
 
 
 @pytest.mark.parametrize("feeds", ["small_feeds", "odd_feeds"])

@@ -142,7 +142,8 @@ def test_lookback_picks_up_events_just_behind_the_watermark(spark, feeds, folder
 
 
 def test_a_lookback_across_a_month_end_keeps_the_tables_in_agreement(spark, tmp_path):
-    events = [event("2024-09-30"), event("2024-10-01"), event("2024-09-30", 2, received="2024-10-02")]
+    late = event("2024-09-30", user=2, received="2024-10-02")
+    events = [event("2024-09-30"), event("2024-10-01"), late]
     feeds = write_feeds(tmp_path / "feeds", usage_events=[event("2024-08-01"), *events])
     for run_date in (day("2024-10-01"), FIRST_DAY):
         warehouse = refresh.daily_run(
@@ -177,7 +178,8 @@ def test_a_backfill_redoes_its_range_and_does_not_move_the_watermark(
 
 def test_a_catch_up_leaves_the_dashboard_days_of_other_users_untouched(spark, tmp_path):
     events = [event("2024-07-01"), *(event(d, 2, 11) for d in ("2024-07-15", "2024-10-05"))]
-    feeds, output = write_feeds(tmp_path / "feeds", usage_events=events), str(tmp_path / "warehouse")
+    feeds = write_feeds(tmp_path / "feeds", usage_events=events)
+    output = str(tmp_path / "warehouse")
     before = refresh.full_refresh(spark, feeds, output, SECOND_DAY, test=False)
     before = Warehouse(spark, str(shutil.copytree(before.root, tmp_path / "before")))
     late = delivered_file("events", "2024-11-01", ["1,10,VAULT,1,5,2024-07-31 10:00:00"])

@@ -88,7 +88,8 @@ def test_roles_form_spells_and_changes(spark, feeds):
         (2, "Counsel", JANUARY, day("9999-12-31"), 1, True),
     ]
     # Before: 12 to 20 January and 1 to 10 February. After: 11 to 20 February and 1 March.
-    assert values(jobs.role_transitions(spark, feeds, TODAY)) == [("Trainee", "Counsel", 1, 1, 19, 11)]
+    changes = values(jobs.role_transitions(spark, feeds, TODAY))
+    assert changes == [("Trainee", "Counsel", 1, 1, 19, 11)]
     february = jobs.role_engagement(spark, feeds, TODAY).filter("month = '2024-02-01'")
     assert values(february, "user_role", "users", "total_queries") == [
         ("Counsel", 2, 20),
@@ -121,15 +122,19 @@ def test_rows_of_a_user_without_a_snapshot_are_orphans(spark, feeds):
 
 def test_the_lookback_that_late_events_would_have_needed(spark, tmp_path):
     events = [event("2024-01-05")] * 2
-    events += [event(created, received="2024-01-06 12:00") for created in ("2024-01-04", "2024-01-02")]
-    runs = [(str(n), day(f"2024-01-0{n}"), time(f"2024-01-0{n + 1} 02:00"), "succeeded") for n in (5, 6)]
+    events += [event(f"2024-01-0{n}", received="2024-01-06 12:00") for n in (4, 2)]
+    runs = [
+        ("a", day("2024-01-05"), time("2024-01-06 02:00"), "succeeded"),
+        ("b", day("2024-01-06"), time("2024-01-07 02:00"), "succeeded"),
+    ]
     feeds = write_feeds(tmp_path, usage_events=events, scheduler_runs=runs)
     assert values(quality.lookback_coverage(spark, feeds)) == [(0, 2, 50), (1, 1, 75), (3, 1, 100)]
 
 
 def test_rejected_lines_are_counted_by_reason(spark, tmp_path):
     # These broken lines are made up for the test.
-    lines = delivered_file("users", "2024-01-01", ["1,a,", "x,a,", "1,a", 'y,"a,', "z,a,2024-13-01"])
+    texts = ["1,a,", "x,a,", "1,a", 'y,"a,', "z,a,2024-13-01"]
+    lines = delivered_file("users", "2024-01-01", texts)
     reasons = csv_rejection_reasons(spark, write_feeds(tmp_path, feed_lines=lines))
     assert values(reasons, "problem", "lines", "first_line_no") == [
         ("field_count", 1, 4),
@@ -141,7 +146,8 @@ def test_rejected_lines_are_counted_by_reason(spark, tmp_path):
 def test_labels_that_the_metrics_do_not_earn_are_counted(spark):
     schema = (
         "month date, total_queries bigint, active_days bigint, assistant_queries bigint,"
-        " vault_queries bigint, workflow_queries bigint, engagement_level string, usage_pattern string"
+        " vault_queries bigint, workflow_queries bigint,"
+        " engagement_level string, usage_pattern string"
     )
     rows = [
         (JANUARY, 20, 15, 20, 0, 0, "High Frequency User", "Assistant-Focused"),

@@ -150,7 +150,8 @@ def test_many_small_batches_leave_few_files_and_a_late_row_rewrites_only_its_dat
     sink.run_date = day("2024-12-24")
     sink.run(stream)
     stored = sink.table.read()
-    users = stored.groupBy("_date").count() if "_date" in stored.columns else stored["date", "unique_users"]
+    is_rollup = make_sink is rollups.DailyUsage
+    users = stored.select("date", "unique_users") if is_rollup else stored.groupBy("_date").count()
     assert [count for _, count in values(users)] == [6, 5, 5]
 
 
