@@ -114,9 +114,10 @@ def scan(documents: DataFrame, identifiers: Sequence[str], min_novelty: float =
     """Add `secrets`, a list of `(kind, start, end, base, novelty)`.
 
     Positions count code points and the end is exclusive. Spans are ordered by start, and then like
-    `PATTERNS`. Novelty is compressed bytes per character; a candidate below `min_novelty`, or
-    within a span that is already reported, is left out. A null or empty text has no secrets. Only
-    the text matters, so null ids and repeated rows are scanned like any other.
+    `PATTERNS`. Base spans are always listed and have no novelty. For the others it is compressed
+    bytes per character; they must reach `min_novelty` and not lie within an earlier one of their
+    sort. A null or empty text has no secrets. Only the text matters, so null ids and repeated rows
+    are scanned like any other.
     """
     ship_library(documents.sparkSession)
 
@@ -167,17 +168,22 @@ def _spans(text: str, pattern: Pattern, meter: NoveltyMeter) -> Iterator[tuple]:
     for match in re.finditer(pattern.regex, text, re.ASCII):
         start, end = match.span(match.re.groups)
         value = text[start:end]
+        if len(value) < pattern.least_length:
+            continue
         is_word = value.isalpha() and (value[1:].islower() or value.isupper())
-        if len(value) >= pattern.least_length and (pattern.base or not is_word):
-            span = match.span() if pattern.base else (start, end)
-            yield pattern.kind, *span, pattern.base, meter.novelty(text, start, end)
+        if pattern.base:
+            yield pattern.kind, *match.span(), True, None
+        elif not is_word:
+            yield pattern.kind, start, end, False, meter.novelty(text, start, end)
 
 
 def _reported(spans: list[tuple], min_novelty: float) -> list[tuple]:
     reported, covered = [], 0
     for span in sorted(spans, key=lambda span: span[1]):
         _, _, end, base, novelty = span
-        if base or (novelty >= min_novelty and end > covered):
+        if base:
             reported.append(span)
-            covered = max(covered, end)
+        elif novelty >= min_novelty and end > covered:
+            reported.append(span)
+            covered = end
     return reported

@@ -109,6 +109,8 @@ def test_the_job_digests_the_base_spans(spark, corpus):
     for row in jobs.secret_spans(spark, corpus).collect():
         spans = base_spans(texts.pop(row.doc_id))
         listed = ",".join(":".join(map(str, span)) for span in spans)
-        assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        # The corpus assigns random tokens only, so the compressor confirms each assignment's value.
+        assert re.subn(r",named:\d+:\d+", "", row.spans) == (listed, row.n_assign)
         assert list(row[1:4]) == [sum(span[0] == kind for span in spans) for kind in BASE_RULES]
     assert not texts
