@@ -13,7 +13,7 @@ from tallyhouse.llm.pages.blocks import Block, Element
 PURPOSES = {
     "advert": "ad ads adsense advert advertisement advertising banner promo sponsor sponsored",
     "article": "article content entry main post story",
-    "comments": "comment commentlist comments discussion disqus replies reply respond responses",
+    "comments": "comment comments discussion disqus replies reply respond responses",
     "footer": "colophon contentinfo copyright foot footer legal",
     "form": "button fieldset form label login newsletter search signup subscribe",
     "header": "header logo masthead topbar",
@@ -34,6 +34,9 @@ RELATIONS = 3
 
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 
+# Long words are also recognised where a name runs them together with others, as in `commentbox`.
+_LONG_WORD = re.compile("|".join(sorted((w for w in _PURPOSE_OF if len(w) > 5), reverse=True)))
+
 
 class Described(NamedTuple):
     features: list[list[str]]  # For each block.
@@ -74,7 +77,7 @@ def _relation(first: Element, second: Element) -> int:
 @lru_cache(maxsize=4096)
 def _purposes(tag: str, names: str) -> frozenset[str]:
     """Any other purpose overrides that of the article, as in `post-comments`."""
-    words = [tag, *map(str.lower, _NAME_PART.findall(names))]
+    words = [tag, *map(str.lower, _NAME_PART.findall(names)), *_LONG_WORD.findall(names.lower())]
     found = frozenset(_PURPOSE_OF[word] for word in words if word in _PURPOSE_OF)
     return frozenset() if tag in ("html", "body") else found - {"article"} or found
 

@@ -34,7 +34,7 @@ SITES = {
         <div id="topNav">{LINKS}</div><div class="wrap"><div class="post-body"><h1>{TITLE}</h1>
         {BODY.format('<div class="ad-slot"><p>Buy our boots today, while stocks last.</p></div>')}
         </div>
-        <div class="post-comments"><div><b>Ann</b>{REMARK}</div></div></div>
+        <div class="post commentbox"><div><b>Ann</b>{REMARK}</div></div></div>
         <div class="right-rail">{REMARK}</div>
         <form><label>Mail</label><button>Join</button></form>""",
     "no hints": f"""<div class=c1>{LINKS}</div><div class=c2>This site stores cookies.</div>
