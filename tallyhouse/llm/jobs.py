@@ -87,12 +87,13 @@ def simhash_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Shuffle the documents into 24 shards of equally many rows, with each one's size and checksum.
 
-    A null text has no checksum. `grown_shard` is null because another shard means a new shuffle.
+    A null text has no bytes. `grown_shard` is null because another shard means a new shuffle.
     """
+    text = F.coalesce("text", F.lit(""))
     digests = read_table(spark, corpus_dir, "documents").select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ID_BYTES).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        (F.octet_length(text).cast("long") + _ID_BYTES).alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
     sharded = sharding.shuffle_into_shards(digests, recipe.SHARDS)
