@@ -116,18 +116,18 @@ def feature_preferences(events: DataFrame, run_date: date) -> DataFrame:
     def rating(side: Column) -> Column:
         return F.try_divide(sum_where(side, "score_sum"), sum_where(side, "rated_queries"))
 
-    def share(events_of_side: str) -> Column:
-        return F.try_divide(events_of_side, F.sum(events_of_side).over(Window.partitionBy()))
-
-    return (
+    types = (
         by_type.join(standing, ["user_id", "month"])
         .groupBy("event_type")
         .agg(
             *(sum_where(side, "total_queries").alias(f"{n}_events") for n, side in sides.items()),
             *(rating(side).alias(f"{n}_avg_feedback") for n, side in sides.items()),
         )
-        .withColumn("lift", F.try_divide(share("power_events"), share("other_events")))
     )
+    types = materialize(types, "event-types")
+    power, other = types.agg(F.sum("power_events"), F.sum("other_events")).first()
+    shares = F.try_divide("power_events", F.lit(power)), F.try_divide("other_events", F.lit(other))
+    return types.withColumn("lift", F.try_divide(*shares))
 
 
 def onboarding(events: DataFrame, signups: DataFrame, run_date: date) -> DataFrame:
