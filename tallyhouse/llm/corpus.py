@@ -3,8 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import lower_ascii
-
 # A run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -23,11 +21,6 @@ def word_count() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
 
 
-def lower_words(pattern: str = WORD) -> Column:
-    """The matches of `pattern` in the text after A to Z were put in lower case."""
-    return F.regexp_extract_all(lower_ascii(text_or_empty()), F.lit(pattern), 0)
-
-
 def document_key() -> Column:
     """What decisions are joined back by. It tells texts apart where ids are null or repeat."""
     return F.struct("doc_id", F.xxhash64("text").alias("digest"))

@@ -1,7 +1,6 @@
 """Building blocks for operators that run on Spark's own functions alone."""
 
 import json
-import string
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -9,10 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once even if `body` uses it for each array element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

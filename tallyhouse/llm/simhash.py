@@ -11,24 +11,24 @@ every close pair shares a cell; see `_cells`.
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import document_key, keyed, lower_words, type_of
-from tallyhouse.llm.expressions import bind
-from tallyhouse.llm.workers import flatten, ship_library, slices, whole_groups
+from tallyhouse.llm.corpus import document_key, keyed, text_or_empty
+from tallyhouse.llm.workers import ship_library, whole_groups
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.sources.scratch import Scratch, materialize
 
 BITS = 64
+HASH_SEED = 42
 PIVOTS = np.random.default_rng(0).integers(0, 1 << BITS, 32, dtype=np.uint64)
 
-_SHINGLES_AT_ONCE = 1 << 16
-
 
 def near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, cell_size: int = 1024
@@ -94,36 +94,23 @@ def _group(
 
 
 def _fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """`(key, fingerprint)`. Spark hashes the shingles, so only the hashes reach Python."""
-
-    def shingle_hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        return F.transform(
-            F.slice(starts, 1, F.size(words)),
-            lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words))),
-        )
-
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.set_column(1, "fingerprint", _majority_bits(batch["hashes"]))
+    @F.arrow_udf("long")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.array((_fingerprint(text.as_py(), shingle_words) for text in texts), pa.int64())
 
     ship_library(documents.sparkSession)
-    hashed = documents.select(
-        document_key().alias("key"), bind(lower_words(), shingle_hashes).alias("hashes")
-    )
-    return hashed.mapInArrow(vote, f"key {type_of(hashed, 'key')}, fingerprint long")
+    fingerprint = fingerprints(text_or_empty().cast("binary"))
+    return documents.select(document_key().alias("key"), fingerprint.alias("fingerprint"))
 
 
-def _majority_bits(hashes: pa.Array) -> pa.Array:
-    fingerprints = np.zeros(len(hashes), np.int64)
-    for rows in slices(hashes.value_lengths().to_numpy(), _SHINGLES_AT_ONCE):
-        values, counts = flatten(hashes[rows])
-        filled = np.flatnonzero(counts)
-        starts = (np.cumsum(counts) - counts)[filled]
-        for bit in range(BITS):
-            ones = np.add.reduceat(values >> bit & 1, starts)
-            fingerprints[rows.start + filled] |= (2 * ones > counts[filled]).astype(np.int64) << bit
-    return pa.array(fingerprints)
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    """On bytes, only A to Z have a lower case and only ASCII white space separates words."""
+    words = text.lower().split()
+    shifted = (words[shift:] for shift in range(min(shingle_words, len(words))))
+    shingles = map(b" ".join, zip(*shifted))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
+    ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    return int(np.packbits(ones > len(hashes) // 2).view("<i8")[0])
 
 
 def _cells(fingerprints: DataFrame, distance: int, cell_size: int, scratch: Scratch) -> DataFrame:
@@ -133,7 +120,8 @@ def _cells(fingerprints: DataFrame, distance: int, cell_size: int, scratch: Scra
     each: a close pair cannot differ in all the sets. Only bits that vary within the cell are used,
     so even a huge group of near copies gets smaller with every split.
     """
-    rows = fingerprints.select(F.lit(0).cast("long").alias("cell"), "fingerprint")
+    # The first cell agrees in no bits. A literal in its place would leave the joins without a key.
+    rows = fingerprints.select(F.col("fingerprint").bitwiseAND(0).alias("cell"), "fingerprint")
     settled = []
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
