@@ -158,5 +158,9 @@ class HourlyQuality(Sink):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, self.new_run(), ["hour_start"])
 
+    def advance(self, nothing: DataFrame) -> None:
+        if not self.table.exists():
+            self.table.replace(nothing, self.new_run())
+
     def alerts(self) -> DataFrame:
         return self.table.read().filter(F.isnotnull("alert_level"))
