@@ -13,7 +13,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType
 
 from tallyhouse.sources.completion import Completion
 from tallyhouse.sources.files import Location
