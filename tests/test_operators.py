@@ -2,6 +2,8 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -9,6 +11,7 @@ from tallyhouse.functions.dates import day_bit, month_start
 from tallyhouse.models.dimensions import FIRM
 from tallyhouse.operators import activity, graphs, periods, point_in_time
 from tallyhouse.sources.feeds import FIRMS
+from tallyhouse.sources.scratch import Scratch
 from tests.comparison import physical_plan, values
 from tests.feeds import day, firm_snapshot, frame
 
@@ -80,14 +83,15 @@ def test_spells_treat_null_as_a_state(spark):
 
 @pytest.fixture
 def passes(monkeypatch):
-    """Grows by one entry for each pass that a graph operator stores."""
-    stored, materialize = [], graphs.materialize
+    """Grows by one file for each pass that a graph operator stores."""
+    stored, store = [], Scratch.store
 
-    def counting(rows, label):
-        stored.append(label)
-        return materialize(rows, label)
+    def counting(scratch, rows):
+        table = store(scratch, rows)
+        stored.append(Path(urlparse(table.inputFiles()[0]).path))
+        return table
 
-    monkeypatch.setattr(graphs, "materialize", counting)
+    monkeypatch.setattr(Scratch, "store", counting)
     return stored
 
 
@@ -97,7 +101,7 @@ def test_long_chains_are_followed_in_few_passes(spark, passes):
     ends = graphs.follow_chains(frame(spark, "node bigint, next bigint", links))
     along_chain = [(node, nodes[-1], 299 - place) for place, node in enumerate(nodes[:-1])]
     assert values(ends) == sorted([*along_chain, (-1, nodes[-1], 2), (-2, -3, 1)])
-    assert len(passes) <= 11
+    assert len(passes) <= 11 and [file for file in passes if file.exists()] == passes[-1:]
 
 
 def test_components_match_brute_force(spark, passes):
@@ -118,4 +122,4 @@ def test_components_match_brute_force(spark, passes):
     found = graphs.connected_components(frame(spark, "a bigint, b bigint", edges))
 
     assert values(found) == sorted((n, min(group)) for n, group in groups.items() if n > min(group))
-    assert len(passes) <= 11
+    assert len(passes) <= 11 and [file for file in passes if file.exists()] == passes[-1:]
