@@ -1,16 +1,18 @@
 """Near duplicates among embeddings by NN-descent (Dong, Charikar and Li, 2011).
 
-Every vector keeps a list of the most similar vectors known so far. In each round a vector
+Every vector keeps a list of the most similar vectors known so far. In each sweep a vector
 introduces its neighbours to each other, since a neighbour's neighbour is likely to be a neighbour,
 and the lists keep the best of what they are offered. Leaves of random projection trees start the
 lists and bring in strangers. A list that is saturated, because all its entries reach the threshold,
-is doubled until one does not, so no link is dropped for lack of room. Rounds end when the links
+is doubled until one does not, so no link is dropped for lack of room. Sweeps end when the links
 have settled and an audit against exact search confirms the recall.
 
-Equal vectors are one node with a number of copies. Distinct vectors that are all close to each
-other do need an entry for each of their links; those are spread over tasks in bounded tiles.
+Large groups of copies are not expanded into pairs. Equal vectors are one node. Near copies within
+half the threshold's angle of their centre form a core: by the triangle inequality they all link
+with each other, so those links are counted and only the ones that leave the core are searched for.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.workers import flatten, run_starts, ship_library, slices, whole_groups
 from tallyhouse.operators.graphs import connected_components
+from tallyhouse.operators.ranking import top_rows
+from tallyhouse.operators.skew import join_per_key
 from tallyhouse.sources.scratch import Scratch, materialize
 
 # The most vectors, or cosines, that a task works on at once.
@@ -30,6 +34,10 @@ _VECTORS_AT_ONCE, _COSINES_AT_ONCE = 2048, 1 << 20
 # Where lists are long, so few vectors act as hosts that each is introduced by about this many.
 _HOSTS_PER_VECTOR = 4
 
+# What a node brings to a group, and a bar that every cosine beats.
+_MEMBER = ("node", "core", "bar", "vector")
+_NO_BAR = -2.0
+
 
 @dataclass(frozen=True)
 class Descent:
@@ -43,7 +51,7 @@ class Descent:
     settled_share: float = 0.001
     audit_size: int = 1024
     min_recall: float = 0.98
-    max_rounds: int = 40
+    max_sweeps: int = 40
     seed: int = 0
 
 
@@ -52,9 +60,10 @@ class NearDuplicates:
     """What `near_duplicates` found.
 
     `vectors` has `vec_id`, `n_links` (vectors linked directly), `component_id` (the smallest id
-    reachable), `kept` and `representative_id` (the smallest id with an equal vector). `links` has
-    `(a, b, cosine)` between representatives, with a < b. `recall` is the share of its true links
-    that an audited vector has, on average over those with any; 1 if there are none.
+    reachable), `kept`, `representative_id` (the smallest id with an equal vector) and `core_id`.
+    Vectors with the same `core_id` all link with each other. `links` has all other links as
+    `(a, b, cosine)` between representatives, with a < b. `recall` is the share of those that were
+    found for an audited vector, on average over the ones that have any; 1 if there are none.
     """
 
     vectors: DataFrame
@@ -68,7 +77,7 @@ def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> Nea
     Vectors that are null, empty or zero, or that hold a null or non-finite component, link with
     nothing, and neither do vectors of different lengths. There is one result row for each id: a
     repeated id stands for its greatest usable vector, and a null id links with nothing. Raises a
-    `RuntimeError` if the audited recall is still too low after `max_rounds`.
+    `RuntimeError` if the audited recall is still too low after `max_sweeps`.
     """
     spark = embeddings.sparkSession
     ship_library(spark)
@@ -81,7 +90,14 @@ def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> Nea
             .groupBy("vector")
             .agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"))
         )
-        links, recall = _descend(nodes, settings, scratch)
+        nodes = nodes.withColumn("core", F.col("node"))
+        graph = scratch.store(_first_lists(nodes, settings))
+        cores = _cores(nodes, graph, settings, scratch)
+        if cores is not None:
+            cored = nodes.drop("core").join(cores, "node", "left")
+            nodes = scratch.store(cored.withColumn("core", F.coalesce("core", "node")))
+            graph = scratch.replace(graph, _first_lists(nodes, settings))
+        links, recall = _descend(nodes, graph, cores, settings, scratch)
         links = materialize(links, "links")
         return NearDuplicates(materialize(_summarize(rows, nodes, links), "vectors"), links, recall)
 
@@ -91,28 +107,75 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _descend(nodes: DataFrame, settings: Descent, scratch: Scratch) -> tuple[DataFrame, float]:
-    """Refine the graph `(node, other, cosine, round)`; return its links and the audited recall."""
+def _first_lists(nodes: DataFrame, settings: Descent) -> DataFrame:
+    leaves = _leaves(nodes.withColumn("bar", F.lit(_NO_BAR)), settings, 0)
+    return _best(_offers(leaves, settings, 0), settings)
+
+
+def _cores(
+    nodes: DataFrame, graph: DataFrame, settings: Descent, scratch: Scratch
+) -> DataFrame | None:
+    """`(node, core)` for the members of cores, each named after its smallest member.
+
+    Cores are sought among the connected nodes whose links fill half a leaf; None if there are none.
+    """
+
+    @F.arrow_udf("double")
+    def cosine(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        cosines = np.zeros(len(vectors))
+        for (rows, left), (_, right) in zip(_by_length(vectors), _by_length(centres)):
+            cosines[rows] = _cosines(left[:, None], right[:, None]).ravel()
+        return pa.array(np.nan_to_num(cosines))
+
+    links = graph.filter(F.col("cosine") >= settings.threshold).select("node", "other")
+    crowded = links.groupBy("node").count().filter(2 * F.col("count") >= settings.leaf_size)
+    if crowded.isEmpty():
+        return None
+    crowded = scratch.store(crowded.select("node"))
+    groups = connected_components(links.join(crowded, "node").toDF("a", "b"))
+    members = nodes.join(crowded, "node").join(groups, "node", "left")
+    members = scratch.store(members.withColumn("component", F.coalesce("component", "node")))
+    centres = (
+        members.select("component", F.posexplode("vector"))
+        .groupBy("component", "pos")
+        .agg(F.avg("col").alias("mean"))
+        .groupBy("component")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
+    )
+    half_angle = math.sqrt((1 + settings.threshold) / 2) + 1e-9
+    centred = join_per_key(members, centres, ["component"])
+    inner = centred.filter(cosine.asNondeterministic()("vector", "centre") >= half_angle)
+    inner = scratch.store(inner.select("component", "node"))
+    names = inner.groupBy("component").agg(F.min("node").alias("core"))
+    return scratch.store(join_per_key(inner, names, ["component"]).select("node", "core"))
+
+
+def _descend(
+    nodes: DataFrame, graph: DataFrame, cores: DataFrame | None, settings: Descent, scratch: Scratch
+) -> tuple[DataFrame, float]:
+    """Refine the graph `(node, other, cosine, sweep)`; return its links and the audited recall."""
     is_link = F.col("cosine") >= settings.threshold
     truth = scratch.store(_exact_link_counts(nodes, settings))
-    openings = nodes.withColumn("bar", F.lit(-2.0))
-    graph = scratch.store(_best(_offers(_leaves(openings, settings, 0), settings, 0), settings))
-    for number in range(1, settings.max_rounds + 1):
+    for number in range(1, settings.max_sweeps + 1):
         # An offer matters only if it beats the worst entry of a full list.
         worst = F.when(F.count("*") >= settings.neighbours, F.min("cosine"))
         bars = graph.groupBy("node").agg(worst.alias("bar"))
-        openings = nodes.join(bars, "node", "left").fillna(-2.0, ["bar"])
-        introduced = _offers(_circles(graph, openings, settings, number), settings, number)
+        openings = nodes.join(bars, "node", "left").fillna(_NO_BAR, ["bar"])
+        guests = _circles(graph, settings, number)
+        if cores is not None:
+            guests = guests.union(_rims(graph.filter(is_link), cores, settings))
+        groups = guests.join(openings, "node").select("group", *_MEMBER).repartition("group")
+        introduced = _offers(groups.sortWithinPartitions("group", "node"), settings, number)
         strangers = _offers(_leaves(openings, settings, number), settings, number)
         graph = scratch.replace(graph, _best(graph.union(introduced).union(strangers), settings))
-        latest = graph.filter(is_link).groupBy("node").agg(F.max("round").alias("round"))
-        linked, changed = latest.agg(F.count("*"), F.count_if(F.col("round") == number)).first()
-        if changed <= settings.settled_share * linked or number == settings.max_rounds:
+        latest = graph.filter(is_link).groupBy("node").agg(F.max("sweep").alias("sweep"))
+        linked, changed = latest.agg(F.count("*"), F.count_if(F.col("sweep") == number)).first()
+        if changed <= settings.settled_share * linked or number == settings.max_sweeps:
             recall = _recall(graph.filter(is_link), truth)
             if recall >= settings.min_recall:
                 links = graph.filter(is_link & (F.col("node") < F.col("other")))
-                return links.drop("round").toDF("a", "b", "cosine"), recall
-    raise RuntimeError(f"recall stayed below {settings.min_recall}; allow more trees or rounds")
+                return links.drop("sweep").toDF("a", "b", "cosine"), recall
+    raise RuntimeError(f"recall stayed below {settings.min_recall}; allow more trees or sweeps")
 
 
 def _best(offers: DataFrame, settings: Descent, places: int | None = None) -> DataFrame:
@@ -124,7 +187,7 @@ def _best(offers: DataFrame, settings: Descent, places: int | None = None) -> Da
     return (
         offers.repartition("node")
         .groupBy("node", "other")
-        .agg(F.max("cosine").alias("cosine"), F.min("round").alias("round"))
+        .agg(F.max("cosine").alias("cosine"), F.min("sweep").alias("sweep"))
         .withColumn("fits", F.row_number().over(ranked) <= places * F.pow(2, doublings))
         .filter("fits")
         .drop("fits")
@@ -154,17 +217,21 @@ def _leaves(openings: DataFrame, settings: Descent, number: int) -> DataFrame:
         openings.select("*", F.posexplode(paths("vector")).alias("tree", "path"))
         .repartitionByRange("tree", "path", "node")
         .sortWithinPartitions("tree", "path", "node")
-        .select(leaf.alias("group"), "node", "vector", "bar")
+        .select(leaf.alias("group"), *_MEMBER)
     )
 
 
-def _circles(graph: DataFrame, openings: DataFrame, settings: Descent, number: int) -> DataFrame:
-    """Groups made of a host and its neighbours in either direction, for them to meet each other.
+def _circles(graph: DataFrame, settings: Descent, number: int) -> DataFrame:
+    """`(group, node)` for hosts and their neighbours in either direction, to meet each other.
 
     Every node with a short list is a host. Long lists overlap heavily, so their hosts take turns
-    from round to round. A circle is cut into tiles, and each pair of tiles meets as one group.
+    from sweep to sweep. A circle is cut into tiles, and each pair of tiles meets as one group.
     """
-    reverse = graph.select("other", "node", "cosine", "round")
+    # Links are listed at both ends already. Other entries may point to one node in any number.
+    others = graph.filter(F.col("cosine") < settings.threshold)
+    order = [F.desc("cosine"), F.asc("node")]
+    nearest = top_rows(others, ["other"], order, settings.neighbours, "rank")
+    reverse = nearest.select("other", "node", "cosine", "sweep")
     short = 2 * settings.neighbours
     circle = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
     whole = circle.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -173,34 +240,44 @@ def _circles(graph: DataFrame, openings: DataFrame, settings: Descent, number: i
     host_too = F.when(seat == 0, F.array("other", "node")).otherwise(F.array("other"))
     tile, last_tile = F.floor(seat / settings.tile_size), F.floor((size - 1) / settings.tile_size)
     group = F.xxhash64("node", F.least(tile, "partner"), F.greatest(tile, "partner"))
-    guests = (
+    return (
         _best(graph.union(reverse), settings, short)
         .withColumns({"size": F.count("*").over(whole), "seat": F.row_number().over(circle) - 1})
         .filter((size <= short) | (lot < _HOSTS_PER_VECTOR))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_tile)))
         .select(group.alias("group"), F.explode(host_too).alias("node"))
     )
+
+
+def _rims(links: DataFrame, cores: DataFrame, settings: Descent) -> DataFrame:
+    """`(group, node)` in which whatever links with a core meets all its members, tile by tile."""
+    rim = links.join(cores, "node").select("other", "core").distinct()
+    sides = cores.withColumn("side", F.lit(0)).union(rim.withColumn("side", F.lit(1)))
+    side, tiles = F.col("side"), F.col("tiles")
+    counts = F.array(*(F.ceil(F.count_if(side == n) / settings.tile_size) for n in (0, 1)))
+    with_rim = sides.groupBy("core").agg(counts.alias("tiles")).filter(tiles[1] > 0)
+    tile = F.pmod(F.xxhash64("node"), tiles[side])
+    pair = F.when(side == 0, F.array(tile, "partner")).otherwise(F.array("partner", tile))
     return (
-        guests.join(openings, "node")
-        .select("group", "node", "vector", "bar")
-        .repartition("group")
-        .sortWithinPartitions("group", "node")
+        join_per_key(sides, with_rim, ["core"])
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), tiles[1 - side] - 1)))
+        .select(F.xxhash64(pair, "core").alias("group"), "node")
     )
 
 
 def _offers(groups: DataFrame, settings: Descent, number: int) -> DataFrame:
     offers = groups.mapInArrow(partial(_compare, settings), "node long, other long, cosine double")
-    return offers.withColumn("round", F.lit(number))
+    return offers.withColumn("sweep", F.lit(number))
 
 
 def _compare(settings: Descent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Offer each member of a group its links there, and its nearest others that beat its bar."""
     for batch in whole_groups(batches, "group"):
         for rows, matrix in _by_length(batch["vector"]):
-            groups, nodes, bars = (batch[key].to_numpy()[rows] for key in ("group", "node", "bar"))
+            groups, nodes, cores, bars = (column.to_numpy()[rows] for column in batch.columns[:4])
             for members in _equally_large(groups):
                 ids, cosines = nodes[members], _cosines(matrix[members], matrix[members])
-                cosines[ids[:, :, None] == ids[:, None, :]] = -np.inf
+                cosines[cores[members][:, :, None] == cores[members][:, None, :]] = -np.inf
                 cut = max(members.shape[1] - settings.neighbours, 0)
                 wanted = np.zeros(cosines.shape, bool)
                 np.put_along_axis(wanted, cosines.argpartition(cut)[..., cut:], True, axis=-1)
@@ -241,11 +318,11 @@ def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _exact_link_counts(nodes: DataFrame, settings: Descent) -> DataFrame:
-    """`(node, true_links)` for the audited nodes that have links, by comparing them with all."""
-    vectors = nodes.select("node", "vector")
+    """`(node, true_links)` for the audited nodes with links beyond their core, by exact search."""
+    vectors = nodes.select("node", "core", "vector")
     drawn = vectors.orderBy(F.xxhash64("node", F.lit(settings.seed))).limit(settings.audit_size)
     drawn = drawn.toArrow()
-    ids = drawn["node"].to_numpy()
+    ids, cores = drawn["node"].to_numpy(), drawn["core"].to_numpy()
     by_length = _by_length(drawn["vector"].combine_chunks())
     probes = nodes.sparkSession.sparkContext.broadcast({m.shape[1]: (at, m) for at, m in by_length})
 
@@ -254,10 +331,10 @@ def _exact_link_counts(nodes: DataFrame, settings: Descent) -> DataFrame:
         for batch in batches:
             for rows, matrix in _by_length(batch["vector"]):
                 at, audited = probes.value.get(matrix.shape[1], (rows[:0], matrix[:0]))
-                others = batch["node"].to_numpy()[rows]
+                others = batch["core"].to_numpy()[rows]
                 for block in slices(np.full(len(rows), len(at)), _COSINES_AT_ONCE):
                     close = _cosines(audited, matrix[block]) >= settings.threshold
-                    links[at] += (close & (ids[at, None] != others[block])).sum(axis=1)
+                    links[at] += (close & (cores[at, None] != others[block])).sum(axis=1)
         yield pa.record_batch({"node": ids[links > 0], "links": links[links > 0]})
 
     counts = vectors.mapInArrow(count, "node long, links long")
@@ -277,8 +354,10 @@ def _summarize(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame
         .groupBy(F.col("a").alias("node"))
         .agg(F.sum("copies").alias("reached"))
     )
-    components = connected_components(links)
-    described = nodes.join(reached, "node", "left").join(components, "node", "left")
+    components = connected_components(links.select("a", "b").union(nodes.select("node", "core")))
+    sizes = nodes.groupBy("core").agg(F.sum("copies").alias("copies"))
+    sized = join_per_key(nodes.drop("copies"), sizes, ["core"])
+    described = sized.join(reached, "node", "left").join(components, "node", "left")
     representative = F.coalesce("node", "vec_id")
     component = F.coalesce("component", representative)
     return (
@@ -290,5 +369,6 @@ def _summarize(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame
             component.alias("component_id"),
             component.eqNullSafe(F.col("vec_id")).alias("kept"),
             representative.alias("representative_id"),
+            F.coalesce("core", "vec_id").alias("core_id"),
         )
     )

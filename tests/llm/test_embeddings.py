@@ -27,7 +27,8 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
         [
             strangers,
             strangers[:60] + random.normal(size=(60, 32)) * 0.3,  # Pairs around the threshold.
-            strangers[100] + random.normal(size=(120, 32)) * 0.05,  # More than a leaf or a tile.
+            strangers[100] + random.normal(size=(120, 32)) * 0.05,  # A core larger than a tile.
+            strangers[100] + random.normal(size=(70, 32)) * 0.3,  # Its rim.
             strangers[101] + random.normal(size=(60, 32)) * 0.22,  # A group linked only in part.
             np.tile(strangers[100], (300, 1)),
             np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1],  # A chain.
@@ -46,9 +47,18 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     assert found.recall == 1 and all(close[a, b] and a < b for a, b, _ in found.links.collect())
 
 
+def test_near_copies_in_a_third_of_all_rows_are_counted_and_not_paired(spark):
+    random = np.random.default_rng(3)
+    vectors = np.vstack([1 + random.normal(size=(1000, 32)) * 0.05, random.normal(size=(2000, 32))])
+    found = embeddings.near_duplicates(as_frame(spark, vectors))
+    linked = found.vectors.filter("n_links > 0")
+    assert values(linked, "n_links", "component_id") == [(999, 0)] * 1000
+    assert found.links.isEmpty()
+
+
 def test_the_audit_refuses_a_search_that_misses_links(spark):
-    vectors = 5 + np.random.default_rng(2).normal(size=(200, 16)) * 0.1
-    weak = embeddings.Descent(neighbours=1, trees=1, leaf_size=2, max_rounds=1)
+    vectors = 5 + np.random.default_rng(2).normal(size=(200, 64))
+    weak = embeddings.Descent(neighbours=1, trees=1, leaf_size=2, max_sweeps=1)
     with pytest.raises(RuntimeError, match="recall"):
         embeddings.near_duplicates(as_frame(spark, vectors), weak)
 
