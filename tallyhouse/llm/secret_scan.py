@@ -107,7 +107,8 @@ def common_identifiers(documents: DataFrame, size: int = 4096) -> list[str]:
     parts = F.regexp_extract_all(text_or_empty(), F.lit("[A-Za-z][a-z]{3,23}"), 0)
     used = documents.select(F.explode(F.array_distinct(parts)).alias("part"))
     counts = used.groupBy("part").count()
-    return [row.part for row in counts.orderBy(F.desc("count"), "part").limit(size).collect()]
+    # Unlike `collect`, this merges the partitions' best rows in a task and returns only the result.
+    return counts.orderBy(F.desc("count"), "part").limit(size).toArrow()["part"].to_pylist()
 
 
 def scan(documents: DataFrame, identifiers: Sequence[str], min_novelty: float = 0.65) -> DataFrame:
