@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arithmetic import or_zero
-from tallyhouse.functions.dates import hour_start
 from tallyhouse.operators.cleaning import platform_events
 from tallyhouse.operators.graphs import connected_components, follow_chains
 from tallyhouse.operators.ranking import first_row
@@ -86,33 +85,34 @@ def _next_firms(members: DataFrame) -> DataFrame:
     """For each membership, the first firm that the user joined after this firm had `ended`.
 
     Joinings and endings are put on one timeline per user instead of being paired. An account may
-    span any number of firms, so the timeline is cut into hours: an ending looks for a joining
-    later in its hour, and else takes the first joining of any later hour.
+    span any number of firms that all end at once, so the timelines are cut into ranges of about
+    equally many rows: an ending looks for a later joining in its range, and else takes the first
+    joining of any later range. The ranges are stored because their bounds come from a sample.
     """
     joining = F.struct("joined", "firm_id")
     marks = members.select(
         "user_id",
         "firm_id",
         F.stack(F.lit(2), "joined", joining, "ended", F.lit(None)).alias("time", "joining"),
-    ).withColumn("hour", hour_start("time"))
-    behind = Window.unboundedPreceding, -1
-    later_hours = Window.partitionBy("user_id").orderBy(F.desc("hour")).rowsBetween(*behind)
-    from_later_hours = (
-        marks.groupBy("user_id", "hour")
-        .agg(F.min("joining").alias("joining"))
-        .select("user_id", "hour", F.min("joining").over(later_hours).alias("in_later_hour"))
     )
     # An ending sorts ahead of a joining at the same instant, which thus does not count as later.
-    rest_of_hour = (
-        Window.partitionBy("user_id", "hour")
-        .orderBy(F.desc("time"), F.isnotnull("joining"))
-        .rowsBetween(*behind)
+    latest_first = F.desc("time"), F.isnotnull("joining"), F.col("firm_id")
+    ranged = marks.repartitionByRange("user_id", *latest_first)
+    ranged = materialize(ranged.withColumn("part", F.spark_partition_id()), "timelines")
+    behind = Window.unboundedPreceding, -1
+    later_parts = Window.partitionBy("user_id").orderBy("part").rowsBetween(*behind)
+    from_later_parts = (
+        ranged.groupBy("user_id", "part")
+        .agg(F.min("joining").alias("joining"))
+        .select("user_id", "part", F.min("joining").over(later_parts).alias("in_later_part"))
+        .dropna(subset="in_later_part")
     )
-    next_joining = F.coalesce("in_same_hour", "in_later_hour")
+    rest_of_part = Window.partitionBy("user_id", "part").orderBy(*latest_first).rowsBetween(*behind)
+    next_joining = F.coalesce("in_same_part", "in_later_part")
     return (
-        marks.withColumn("in_same_hour", F.min("joining").over(rest_of_hour))
+        ranged.withColumn("in_same_part", F.min("joining").over(rest_of_part))
         .filter(F.isnull("joining"))
-        .join(from_later_hours, ["user_id", "hour"])
+        .join(from_later_parts, ["user_id", "part"], "left")
         .select("firm_id", next_joining.firm_id.alias("successor_id"))
         .filter(F.isnotnull("successor_id"))
     )

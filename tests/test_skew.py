@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyhouse.models.dimensions import FIRM
 from tallyhouse.operators.point_in_time import attach_versions
 from tallyhouse.operators.skew import join_per_key
-from tests.feeds import day
+from tallyhouse.reports.networks import successor_chains
+from tests.comparison import values
+from tests.feeds import day, frame, time
 
 ROWS = 240_000
 TODAY = day("2024-01-31")
@@ -43,3 +45,18 @@ def test_point_in_time_join_splits_the_dominant_key(spark, skewed):
     )
     joined = attach_versions(skewed, FIRM.build(snapshots, TODAY), "firm_id", ["firm_size"], TODAY)
     assert largest_task_share(joined, "firm_size") < 0.1
+
+
+def test_accounts_whose_many_firms_end_at_once_find_their_next_firm(spark, session_setting):
+    session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    start, end, later, last = (time(f"2024-01-0{number}") for number in range(1, 5))
+    spans = {firm: (start, end) for firm in range(200)}
+    spans |= {200: (end, last), 202: (later, last), 201: (last, last)}
+    members = frame(
+        spark,
+        "user_id bigint, firm_id bigint, queries bigint, joined timestamp_ntz,"
+        " last_seen timestamp_ntz",
+        [(user, firm, 1, *span) for user in (1, 2) for firm, span in spans.items()],
+    )
+    found = values(successor_chains(members), "firm_id", "successor_id")
+    assert found == [(firm, 202 if firm < 200 else None) for firm in range(203)]
