@@ -7,6 +7,9 @@ lists and bring in strangers. A list that is saturated, because all its entries
 is doubled until one does not, so no link is dropped for lack of room. Sweeps end when the links
 have settled and an audit against exact search confirms the recall.
 
+Moving a vector costs more than comparing it. So only the top of a tree is built by a shuffle, which
+deals similar vectors into blocks, and a task then grows several trees within each block.
+
 Large groups of copies are not expanded into pairs. Equal vectors are one node. Near copies within
 half the threshold's angle of their centre form a core: by the triangle inequality they all link
 with each other, so those links are counted and only the ones that leave the core are searched for.
@@ -15,36 +18,50 @@ with each other, so those links are counted and only the ones that leave the cor
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.workers import flatten, run_starts, ship_library, slices, whole_groups
+from tallyhouse.llm.vectors import (
+    COSINES_AT_ONCE,
+    Comparisons,
+    by_length,
+    compare_within,
+    cosines,
+    tree_paths,
+)
+from tallyhouse.llm.workers import as_lists, run_starts, ship_library, slices, unite, whole_groups
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.sources.scratch import Scratch, materialize
 
-# The most vectors, or cosines, that a task works on at once.
-_VECTORS_AT_ONCE, _COSINES_AT_ONCE = 2048, 1 << 20
-
-# Where lists are long, so few vectors act as hosts that each is introduced by about this many.
+# Where hosts take turns, so few act in a sweep that each vector is introduced by about this many.
 _HOSTS_PER_VECTOR = 4
 
 # What a node brings to a group, and a bar that every cosine beats.
 _MEMBER = ("node", "core", "bar", "vector")
 _NO_BAR = -2.0
 
+_OFFER = "node long, other long, cosine double"
+
 
 @dataclass(frozen=True)
 class Descent:
-    """Settings of the search. The audit compares `audit_size` vectors, drawn by hash, with all."""
+    """Settings of the search.
+
+    Each sweep deals the vectors `dealings` times into blocks of at most `block_size`, which a task
+    holds in memory, and grows `trees` trees in each block. The audit compares `audit_size` vectors,
+    drawn by hash, with all.
+    """
 
     threshold: float = 0.95
     neighbours: int = 8
+    dealings: int = 3
+    block_size: int = 8192
     trees: int = 8
     leaf_size: int = 128
     tile_size: int = 1024
@@ -91,12 +108,13 @@ def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> Nea
             .agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"))
         )
         nodes = nodes.withColumn("core", F.col("node"))
-        graph = scratch.store(_first_lists(nodes, settings))
-        cores = _cores(nodes, graph, settings, scratch)
+        offers = scratch.store(_first_offers(nodes, settings, gather_crowds=True))
+        cores = _cores(nodes, offers.filter(F.isnull("cosine")), settings, scratch)
         if cores is not None:
             cored = nodes.drop("core").join(cores, "node", "left")
             nodes = scratch.store(cored.withColumn("core", F.coalesce("core", "node")))
-            graph = scratch.replace(graph, _first_lists(nodes, settings))
+            offers = scratch.replace(offers, _first_offers(nodes, settings))
+        graph = scratch.replace(offers, _best(offers, settings))
         links, recall = _descend(nodes, graph, cores, settings, scratch)
         links = materialize(links, "links")
         return NearDuplicates(materialize(_summarize(rows, nodes, links), "vectors"), links, recall)
@@ -107,33 +125,29 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _first_lists(nodes: DataFrame, settings: Descent) -> DataFrame:
-    leaves = _leaves(nodes.withColumn("bar", F.lit(_NO_BAR)), settings, 0)
-    return _best(_offers(leaves, settings, 0), settings)
+def _first_offers(nodes: DataFrame, settings: Descent, gather_crowds: bool = False) -> DataFrame:
+    return _strangers(nodes.withColumn("bar", F.lit(_NO_BAR)), settings, 0, gather_crowds)
 
 
 def _cores(
-    nodes: DataFrame, graph: DataFrame, settings: Descent, scratch: Scratch
+    nodes: DataFrame, crowds: DataFrame, settings: Descent, scratch: Scratch
 ) -> DataFrame | None:
     """`(node, core)` for the members of cores, each named after its smallest member.
 
-    Cores are sought among the connected nodes whose links fill half a leaf; None if there are none.
+    Cores are sought in the crowds that the pairs `(node, other)` connect; None without any crowd.
     """
 
     @F.arrow_udf("double")
     def cosine(vectors: pa.Array, centres: pa.Array) -> pa.Array:
-        cosines = np.zeros(len(vectors))
-        for (rows, left), (_, right) in zip(_by_length(vectors), _by_length(centres)):
-            cosines[rows] = _cosines(left[:, None], right[:, None]).ravel()
-        return pa.array(np.nan_to_num(cosines))
-
-    links = graph.filter(F.col("cosine") >= settings.threshold).select("node", "other")
-    crowded = links.groupBy("node").count().filter(2 * F.col("count") >= settings.leaf_size)
-    if crowded.isEmpty():
+        found = np.zeros(len(vectors))
+        for (rows, left), (_, right) in zip(by_length(vectors), by_length(centres)):
+            found[rows] = cosines(left[:, None], right[:, None]).ravel()
+        return pa.array(np.nan_to_num(found))
+
+    if crowds.isEmpty():
         return None
-    crowded = scratch.store(crowded.select("node"))
-    groups = connected_components(links.join(crowded, "node").toDF("a", "b"))
-    members = nodes.join(crowded, "node").join(groups, "node", "left")
+    groups = connected_components(crowds.select("node", "other").toDF("a", "b"))
+    members = nodes.join(crowds, "node", "left_semi").join(groups, "node", "left")
     members = scratch.store(members.withColumn("component", F.coalesce("component", "node")))
     centres = (
         members.select("component", F.posexplode("vector"))
@@ -164,9 +178,8 @@ def _descend(
         guests = _circles(graph, settings, number)
         if cores is not None:
             guests = guests.union(_rims(graph.filter(is_link), cores, settings))
-        groups = guests.join(openings, "node").select("group", *_MEMBER).repartition("group")
-        introduced = _offers(groups.sortWithinPartitions("group", "node"), settings, number)
-        strangers = _offers(_leaves(openings, settings, number), settings, number)
+        introduced = _introductions(guests.join(openings, "node"), settings, number)
+        strangers = _strangers(openings, settings, number)
         graph = scratch.replace(graph, _best(graph.union(introduced).union(strangers), settings))
         latest = graph.filter(is_link).groupBy("node").agg(F.max("sweep").alias("sweep"))
         linked, changed = latest.agg(F.count("*"), F.count_if(F.col("sweep") == number)).first()
@@ -194,38 +207,49 @@ def _best(offers: DataFrame, settings: Descent, places: int | None = None) -> Da
     )
 
 
-def _leaves(openings: DataFrame, settings: Descent, number: int) -> DataFrame:
-    """Groups of `leaf_size` vectors that lie on the same sides of the first random hyperplanes.
+def _strangers(
+    openings: DataFrame, settings: Descent, number: int, gather_crowds: bool = False
+) -> DataFrame:
+    """The offers of sweep `number` among vectors that share a leaf; see `_search_block`.
 
-    Leaves are cut from the vectors in the order of their paths, so they have the same size however
-    the vectors cluster.
+    Blocks and leaves are cut from the vectors in the order of their paths, so they have the same
+    size however the vectors cluster.
     """
 
     @F.arrow_udf("array<long>")
     def paths(vectors: pa.Array) -> pa.Array:
-        codes = np.zeros((len(vectors), settings.trees), np.int64)
-        for rows, matrix in _by_length(vectors):
-            for tree in range(settings.trees):
-                random = np.random.default_rng([settings.seed, number, tree])
-                sides = matrix @ random.normal(size=(matrix.shape[1], 62)) > 0
-                codes[rows, tree] = sides @ (1 << np.arange(62))
-        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * settings.trees
-        return pa.ListArray.from_arrays(offsets, codes.ravel())
-
-    leaf = F.floor(F.monotonically_increasing_id() % (1 << 33) / settings.leaf_size)
+        codes = np.zeros((len(vectors), settings.dealings), np.int64)
+        for rows, matrix in by_length(vectors):
+            for dealing in range(settings.dealings):
+                codes[rows, dealing] = tree_paths(matrix, [settings.seed, number, dealing])
+        return as_lists(codes.ravel(), np.full(len(codes), settings.dealings))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "group"):
+            blocks = batch["group"].to_numpy()
+            starts = run_starts(blocks)
+            for start, end in zip(starts, [*starts[1:], len(blocks)]):
+                seed = [settings.seed, number, blocks[start]]
+                for block in _Members.of(batch[start:end]):
+                    yield from _search_block(block, settings, seed, gather_crowds)
+
+    cut = F.floor(F.monotonically_increasing_id() % (1 << 33) / settings.block_size)
     return (
-        openings.select("*", F.posexplode(paths("vector")).alias("tree", "path"))
-        .repartitionByRange("tree", "path", "node")
-        .sortWithinPartitions("tree", "path", "node")
-        .select(leaf.alias("group"), *_MEMBER)
+        openings.select("*", F.posexplode(paths("vector")).alias("dealing", "path"))
+        .repartitionByRange("dealing", "path", "node")
+        .sortWithinPartitions("dealing", "path", "node")
+        .select((cut * settings.dealings + F.col("dealing")).alias("group"), *_MEMBER)
+        .mapInArrow(search, _OFFER)
+        .withColumn("sweep", F.lit(number))
     )
 
 
 def _circles(graph: DataFrame, settings: Descent, number: int) -> DataFrame:
     """`(group, node)` for hosts and their neighbours in either direction, to meet each other.
 
-    Every node with a short list is a host. Long lists overlap heavily, so their hosts take turns
-    from sweep to sweep. A circle is cut into tiles, and each pair of tiles meets as one group.
+    Every node with a link in a short list is a host. The others take turns from sweep to sweep,
+    since long lists overlap heavily and a list without a link seldom leads to one. A circle is cut
+    into tiles, and each pair of tiles meets as one group.
     """
     # Links are listed at both ends already. Other entries may point to one node in any number.
     others = graph.filter(F.col("cosine") < settings.threshold)
@@ -243,7 +267,8 @@ def _circles(graph: DataFrame, settings: Descent, number: int) -> DataFrame:
     return (
         _best(graph.union(reverse), settings, short)
         .withColumns({"size": F.count("*").over(whole), "seat": F.row_number().over(circle) - 1})
-        .filter((size <= short) | (lot < _HOSTS_PER_VECTOR))
+        .withColumn("linked", F.max("cosine").over(whole) >= settings.threshold)
+        .filter((F.col("linked") & (size <= short)) | (lot < _HOSTS_PER_VECTOR))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), last_tile)))
         .select(group.alias("group"), F.explode(host_too).alias("node"))
     )
@@ -265,56 +290,87 @@ def _rims(links: DataFrame, cores: DataFrame, settings: Descent) -> DataFrame:
     )
 
 
-def _offers(groups: DataFrame, settings: Descent, number: int) -> DataFrame:
-    offers = groups.mapInArrow(partial(_compare, settings), "node long, other long, cosine double")
-    return offers.withColumn("sweep", F.lit(number))
+def _introductions(guests: DataFrame, settings: Descent, number: int) -> DataFrame:
+    """Offer each member of a group its links there, and its nearest others that beat its bar."""
 
+    def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "group"):
+            for members in _Members.of(batch):
+                rows = np.arange(len(members.nodes))
+                for met in compare_within(members.matrix, rows, members.groups, members.cores):
+                    yield members.offers(*met.pairs(met.cosines >= settings.threshold))
+                    yield members.near_misses(met, settings)
 
-def _compare(settings: Descent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Offer each member of a group its links there, and its nearest others that beat its bar."""
-    for batch in whole_groups(batches, "group"):
-        for rows, matrix in _by_length(batch["vector"]):
-            groups, nodes, cores, bars = (column.to_numpy()[rows] for column in batch.columns[:4])
-            for members in _equally_large(groups):
-                ids, cosines = nodes[members], _cosines(matrix[members], matrix[members])
-                cosines[cores[members][:, :, None] == cores[members][:, None, :]] = -np.inf
-                cut = max(members.shape[1] - settings.neighbours, 0)
-                wanted = np.zeros(cosines.shape, bool)
-                np.put_along_axis(wanted, cosines.argpartition(cut)[..., cut:], True, axis=-1)
-                wanted &= cosines > bars[members][..., None]
-                group, one, other = found = np.nonzero(wanted | (cosines >= settings.threshold))
-                offers = [ids[group, one], ids[group, other], cosines[found]]
-                yield pa.record_batch(offers, ["node", "other", "cosine"])
-
-
-def _equally_large(groups: np.ndarray) -> Iterator[np.ndarray]:
-    """Matrices of row numbers, each with some groups of the same size as its rows."""
-    starts = run_starts(groups)
-    sizes = np.diff(starts, append=len(groups))
-    for size in np.unique(sizes[sizes > 1]):
-        alike = starts[sizes == size]
-        step = max(1, min(_VECTORS_AT_ONCE // size, _COSINES_AT_ONCE // size**2))
-        for first in range(0, len(alike), step):
-            yield alike[first : first + step, None] + np.arange(size)
-
-
-def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers and the matrix of the vectors of each length.
-
-    Rows are scaled by a power of two, which changes no cosine and keeps their squares finite.
-    """
-    lengths = vectors.value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        matrix = flatten(vectors.take(rows))[0].reshape(-1, length).astype(np.float64)
-        _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-        yield rows, np.ldexp(matrix, -exponents, out=matrix)
+    return (
+        guests.select("group", *_MEMBER)
+        .repartition("group")
+        .sortWithinPartitions("group", "node")
+        .mapInArrow(introduce, _OFFER)
+        .withColumn("sweep", F.lit(number))
+    )
+
+
+class _Members(NamedTuple):
+    """Members of groups whose vectors, the rows of `matrix`, have one length."""
+
+    groups: np.ndarray
+    nodes: np.ndarray
+    cores: np.ndarray
+    bars: np.ndarray
+    matrix: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> Iterator["_Members"]:
+        for rows, matrix in by_length(batch["vector"]):
+            yield cls(*(column.to_numpy()[rows] for column in batch.columns[:4]), matrix)
 
+    def offers(
+        self, rows: np.ndarray, others: np.ndarray, found: np.ndarray | pa.Array
+    ) -> pa.RecordBatch:
+        columns = [self.nodes[rows], self.nodes[others], found]
+        return pa.record_batch(columns, ["node", "other", "cosine"])
 
-def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The cosine of every row of `left` with every row of `right`, for matrices or their stacks."""
-    left_norms, right_norms = (np.linalg.norm(side, axis=-1) for side in (left, right))
-    return left @ right.swapaxes(-1, -2) / (left_norms[..., None] * right_norms[..., None, :])
+    def near_misses(self, met: Comparisons, settings: Descent) -> pa.RecordBatch:
+        """Offers of each row's nearest others that are no links but beat its bar."""
+        nearest = met.nearest(settings.neighbours)
+        better = nearest.cosines > self.bars[nearest.rows, None]
+        return self.offers(*nearest.pairs(better & (nearest.cosines < settings.threshold)))
+
+
+def _search_block(
+    block: _Members, settings: Descent, seed: list[int], gather_crowds: bool
+) -> Iterator[pa.RecordBatch]:
+    """Offer each vector its links and nearest others from all its leaves, each of them once.
+
+    With `gather_crowds`, a vector whose links fill half a leaf is not offered them. It gets a
+    single row without a cosine instead, which names the first vector of its crowd in the block.
+    """
+    everyone = np.arange(len(block.nodes))
+    leaves = np.zeros((settings.trees, len(everyone)), np.int32)
+    shape = len(everyone), settings.trees * settings.neighbours
+    seen = Comparisons(everyone, np.zeros(shape, np.int64), np.full(shape, -np.inf))
+    crowded, firsts = np.zeros(len(everyone), bool), everyone.copy()
+    for tree, leaf in enumerate(leaves):
+        order = tree_paths(block.matrix, [*seed, tree + 1]).argsort(kind="stable")
+        leaf[order] = everyone // settings.leaf_size
+        earlier = leaves[:tree]
+        for met in compare_within(block.matrix, order, leaf[order], block.cores):
+            linked = met.cosines >= settings.threshold
+            rows, others, found = met.pairs(linked)
+            new = (earlier[:, rows] != earlier[:, others]).all(axis=0)
+            if gather_crowds:
+                crowded[met.rows] |= 2 * linked.sum(axis=1) >= settings.leaf_size
+                together = crowded[rows] & crowded[others]
+                unite(firsts, rows[together], others[together])
+                new &= ~together
+            yield block.offers(rows[new], others[new], found[new])
+
+            rows, others, found = met.nearest(settings.neighbours)
+            new = (earlier[:, rows, None] != earlier[:, others]).all(axis=0)
+            places = rows[:, None], tree * settings.neighbours + np.arange(others.shape[1])
+            seen.others[places], seen.cosines[places] = others, np.where(new, found, -np.inf)
+    yield block.near_misses(seen, settings)
+    yield block.offers(everyone[crowded], firsts[crowded], pa.nulls(crowded.sum(), pa.float64()))
 
 
 def _exact_link_counts(nodes: DataFrame, settings: Descent) -> DataFrame:
@@ -323,17 +379,17 @@ def _exact_link_counts(nodes: DataFrame, settings: Descent) -> DataFrame:
     drawn = vectors.orderBy(F.xxhash64("node", F.lit(settings.seed))).limit(settings.audit_size)
     drawn = drawn.toArrow()
     ids, cores = drawn["node"].to_numpy(), drawn["core"].to_numpy()
-    by_length = _by_length(drawn["vector"].combine_chunks())
-    probes = nodes.sparkSession.sparkContext.broadcast({m.shape[1]: (at, m) for at, m in by_length})
+    matrices = by_length(drawn["vector"].combine_chunks())
+    probes = nodes.sparkSession.sparkContext.broadcast({m.shape[1]: (at, m) for at, m in matrices})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = np.zeros(len(ids), np.int64)
         for batch in batches:
-            for rows, matrix in _by_length(batch["vector"]):
+            for rows, matrix in by_length(batch["vector"]):
                 at, audited = probes.value.get(matrix.shape[1], (rows[:0], matrix[:0]))
                 others = batch["core"].to_numpy()[rows]
-                for block in slices(np.full(len(rows), len(at)), _COSINES_AT_ONCE):
-                    close = _cosines(audited, matrix[block]) >= settings.threshold
+                for block in slices(np.full(len(rows), len(at)), COSINES_AT_ONCE):
+                    close = cosines(audited, matrix[block]) >= settings.threshold
                     links[at] += (close & (cores[at, None] != others[block])).sum(axis=1)
         yield pa.record_batch({"node": ids[links > 0], "links": links[links > 0]})
 
@@ -356,12 +412,13 @@ def _summarize(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame
     )
     components = connected_components(links.select("a", "b").union(nodes.select("node", "core")))
     sizes = nodes.groupBy("core").agg(F.sum("copies").alias("copies"))
-    sized = join_per_key(nodes.drop("copies"), sizes, ["core"])
+    sized = join_per_key(nodes.select("node", "core"), sizes, ["core"])
     described = sized.join(reached, "node", "left").join(components, "node", "left")
     representative = F.coalesce("node", "vec_id")
     component = F.coalesce("component", representative)
+    placed = rows.join(nodes, "vector", "left").select("vec_id", "node")
     return (
-        rows.join(described, "vector", "left")
+        join_per_key(placed, described, ["node"], "left")
         .fillna({"copies": 1, "reached": 0})
         .select(
             "vec_id",

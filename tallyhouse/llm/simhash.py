@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import document_key, keyed, text_or_empty
-from tallyhouse.llm.workers import ship_library, whole_groups
+from tallyhouse.llm.workers import ship_library, unite, whole_groups
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.skew import join_per_key
 from tallyhouse.sources.scratch import Scratch, materialize
@@ -168,7 +168,7 @@ def _link_cells(distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         roots = np.arange(len(values))
         prints = values[members].view(np.uint64)
         for left, right in _close_pairs(batch["cell"].to_numpy(), prints, distance):
-            _unite(roots, members[left], members[right])
+            unite(roots, members[left], members[right])
         linked = roots != np.arange(len(values))
         yield pa.record_batch({"a": values[linked], "b": values[roots[linked]]})
 
@@ -195,12 +195,3 @@ def _close_pairs(
             left = left[np.abs(column[left + gap] - column[left]) <= distance]
         left = left[np.bitwise_count(prints[left] ^ prints[left + gap]) <= distance]
         yield order[left], order[left + gap]
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge sets in place. Before and after, `roots` holds the lowest member of each one's set."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while ((above := roots[roots]) != roots).any():
-            roots[:] = above

@@ -19,7 +19,8 @@ def close_pairs(vectors):
     return (units @ units.T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
 
 
-def test_links_and_components_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("block_size", [8192, 200])
+def test_links_and_components_equal_those_of_all_pairs(spark, block_size):
     random = np.random.default_rng(1)
     strangers = random.normal(size=(500, 32))
     angles = np.arange(8)[:, None] * 0.25
@@ -34,7 +35,7 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
             np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1],  # A chain.
         ]
     )
-    settings = embeddings.Descent(leaf_size=32, tile_size=64)
+    settings = embeddings.Descent(block_size=block_size, leaf_size=32, tile_size=64)
     found = embeddings.near_duplicates(as_frame(spark, vectors), settings)
 
     close, lowest = close_pairs(vectors), np.arange(len(vectors))
@@ -47,10 +48,12 @@ def test_links_and_components_equal_those_of_all_pairs(spark):
     assert found.recall == 1 and all(close[a, b] and a < b for a, b, _ in found.links.collect())
 
 
-def test_near_copies_in_a_third_of_all_rows_are_counted_and_not_paired(spark):
+@pytest.mark.parametrize("block_size", [8192, 400])
+def test_near_copies_in_a_third_of_all_rows_are_counted_and_not_paired(spark, block_size):
     random = np.random.default_rng(3)
     vectors = np.vstack([1 + random.normal(size=(1000, 32)) * 0.05, random.normal(size=(2000, 32))])
-    found = embeddings.near_duplicates(as_frame(spark, vectors))
+    settings = embeddings.Descent(block_size=block_size)
+    found = embeddings.near_duplicates(as_frame(spark, vectors), settings)
     linked = found.vectors.filter("n_links > 0")
     assert values(linked, "n_links", "component_id") == [(999, 0)] * 1000
     assert found.links.isEmpty()
