@@ -32,6 +32,31 @@ def align(items: pa.Array, passages: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return tuple(results)
 
 
+def score_bounds(items: pa.Array, passages: pa.Array) -> np.ndarray:
+    """For each pair of lists, a score that `align` cannot exceed, at a small part of its cost.
+
+    It is the score of the best stretch of the passage if every word that the item holds anywhere
+    were a match. Any other word costs a mismatch or a gap in every alignment.
+    """
+    sizes = items.value_lengths().to_numpy() + passages.value_lengths().to_numpy()
+    bounds = np.zeros(len(items), np.int64)
+    for part in slices(sizes, _CELLS_AT_ONCE):
+        (_, held), (pairs, words) = _by_pair(items[part]), _by_pair(passages[part])
+        held = np.r_[np.sort(held), np.iinfo(np.int64).max]
+        gains = np.where(held[np.searchsorted(held, words)] == words, MATCH, max(MISMATCH, GAP))
+        # Each pair's totals lie far below the last one's, so the running minimum starts afresh.
+        totals = np.cumsum(gains) - pairs * _UNIT
+        np.maximum.at(bounds[part], pairs, totals - np.minimum.accumulate(totals - gains))
+    return bounds
+
+
+def _by_pair(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each word's list, and a code that is equal for equal words of one list."""
+    words, lengths = flatten(lists)
+    pairs = np.repeat(np.arange(len(lists)), lengths)
+    return pairs, pairs * _UNIT + words
+
+
 def _padded(lists: pa.Array, filler: int) -> np.ndarray:
     values, lengths = flatten(lists)
     matrix = np.full((len(lists), lengths.max()), filler, np.int64)

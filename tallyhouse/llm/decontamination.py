@@ -1,8 +1,9 @@
 """Finding benchmark items in training documents, verbatim or edited, by seeding and aligning.
 
-Word n-grams of the items are counted over the whole corpus, and the rare ones become seeds. The
-passages around their occurrences are joined to the items by seed, and a Smith-Waterman alignment
-scores each pair, which tolerates replaced, inserted and dropped words.
+Every word n-gram of the items is a seed, however frequent: a widely copied leak makes its own
+n-grams frequent. The passages around their occurrences are joined to the items by seed. Pairs that
+share too few words to reach the needed score are ruled out, and a Smith-Waterman alignment scores
+the others, which tolerates replaced, inserted and dropped words.
 
 Words are runs of letters and digits in lower case, so punctuation and layout do not hide a copy.
 Neither table has to fit in memory: all that is broadcast is a bit set of fixed size.
@@ -16,10 +17,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.alignment import MATCH, align
+from tallyhouse.llm.alignment import MATCH, align, score_bounds
 from tallyhouse.llm.corpus import document_key, keyed, text_or_empty, type_of
 from tallyhouse.llm.letters import Letters, letters_of, scramble
 from tallyhouse.llm.workers import as_lists, ranges, ship_library
@@ -38,14 +39,11 @@ class Matching:
     worth `min_similarity` of the item's words, but at least `least_words` (or the whole of a
     shorter item); `enough_words` suffice for any item.
 
-    An n-gram of `seed_words` is no seed if it occurs more than `rare_count` times in the corpus and
-    is also among the most frequent `common_share` of its item's n-grams. A copy that keeps more
-    than that share of the n-grams is therefore always aligned, however often it was copied.
+    A copy must keep `seed_words` of the item's words in a row. What other documents hold, and how
+    often it was copied, plays no part.
     """
 
     seed_words: int = 3
-    rare_count: int = 50
-    common_share: float = 0.25
     min_similarity: float = 0.4
     least_words: int = 8
     enough_words: int = 20
@@ -66,7 +64,7 @@ def find_copies(
     texts = documents.select(document_key().alias("key"), text_or_empty().alias("text"))
     with Scratch(spark, "decontamination") as scratch:
         items = scratch.store(_items(benchmark, matching.seed_words))
-        seeds = scratch.store(_rare_seeds(texts, items, matching))
+        seeds = scratch.store(_seeds(items))
         reach = 2 * (items.agg(F.max("length")).first()[0] or 0)
         passages = texts.mapInArrow(
             partial(_passages, _slots(seeds), matching.seed_words, reach),
@@ -167,30 +165,13 @@ def _items(benchmark: DataFrame, seed_words: int) -> DataFrame:
     return distinct.mapInArrow(split, schema).withColumn("item", F.monotonically_increasing_id())
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """`(seed, item, length, item_place)` for each item's rare n-grams, at their first place."""
-    ngrams = (
+def _seeds(items: DataFrame) -> DataFrame:
+    """`(seed, item, length, item_place)` for each item's n-grams, at their first place."""
+    return (
         items.select("item", "length", F.posexplode("ngrams").alias("item_place", "seed"))
         .groupBy("seed", "item", "length")
         .agg(F.min("item_place").alias("item_place"))
     )
-    slots = _slots(ngrams)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for letters in letters_of(batch["text"]):
-                hashes = _ngrams(letters, matching.seed_words, slots.value).hashes
-                yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["seed", "n"])
-
-    counts = texts.select("text").mapInArrow(count, "seed long, n long")
-    counts = counts.groupBy("seed").agg(F.sum("n").alias("n"))
-    most_frequent_first = Window.partitionBy("item").orderBy(F.desc("n"), "seed")
-    return (
-        join_per_key(ngrams, counts.filter(F.col("n") > matching.rare_count), ["seed"], "left")
-        .withColumn("share", F.cume_dist().over(most_frequent_first))
-        .filter(F.col("n").isNull() | (F.col("share") > matching.common_share))
-        .drop("n", "share")
-    )
 
 
 def _passages(
@@ -251,8 +232,12 @@ def _pairs(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame
 
 def _best_alignments(pairs: DataFrame, matching: Matching) -> DataFrame:
     @F.arrow_udf("score long, start long, end long")
-    def aligned(items: pa.Array, passages: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(align(items, passages), ["score", "start", "end"])
+    def aligned(items: pa.Array, passages: pa.Array, least_scores: pa.Array) -> pa.Array:
+        hopeful = np.flatnonzero(score_bounds(items, passages) >= least_scores.to_numpy())
+        found = np.zeros((3, len(items)), np.int64)
+        if len(hopeful):
+            found[:, hopeful] = align(items.take(hopeful), passages.take(hopeful))
+        return pa.StructArray.from_arrays(list(found), ["score", "start", "end"])
 
     length = F.col("length")
     needed = F.greatest(
@@ -266,8 +251,9 @@ def _best_alignments(pairs: DataFrame, matching: Matching) -> DataFrame:
         "found.score",
     )
     # Marking the function as nondeterministic keeps Spark from running it again for the filter.
+    found = aligned.asNondeterministic()("item_words", "words", MATCH * needed)
     return (
-        pairs.withColumn("found", aligned.asNondeterministic()("item_words", "words"))
+        pairs.withColumn("found", found)
         .filter(F.col("found.score") >= MATCH * needed)
         .groupBy("key", "item_id")
         .agg(F.min(ranked).alias("best"))

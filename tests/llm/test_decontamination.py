@@ -36,6 +36,19 @@ def test_alignment_equals_the_textbook_recurrence():
         assert not score or best_score(item, passage[start + 1 : end]) < score
 
 
+def test_no_alignment_exceeds_its_bound_and_scattered_words_have_a_low_one():
+    random = Random(6)
+    items, passages = (
+        [random.choices(range(-9, 9), k=random.randint(0, most)) for _ in range(2000)]
+        for most in (25, 70)
+    )
+    items.append([1, 2, 3, 4, 5])
+    passages.append([1, 2, 3, 0, 0, 0, 4, 0, 0, 0, 5])
+    sides = (pa.array(side, pa.list_(pa.int32())) for side in (items, passages))
+    bounds = alignment.score_bounds(*sides)
+    assert (bounds >= list(map(best_score, items, passages))).all() and bounds[-1] == 6
+
+
 def test_verbatim_and_edited_copies_are_found_and_look_alikes_are_not(spark):
     item = words(40, 100)
     replaced = [word if at % 4 else "other" for at, word in enumerate(item, 1)]
@@ -74,6 +87,32 @@ def test_an_edited_item_in_a_third_of_all_documents_is_still_found(spark):
     assert values(kept, "doc_id") == [(n,) for n in range(600) if n % 3]
 
 
+@pytest.mark.parametrize("copies", [1, 60, 1000])
+def test_an_item_with_every_fourth_word_replaced_is_found_however_often_copied(spark, copies):
+    items, texts, expected = [words(40, 100 + n) for n in range(8)], [], []
+    for number, item in enumerate(items):
+        offset = number % 4
+        similarity = (2 * 30 - (9 if offset in (0, 3) else 10)) / 80
+        for copy in range(copies):
+            # The first four items are edited alike in all copies, the others differently in each.
+            other = "other" if number < 4 else f"other{copy}"
+            edited = " ".join(other if at % 4 == offset else word for at, word in enumerate(item))
+            doc_id = len(texts)
+            # Numbers on either side keep a chance word of the prose out of the alignment.
+            passage = f"{doc_id} 0 {edited} 0 {doc_id}"
+            texts.append(f"{prose(20, 1000 + doc_id)} {passage} {prose(20, 10_000 + doc_id)}")
+            expected.append((doc_id, number, similarity))
+    clean = [f"{prose(20, 200 + n)} {' '.join(items[0][1:4])}" for n in range(60)]
+    documents = numbered(spark, texts + clean)
+    benchmark = frame(spark, ITEMS, [(n, " ".join(item)) for n, item in enumerate(items)])
+
+    found = decontamination.contamination(documents, benchmark).filter("contaminated")
+    kept = decontamination.drop_contaminated(documents, benchmark)
+
+    assert values(found, "doc_id", "item_id", "similarity") == expected
+    assert values(kept, "doc_id") == [(len(texts) + n,) for n in range(len(clean))]
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark, odd_documents):
     items = [(1, None), (2, ""), (3, "x y"), (None, prose(30, 1)), *[(4, prose(30, 3))] * 2]
     benchmark = frame(spark, ITEMS, items)
