@@ -89,15 +89,17 @@ def shard_assignment(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
     A null text has no bytes. `grown_shard` is null because another shard means a new shuffle.
     """
+    documents = read_table(spark, corpus_dir, "documents")
     text = F.coalesce("text", F.lit(""))
-    digests = read_table(spark, corpus_dir, "documents").select(
+    return sharding.shuffle_into_shards(documents, recipe.SHARDS).select(
         "doc_id",
         (F.octet_length(text).cast("long") + _ID_BYTES).alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    sharded = sharding.shuffle_into_shards(digests, recipe.SHARDS)
-    return sharded.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:

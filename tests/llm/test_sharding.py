@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs, sharding
 from tests.comparison import physical_plan, values
@@ -77,3 +78,17 @@ def test_the_job_needs_one_exchange_and_no_python(spark, corpus):
         (number, len(text) + 8, zlib.crc32(text), "rows", None) for number, text in texts.items()
     )
     assert values(assigned, "shard", "slot") == all_places(len(texts), 24)
+
+
+def test_the_job_digests_the_texts_that_come_out_of_the_shuffle(spark, corpus, monkeypatch):
+    shuffle = sharding.shuffle_into_shards
+
+    def damaging(rows, shards):
+        # The damage is made up for the test: texts arrive cut to five characters.
+        return shuffle(rows, shards).withColumn("text", F.substring("text", 1, 5))
+
+    monkeypatch.setattr(sharding, "shuffle_into_shards", damaging)
+    texts = {row["doc_id"]: row["text"][:5].encode() for row in stored(corpus, "documents")}
+    assert values(jobs.shard_assignment(spark, corpus), "doc_id", "size", "text_crc32") == sorted(
+        (number, len(text) + 8, zlib.crc32(text)) for number, text in texts.items()
+    )
