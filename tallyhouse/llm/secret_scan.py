@@ -17,7 +17,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -28,7 +28,7 @@ from tallyhouse.llm.workers import ship_library
 class Pattern(NamedTuple):
     """A place where secrets stand. The last group of `regex` is the possible secret itself.
 
-    The expression must suit both Python and RE2. A base pattern's span is its whole match.
+    The expression must suit Python, Java and RE2. A base pattern's span is its whole match.
     """
 
     kind: str
@@ -102,10 +102,18 @@ _SPAN = pa.struct(
 def common_identifiers(documents: DataFrame, size: int = 4096) -> list[str]:
     """The `size` words and parts of names that most documents use, the most common first.
 
-    Only runs of 4 to 24 letters count, so a key that is copied everywhere does not become familiar.
+    Only runs of 4 to 24 letters count, and not in a document where the run is itself a candidate,
+    so a key or password that is copied everywhere does not become familiar.
     """
+
+    def candidates(pattern: Pattern) -> Column:
+        group = re.compile(pattern.regex).groups
+        values = F.regexp_extract_all(text_or_empty(), F.lit(pattern.regex), group)
+        return F.filter(values, lambda value: F.length(value) >= pattern.least_length)
+
     parts = F.regexp_extract_all(text_or_empty(), F.lit("[A-Za-z][a-z]{3,23}"), 0)
-    used = documents.select(F.explode(F.array_distinct(parts)).alias("part"))
+    suspect = F.concat(*(candidates(pattern) for pattern in PATTERNS if not pattern.base))
+    used = documents.select(F.explode(F.array_except(parts, suspect)).alias("part"))
     counts = used.groupBy("part").count()
     # Unlike `collect`, this merges the partitions' best rows in a task and returns only the result.
     return counts.orderBy(F.desc("count"), "part").limit(size).toArrow()["part"].to_pylist()
@@ -171,10 +179,9 @@ def _spans(text: str, pattern: Pattern, meter: NoveltyMeter) -> Iterator[tuple]:
         value = text[start:end]
         if len(value) < pattern.least_length:
             continue
-        is_word = value.isalpha() and (value[1:].islower() or value.isupper())
         if pattern.base:
             yield pattern.kind, *match.span(), True, None
-        elif not is_word:
+        else:
             yield pattern.kind, start, end, False, meter.novelty(text, start, end)
 
 

@@ -62,6 +62,24 @@ def test_random_strings_in_sensitive_places_are_reported(spark):
     assert reported(spark, texts) == [[(kind, key)] for (kind, _, _), key in zip(places, keys)]
 
 
+def test_random_letters_of_one_case_are_reported(spark):
+    places = [
+        ("named", "pwd={}", "qzvxkjwplmwkxjqv"),
+        ("named", "pwd={}", "Qzvxkjwplmwkxjqv"),
+        ("named", 'SECRET_KEY = "{}"', "QZVXKJWPLMWKXJQVBZFH"),
+        ("url", "postgres://admin:{}@host", "qzvxkjwplmwk"),
+    ]
+    texts = [place.format(key) for _, place, key in places]
+    assert reported(spark, texts) == [[(kind, key)] for kind, _, key in places]
+
+
+def test_the_dictionary_explains_a_common_word_but_not_a_much_copied_password(spark):
+    leaks = ["pwd=qzvxkjwplmwkxjqv", "postgres://admin:bzfhjqxwkvzp@host"] * 30
+    documents = numbered(spark, [*leaks, "key = zwyczajowych", "w dniach zwyczajowych"])
+    scanned = secret_scan.scan(documents, secret_scan.common_identifiers(documents))
+    assert list(map(len, column(scanned, "secrets"))) == [1] * len(leaks) + [0, 0]
+
+
 def test_names_placeholders_and_strings_in_harmless_places_are_not(spark):
     texts = [
         "auth = getDefaultAccessToken()",
