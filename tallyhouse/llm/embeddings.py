@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.expressions import constant_rows
 from tallyhouse.llm.vectors import (
     COSINES_AT_ONCE,
     Comparisons,
@@ -55,7 +56,8 @@ class Descent:
 
     Each sweep deals the vectors `dealings` times into blocks of at most `block_size`, which a task
     holds in memory, and grows `trees` trees in each block. The audit compares `audit_size` vectors,
-    drawn by hash, with all.
+    drawn by hash, with all. It draws more until `audit_linked` of them have links or none is left,
+    so the rarer the links, the nearer its cost comes to that of comparing all pairs.
     """
 
     threshold: float = 0.95
@@ -70,6 +72,7 @@ class Descent:
     min_recall: float = 0.98
     max_sweeps: int = 40
     seed: int = 0
+    audit_linked: int = 150
 
 
 @dataclass(frozen=True)
@@ -80,12 +83,12 @@ class NearDuplicates:
     reachable), `kept`, `representative_id` (the smallest id with an equal vector) and `core_id`.
     Vectors with the same `core_id` all link with each other. `links` has all other links as
     `(a, b, cosine)` between representatives, with a < b. `recall` is the share of those that were
-    found for an audited vector, on average over the ones that have any; 1 if there are none.
+    found for an audited vector, on average over the ones that have any; None if no vector has any.
     """
 
     vectors: DataFrame
     links: DataFrame
-    recall: float
+    recall: float | None
 
 
 def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> NearDuplicates:
@@ -166,10 +169,10 @@ def _cores(
 
 def _descend(
     nodes: DataFrame, graph: DataFrame, cores: DataFrame | None, settings: Descent, scratch: Scratch
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, float | None]:
     """Refine the graph `(node, other, cosine, sweep)`; return its links and the audited recall."""
     is_link = F.col("cosine") >= settings.threshold
-    truth = scratch.store(_exact_link_counts(nodes, settings))
+    truth = scratch.store(_audit(nodes, settings))
     for number in range(1, settings.max_sweeps + 1):
         # An offer matters only if it beats the worst entry of a full list.
         worst = F.when(F.count("*") >= settings.neighbours, F.min("cosine"))
@@ -185,7 +188,7 @@ def _descend(
         linked, changed = latest.agg(F.count("*"), F.count_if(F.col("sweep") == number)).first()
         if changed <= settings.settled_share * linked or number == settings.max_sweeps:
             recall = _recall(graph.filter(is_link), truth)
-            if recall >= settings.min_recall:
+            if recall is None or recall >= settings.min_recall:
                 links = graph.filter(is_link & (F.col("node") < F.col("other")))
                 return links.drop("sweep").toDF("a", "b", "cosine"), recall
     raise RuntimeError(f"recall stayed below {settings.min_recall}; allow more trees or sweeps")
@@ -373,14 +376,29 @@ def _search_block(
     yield block.offers(everyone[crowded], firsts[crowded], pa.nulls(crowded.sum(), pa.float64()))
 
 
-def _exact_link_counts(nodes: DataFrame, settings: Descent) -> DataFrame:
-    """`(node, true_links)` for the audited nodes with links beyond their core, by exact search."""
+def _audit(nodes: DataFrame, settings: Descent) -> DataFrame:
+    """`(node, true_links)` for the audited nodes with links beyond their core, by exact search.
+
+    Draws double in size up to a block. The hash maps nodes one to one, so each is drawn only once.
+    """
     vectors = nodes.select("node", "core", "vector")
-    drawn = vectors.orderBy(F.xxhash64("node", F.lit(settings.seed))).limit(settings.audit_size)
-    drawn = drawn.toArrow()
+    lots = undrawn = vectors.withColumn("lot", F.xxhash64("node", F.lit(settings.seed)))
+    linked, size = [], settings.audit_size
+    while (drawn := undrawn.orderBy("lot").limit(size).toArrow()).num_rows:
+        linked += _exact_link_counts(vectors, drawn, settings)
+        if len(linked) >= settings.audit_linked or drawn.num_rows < size:
+            break
+        undrawn = lots.filter(F.col("lot") > drawn["lot"][-1].as_py())
+        size = max(size, min(2 * size, settings.block_size))
+    return constant_rows(nodes.sparkSession, linked, "node long, true_links long")
+
+
+def _exact_link_counts(vectors: DataFrame, drawn: pa.Table, settings: Descent) -> list[dict]:
+    """`node` and `true_links` of each drawn vector that has links beyond its core."""
     ids, cores = drawn["node"].to_numpy(), drawn["core"].to_numpy()
     matrices = by_length(drawn["vector"].combine_chunks())
-    probes = nodes.sparkSession.sparkContext.broadcast({m.shape[1]: (at, m) for at, m in matrices})
+    context = vectors.sparkSession.sparkContext
+    probes = context.broadcast({m.shape[1]: (at, m) for at, m in matrices})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = np.zeros(len(ids), np.int64)
@@ -394,13 +412,15 @@ def _exact_link_counts(nodes: DataFrame, settings: Descent) -> DataFrame:
         yield pa.record_batch({"node": ids[links > 0], "links": links[links > 0]})
 
     counts = vectors.mapInArrow(count, "node long, links long")
-    return counts.groupBy("node").agg(F.sum("links").alias("true_links"))
+    totals = counts.groupBy("node").agg(F.sum("links").alias("true_links")).toArrow()
+    probes.destroy()
+    return totals.to_pylist()
 
 
-def _recall(links: DataFrame, truth: DataFrame) -> float:
+def _recall(links: DataFrame, truth: DataFrame) -> float | None:
     found = links.join(F.broadcast(truth), "node").agg(F.sum(1 / F.col("true_links"))).first()[0]
     audited = truth.count()
-    return min(round((found or 0) / audited, 9), 1.0) if audited else 1.0
+    return min(round((found or 0) / audited, 9), 1.0) if audited else None
 
 
 def _summarize(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:

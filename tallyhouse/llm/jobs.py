@@ -43,7 +43,7 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Group the embeddings linked by cosines of at least 0.95, and keep one of each group."""
     found = embeddings.near_duplicates(read_table(spark, corpus_dir, "embeddings"))
-    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -66,6 +66,25 @@ def test_the_audit_refuses_a_search_that_misses_links(spark):
         embeddings.near_duplicates(as_frame(spark, vectors), weak)
 
 
+def test_the_audit_draws_until_enough_vectors_have_links(spark):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(600, 64))
+    vectors[:3] = vectors[3:6] + random.normal(size=(3, 64)) * 0.1
+    nodes = as_frame(spark, vectors).selectExpr("vec_id node", "vec_id core", "embedding vector")
+    truth = embeddings._audit(nodes, embeddings.Descent(audit_size=16))
+    assert values(truth) == [(node, 1) for node in range(6)]
+    assert embeddings._recall(truth.select("node").filter("node % 3 = 0"), truth) < 0.34
+    enough = embeddings._audit(nodes, embeddings.Descent(audit_size=16, audit_linked=1))
+    assert 1 <= enough.count() < 6
+
+
+def test_a_table_without_links_has_no_audited_recall(spark, tmp_path):
+    as_frame(spark, np.eye(5)).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = jobs.embedding_duplicates(spark, str(tmp_path))
+    assert dict(found.dtypes)["audited_recall"] == "double"
+    assert values(found, "n_links", "audited_recall") == [(0, None)] * 5
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [
