@@ -4,25 +4,25 @@ from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import side_by_side
 from tallyhouse.functions.dates import moment, on_or_before
 from tallyhouse.ingest.csv_format import EVENT_FILES
 from tallyhouse.ingest.deliveries import Deliveries
 from tallyhouse.sources.feeds import DATE_PARTITION, EVENTS
 from tallyhouse.sources.files import Location, list_files, literal_paths
+from tallyhouse.sources.pieces import in_compressed_pieces
 from tallyhouse.sources.runs import Run
-from tallyhouse.sources.tables import Layout
+from tallyhouse.sources.tables import Layout, Spread
 
-# `_available_at` is when a run could first have seen the row.
+# `_available_at` is when a run could first have seen the row; in files, null means `received_at`.
 SCHEMA = (
     f"{EVENTS.schema}, _from_feed boolean, _available_at timestamp_ntz, _loaded_at timestamp_ntz,"
     f" _run_id string, _run_date date, {DATE_PARTITION} date, _load int"
 )
 
-LAYOUT = Layout((DATE_PARTITION, "_load"))
+LAYOUT = Layout((DATE_PARTITION, "_load"), spread=Spread.AS_IS)
 
 
 @dataclass
@@ -73,17 +73,15 @@ class EventStore:
             state = _State()
         if new_files := sorted(files.keys() - state.files.keys()):
             rows = self.spark.read.schema(EVENTS.schema).parquet(*literal_paths(new_files))
-            available = moment(run.started_at) if state.files else F.col("received_at")
-            marks = {"_from_feed": F.lit(True), "_available_at": available}
-            self._load(rows.withColumns(marks), run, state, files=files)
+            available = moment(run.started_at) if state.files else F.lit(None).cast("timestamp_ntz")
+            self._load(rows.withColumn("_available_at", available), True, run, state, files=files)
         if loads := [n for n in self.deliveries.ledger.partitions() if n > state.delivery]:
             marks = {
                 "received_at": F.col("file_date").cast("timestamp_ntz"),
-                "_from_feed": F.lit(False),
                 "_available_at": F.col("_loaded_at"),
             }
             rows = self.deliveries.typed.read(loads).withColumns(marks)
-            self._load(rows, run, state, delivery=max(loads))
+            self._load(rows, False, run, state, delivery=max(loads))
         self._save(state, synced_by=run.run_id)
 
     def dates(self) -> list[date]:
@@ -112,6 +110,7 @@ class EventStore:
         if not paths:
             return self.spark.createDataFrame([], SCHEMA).limit(0)
         rows = self.spark.read.schema(SCHEMA).option("basePath", self.path).parquet(*paths)
+        rows = rows.withColumn("_available_at", _available_at())
         if received_through:
             rows = rows.filter(~F.col("_from_feed") | on_or_before("received_at", received_through))
         return rows.filter(~F.col("_load").isin(state.unfinished))
@@ -130,30 +129,33 @@ class EventStore:
             | (F.col("_from_feed") & ~on_or_before("received_at", run.run_date))
         )
 
-    def _load(self, rows: DataFrame, run: Run, state: _State, **progress: object) -> None:
+    def _load(
+        self, rows: DataFrame, from_feed: bool, run: Run, state: _State, **progress: object
+    ) -> None:
         number, unfinished = state.loads + 1, state.unfinished
         self._save(state, loads=number, unfinished=[*unfinished, number])
-        rows = run.stamp(rows.select(*EVENTS.columns, "_from_feed", "_available_at")).withColumns(
-            {DATE_PARTITION: F.col("created").cast("date"), "_load": F.lit(number)}
-        )
+        created_date = F.col("created").cast("date")
         # Undated events are stored too, as are those beyond the calendar, but no run asks for them.
-        day = F.when(F.year(DATE_PARTITION).between(1, 9999), F.col(DATE_PARTITION).cast("string"))
-        per_day = rows.groupBy(day.alias("day")).agg(
+        day = F.when(F.year(created_date).between(1, 9999), created_date)
+        rows = rows.select(*EVENTS.columns, "_available_at", day.alias("day"))
+        per_day = rows.groupBy("day").agg(
             F.count("*").alias("events"),
-            F.max("_available_at").alias("available"),
-            F.max(F.when(F.col("_from_feed"), F.col("received_at").cast("date"))).alias("received"),
-        )
-        added, _ = side_by_side(
-            self.spark,
-            per_day.collect,
-            lambda: LAYOUT.writer(rows).mode("append").parquet(self.path),
+            F.max(_available_at()).alias("available"),
+            F.when(F.lit(from_feed), F.max("received_at").cast("date")).alias("received"),
         )
+        added = per_day.collect()
+        sizes = {row.day: row.events for row in added}
+        rows = in_compressed_pieces(rows, "day", sizes, ["user_id"]).drop("day")
+        rows = rows.withColumns({DATE_PARTITION: created_date, "_load": F.lit(number)})
+        rows = rows.sortWithinPartitions(*LAYOUT.partition_by)
+        stamped = run.stamp(rows.withColumn("_from_feed", F.lit(from_feed)))
+        LAYOUT.writer(stamped).mode("append").parquet(self.path)
         days = dict(state.days)
         for row in added:
             if row.day:
                 latest = (at.isoformat() if at else "" for at in (row.available, row.received))
-                days[row.day] = list(map(max, days.get(row.day, ["", ""]), latest))
-        events = {row.day or "undated": row.events for row in added}
+                days[str(row.day)] = list(map(max, days.get(str(row.day), ["", ""]), latest))
+        events = {str(row.day or "undated"): row.events for row in added}
         self._record(number).write_json({"run": run.to_json(), "events": events})
         self._save(state, unfinished=unfinished, days=days, **progress)
 
@@ -166,3 +168,7 @@ class EventStore:
     def _save(self, state: _State, **changes: object) -> None:
         vars(state).update(changes)
         (self._folder / "_state.json").write_json(asdict(state))
+
+
+def _available_at() -> Column:
+    return F.coalesce("_available_at", "received_at")

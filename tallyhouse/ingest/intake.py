@@ -54,7 +54,8 @@ class Intake:
             files = scratch.store(files)
             lines = landing.lines_of(files, scratch)
             judged = scratch.store(self._judge(files, lines))
-            lines = lines.join(judged.select("file_name", FILE_KEY, "status"), "file_name")
+            statuses = judged.select("file_name", FILE_KEY, "status")
+            lines = lines.join(F.broadcast(statuses), "file_name")
             is_loaded = F.col("status") == "loaded"
             feeds = judged.filter(is_loaded).agg(F.collect_set("feed")).first()[0]
             refused = lines.filter(F.col("status").isin("unrecognised", "bad_header"))

@@ -54,7 +54,7 @@ def lines_of(files: DataFrame, scratch: Scratch) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
-    lines = _numbered(text, scratch).join(files, "uri")
+    lines = _numbered(text, scratch).join(F.broadcast(files), "uri")
     return lines.withColumn("line_id", F.lit(None).cast("long")).select(*FEED_LINES.columns)
 
 
@@ -71,7 +71,7 @@ def _numbered(text: DataFrame, scratch: Scratch) -> DataFrame:
     last_line_no = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
     shifts = sizes.withColumn("shift", last_line_no - F.col("last_position"))
     line_no = (F.col("position") + F.col("shift")).cast("int")
-    return lines.join(shifts, ["uri", "block"]).withColumn("line_no", line_no)
+    return lines.join(F.broadcast(shifts), ["uri", "block"]).withColumn("line_no", line_no)
 
 
 def export_files(

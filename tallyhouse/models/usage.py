@@ -22,7 +22,8 @@ class Usage:
 
     A single model is best served by the events, which it reduces straight to its own grain. For
     several models, `stored` reads the events once and lets all of them work on the summaries.
-    If `days` is set, only those days are covered.
+    If `days` is set, only those days are covered. Events that lie together `by_day` are summarized
+    without a shuffle, which can leave several summaries of one `DAILY_GRAIN` to be merged.
     """
 
     rows: DataFrame
@@ -30,11 +31,14 @@ class Usage:
     since: date | None = None
     is_summarized: bool = False
     days: frozenset[date] | None = None
+    by_day: bool = False
 
     @classmethod
-    def of(cls, events: DataFrame, through: date, since: date | None = None) -> "Usage":
+    def of(
+        cls, events: DataFrame, through: date, since: date | None = None, by_day: bool = False
+    ) -> "Usage":
         rows = timely_events(events, through, since).withColumn("other_type", activity.other_type())
-        return cls(rows, through, since)
+        return cls(rows, through, since, by_day=by_day)
 
     def per(self, *keys: str, having: Sequence[str] = ()) -> DataFrame:
         """Summaries per `keys` of the events that have all of the ids in `having`."""
@@ -48,7 +52,9 @@ class Usage:
     def stored(self, scratch: Scratch) -> "Usage":
         if self.is_summarized:
             return self
-        summaries = scratch.store(self.per(*DAILY_GRAIN)).withColumn("month", month_start("date"))
+        summarize = activity.summarize_in_place if self.by_day else activity.summarize
+        summaries = scratch.store(summarize(self.rows, *DAILY_GRAIN))
+        summaries = summaries.withColumn("month", month_start("date"))
         return replace(self, rows=summaries, is_summarized=True)
 
     def reaches_back_to(self, day: date | None) -> bool:

@@ -6,12 +6,16 @@ summarizing at a finer grain and counting rows while merging. Catalyst prunes th
 job does not use.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, reusable
 from tallyhouse.functions.dates import day_bit
 from tallyhouse.operators.cleaning import FEATURES
+from tallyhouse.sources.pieces import CHUNK_BYTES
 
 FEATURE_COUNTS = tuple(f"{feature.lower()}_queries" for feature in FEATURES)
 
@@ -30,6 +34,21 @@ ADDITIVE_MEASURES = {
     },
 }
 
+# What a single event adds to each of these measures.
+CONTRIBUTIONS = {
+    "total_queries": "1Y",
+    "total_documents_processed": "num_docs",
+    "queries_with_documents": "if(num_docs IS NULL, 0Y, 1Y)",
+    "score_sum": "feedback_score",
+    "rated_queries": "if(feedback_score IS NULL, 0Y, 1Y)",
+    "high_ratings": "if(feedback_score >= 4, 1Y, 0Y)",
+    "low_ratings": "if(feedback_score <= 2, 1Y, 0Y)",
+    **{
+        column: f"if(event_type = '{feature}', 1Y, 0Y)"
+        for column, feature in zip(FEATURE_COUNTS, FEATURES)
+    },
+}
+
 
 def summarize(events: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The measures of cleaned events per `keys`.
@@ -40,6 +59,37 @@ def summarize(events: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return events.groupBy(*keys).agg(*_measures_of_events())
 
 
+def summarize_in_place(events: DataFrame, *keys: str) -> DataFrame:
+    """Like `summarize` by `keys` that include the date, but without a shuffle.
+
+    Each task sums up its events chunk by chunk, so a key can have several summaries, which `merge`
+    adds up. That suits events that already lie together by day.
+    """
+    names, most_held = list(ADDITIVE_MEASURES), CHUNK_BYTES
+
+    # These are nested so that they are sent by value, and executors need not import the package.
+    def add_up(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(held).group_by(list(keys), use_threads=False)
+        sums = groups.aggregate([(name, "sum") for name in names])
+        sums = sums.select([*keys, *(f"{name}_sum" for name in names)])
+        return sums.rename_columns([*keys, *names]).to_batches()
+
+    def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in filter(len, batches):
+            held.append(batch)
+            size += batch.nbytes
+            if size >= most_held:
+                yield from add_up(held)
+                held, size = [], 0
+        if held:
+            yield from add_up(held)
+
+    schema = ", ".join([events.select(*keys).schema.toDDL(), *(f"{name} long" for name in names)])
+    parts = events.selectExpr(*keys, *(f"{CONTRIBUTIONS[name]} AS {name}" for name in names))
+    return parts.mapInArrow(by_chunk, schema).withColumn("day_mask", day_bit("date"))
+
+
 def merge(summaries: DataFrame, *keys: ColumnOrName, **aggregates: Column) -> DataFrame:
     """Merge summaries to the coarser grain `keys`, with further named `aggregates`."""
     further = (aggregate.alias(name) for name, aggregate in aggregates.items())

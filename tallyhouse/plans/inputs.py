@@ -41,14 +41,14 @@ class Inputs:
             return shared.starting(since)
         if self.store:
             days = [day for day in self.store.dates() if (since or date.min) <= day <= through]
-            return Usage.of(self._events_on(days), through, since)
+            return Usage.of(self._events_on(days), through, since, by_day=True)
         return Usage.of(self.read(EVENTS), through, since)
 
     def usage_on(self, days: Collection[date], through: date) -> Usage:
         shared, days = self.shared_usage, [day for day in days if day <= through]
         if shared and shared.through == through and shared.covers(days):
             return shared.on(days)
-        return Usage.of(self._events_on(days), through).on(days)
+        return Usage.of(self._events_on(days), through, by_day=bool(self.store)).on(days)
 
     def unused_events(self, run: Run, through: date) -> DataFrame:
         """At least the events dated by `through` that `run` has not used."""

@@ -13,6 +13,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 DRAFT_SUFFIX = ".draft"
 
+# For all Parquet that is written. Version 2 stores ids and times as differences.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def list_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The `path`, `uri`, `size` and time `modified`, in milliseconds, of the files under `path`.

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import TemporaryFolder
+from tallyhouse.sources.files import PARQUET_OPTIONS, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,7 +41,7 @@ class Scratch:
         are planned from the true size.
         """
         folder = TemporaryFolder(self._spark, self._folder.path, "table")
-        rows.write.mode("append").parquet(folder.path)
+        rows.write.options(**PARQUET_OPTIONS).mode("append").parquet(folder.path)
         stored = self._spark.read.schema(rows.schema).parquet(folder.path)
         self._tables[stored] = folder
         return stored

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tallyhouse.sources.completion import Completion
-from tallyhouse.sources.files import Location
+from tallyhouse.sources.files import PARQUET_OPTIONS, Location
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.scratch import Scratch
 
@@ -66,7 +66,7 @@ class Layout:
             rows = rows.hint("rebalance", *columns) if adaptive else rows.repartition(*columns)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*columns, *self.sort_by)
-        return rows.write.partitionBy(*columns)
+        return rows.write.options(**PARQUET_OPTIONS).partitionBy(*columns)
 
 
 class Table:

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass, field
 from io import StringIO
 from pathlib import Path
 
@@ -54,6 +55,48 @@ def scanned_rows(spark: SparkSession, column: str) -> Iterator[list[int]]:
                 rows.extend(filter(None, [int(total.replace(",", ""))]))
 
 
+@dataclass
+class Shuffles:
+    """The row counts of the shuffles that ran, and the column names of those that were planned."""
+
+    rows: list[int] = field(default_factory=list)
+    columns: list[set[str]] = field(default_factory=list)
+
+    def with_at_least(self, rows: int) -> int:
+        return sum(count >= rows for count in self.rows)
+
+    def carry(self, *columns: str) -> bool:
+        return any(carried.issuperset(columns) for carried in self.columns)
+
+
+@contextmanager
+def shuffles(spark: SparkSession) -> Iterator[Shuffles]:
+    """After the block, the result describes the shuffles of all its queries."""
+    history, found = spark._jsparkSession.sharedState().statusStore(), Shuffles()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def executions() -> dict:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return {each.executionId(): each for each in as_java(history.executionsList())}
+
+    earlier = set(executions())
+    yield found
+    for number, execution in executions().items():
+        if number in earlier:
+            continue
+        totals = dict(re.findall(r"(\d+) -> ([\d,]+)", str(history.executionMetrics(number))))
+        counters = {
+            str(metric.accumulatorId())
+            for node in as_java(history.planGraph(number).allNodes())
+            if node.name() == "Exchange"
+            for metric in as_java(node.metrics())
+            if metric.name() == "shuffle records written"
+        }
+        found.rows += [int(totals.get(counter, "0").replace(",", "")) for counter in counters]
+        inputs = re.findall(r"\) Exchange\nInput (.*)", execution.physicalPlanDescription())
+        found.columns += [set(re.findall(r"(\w+)#", names)) for names in inputs]
+
+
 def data_files(folder: str) -> set[str]:
     """The Parquet files of a table. Their names are new after every write."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
