@@ -1,5 +1,6 @@
 """Daily usage of firms: metrics, health, maturity, size, revenue tier and adoption."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -36,29 +37,45 @@ COLUMNS = (
 )
 
 
-def build(usage: Usage, dim_firm: DataFrame) -> DataFrame:
-    """The `firm_usage` table: a row per firm and date with events."""
-    return describe(firm_days(usage), dim_firm, usage.through, usage.first_day())
+def build(
+    usage: Usage,
+    dim_firm: DataFrame,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The `firm_usage` table: a row per firm and date with events.
+
+    `arrange` may shuffle and sort the rows before they get their labels.
+    """
+    return describe(firm_days(usage), dim_firm, usage.through, usage.first_day(), arrange)
 
 
 def firm_days(usage: Usage) -> DataFrame:
     """The figures per firm and date that follow from the events alone."""
-    return merge_users(usage.per(*KEY, "user_id", having=["firm_id"]))
+    return merge_users(usage.grouped_by(*KEY).per(*KEY, "user_id", having=["firm_id"]))
 
 
 def merge_users(user_days: DataFrame) -> DataFrame:
     """Merge summaries that are unique per firm, date and user into rated firm days."""
-    days = activity.merge(user_days, *KEY, active_users=F.count("user_id"))
+    return _rated(activity.merge(user_days, *KEY, active_users=F.count("user_id")))
+
+
+def _rated(days: DataFrame) -> DataFrame:
+    """Rating days again after a shuffle lets Catalyst keep the earlier ratings out of it."""
     return days.withColumn("avg_feedback_score", activity.average_feedback()).withColumn(
         "firm_health_status", labels.FIRM_HEALTH.label("avg_feedback_score", queries_per_user())
     )
 
 
 def describe(
-    days: DataFrame, dim_firm: DataFrame, through: date, since: date | None = None
+    days: DataFrame,
+    dim_firm: DataFrame,
+    through: date,
+    since: date | None = None,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Complete firm days with the firm's attributes on that day and the labels they imply."""
-    days = attach_versions(days, dim_firm, "firm_id", FIRM_ATTRIBUTES, through, since).withColumns(
+    days = attach_versions(days, dim_firm, "firm_id", FIRM_ATTRIBUTES, through, since)
+    days = _rated(arrange(days)).withColumns(
         {
             "days_since_firm_creation": F.datediff("date", "firm_created_date"),
             "active_share": F.try_divide("active_users", "firm_size"),

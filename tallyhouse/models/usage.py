@@ -49,6 +49,13 @@ class Usage:
             return activity.summarize(rows, *keys)
         return rows.drop("month") if keys == DAILY_GRAIN else activity.merge(rows, *keys)
 
+    def grouped_by(self, *keys: str) -> "Usage":
+        """Shuffle summaries once for all grains that include `keys`.
+
+        Raw events stay in place, since they shrink a lot before their first shuffle.
+        """
+        return replace(self, rows=self.rows.repartition(*keys)) if self.is_summarized else self
+
     def stored(self, scratch: Scratch) -> "Usage":
         if self.is_summarized:
             return self

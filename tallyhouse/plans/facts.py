@@ -1,7 +1,7 @@
 """Keeping the stored fact tables and the dashboard up to date."""
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from typing import ClassVar
@@ -22,6 +22,12 @@ from tallyhouse.sources.tables import Table
 
 ETL_STRATEGY = "daily_incremental"
 
+Arrange = Callable[[DataFrame], DataFrame]
+
+
+def _as_is(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def first_day_to_redo(table: Table, reached: date, lookback_days: int) -> date | None:
     """The table's watermark, its greatest stored date, less the lookback; None if it is empty.
@@ -139,10 +145,14 @@ class FirmUsagePlan(FactPlan):
 
     lookback_days: int = 0
 
-    def rows(self, usage: Usage) -> DataFrame:
-        rows = firm_usage.build(usage, self.versions)
+    def rows(self, usage: Usage, arrange: Arrange = _as_is) -> DataFrame:
+        rows = firm_usage.build(usage, self.versions, arrange)
         return rows.withColumn("_etl_strategy", F.lit(ETL_STRATEGY))
 
+    def rebuild(self) -> None:
+        rows = self.rows(self.inputs.usage(self.run_date), self.table.layout.arrange)
+        self.table.replace(rows, self.run, arranged=True)
+
     def extend(self, previous: Run) -> None:
         since = first_day_to_redo(self.table, previous.run_date, self.lookback_days)
         rows = self.rows(self.inputs.usage(self.run_date, since))

@@ -57,7 +57,8 @@ class Layout:
     sort_by: tuple[str, ...] = ()
     spread: Spread = Spread.CLUSTERED
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows into the tasks and the order in which they are written."""
         spark, columns = rows.sparkSession, self.partition_by
         if self.spread is Spread.EVENLY:
             rows = rows.repartition(spark.sparkContext.defaultParallelism)
@@ -66,7 +67,11 @@ class Layout:
             rows = rows.hint("rebalance", *columns) if adaptive else rows.repartition(*columns)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*columns, *self.sort_by)
-        return rows.write.options(**PARQUET_OPTIONS).partitionBy(*columns)
+        return rows
+
+    def writer(self, rows: DataFrame, arranged: bool = False) -> DataFrameWriter:
+        rows = rows if arranged else self.arrange(rows)
+        return rows.write.options(**PARQUET_OPTIONS).partitionBy(*self.partition_by)
 
 
 class Table:
@@ -74,6 +79,9 @@ class Table:
 
     `before_publish` is called with the table's name when a full write has been staged. If it
     raises, the stored table stays as it was.
+
+    Rows that come `arranged` are written where they are. A caller can thus `Layout.arrange` them
+    while they are narrow, and derive further columns afterwards.
     """
 
     def __init__(
@@ -130,12 +138,12 @@ class Table:
             return self.read()
         return self.read([value for value in self.partitions() if value >= first])
 
-    def replace(self, rows: DataFrame, run: Run) -> None:
+    def replace(self, rows: DataFrame, run: Run, arranged: bool = False) -> None:
         """Make `rows` the whole table. The earlier table is kept under `_replaced`."""
         rows = self._prepare(rows, run)
         completion = Completion(run, run, rows.schema)
         staging = self._root / f"_staging/{self.name}/{completion.write_id}"
-        self.layout.writer(rows).parquet(staging.path)
+        self.layout.writer(rows, arranged).parquet(staging.path)
         if self._before_publish:
             self._before_publish(self.name)
         completion.save(staging)

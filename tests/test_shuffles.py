@@ -9,10 +9,13 @@ from tallyhouse.ingest.event_store import EventStore
 from tallyhouse.ingest.intake import Intake
 from tallyhouse.models.usage import DAILY_GRAIN, Usage
 from tallyhouse.operators import activity
+from tallyhouse.plans import refresh
+from tallyhouse.plans.jobs import DeliberateStop
+from tallyhouse.plans.table_plan import Mode
 from tallyhouse.sources.feeds import EVENTS
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.scratch import Scratch
-from tests.comparison import assert_same_rows, shuffles
+from tests.comparison import assert_same_rows, shuffles, values
 from tests.feeds import day, event, time, write_feeds
 
 TODAY = day("2024-10-02")
@@ -77,3 +80,20 @@ def test_landed_lines_are_loaded_without_being_shuffled(spark, tmp_path):
         intake.take(landing.scan(spark, spark.read, str(inbox)), Run(TODAY))
     assert moved.with_at_least(USERS) == 0
     assert intake.deliveries["events"].accepted().agg(F.max("line_no")).first()[0] == USERS + 1
+
+
+def test_a_resumed_build_shuffles_no_sums_per_user_and_no_firm_labels(spark, feeds, tmp_path):
+    def stop(table_name):
+        if table_name == "firm_usage":
+            raise DeliberateStop
+
+    output = str(tmp_path / "warehouse")
+    with pytest.raises(DeliberateStop):
+        request = refresh.Request(Mode.FULL, feeds, Run(TODAY), test=False)
+        refresh.execute(spark, output, request, stop)
+    with shuffles(spark) as moved:
+        warehouse = refresh.resume(spark, output)
+    assert moved.carry("user_id", "total_queries") and not moved.carry("user_id", "date", "sum")
+    assert moved.carry("firm_size", "active_users")
+    assert not moved.carry("arr_tier") and not moved.carry("firm_health_status")
+    assert values(warehouse.firm_usage.read(), "active_users", "total_queries") == [(30, 60)] * 20
