@@ -47,7 +47,12 @@ class Usage:
             rows = rows.filter(F.isnotnull(column))
         if not self.is_summarized:
             return activity.summarize(rows, *keys)
-        return rows.drop("month") if keys == DAILY_GRAIN else activity.merge(rows, *keys)
+        return rows if keys == DAILY_GRAIN else activity.merge(rows, *keys)
+
+    def daily(self, having: Sequence[str] = ()) -> DataFrame:
+        """Summaries of the `DAILY_GRAIN`, with their `month`."""
+        rows = self.per(*DAILY_GRAIN, having=having)
+        return rows if self.is_summarized else rows.withColumn("month", month_start("date"))
 
     def grouped_by(self, *keys: str) -> "Usage":
         """Shuffle summaries once for all grains that include `keys`.

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import labels, scoring
 from tallyhouse.functions.arithmetic import rounded_ratio
-from tallyhouse.functions.dates import month_boundaries, month_start
-from tallyhouse.models.usage import DAILY_GRAIN, Usage
+from tallyhouse.functions.dates import day_bit, month_boundaries
+from tallyhouse.models.usage import Usage
 from tallyhouse.operators import activity
 from tallyhouse.operators.cleaning import user_events
 from tallyhouse.operators.point_in_time import attach_versions
@@ -46,13 +46,14 @@ def build(usage: Usage, dim_user: DataFrame) -> DataFrame:
     its own events. `usage` must not start in the middle of a month.
     """
     days = attach_versions(
-        usage.per(*DAILY_GRAIN, having=["user_id"]),
+        usage.daily(having=["user_id"]),
         dim_user,
         "user_id",
         ["user_role", "user_created_date"],
         usage.through,
         usage.first_day(),
-    ).withColumn("month", month_start("date"))
+        month="month",
+    ).withColumn("day_mask", day_bit("date"))
     months = with_labels(score(activity.merge(days, *GRAIN, "other_type"), *GRAIN))
     months = months.withColumn(
         "months_since_creation", month_boundaries("user_created_date", "month")

@@ -23,6 +23,7 @@ def attach_versions(
     through: date,
     since: date | None = None,
     try_broadcast: bool = False,
+    month: str | None = None,
 ) -> DataFrame:
     """Add the `attributes` that held on each fact's `date`; nulls where no version did.
 
@@ -33,6 +34,8 @@ def attach_versions(
 
     With `try_broadcast`, the lookup is measured first and broadcast if it is small. That extra
     job pays off where the facts are raw events, which then need no shuffle.
+
+    `month` names a column with each fact's month. Facts partitioned by key and it stay in place.
     """
     ranges = versions.select(
         F.col(key).alias("_key"),
@@ -45,7 +48,7 @@ def attach_versions(
     strategy = "broadcast" if try_broadcast and _is_small(lookup) else "merge"
     valid = (
         (F.col(key) == F.col("_key"))
-        & (month_start("date") == F.col("_month"))
+        & ((F.col(month) if month else month_start("date")) == F.col("_month"))
         & F.col("date").between(F.col("_from"), F.col("_to"))
     )
     return facts.join(lookup.hint(strategy), valid, "left").drop("_key", "_from", "_to", "_month")

@@ -11,12 +11,13 @@ from datetime import date
 from enum import Enum, auto
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tallyhouse.sources.completion import Completion
 from tallyhouse.sources.files import PARQUET_OPTIONS, Location
+from tallyhouse.sources.pieces import PIECE, in_pieces
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.scratch import Scratch
 
@@ -192,7 +193,7 @@ class Table:
             self._merge(fresh, keys)
         before.followed_by(run, fresh.schema, exact).save(self._folder)
 
-    def rewrite(self, stamped: DataFrame, folders: Sequence[str]) -> None:
+    def rewrite(self, stamped: DataFrame, folders: Sequence[str], arranged: bool = False) -> None:
         """Swap partition `folders` for rows that include their content and keep their audit stamps.
 
         No later run could bring such rows back, so the loss of a folder is made detectable.
@@ -200,17 +201,25 @@ class Table:
         before = self.completion()
         present = tuple(name for name in folders if (self._folder / name).exists())
         replace(before, swapping=present).save(self._folder)
-        self._overwrite_partitions(stamped)
+        self._overwrite_partitions(stamped if arranged else self.layout.arrange(stamped))
         before.rewritten().save(self._folder)
 
     def _merge(self, fresh: DataFrame, keys: Sequence[str]) -> None:
-        partitions = fresh.select(self.layout.partition_by[0]).distinct()
-        if touched := [value for (value,) in partitions.collect()]:
+        """One shuffle brings together both the rows of a key and the rows of a file."""
+        column = self.layout.partition_by[0]
+        if touched := [value for (value,) in fresh.select(column).distinct().collect()]:
             completion = self.completion()
             folders = self._folders_of(touched, completion)
-            stored = self._scan_folders(completion, folders)
-            kept = stored.join(fresh.select(*keys), list(keys), "left_anti")
-            self.rewrite(fresh.unionByName(kept), folders)
+            stored = self._scan_folders(completion, folders).withColumn("_is_fresh", F.lit(False))
+            both = fresh.withColumn("_is_fresh", F.lit(True)).unionByName(stored)
+            both = in_pieces(both, column, dict(both.groupBy(column).count().collect()), keys)
+            same_key = Window.partitionBy(*dict.fromkeys([column, *keys, PIECE]))
+            is_kept = F.col("_is_fresh") == F.max("_is_fresh").over(same_key)
+            for key in keys:
+                is_kept |= F.isnull(key)
+            kept = both.withColumn("_is_kept", is_kept).filter("_is_kept").select(fresh.columns)
+            kept = kept.sortWithinPartitions(*self.layout.partition_by, *self.layout.sort_by)
+            self.rewrite(kept, folders, arranged=True)
 
     def _list_partitions(self, completion: Completion) -> list[Partition]:
         column = self.layout.partition_by[0]
@@ -238,6 +247,6 @@ class Table:
             rows = rows.withColumn(self.layout.partition_by[0], F.expr(self.layout.derive))
         return run.stamp(rows)
 
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        writer = self.layout.writer(rows).option("partitionOverwriteMode", "dynamic")
+    def _overwrite_partitions(self, arranged: DataFrame) -> None:
+        writer = self.layout.writer(arranged, True).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)

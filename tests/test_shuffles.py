@@ -15,8 +15,9 @@ from tallyhouse.plans.table_plan import Mode
 from tallyhouse.sources.feeds import EVENTS
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.scratch import Scratch
+from tallyhouse.sources.tables import Layout, Table
 from tests.comparison import assert_same_rows, shuffles, values
-from tests.feeds import day, event, time, write_feeds
+from tests.feeds import day, event, frame, time, write_feeds
 
 TODAY = day("2024-10-02")
 USERS = 300
@@ -97,3 +98,19 @@ def test_a_resumed_build_shuffles_no_sums_per_user_and_no_firm_labels(spark, fee
     assert moved.carry("firm_size", "active_users")
     assert not moved.carry("arr_tier") and not moved.carry("firm_health_status")
     assert values(warehouse.firm_usage.read(), "active_users", "total_queries") == [(30, 60)] * 20
+
+
+def test_an_upsert_shuffles_the_stored_rows_once_and_splits_a_large_partition(
+    spark, tmp_path, small_pieces
+):
+    schema = "id bigint, date date, state string"
+    table = Table(spark, str(tmp_path), "facts", Layout(("date",), sort_by=("id",)))
+    kept = [(key, TODAY, "kept") for key in (None, *range(10, 1000))]
+    stale = [(key, TODAY, "stale") for key in range(10)] * 2
+    fresh = [(key, TODAY, "fresh") for key in (None, 0, *range(-5, 10))]
+    table.replace(frame(spark, schema, kept + stale), Run(TODAY))
+    with shuffles(spark) as moved:
+        table.upsert(frame(spark, schema, fresh), Run(TODAY), ["id", "date"])
+    assert moved.with_at_least(len(kept)) == 1
+    assert_same_rows(table.read().select("id", "date", "state"), frame(spark, schema, kept + fresh))
+    assert len(table.read().inputFiles()) > 1
