@@ -53,23 +53,21 @@ def event_store_load(
     second = Run(run_date)
     store.deliveries.load(FEED_LINES.read(spark, input_dir), second)
     store.sync(input_dir, second)
-    counts = {
-        "events": F.count("*"),
-        "added_events": F.count_if(~F.col("_from_feed")),
-        "invalid_scores": F.count_if(has_invalid_score()),
-    }
-    pairs = store.read().groupBy(DATE_PARTITION, "user_id", "firm_id").agg(
-        *(count.alias(name) for name, count in counts.items()),
-        F.sum("num_docs").alias("documents"),
-        F.max("received_at").alias("received_at"),
-    )
-    return pairs.groupBy(DATE_PARTITION).agg(
-        *(F.sum(name).alias(name) for name in counts),
-        F.count_distinct("user_id").alias("unique_users"),
-        F.count_distinct("firm_id").alias("unique_firms"),
-        F.sum("documents").alias("total_documents"),
+    stored = store.read()
+    totals = stored.groupBy(DATE_PARTITION).agg(
+        F.count("*").alias("events"),
+        F.count_if(~F.col("_from_feed")).alias("added_events"),
+        F.count_if(has_invalid_score()).alias("invalid_scores"),
+        F.sum("num_docs").alias("total_documents"),
         F.max("received_at").cast("date").alias("last_delivery"),
     )
+    # Counted apart, the ids carry no totals through their shuffles and hash tables.
+    for key, name in (("user_id", "unique_users"), ("firm_id", "unique_firms")):
+        ids = stored.groupBy(DATE_PARTITION).agg(F.count_distinct(key).alias(name))
+        totals = totals.unionByName(ids, allowMissingColumns=True)
+    counts = ("events", "added_events", "invalid_scores", "unique_users", "unique_firms")
+    figures = (F.max(name).alias(name) for name in (*counts, "total_documents", "last_delivery"))
+    return totals.groupBy(DATE_PARTITION).agg(*figures)
 
 
 def csv_rejection_reasons(spark: SparkSession, input_dir: str) -> DataFrame:

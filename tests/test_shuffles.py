@@ -7,6 +7,7 @@ from tallyhouse.ingest import landing
 from tallyhouse.ingest.csv_format import EVENT_FILES
 from tallyhouse.ingest.event_store import EventStore
 from tallyhouse.ingest.intake import Intake
+from tallyhouse.ingest.jobs import event_store_load
 from tallyhouse.models.usage import DAILY_GRAIN, Usage
 from tallyhouse.operators import activity
 from tallyhouse.plans import refresh
@@ -114,3 +115,11 @@ def test_an_upsert_shuffles_the_stored_rows_once_and_splits_a_large_partition(
     assert moved.with_at_least(len(kept)) == 1
     assert_same_rows(table.read().select("id", "date", "state"), frame(spark, schema, kept + fresh))
     assert len(table.read().inputFiles()) > 1
+
+
+def test_the_ids_of_stored_events_are_counted_in_rows_of_their_own(spark, feeds):
+    days = event_store_load(spark, feeds)
+    with shuffles(spark) as moved:
+        assert values(days, "events", "unique_users", "unique_firms") == [(600, USERS, 10)] * 2
+    assert moved.with_at_least(USER_DAYS) == 1
+    assert {"created_date", "user_id"} in moved.columns and not moved.carry("user_id", "firm_id")
