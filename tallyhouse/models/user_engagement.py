@@ -1,5 +1,6 @@
 """Monthly engagement of users: metrics, labels, power score and tier."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -39,11 +40,16 @@ COLUMNS = (
 )
 
 
-def build(usage: Usage, dim_user: DataFrame) -> DataFrame:
+def build(
+    usage: Usage,
+    dim_user: DataFrame,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """The `user_engagement` table: a row per user, firm, month and version of the user.
 
     A user who changes firm or gets a new snapshot has several rows in that month, each scored on
-    its own events. `usage` must not start in the middle of a month.
+    its own events. `usage` must not start in the middle of a month. `arrange` may shuffle and sort
+    the rows before they get their scores and labels.
     """
     days = attach_versions(
         usage.daily(having=["user_id"]),
@@ -54,8 +60,8 @@ def build(usage: Usage, dim_user: DataFrame) -> DataFrame:
         usage.first_day(),
         month="month",
     ).withColumn("day_mask", day_bit("date"))
-    months = with_labels(score(activity.merge(days, *GRAIN, "other_type"), *GRAIN))
-    months = months.withColumn(
+    months = score(activity.merge(days, *GRAIN, "other_type"), *GRAIN)
+    months = with_labels(_scored(arrange(months))).withColumn(
         "months_since_creation", month_boundaries("user_created_date", "month")
     )
     return months.withColumns(
@@ -79,6 +85,11 @@ def user_months(events: DataFrame, run_date: date) -> DataFrame:
 def score(summaries: DataFrame, *grain: str, **aggregates: Column) -> DataFrame:
     """Merge summaries that are unique per `grain` and `other_type`, and score the result."""
     merged = activity.merge(summaries, *grain, other_types=F.count("other_type"), **aggregates)
+    return _scored(merged)
+
+
+def _scored(merged: DataFrame) -> DataFrame:
+    """Scoring rows again after a shuffle lets Catalyst keep the earlier scores out of it."""
     metrics = merged.withColumns(
         {
             "active_days": activity.active_days(),

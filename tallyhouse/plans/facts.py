@@ -49,11 +49,12 @@ class FactPlan(TablePlan):
     _stale: tuple[DataFrame, list[date]] | None = field(default=None, init=False)
 
     @abstractmethod
-    def rows(self, usage: Usage) -> DataFrame:
-        """The table's rows for the periods that `usage` covers."""
+    def rows(self, usage: Usage, arrange: Arrange = _as_is) -> DataFrame:
+        """The table's rows for the periods that `usage` covers, arranged while still narrow."""
 
     def rebuild(self) -> None:
-        self.table.replace(self.rows(self.inputs.usage(self.run_date)), self.run)
+        rows = self.rows(self.inputs.usage(self.run_date), self.table.layout.arrange)
+        self.table.replace(rows, self.run, arranged=True)
 
     def repair(self, exact: Run) -> None:
         with Scratch(self.table.spark, "repair") as scratch:
@@ -112,18 +113,18 @@ class UserEngagementPlan(FactPlan):
 
     redo_from: date = date.max
 
-    def rows(self, usage: Usage) -> DataFrame:
+    def rows(self, usage: Usage, arrange: Arrange = _as_is) -> DataFrame:
         is_current = F.col("month") == self.run_date.replace(day=1)
         status = F.when(is_current, "current_month").otherwise("historical_month")
-        rows = user_engagement.build(usage, self.versions)
+        rows = user_engagement.build(usage, self.versions, arrange)
         return rows.withColumns({"_etl_strategy": F.lit(ETL_STRATEGY), "_data_status": status})
 
     def extend(self, previous: Run) -> None:
         """Replace the current month. The first run of a month also closes the ones left open."""
         since = min(previous.run_date, self.redo_from).replace(day=1)
         open_months = [month for month in self.table.partitions() if month >= since]
-        rows = self.rows(self.inputs.usage(self.run_date, since))
-        self.table.replace_partitions(rows, self.run, covering=open_months, exact=False)
+        rows = self.rows(self.inputs.usage(self.run_date, since), self.table.layout.arrange)
+        self.table.replace_partitions(rows, self.run, open_months, exact=False, arranged=True)
 
     def repair(self, exact: Run) -> None:
         self._close_ended_months()
@@ -149,10 +150,6 @@ class FirmUsagePlan(FactPlan):
         rows = firm_usage.build(usage, self.versions, arrange)
         return rows.withColumn("_etl_strategy", F.lit(ETL_STRATEGY))
 
-    def rebuild(self) -> None:
-        rows = self.rows(self.inputs.usage(self.run_date), self.table.layout.arrange)
-        self.table.replace(rows, self.run, arranged=True)
-
     def extend(self, previous: Run) -> None:
         since = first_day_to_redo(self.table, previous.run_date, self.lookback_days)
         rows = self.rows(self.inputs.usage(self.run_date, since))

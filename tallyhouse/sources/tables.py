@@ -159,6 +159,7 @@ class Table:
         covering: Collection[Partition] = (),
         exact: bool = True,
         advances: bool = True,
+        arranged: bool = False,
     ) -> None:
         """Make `rows` the whole content of the partitions they fall in.
 
@@ -167,11 +168,11 @@ class Table:
         """
         before = self.completion()
         if before is None:
-            return self.replace(rows, run)
+            return self.replace(rows, run, arranged)
         rows = self._prepare(rows, run)
         covered = [self._folder / name for name in self._folders_of(covering, before)]
         old_files = [set(folder.children()) for folder in covered]
-        self._overwrite_partitions(rows)
+        self._overwrite_partitions(rows if arranged else self.layout.arrange(rows))
         for folder, files in zip(covered, old_files):
             if set(folder.children()) == files:
                 no_rows = rows.drop(*self.layout.partition_by).limit(0)

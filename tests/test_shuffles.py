@@ -123,3 +123,13 @@ def test_the_ids_of_stored_events_are_counted_in_rows_of_their_own(spark, feeds)
         assert values(days, "events", "unique_users", "unique_firms") == [(600, USERS, 10)] * 2
     assert moved.with_at_least(USER_DAYS) == 1
     assert {"created_date", "user_id"} in moved.columns and not moved.carry("user_id", "firm_id")
+
+
+def test_runs_across_a_month_end_shuffle_no_weights_or_patterns_of_users(spark, feeds, tmp_path):
+    output = str(tmp_path / "warehouse")
+    with shuffles(spark) as moved:
+        for run_date in (TODAY, day("2024-11-01")):
+            house = refresh.daily_run(spark, feeds, output, run_date, lookback_days=1, test=False)
+    assert not moved.carry("usage_pattern") and not moved.carry("active_days_weight")
+    stored = values(house.user_engagement.read(), "total_queries", "_data_status")
+    assert stored == [(4, "historical_month")] * USERS
