@@ -72,8 +72,10 @@ class FactPlan(TablePlan):
 
     def backfill(self, days: Sequence[date], previous: Run) -> None:
         days = self._whole_periods(days)
-        rows = self.rows(self.inputs.usage_on(days, self.run_date))
-        self.table.replace_partitions(rows, self.run, days, exact=False, advances=False)
+        rows = self.rows(self.inputs.usage_on(days, self.run_date), self.table.layout.arrange)
+        self.table.replace_partitions(
+            rows, self.run, days, exact=False, advances=False, arranged=True
+        )
 
     def _find_stale(self, exact: Run, scratch: Scratch) -> tuple[DataFrame, list[date]]:
         keys = scratch.store(self.affected_keys(exact).distinct())

@@ -133,3 +133,13 @@ def test_runs_across_a_month_end_shuffle_no_weights_or_patterns_of_users(spark,
     assert not moved.carry("usage_pattern") and not moved.carry("active_days_weight")
     stored = values(house.user_engagement.read(), "total_queries", "_data_status")
     assert stored == [(4, "historical_month")] * USERS
+
+
+def test_a_backfill_labels_its_rows_after_their_last_shuffle(spark, feeds, tmp_path):
+    output = str(tmp_path / "warehouse")
+    refresh.full_refresh(spark, feeds, output, TODAY, test=False)
+    with shuffles(spark) as moved:
+        house = refresh.backfill(spark, feeds, output, day("2024-10-03"), TODAY, TODAY, test=False)
+    assert not moved.carry("usage_pattern") and not moved.carry("arr_tier")
+    stored = values(house.firm_usage.read([TODAY]), "total_queries", "_run_date")
+    assert stored == [(60, day("2024-10-03"))] * 10
