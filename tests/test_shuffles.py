@@ -143,3 +143,12 @@ def test_a_backfill_labels_its_rows_after_their_last_shuffle(spark, feeds, tmp_p
     assert not moved.carry("usage_pattern") and not moved.carry("arr_tier")
     stored = values(house.firm_usage.read([TODAY]), "total_queries", "_run_date")
     assert stored == [(60, day("2024-10-03"))] * 10
+
+
+def test_a_daily_run_shuffles_no_stamped_events_and_no_sums_per_user_day(spark, feeds, tmp_path):
+    output = str(tmp_path / "warehouse")
+    with shuffles(spark) as moved:
+        warehouse = refresh.daily_run(spark, feeds, output, TODAY)
+    assert moved.carry("user_id", "date") and not moved.carry("user_id", "date", "sum")
+    assert not moved.carry("created", "_run_id")
+    assert warehouse.test_reports.read().select("table_name").distinct().count() == 5
