@@ -67,10 +67,13 @@ COLUMNS = (
 
 def build(usage: Usage, user_engagement: DataFrame, firm_usage: DataFrame) -> DataFrame:
     """The `platform_dashboard` table: a row per date with events that have both ids."""
-    firms = usage.per("date", "firm_id", having=BOTH_IDS)
-    totals = activity.merge(firms, "date", unique_firms=F.count("*"))
+    # To be counted, a firm crosses the shuffle as no more than a mask of its days in each month.
+    firm_months = usage.per("firm_id", "month", having=BOTH_IDS).select("month", "day_mask")
+    firms = activity.explode_active_days(firm_months).groupBy("date")
     days = (
-        totals.select("date", "unique_firms", *event_totals())
+        usage.per("date", having=BOTH_IDS)
+        .select("date", *event_totals())
+        .join(firms.agg(F.count("*").alias("unique_firms")), "date")
         .join(user_cohorts(usage, user_engagement), "date", "left")
         .join(firm_rollup(firm_usage), "date", "left")
     )

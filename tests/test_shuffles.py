@@ -9,6 +9,7 @@ from tallyhouse.ingest.event_store import EventStore
 from tallyhouse.ingest.intake import Intake
 from tallyhouse.ingest.jobs import event_store_load
 from tallyhouse.models.usage import DAILY_GRAIN, Usage
+from tallyhouse.models.views import Views
 from tallyhouse.operators import activity
 from tallyhouse.plans import refresh
 from tallyhouse.plans.jobs import DeliberateStop
@@ -152,3 +153,10 @@ def test_a_daily_run_shuffles_no_stamped_events_and_no_sums_per_user_day(spark,
     assert moved.carry("user_id", "date") and not moved.carry("user_id", "date", "sum")
     assert not moved.carry("created", "_run_id")
     assert warehouse.test_reports.read().select("table_name").distinct().count() == 5
+
+
+def test_the_dashboard_shuffles_no_event_totals_per_firm(spark, feeds):
+    days = Views(spark, feeds, TODAY, one_scan=True).platform_dashboard
+    with shuffles(spark) as moved:
+        assert values(days, "high_satisfaction_events", "unique_firms") == [(600, 10)] * 2
+    assert moved.carry("firm_id", "month") and not moved.carry("firm_id", "date")
