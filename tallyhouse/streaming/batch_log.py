@@ -26,12 +26,13 @@ class BatchLog(Table):
         run: Run,
         periods: Sequence[date] | None = None,
         condense: Callable[[DataFrame], DataFrame] = lambda earlier: earlier,
+        arranged: bool = False,
     ) -> None:
         """Store the batch's `rows`, which lie in `periods`. `condense` may shrink older ones."""
         slot = batch % SLOTS
         rows = rows.withColumns({"_batch": F.lit(batch), "_slot": F.lit(slot)})
         if batch < SLOTS or not self.exists():
-            return self.replace_partitions(rows, run)
+            return self.replace_partitions(rows, run, arranged=arranged)
         earlier = self.read(periods).filter((F.col("_slot") == slot) & (F.col("_batch") < batch))
         column = self.layout.partition_by[0]
         parents = [""] if periods is None else [f"{column}={period}/" for period in periods]

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.ingest.intake import Intake
 from tallyhouse.models.dimensions import START, Dimension
 from tallyhouse.operators.cleaning import arrived_late
-from tallyhouse.operators.periods import distinct_dates
 from tallyhouse.plans.dimensions import merge_snapshots
+from tallyhouse.sources.pieces import PIECE, in_pieces
 from tallyhouse.sources.revisions import RevisedTable
 from tallyhouse.sources.tables import Layout
 from tallyhouse.sources.warehouse import dimension_layout
@@ -36,12 +36,16 @@ class DistinctEvents(DatedSink):
         return timely.drop("received_at").withColumn("_date", F.col("created").cast("date"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        fresh, dates = batch.distinct(), distinct_dates(batch, "_date")
+        sizes = dict(batch.groupBy("_date").count().collect())
+        fresh, dates = batch, list(sizes)
         if self.table.exists():
             seen = self.table.read(dates).filter(F.col("_batch") < batch_id)
             same = (fresh[column].eqNullSafe(seen[column]) for column in batch.columns)
             fresh = fresh.join(seen, reduce(operator.and_, same), "left_anti")
-        self.table.add(fresh, batch_id, self.new_run(), dates)
+        # One shuffle brings together both the copies of an event and the rows of a file.
+        fresh = in_pieces(fresh, "_date", sizes).distinct().drop(PIECE)
+        fresh = fresh.sortWithinPartitions("_date")
+        self.table.add(fresh, batch_id, self.new_run(), dates, arranged=True)
 
 
 class DimensionHistory(DatedSink):

@@ -18,6 +18,7 @@ from tallyhouse.sources.feeds import EVENTS
 from tallyhouse.sources.runs import Run
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.tables import Layout, Table
+from tallyhouse.streaming.jobs import stream_event_dedup
 from tests.comparison import assert_same_rows, shuffles, values
 from tests.feeds import day, event, frame, time, write_feeds
 
@@ -160,3 +161,11 @@ def test_the_dashboard_shuffles_no_event_totals_per_firm(spark, feeds):
     with shuffles(spark) as moved:
         assert values(days, "high_satisfaction_events", "unique_firms") == [(600, 10)] * 2
     assert moved.carry("firm_id", "month") and not moved.carry("firm_id", "date")
+
+
+def test_a_batch_of_events_is_deduplicated_and_filed_in_one_shuffle(spark, feeds, small_pieces):
+    with shuffles(spark) as moved:
+        stored = stream_event_dedup(spark, feeds)
+    assert moved.with_at_least(USER_DAYS) == 1
+    assert_same_rows(stored, EVENTS.read(spark, feeds).drop("received_at").distinct())
+    assert len(stored.inputFiles()) > 2
