@@ -64,8 +64,8 @@ class Usage:
     def stored(self, scratch: Scratch) -> "Usage":
         if self.is_summarized:
             return self
-        summarize = activity.summarize_in_place if self.by_day else activity.summarize
-        summaries = scratch.store(summarize(self.rows, *DAILY_GRAIN))
+        events = activity.lying_by_day(self.rows) if self.by_day else self.rows
+        summaries = scratch.store(activity.summarize(events, *DAILY_GRAIN))
         summaries = summaries.withColumn("month", month_start("date"))
         return replace(self, rows=summaries, is_summarized=True)
 

@@ -19,6 +19,9 @@ from tallyhouse.sources.pieces import CHUNK_BYTES
 
 FEATURE_COUNTS = tuple(f"{feature.lower()}_queries" for feature in FEATURES)
 
+# The entry in the metadata of `date` that `lying_by_day` leaves.
+BY_DAY = "lies_by_day"
+
 # Measures that add up, as aggregates over cleaned events.
 ADDITIVE_MEASURES = {
     "total_queries": "count(*)",
@@ -50,21 +53,27 @@ CONTRIBUTIONS = {
 }
 
 
+def lying_by_day(events: DataFrame) -> DataFrame:
+    """Mark events as lying together by day, so that `summarize` spares them the shuffle."""
+    return events.withMetadata("date", {BY_DAY: True})
+
+
 def summarize(events: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The measures of cleaned events per `keys`.
 
     `day_mask` has a bit for each day of the month with an event. It is meaningful as long as the
     keys include the month or the date.
+
+    Events `lying_by_day` are summed up chunk by chunk within their tasks if the keys are names and
+    include the date. A key can then have several summaries, which `merge` adds up.
     """
+    is_daily = all(isinstance(key, str) for key in keys) and "date" in keys
+    if is_daily and BY_DAY in events.schema["date"].metadata:
+        return _summarize_in_place(events, *keys)
     return events.groupBy(*keys).agg(*_measures_of_events())
 
 
-def summarize_in_place(events: DataFrame, *keys: str) -> DataFrame:
-    """Like `summarize` by `keys` that include the date, but without a shuffle.
-
-    Each task sums up its events chunk by chunk, so a key can have several summaries, which `merge`
-    adds up. That suits events that already lie together by day.
-    """
+def _summarize_in_place(events: DataFrame, *keys: str) -> DataFrame:
     names, most_held = list(ADDITIVE_MEASURES), CHUNK_BYTES
 
     # These are nested so that they are sent by value, and executors need not import the package.
