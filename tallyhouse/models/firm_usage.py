@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import labels
 from tallyhouse.functions.arithmetic import rounded_percent
+from tallyhouse.functions.dates import month_start
 from tallyhouse.models.usage import Usage
 from tallyhouse.operators import activity
 from tallyhouse.operators.point_in_time import attach_versions
@@ -46,7 +47,9 @@ def build(
 
     `arrange` may shuffle and sort the rows before they get their labels.
     """
-    return describe(firm_days(usage), dim_firm, usage.through, usage.first_day(), arrange)
+    # These are the keys of the join to the versions, which then needs no shuffle of its own.
+    days = usage.spread(firm_days(usage), "firm_id", month_start("date"))
+    return describe(days, dim_firm, usage.through, usage.first_day(), arrange)
 
 
 def firm_days(usage: Usage) -> DataFrame:

@@ -3,10 +3,13 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import cached_property
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import ColumnOrName
 from tallyhouse.functions.dates import is_one_of, month_start
 from tallyhouse.operators import activity
 from tallyhouse.operators.cleaning import timely_events
@@ -15,6 +18,9 @@ from tallyhouse.sources.scratch import Scratch
 # The coarsest grain from which every model can still be derived exactly.
 DAILY_GRAIN = ("user_id", "firm_id", "date", "other_type")
 
+# A task joins and merges this many summaries in some hundred megabytes, so it need not spill.
+SUMMARIES_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Usage:
@@ -24,6 +30,7 @@ class Usage:
     several models, `stored` reads the events once and lets all of them work on the summaries.
     If `days` is set, only those days are covered. Events that lie together `by_day` are summarized
     without a shuffle, which can leave several summaries of one `DAILY_GRAIN` to be merged.
+    `all_summaries` is the stored table from which the `rows` are selected, if there is one.
     """
 
     rows: DataFrame
@@ -32,6 +39,7 @@ class Usage:
     is_summarized: bool = False
     days: frozenset[date] | None = None
     by_day: bool = False
+    all_summaries: DataFrame | None = None
 
     @classmethod
     def of(
@@ -59,7 +67,24 @@ class Usage:
 
         Raw events stay in place, since they shrink a lot before their first shuffle.
         """
-        return replace(self, rows=self.rows.repartition(*keys)) if self.is_summarized else self
+        return replace(self, rows=self.spread(self.rows, *keys))
+
+    def spread(self, rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+        """Shuffle the summaries, or `rows` merged from them, into as many tasks as they need.
+
+        Adaptive execution merges small partitions of an aggregation but never splits large ones.
+        Rows that come from raw events, whose number is unknown, are left as they are.
+        """
+        if not self.is_summarized:
+            return rows
+        if self._tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            return rows.repartition(self._tasks, *keys)
+        return rows.repartition(*keys)
+
+    @cached_property
+    def _tasks(self) -> int:
+        summaries = self.rows if self.all_summaries is None else self.all_summaries
+        return ceil(summaries.count() / SUMMARIES_PER_TASK)
 
     def stored(self, scratch: Scratch) -> "Usage":
         if self.is_summarized:
@@ -67,7 +92,7 @@ class Usage:
         events = activity.lying_by_day(self.rows) if self.by_day else self.rows
         summaries = scratch.store(activity.summarize(events, *DAILY_GRAIN))
         summaries = summaries.withColumn("month", month_start("date"))
-        return replace(self, rows=summaries, is_summarized=True)
+        return replace(self, rows=summaries, is_summarized=True, all_summaries=summaries)
 
     def reaches_back_to(self, day: date | None) -> bool:
         return self.days is None and (self.since or date.min) <= (day or date.min)

@@ -52,7 +52,7 @@ def build(
     the rows before they get their scores and labels.
     """
     days = attach_versions(
-        usage.daily(having=["user_id"]),
+        usage.grouped_by("user_id", "month").daily(having=["user_id"]),
         dim_user,
         "user_id",
         ["user_role", "user_created_date"],

@@ -75,13 +75,17 @@ def summarize(events: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
 def _summarize_in_place(events: DataFrame, *keys: str) -> DataFrame:
     names, most_held = list(ADDITIVE_MEASURES), CHUNK_BYTES
+    # Summaries with equal measures compress far better side by side, in every later shuffle.
+    sums_last = sorted(names, key=lambda name: ADDITIVE_MEASURES[name].startswith("sum"))
+    order = [(column, "ascending") for column in ("date", *sums_last)]
 
     # These are nested so that they are sent by value, and executors need not import the package.
     def add_up(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         groups = pa.Table.from_batches(held).group_by(list(keys), use_threads=False)
         sums = groups.aggregate([(name, "sum") for name in names])
         sums = sums.select([*keys, *(f"{name}_sum" for name in names)])
-        return sums.rename_columns([*keys, *names]).to_batches()
+        sums = sums.rename_columns([*keys, *names]).combine_chunks()
+        return sums.sort_by(order).to_batches(max(map(len, held)))
 
     def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

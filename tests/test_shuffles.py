@@ -1,5 +1,7 @@
 """How often and how wide the rows of a refresh cross a shuffle, with broadcasts ruled out."""
 
+from itertools import groupby
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,3 +171,26 @@ def test_a_batch_of_events_is_deduplicated_and_filed_in_one_shuffle(spark, feeds
     assert moved.with_at_least(USER_DAYS) == 1
     assert_same_rows(stored, EVENTS.read(spark, feeds).drop("received_at").distinct())
     assert len(stored.inputFiles()) > 2
+
+
+@pytest.mark.parametrize("model", ["user_engagement", "firm_usage"])
+def test_the_tasks_of_a_fact_build_grow_in_number_with_its_summaries(
+    spark, feeds, monkeypatch, model
+):
+    monkeypatch.setattr("tallyhouse.models.usage.SUMMARIES_PER_TASK", 20)
+    rows = getattr(Views(spark, feeds, TODAY, one_scan=True), model)
+    with shuffles(spark) as moved:
+        built = rows.toArrow()
+    assert moved.with_at_least(USER_DAYS) == 1
+    assert rows.rdd.getNumPartitions() == USER_DAYS // 20
+    assert_same_rows(built, getattr(Views(spark, feeds, TODAY), model))
+
+
+def test_summaries_with_equal_measures_are_stored_side_by_side(spark, tmp_path):
+    events = [event("2024-10-01", user) for user in range(USERS) for _ in range(1 + user % 3)]
+    feeds = write_feeds(tmp_path / "feeds", usage_events=events)
+    usage = Usage.of(EVENTS.read(spark, feeds), TODAY, by_day=True)
+    with Scratch(spark, "usage") as scratch:
+        queries = [row.total_queries for row in usage.stored(scratch).rows.collect()]
+    runs = [(count, len(list(run))) for count, run in groupby(queries)]
+    assert runs == [(count, USERS // 3) for count in (1, 2, 3)]
